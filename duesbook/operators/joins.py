@@ -30,19 +30,12 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep the unmatched rows of its right side, as {how!r} would")
-    partners = {name: f"_other_{name}" for name in key_columns(key)}
-    key_types = df.select(*partners).union(other.select(*partners)).schema
-    typed_key = [F.col(field.name).cast(field.dataType) for field in key_types]
-    helpers = list(partners.values())
-
-    if not broadcast and (hot := find_hot_keys(df, typed_key)):
-        df = df.withColumn("_salt", F.spark_partition_id() % hot.spread(typed_key))
-        other = other.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), hot.spread(typed_key) - 1)))
-        conditions = [F.col("_salt") == F.col("_other_salt")]
-        helpers += ["_salt", "_other_salt"]
-    else:
-        conditions = []
+    key = key_columns(key)
+    if not broadcast and not _planner_broadcasts(other):
+        df, other, key = _salted(df, other, key)
 
+    partners = {name: f"_other_{name}" for name in key}
+    conditions = []
     for name, partner in partners.items():
         # Plain equality keeps an existing partitioning usable, so it serves wherever two nulls can't meet.
         null_safe = nulls_match and df.schema[name].nullable and other.schema[name].nullable
@@ -50,14 +43,40 @@ def lookup_join(
     if where is not None:
         conditions.append(where)
     other = other.withColumnsRenamed(partners)
-    return df.join(F.broadcast(other) if broadcast else other, conditions, how).drop(*helpers)
+    return df.join(F.broadcast(other) if broadcast else other, conditions, how).drop(*partners.values(), "_salt")
+
+
+def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their key, with a salt added if ``df`` has hot keys."""
+    # Equal keys must get equal fingerprints, so both sides take them in their common types.
+    common = df.select(*key).union(other.select(*key)).schema
+    typed_key = [F.col(field.name).cast(field.dataType) for field in common]
+    hot = find_hot_keys(df, typed_key)
+    if not hot:
+        return df, other, key
+    spread = hot.spread(typed_key)
+    return (
+        df.withColumn("_salt", F.spark_partition_id() % spread),
+        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1))),
+        [*key, "_salt"],
+    )
+
+
+def _planner_broadcasts(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` of its own accord, by the size of its files. No key is hot then."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough to copy to every executor. A large one isn't read to its end."""
-    sizes = df.limit(MAX_BROADCAST_ROWS + 1).select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
-    rows, size = sizes.agg(F.count("*"), F.sum("bytes")).first()
-    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    return df.limit(MAX_BROADCAST_ROWS + 1).agg(is_broadcast_size()).first()[0]
+
+
+def is_broadcast_size() -> Column:
+    """Aggregate: whether the table is within the broadcast limits, in rows and in bytes."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    return (F.count("*") <= MAX_BROADCAST_ROWS) & (size <= MAX_BROADCAST_BYTES)
 
 
 def rows_with_keys(df: DataFrame, key: Key, keys_df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook.functions.bands import band_of, covers
-from duesbook.operators.joins import band_join, fits_broadcast, lookup_join
+from duesbook.operators.joins import band_join, is_broadcast_size, lookup_join
 from duesbook.operators.standardize import known_rows, normalize_strings
 
 _LAST_DECADE = 7
@@ -47,15 +47,15 @@ class FeeSchedule:
     """
 
     def __init__(self, fees: DataFrame, scope: Sequence[str] = ()):
-        unreadable = fees.where(~band_of("age_group").readable).select("age_group").first()
-        if unreadable:
-            raise ValueError(f"unreadable age group in the fee schedule: {unreadable.age_group!r}")
         band = band_of("age_group")
+        unreadable = F.min(F.when(~band.readable, F.struct("age_group")))
+        example, self._small = fees.agg(unreadable, is_broadcast_size()).first()
+        if example:
+            raise ValueError(f"unreadable age group in the fee schedule: {example.age_group!r}")
         bounded = fees.withColumns({"min_age": band.min_age, "max_age": band.max_age})
         self.bands = normalize_strings(bounded, keep=scope)
         self._dated = known_rows(self.bands, "period")
         self._key = [*scope, "period"]
-        self._small = fits_broadcast(fees)
 
     def with_has_fees(self, df: DataFrame) -> DataFrame:
         """Add ``has_fees``: whether the schedule knows the row's period."""

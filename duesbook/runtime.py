@@ -19,6 +19,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Noting the Python call site of every expression takes longer than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that work batch by batch run the same few hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _scoped_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
