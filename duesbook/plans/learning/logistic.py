@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str)
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
 
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=REGULARIZATION, tol=1e-3)
+    solver = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=25)
     model = solver.fit(patterns.select(array_to_vector(F.array(*names)).alias("features"), "label", "weight"))
     intercept, *weights = [round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)]
     log_odds = sum((weight * value for weight, value in zip(weights, values)), F.lit(intercept))

@@ -15,7 +15,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,8 +89,7 @@ def write_parts(df: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS, skip_
     """Write each partition of ``df`` as workbooks in a new folder. An empty table gets one with its headers."""
 
     def write(rows: DataFrame, cells: Column) -> int:
-        name = F.format_string("part-%05d", F.spark_partition_id())
-        lines = rows.select(name.alias("file"), F.lit("table").alias("layout"), cells.alias("cells"))
+        lines = rows.select(F.lit("").alias("file"), F.lit("table").alias("layout"), cells.alias("cells"))
         return write_lines(lines, folder, {"table": df.columns}, max_rows)
 
     if not write(df, rendered_row(df, df.columns)) and not skip_if_empty:
@@ -99,7 +98,7 @@ def write_parts(df: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS, skip_
 
 def read_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the workbooks that ``write_parts`` put in ``folder``."""
-    blocks = decode_workbooks(read_workbook_files(spark, folder), [xlsx.SHEET_NAME])
+    blocks = decode_workbooks(read_workbook_files(spark, folder), [xlsx.SHEET_NAME], empty_rows=True)
     rows = sheet_table(blocks, xlsx.SHEET_NAME, schema, headers={}, text_dates=True)
     return rows.toDF("_workbook", "_row", *schema.names).drop("_workbook", "_row")
 
@@ -111,7 +110,8 @@ def write_lines(
 
     ``lines`` has a ``file`` name without extension, a ``layout`` that picks its headers from ``layouts``, and
     the ``cells`` of one row, or null to ask for the file even if it stays empty. A file's lines must share a
-    partition. Rows beyond ``max_rows``, header included, go on in ``<file>-2.xlsx`` and so forth.
+    partition; an empty name stands for a file of the partition's own. Rows beyond ``max_rows``, header included,
+    go on in ``<file>-2.xlsx`` and so forth.
     """
     if not 2 <= max_rows <= xlsx.MAX_ROWS or any(len(names) > xlsx.MAX_COLUMNS for names in layouts.values()):
         raise ValueError(f"a sheet holds 2 to {xlsx.MAX_ROWS} rows and up to {xlsx.MAX_COLUMNS} columns")
@@ -134,6 +134,7 @@ def _write_files(
     lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
     written = []
     for (name, layout), group in groupby(lines, lambda line: line[:2]):
+        name = name or f"part-{TaskContext.get().partitionId():05d}"
         rows = (cells for _, _, cells in group if cells is not None)
         for number, sheet in enumerate(_sheets(rows, max_rows - 1), 1):
             path = f"{folder}/{name}.xlsx" if number == 1 else f"{folder}/{name}-{number}.xlsx"

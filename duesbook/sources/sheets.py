@@ -5,7 +5,7 @@ after that is Spark expressions over the blocks, and a typed table needs no shuf
 """
 
 import sys
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -73,20 +73,24 @@ def decode_uploads(uploads: DataFrame, sheets: Collection[str] | None = None) ->
     return decode_workbooks(uploads.repartition(tasks, "workbook_id"), sheets)
 
 
-def decode_workbooks(workbooks: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
-    """The blocks of the named sheets, or of all, from rows of ``workbook_id`` and ``file_bytes``."""
+def decode_workbooks(workbooks: DataFrame, sheets: Collection[str] | None = None, empty_rows: bool = False) -> DataFrame:
+    """The blocks of the named sheets, or of all, from rows of ``workbook_id`` and ``file_bytes``.
+
+    Rows without any value are left out, unless ``empty_rows`` asks for them.
+    """
     schema = table(workbooks.select("workbook_id").schema, _BLOCK)
-    decode = partial(_decode, sheets=None if sheets is None else set(sheets), schema=to_arrow_schema(schema))
+    blocks_of = partial(_blocks, sheets=None if sheets is None else set(sheets), empty_rows=empty_rows)
+    decode = partial(_decode, blocks_of=blocks_of, schema=to_arrow_schema(schema))
     return workbooks.select("workbook_id", "file_bytes").mapInArrow(decode, schema)
 
 
 def _decode(
-    batches: Iterable[pa.RecordBatch], sheets: set[str] | None, schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], blocks_of: Callable[[bytes], Iterator[dict]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     pending, pending_rows = [], 0
     for batch in batches:
         for workbook_id, data in zip(*batch.columns):
-            for block in _blocks(data.as_py() or b"", sheets):
+            for block in blocks_of(data.as_py() or b""):
                 pending.append({"workbook_id": workbook_id.as_py(), **block})
                 pending_rows += 1 + len(block.get("rows", ()))
                 if pending_rows >= ARROW_BATCH_ROWS:
@@ -96,7 +100,7 @@ def _decode(
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _blocks(data: bytes, sheets: set[str] | None) -> Iterator[dict]:
+def _blocks(data: bytes, sheets: set[str] | None, empty_rows: bool) -> Iterator[dict]:
     try:
         decoded = xlsx.read_sheets(data, sheets)
     except xlsx.DAMAGE:
@@ -106,7 +110,7 @@ def _blocks(data: bytes, sheets: set[str] | None) -> Iterator[dict]:
     for name, rows in decoded.items():
         _, kinds, values = next((row for row in rows if row[0] == 1), (1, "", []))
         headers = [value if kind == xlsx.TEXT else None for kind, value in zip(kinds, values)]
-        body = [row for row in rows if row[0] > 1]
+        body = [(number, kinds, values) for number, kinds, values in rows if number > 1 and (kinds or empty_rows)]
         for block, start in enumerate(range(0, max(len(body), 1), BLOCK_ROWS)):
             run = body[start : start + BLOCK_ROWS]
             yield {"readable": True, "sheet_name": name, "block": block, "headers": headers, "rows": run}
@@ -119,7 +123,7 @@ def sheet_table(
     headers: Mapping[str, str] = SHEET_HEADERS,
     text_dates: bool = False,
 ) -> DataFrame:
-    """The non-empty rows of one sheet: ``workbook_id``, ``sheet_row`` and the columns of ``schema``.
+    """The rows of one sheet: ``workbook_id``, ``sheet_row`` and the columns of ``schema``.
 
     A column is found wherever it stands, under its entry in ``headers`` or else its own name, whatever the
     case and spacing. A sheet that lacks one of the columns or repeats any header gives no rows.

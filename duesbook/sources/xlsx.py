@@ -34,7 +34,7 @@ Row = tuple[int, str, list[str | None]]
 
 
 def read_sheets(data: bytes, wanted: Collection[str] | None = None) -> dict[str, list[Row]]:
-    """The non-empty rows of each sheet: the row's number, its cells' kinds and their values as text."""
+    """The rows of each sheet: the row's number, its cells' kinds and their values as text."""
     with ZipFile(io.BytesIO(data)) as archive:
         book_part = _related(archive, "")["officeDocument"]
         parts = _related(archive, book_part)
@@ -93,11 +93,11 @@ class _CellReader:
                 if content := self._content(cell):
                     cells[column] = content
             row.clear()
-            if cells:
-                if not 1 <= number <= MAX_ROWS or not 1 <= max(cells) <= MAX_COLUMNS:
-                    raise ValueError("a cell lies outside the sheet")
-                kinds, values = zip(*[cells.get(at, (EMPTY, None)) for at in range(1, max(cells) + 1)])
-                yield number, "".join(kinds), list(values)
+            width = max(cells, default=0)
+            if not 1 <= number <= MAX_ROWS or width > MAX_COLUMNS:
+                raise ValueError("a cell lies outside the sheet")
+            filled = [cells.get(at, (EMPTY, None)) for at in range(1, width + 1)]
+            yield number, "".join([kind for kind, _ in filled]), [value for _, value in filled]
 
     def _content(self, cell: ElementTree.Element) -> tuple[str, str] | None:
         """A cell's kind and stored value, or None if it's empty."""

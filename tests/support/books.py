@@ -138,3 +138,9 @@ def awkward_tables(seed: int, size: int = 160) -> dict[str, list]:
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
+
+
+def overlapping_batches(rows: list) -> list[list]:
+    """Three batches, each of which delivers some rows of the one before again."""
+    third = len(rows) // 3
+    return [rows[:third], rows[third - 5 : 2 * third], rows[2 * third - 5 :]]
