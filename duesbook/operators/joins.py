@@ -1,13 +1,11 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions.bands import covers
 from duesbook.operators.keys import Key, find_hot_keys, key_columns
-
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+from duesbook.settings import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 
 def lookup_join(
@@ -70,13 +68,14 @@ def _planner_broadcasts(df: DataFrame) -> bool:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough to copy to every executor. A large one isn't read to its end."""
-    return df.limit(MAX_BROADCAST_ROWS + 1).agg(is_broadcast_size()).first()[0]
+    spark = df.sparkSession
+    return df.limit(int(BROADCAST_MAX_ROWS.of(spark)) + 1).agg(is_broadcast_size(spark)).first()[0]
 
 
-def is_broadcast_size() -> Column:
+def is_broadcast_size(spark: SparkSession) -> Column:
     """Aggregate: whether the table is within the broadcast limits, in rows and in bytes."""
     size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
-    return (F.count("*") <= MAX_BROADCAST_ROWS) & (size <= MAX_BROADCAST_BYTES)
+    return (F.count("*") <= BROADCAST_MAX_ROWS.of(spark)) & (size <= BROADCAST_MAX_BYTES.of(spark))
 
 
 def rows_with_keys(df: DataFrame, key: Key, keys_df: DataFrame) -> DataFrame:

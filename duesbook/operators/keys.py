@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.runtime import shuffle_partitions
+from duesbook.settings import HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE
 
 Key = str | Sequence[str]
 
-SAMPLE_FRACTION = 0.01
-# A key with fewer rows than this overloads no task, whatever its share.
-MIN_HOT_ROWS = 20_000
-
 
 def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -50,13 +47,14 @@ def find_hot_keys(df: DataFrame, key: Sequence[Column | str]) -> HotKeys:
 
     This runs a job over the key columns. Its estimate decides where rows go, never which rows come out.
     """
-    slots = 2 * shuffle_partitions(df.sparkSession)
-    sampled = df.select(fingerprint(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    spark = df.sparkSession
+    slots, fraction, min_rows = 2 * shuffle_partitions(spark), HOT_KEY_SAMPLE.of(spark), HOT_KEY_MIN_ROWS.of(spark)
+    sampled = df.select(fingerprint(key).alias("key")).sample(fraction, seed=0)
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1).collect())
     all_rows = counts.pop(None, 0)
     by_spread = defaultdict(list)
     for value, rows in counts.items():
         slots_filled = slots * rows / all_rows
-        if slots_filled >= 1 and rows >= MIN_HOT_ROWS * SAMPLE_FRACTION:
+        if slots_filled >= 1 and rows >= min_rows * fraction:
             by_spread[2 ** math.ceil(math.log2(2 * slots_filled))].append(value)
     return HotKeys(dict(by_spread))

@@ -49,7 +49,7 @@ class FeeSchedule:
     def __init__(self, fees: DataFrame, scope: Sequence[str] = ()):
         band = band_of("age_group")
         unreadable = F.min(F.when(~band.readable, F.struct("age_group")))
-        example, self._small = fees.agg(unreadable, is_broadcast_size()).first()
+        example, self._small = fees.agg(unreadable, is_broadcast_size(fees.sparkSession)).first()
         if example:
             raise ValueError(f"unreadable age group in the fee schedule: {example.age_group!r}")
         bounded = fees.withColumns({"min_age": band.min_age, "max_age": band.max_age})
@@ -74,6 +74,11 @@ class FeeSchedule:
         priced = self._join_by_age(df, self._age_spans(), age, "left")
         return priced.drop("min_age", "max_age").fillna(0, ["band_count"])
 
+    def with_bands_priced_at(self, df: DataFrame, amount: str) -> DataFrame:
+        """One row per band whose fee is exactly ``amount``, with the band's bounds."""
+        bands = self._dated.select(*self._key, F.col("fee").alias(amount), "min_age", "max_age")
+        return lookup_join(df, bands, [*self._key, amount], broadcast=self._small)
+
     def with_type_fee(self, df: DataFrame, member_type: str, out: str = "fee") -> DataFrame:
         """Add the lowest known fee of the cleaned type in column ``member_type``. A null type has none."""
         by_type = self._dated.groupBy(*self._key, F.col("member_type").alias(member_type))

@@ -19,6 +19,8 @@ from duesbook.schemas import MISSING, PAYMENTS
 
 # The peers count for as much as this many of the member's own payments.
 PEER_WEIGHT = 4
+# However settled a habit, the peers keep this share of the say.
+MIN_PEER_SHARE = 0.1
 # What is allowed for an amount or month that no other peer has.
 UNSEEN_PAYMENTS = 0.05
 
@@ -33,7 +35,7 @@ def unusual_payments(
     """The payments whose amount or timing has a chance below ``10 ** -min_surprise``, the oddest first.
 
     ``amount_surprise`` and ``timing_surprise`` are those powers of ten, and ``reason`` names the greater.
-    ``score`` is their sum, plus one for each tenfold by which the amount exceeds the fee. ``rank`` counts from 1.
+    ``score`` is their sum, plus three for each tenfold by which the amount exceeds the fee. ``rank`` counts from 1.
     """
     classed = payments.withColumns({"amount_class": _amount_class(), "month": _month()})
     ages = valid_members(members, as_of).select("member_id", "birth_date")
@@ -46,7 +48,7 @@ def unusual_payments(
 
     odd = _with_surprises(cells).where(F.greatest("amount_surprise", "timing_surprise") >= min_surprise)
     fee = F.nullif("fee", F.lit(MISSING))
-    excess = F.greatest(F.log10(F.try_divide(F.abs("amount"), fee)), F.lit(0.0))
+    excess = 3 * F.greatest(F.log10(F.try_divide(F.abs("amount"), fee)), F.lit(0.0))
     flagged = ops.lookup_join(classed, odd, _CELL, nulls_match=True).select(
         *PAYMENTS.names,
         "age",
@@ -71,7 +73,8 @@ def _with_surprises(cells: DataFrame) -> DataFrame:
         return (same - 1 + UNSEEN_PAYMENTS) / (out_of - 1 + UNSEEN_PAYMENTS)
 
     def with_habit(same: str, among_peers: str) -> Column:
-        return (F.col(same) + PEER_WEIGHT * F.col(among_peers)) / (F.col("own_rows") + PEER_WEIGHT)
+        peers = F.greatest(F.lit(PEER_WEIGHT), F.col("own_rows") * MIN_PEER_SHARE / (1 - MIN_PEER_SHARE))
+        return (F.col(same) + peers * F.col(among_peers)) / (F.col("own_rows") + peers)
 
     amount_key, month_key = [*_PEERS, "part", "amount_class"], ["peer_period", "month"]
     amounts = cells.groupBy(*amount_key).agg(F.sum("rows").alias("rows")).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook import operators as ops
+from duesbook.functions.bands import covers
 from duesbook.plans.register.cleaning import valid_members
 from duesbook.runtime import materialize
 
@@ -31,13 +32,13 @@ def with_near_numbers(df: DataFrame, col: str, out: str) -> DataFrame:
 def suggest_owners(members: DataFrame, fees: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """For each payment on an unknown number, the members one slip away who owe just that fee for the period."""
     numbered = ops.known_rows(payments.select("member_id", "period", "amount"))
-    unknown = ops.lookup_join(numbered, members.select("member_id").distinct(), "member_id", "left_anti")
-    strays = materialize(unknown.distinct().toDF(*STRAY))
+    whole_fees = ops.FeeSchedule(fees).with_bands_priced_at(numbered, "amount")
+    unknown = ops.lookup_join(whole_fees, members.select("member_id").distinct(), "member_id", "left_anti")
+    strays = materialize(unknown.withColumnRenamed("member_id", "typed_id").distinct())
 
     ages = valid_members(members, as_of).select(F.col("member_id").alias("candidate_id"), "age")
     near = with_near_numbers(strays.select("typed_id").distinct(), "typed_id", "candidate_id")
-    nearby = ops.lookup_join(strays, near.join(ages, "candidate_id"), "typed_id")
-    owing = ops.FeeSchedule(fees).with_bands(nearby).where(F.col("fee") == F.col("amount"))
+    owing = ops.lookup_join(strays, near.join(ages, "candidate_id"), "typed_id", where=covers(F.col("age")))
     paid = payments.select(F.col("member_id").alias("candidate_id"), "period").distinct()
     candidates = owing.join(paid, ["candidate_id", "period"], "left_anti").select(*STRAY, "candidate_id")
     count = F.count("*").over(Window.partitionBy(*STRAY)).cast("int")

@@ -18,14 +18,26 @@ def dashboard_summary(result: DataFrame) -> DataFrame:
     An ``all_...`` flag marks a column that is totalled over, to tell it from a real null.
     """
     balance = F.col("balance")
-    return result.cube(*DASHBOARD_DIMENSIONS).agg(
+    # Nearly every member has one row and can simply be added up. Only the others' numbers go through the cube.
+    is_repeated = F.count("*").over(Window.partitionBy("member_id")) > 1
+    cells = (
+        result.withColumn("repeated_id", F.when(is_repeated, F.col("member_id")))
+        .groupBy(*DASHBOARD_DIMENSIONS, "repeated_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("wrong_type").alias("wrong_type_rows"),
+            F.count_if("wrong_amount").alias("wrong_amount_rows"),
+            F.sum(F.when(balance > 0, balance)).alias("underpaid"),
+            F.sum(F.when(balance < 0, -balance)).alias("overpaid"),
+        )
+    )
+    single_members = F.sum(F.when(F.col("repeated_id").isNull(), F.col("row_count")).otherwise(0))
+    return cells.cube(*DASHBOARD_DIMENSIONS).agg(
         *[(F.grouping(column) == 1).alias(flag) for column, flag in DASHBOARD_DIMENSIONS.items()],
-        F.count("*").alias("row_count"),
-        F.count_distinct("member_id").alias("member_count"),
-        F.count_if("wrong_type").alias("wrong_type_rows"),
-        F.count_if("wrong_amount").alias("wrong_amount_rows"),
-        total(F.when(balance > 0, balance)).alias("underpaid"),
-        total(F.when(balance < 0, -balance)).alias("overpaid"),
+        F.sum("row_count").alias("row_count"),
+        (single_members + F.count_distinct("repeated_id")).alias("member_count"),
+        *[F.sum(name).alias(name) for name in ("wrong_type_rows", "wrong_amount_rows")],
+        *[total(name).alias(name) for name in ("underpaid", "overpaid")],
     )
 
 

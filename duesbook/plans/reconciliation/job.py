@@ -4,15 +4,12 @@ import json
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.operators import repeated_keys
 from duesbook.operators.keys import Key
-from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, Quarantines, reconcile
-from duesbook.runtime import in_parallel, materialize
+from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, reconcile
 from duesbook.schemas import FEES, MEMBERS, MONEY, PAYMENTS, TOTAL
 from duesbook.sources import files
 from duesbook.sources.tables import conform, write_table
@@ -57,22 +54,14 @@ class ReconciliationRun:
 
     def write(self, names: Sequence[str]) -> None:
         """Write some of the outputs, side by side."""
-        actions = [lambda: self._store("result", self._books.result)] if "result" in names else []
-        if quarantines := [name for name in names if name != "result"]:
-            actions.append(partial(self._write_quarantines, quarantines))
-        in_parallel(self._spark, *actions)
+        if names:
+            self._books.write_each(self._store, names)
 
     def finish(self) -> dict[str, DataFrame]:
         """Write what is pending, and return the four stored outputs."""
         self.write(self.pending())
         return read_outputs(self._spark, self._folder)
 
-    def _write_quarantines(self, names: Sequence[str]) -> None:
-        books = self._books
-        shared_numbers = materialize(repeated_keys(books.members, "member_id"))
-        quarantines = Quarantines(books.members, books.payments, books.as_of, shared_numbers=shared_numbers)
-        in_parallel(self._spark, *[lambda name=name: self._store(name, getattr(quarantines, name)) for name in names])
-
     def _store(self, name: str, rows: DataFrame) -> None:
         write_table(rows, f"{self._folder}/{name}")
         files.write_text(self._spark, f"{self._folder}/{name}/{_RUN_RECORD}", json.dumps(self._record))

@@ -1,17 +1,18 @@
 """The rules of the reconciliation, as lazy plans over any three DataFrames."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook import operators as ops
-from duesbook.functions.dates import age_on, period_start
+from duesbook.functions.dates import age_on, is_valid_date, period_start
 from duesbook.operators.keys import Key, key_columns
-from duesbook.schemas import DATED_MEMBERS, FEES, MEMBERS, PAYMENTS, REPORT
+from duesbook.runtime import in_parallel, materialize, scratch_scope
+from duesbook.schemas import DATED_MEMBERS, FEES, MEMBERS, MISSING, PAYMENTS, REPORT
 
 ONCE_EVER = ("member_id",)
 ONCE_PER_PERIOD = ("member_id", "period")
@@ -24,85 +25,98 @@ QUARANTINES = {
 OUTPUTS = {"result": REPORT} | QUARANTINES
 
 
+@dataclass(frozen=True, eq=False)
 class Quarantines:
     """The raw rows that a clerk has to look at. Each table is planned when first asked for."""
 
-    def __init__(
-        self,
-        members: DataFrame,
-        payments: DataFrame,
-        as_of: date,
-        scope: Sequence[str] = (),
-        shared_numbers: DataFrame | None = None,
-    ):
-        self._members = members
-        self._payments = payments
-        self._as_of = as_of
-        self._key = [*scope, "member_id"]
-        self._shared = ops.repeated_keys(members, self._key) if shared_numbers is None else shared_numbers
+    members: DataFrame
+    payments: DataFrame
+    as_of: date
+    scope: Sequence[str] = ()
+    stored_numbers: DataFrame | None = None
+
+    @property
+    def member_key(self) -> list[str]:
+        return [*self.scope, "member_id"]
+
+    @property
+    def shared_numbers(self) -> DataFrame:
+        """The numbers that occur more than once in the register."""
+        return ops.repeated_keys(self.members, self.member_key) if self.stored_numbers is None else self.stored_numbers
 
     @cached_property
     def duplicate_members(self) -> DataFrame:
-        """Every register row whose number occurs more than once."""
-        return ops.rows_with_keys(self._members, self._key, self._shared)
+        """Every register row with a shared number."""
+        return self._by_shared_number(self.members, "left_semi")
 
     @cached_property
     def duplicate_payments(self) -> DataFrame:
-        """Every payment made on such a number."""
-        return ops.rows_with_keys(self._payments, self._key, self._shared)
+        """Every payment made on a shared number."""
+        return self._by_shared_number(self.payments, "left_semi")
 
     @cached_property
     def invalid_birth_dates(self) -> DataFrame:
         """The other members whose birth date is missing, unreadable or in the future, with it parsed."""
-        invalid = ops.invalid_date_rows(self._members, "birth_date", self._as_of)
-        return ops.rows_without_keys(invalid, self._key, self._shared)
+        return self._by_shared_number(ops.invalid_date_rows(self.members, "birth_date", self.as_of), "left_anti")
+
+    def output(self, name: str) -> DataFrame:
+        """One of ``OUTPUTS``."""
+        return getattr(self, name)
 
+    @scratch_scope()
+    def write_each(self, write: Callable[[str, DataFrame], object], names: Iterable[str]) -> None:
+        """Call ``write`` with each of some outputs, side by side. The shared numbers are computed just once."""
+        books = replace(self, stored_numbers=materialize(self.shared_numbers))
 
-@dataclass(frozen=True, eq=False)
-class Reconciliation:
-    """One reconciliation. See ``reconcile``."""
+        def write_one(name: str) -> None:
+            write(name, books.output(name))
+
+        in_parallel(self.members.sparkSession, *[partial(write_one, name) for name in names])
+
+    def _by_shared_number(self, rows: DataFrame, how: str) -> DataFrame:
+        return ops.lookup_join(rows, self.shared_numbers, self.member_key, how, nulls_match=True)
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Reconciliation(Quarantines):
+    """The quarantines and the result. See ``reconcile``."""
 
-    members: DataFrame
     schedule: ops.FeeSchedule
-    payments: DataFrame
-    as_of: date
     payment_key: Sequence[str]
-    scope: Sequence[str]
 
     @cached_property
     def matched_payments(self) -> DataFrame:
-        """The unrepeated payments with their payer's raw details, if the payer passed both checks."""
-        member_key = [*self.scope, "member_id"]
+        """The unrepeated payments on unshared numbers, with the raw details of the number's member.
+
+        Repeats are found on the narrow side, so the register's wide rows move just once, in the last join.
+        """
         payments = self.payments.select(*self.scope, *PAYMENTS.names)
-        payments = ops.unique_rows(payments, [*self.scope, *self.payment_key])
-        members = ops.parse_date(self.members.select(*self.scope, *MEMBERS.names), "birth_date")
-        members = ops.valid_date_rows(ops.unique_rows(members, member_key), "birth_date", self.as_of)
-        # Repeats are gone from both sides, so no key is hot. A payment without a member has no age and would
-        # fall in no band, so the join is inner.
-        matched = ops.fill_missing(payments).join(ops.fill_missing(members), member_key)
-        return ops.rename_columns(matched, {"member_type": "registered_type"})
+        sole = ops.unique_rows(payments, [*self.scope, *self.payment_key])
+        sole = sole.withColumn("member_id", F.explode(matching_numbers("member_id")))
+        # No key is hot once repeats are gone, so this join needs no salt.
+        shared = self.shared_numbers.toDF(*[f"shared_{name}" for name in self.member_key])
+        unshared = sole.join(shared, [F.equal_null(name, f"shared_{name}") for name in self.member_key], "left_anti")
+        members = self.members.select(*self.scope, *MEMBERS.names)
+        return ops.lookup_join(members, unshared, self.member_key, nulls_match=True)
 
     @cached_property
     def result(self) -> DataFrame:
         """One row per matched payment and fee of its period that covers the payer's age on the run date."""
-        return self._rate(ops.with_age(self.matched_payments, "birth_date", "age", self.as_of))
+        return self._rate(age_on("birth_date", self.as_of))
 
     @cached_property
     def result_by_age_in_period(self) -> DataFrame:
         """The result by the payer's age on 1 January of the period, which is fairer to old payments."""
-        age = age_on("birth_date", period_start(F.col("period")))
-        return self._rate(self.matched_payments.withColumn("age", age))
-
-    @cached_property
-    def quarantines(self) -> Quarantines:
-        return Quarantines(self.members, self.payments, self.as_of, self.scope)
-
-    def output(self, name: str) -> DataFrame:
-        """One of ``OUTPUTS``."""
-        return self.result if name == "result" else getattr(self.quarantines, name)
-
-    def _rate(self, aged: DataFrame) -> DataFrame:
-        # Text is cleaned last, when only the rows of the report are left.
+        return self._rate(age_on("birth_date", period_start(F.col("period"))))
+
+    def _rate(self, age: Column) -> DataFrame:
+        # A member without a valid birth date has no age, and so falls in no band. Dates and text are dealt with
+        # this late because most members have no sole payment.
+        aged = (
+            ops.parse_date(ops.fill_missing(self.matched_payments), "birth_date")
+            .withColumn("age", F.when(is_valid_date(F.col("birth_date"), self.as_of), age))
+            .transform(ops.rename_columns, {"member_type": "registered_type"})
+        )
         return (
             self.schedule.with_bands(aged)
             .transform(ops.normalize_strings, keep=[*self.scope, "expected_type", "age_group"])
@@ -111,6 +125,12 @@ class Reconciliation:
         )
 
 
+def matching_numbers(number: str) -> Column:
+    """The raw member numbers that equal this one after cleaning: a missing number and a typed -1 become one."""
+    cleaned = F.coalesce(number, F.lit(MISSING))
+    return F.when(cleaned == MISSING, F.array(cleaned, F.lit(None))).otherwise(F.array(cleaned))
+
+
 def with_findings(banded: DataFrame) -> DataFrame:
     """Add ``wrong_type``, ``wrong_amount`` and ``balance`` to payments that have been set against a band."""
     return (
@@ -140,4 +160,5 @@ def reconcile(
     Raises ``ValueError`` if the schedule has an unreadable age group.
     """
     schedule = ops.FeeSchedule(ops.fill_missing(fees.select(*scope, *FEES.names)), scope)
-    return Reconciliation(members, schedule, payments, as_of or date.today(), key_columns(payment_key), scope)
+    as_of = as_of or date.today()
+    return Reconciliation(members, payments, as_of, scope, schedule=schedule, payment_key=key_columns(payment_key))

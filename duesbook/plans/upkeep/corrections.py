@@ -40,7 +40,8 @@ class CorrectedRegister:
         shared = ops.repeated_keys(members.where(F.col("member_id") == MISSING), "member_id")
         types = members.select("member_id", F.col("member_type").alias("previous_type"))
         entries = ops.lookup_join(types, corrections.join(shared, "member_id", "left_anti"), "member_id")
-        corrected = ops.lookup_join(members, self.log.append(entries, batch), "member_id")
+        self.log.append(entries, batch)
+        corrected = ops.lookup_join(members, self.log.read_batch(batch), "member_id")
         revised = corrected.withColumns({"member_type": F.col("new_type"), "corrected": F.lit(True)})
         self._register.replace(revised, batch=batch)
 

@@ -17,14 +17,19 @@ class StoredLedger:
         """Store the ledger as it stands before any message, unless that has been done."""
         self._log.append(payments.withColumns({"message_id": F.lit(None), "booked_at": F.lit(None)}), batch=0)
 
-    def load(self, messages: DataFrame) -> None:
+    def load(self, messages: DataFrame, batch: int | None = None) -> None:
         """Add the messages that aren't stored yet, each once."""
-        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-        if lowest is None:
-            return
-        # Messages are numbered on arrival, so this range lets the scan skip nearly all stored files.
-        stored = self._log.read().where(F.col("message_id").between(lowest, highest))
-        self._log.append(messages.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti"))
+        # Messages are numbered on arrival, so their range lets the scan skip nearly all earlier batches.
+        in_range = F.col("message_id").between(*messages.agg(F.min("message_id"), F.max("message_id")).first())
+        stored = self._log.read_numbered(self._log.batches(after=0)).where(in_range)
+        new = messages.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti")
+        self._log.append(new.hint("rebalance", "period"), batch)
 
     def read(self) -> DataFrame:
         return self._log.read()
+
+    def added_in(self, batch: int) -> DataFrame:
+        return self._log.read_batch(batch)
+
+    def next_batch(self) -> int:
+        return self._log.next_batch()

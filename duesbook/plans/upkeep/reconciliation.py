@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook import operators as ops
-from duesbook.plans.reconciliation.reconcile import OUTPUTS, reconcile
+from duesbook.plans.reconciliation.reconcile import OUTPUTS, matching_numbers, reconcile
 from duesbook.plans.upkeep.ledger import StoredLedger
 from duesbook.plans.upkeep.register import StoredRegister
 from duesbook.runtime import in_parallel, materialize, scratch_scope
-from duesbook.schemas import MEMBERS, MISSING, PAYMENTS
+from duesbook.schemas import LONG, MEMBERS, PAYMENTS, table
 from duesbook.sources.batch_tables import KeyedTable
 from duesbook.sources.tables import empty_table
 
+# Each payer's number of payments and any one of them: all that the result needs to know of the ledger.
+_PAYERS = table(PAYMENTS, row_count=LONG)
+
 
 class StoredReconciliation:
     """The result and the three quarantines in ``folder``, beside the register and ledger they come from.
 
-    A member's output rows depend on that member's inputs alone. So a batch reconciles just the numbers it
-    mentions, from their stored rows, and running it again after any failure ends in the same outputs.
+    A member's output rows depend on that member's inputs alone, so a batch reconciles just the numbers it changed,
+    and never reads the old payments again. The outputs follow the *stored* batches of the register and the ledger.
+    Whatever a failure leaves undone is therefore made up by the next call, whichever batch that brings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fees: DataFrame, as_of: date):
@@ -29,49 +33,66 @@ class StoredReconciliation:
         self.ledger = StoredLedger(spark, f"{folder}/ledger")
         self._spark = spark
         self._rules = reconcile(empty_table(spark, MEMBERS), fees, empty_table(spark, PAYMENTS), as_of)
+        self._payers = KeyedTable(spark, f"{folder}/payers", _PAYERS, "member_id")
         self._outputs = {
             name: KeyedTable(spark, f"{folder}/{name}", schema, "member_id") for name, schema in OUTPUTS.items()
         }
 
+    @scratch_scope()
     def open(self, members: DataFrame, payments: DataFrame) -> None:
         """Store the inputs and their reconciliation, unless that has been done."""
-        books = replace(self._rules, members=members, payments=payments)
 
-        def store(name: str) -> None:
-            if not self._outputs[name].is_open():
-                self._outputs[name].open(books.output(name))
+        def open_outputs() -> None:
+            if missing := [name for name, output in self._outputs.items() if not output.is_open()]:
+                books = replace(self._rules, members=members, payments=payments)
+                books.write_each(lambda name, rows: self._outputs[name].open(rows), missing)
 
-        inputs = [partial(self.register.open, members), partial(self.ledger.open, payments)]
-        in_parallel(self._spark, *inputs, *[partial(store, name) for name in OUTPUTS])
+        in_parallel(
+            self._spark,
+            open_outputs,
+            partial(self.register.open, members),
+            partial(self.ledger.open, payments),
+            partial(self._payers.open, ops.one_row_per_key(payments, "member_id")),
+        )
 
-    @scratch_scope()
     def apply(self, changes: DataFrame, messages: DataFrame) -> None:
         """Take in a batch of register changes and bank messages, and revise the members they concern."""
-        numbers = materialize(_numbers_concerned(changes, messages))
-
-        def members_now() -> DataFrame:
-            self.register.apply(changes)
-            return materialize(self.register.read(numbers=numbers).select(*MEMBERS.names))
-
-        def payments_now() -> DataFrame:
-            self.ledger.load(messages)
-            return materialize(ops.rows_with_keys(self.ledger.read().select(*PAYMENTS.names), "member_id", numbers))
-
-        members, payments = in_parallel(self._spark, members_now, payments_now)
-        books = replace(self._rules, members=members, payments=payments)
-
-        def revise(name: str) -> None:
-            self._outputs[name].replace(books.output(name), withdraw=numbers)
-
-        in_parallel(self._spark, *[partial(revise, name) for name in OUTPUTS])
+        batch = max(self.register.next_batch(), self.ledger.next_batch())
+        in_parallel(self._spark, lambda: self.register.apply(changes, batch), lambda: self.ledger.load(messages, batch))
+        for pending in range(min(output.next_batch() for output in self._outputs.values()), batch + 1):
+            self._revise(pending)
 
     def read(self, name: str = "result") -> DataFrame:
         return self._outputs[name].read()
 
+    @scratch_scope()
+    def _revise(self, batch: int) -> None:
+        new_payments = self.ledger.added_in(batch).select(*PAYMENTS.names)
+        changed = self.register.numbers_changed_in(batch).union(new_payments.select("member_id"))
+        numbers = materialize(changed.select(F.explode(matching_numbers("member_id")).alias("member_id")).distinct())
+        members, payers = in_parallel(
+            self._spark,
+            lambda: materialize(self.register.read(batch + 1, numbers).select(*MEMBERS.names)),
+            lambda: self._count_payments(new_payments, numbers, batch),
+        )
+        books = replace(self._rules, members=members, payments=payers.where(F.col("row_count") == 1))
 
-def _numbers_concerned(changes: DataFrame, messages: DataFrame) -> DataFrame:
-    """The member numbers in a batch. A missing number and -1 share result rows, so either brings both."""
-    number = F.coalesce("member_id", F.lit(MISSING))
-    with_twin = F.when(number == MISSING, F.array(number, F.lit(None))).otherwise(F.array(number))
-    mentioned = changes.select("member_id").union(messages.select("member_id"))
-    return mentioned.select(F.explode(with_twin).alias("member_id")).distinct()
+        def revise(name: str) -> None:
+            self._outputs[name].replace(books.output(name), withdraw=numbers, batch=batch)
+
+        def revise_payment_quarantine() -> None:
+            # No change can make a number shared. So one that still is has its older payments in there already.
+            cleared = ops.rows_without_keys(numbers, "member_id", books.shared_numbers)
+            held = replace(books, payments=new_payments).duplicate_payments
+            self._outputs["duplicate_payments"].add(held, withdraw=cleared, batch=batch)
+
+        others = [partial(revise, name) for name in OUTPUTS if name != "duplicate_payments"]
+        in_parallel(self._spark, revise_payment_quarantine, *others)
+
+    def _count_payments(self, new_payments: DataFrame, numbers: DataFrame, batch: int) -> DataFrame:
+        """Add a batch's payments to the stored payers, and return the payers among ``numbers``."""
+        known = self._payers.read(batch, numbers).union(new_payments.withColumn("row_count", F.lit(1)))
+        any_payment = [F.first(name).alias(name) for name in PAYMENTS.names if name != "member_id"]
+        payers = known.groupBy("member_id").agg(*any_payment, F.sum("row_count").alias("row_count"))
+        self._payers.replace(payers, batch=batch)
+        return self._payers.written_in(batch)

@@ -54,3 +54,13 @@ class StoredRegister:
     def read(self, before: int | None = None, numbers: DataFrame | None = None) -> DataFrame:
         """The members, or those with some numbers. ``changed_at`` is null for a row that was never changed."""
         return self._table.read(before, numbers, where=F.col("present")).drop("change_id", "present")
+
+    def numbers_changed_in(self, batch: int) -> DataFrame:
+        return self._table.written_in(batch).select("member_id")
+
+    def entered_in(self, batch: int) -> DataFrame:
+        """The rows that a batch's upserts left."""
+        return self._table.written_in(batch).where("present").drop("change_id", "present")
+
+    def next_batch(self) -> int:
+        return self._table.next_batch()

@@ -58,13 +58,14 @@ class StoredTypeHistory:
 
     def open(self, members: DataFrame) -> None:
         """Start from the register, unless that has been done."""
-        events = self._events.append(opening_events(members), batch=0)
-        self._history.open(events.select("*", "state.member_type", F.lit(None).alias("valid_to")))
+        self._events.append(opening_events(members), batch=0)
+        self._history.open(self._events.read_batch(0).select("*", "state.member_type", F.lit(None).alias("valid_to")))
 
     @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
         """Take in a batch of changes, and rework the history of the members in it."""
-        numbers = self._events.append(change_events(changes)).select("member_id").distinct()
+        batch = self._events.append(change_events(changes))
+        numbers = self._events.read_batch(batch).select("member_id").distinct()
         events = materialize(ops.rows_with_keys(self._events.read(), "member_id", numbers))
         self._history.replace(type_stretches(events), withdraw=numbers)
 

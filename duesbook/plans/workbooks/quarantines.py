@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.plans.reconciliation.reconcile import QUARANTINES, Quarantines
-from duesbook.runtime import in_parallel
 from duesbook.sources import files
 from duesbook.sources.exports import current_edition, new_edition, read_parts, require_workbook_name, write_parts
 from duesbook.sources.tables import empty_table
@@ -20,12 +19,12 @@ def export_quarantines(spark: SparkSession, quarantines: Quarantines, target: st
     The duplicates are always written. The invalid birth dates are only if there are any.
     """
     require_workbook_name(target)
+    with new_edition(spark, target) as folder:
 
-    def export(name: str, folder: str) -> None:
-        write_parts(getattr(quarantines, name), f"{folder}/{name}", skip_if_empty=name == "invalid_birth_dates")
+        def export(name: str, rows: DataFrame) -> None:
+            write_parts(rows, f"{folder}/{name}", skip_if_empty=name == "invalid_birth_dates")
 
-    with new_edition(spark, target) as folder:
-        in_parallel(spark, *[partial(export, name, folder) for name in QUARANTINES])
+        quarantines.write_each(export, QUARANTINES)
     return folder
 
 

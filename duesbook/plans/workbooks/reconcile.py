@@ -1,19 +1,20 @@
 """The reconciliation from spreadsheet to spreadsheet, for any number of workbooks at once."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.plans.reconciliation.reconcile import OUTPUTS, QUARANTINES, Reconciliation, reconcile
+from duesbook.plans.reconciliation.reconcile import OUTPUTS, Reconciliation, reconcile
 from duesbook.plans.workbooks.validation import OK, workbook_statuses
 from duesbook.runtime import in_parallel, materialize, shuffle_partitions
 from duesbook.schemas import FEE_SHEET, MEMBER_SHEET, PAYMENT_SHEET, SHEET_HEADERS, SHEETS
 from duesbook.sources.cells import rendered_row
 from duesbook.sources.exports import new_edition, write_lines, write_quarantine
 from duesbook.sources.sheets import decode_workbooks, read_workbook_files, sheet_table
+from duesbook.sources.tables import write_table
 
 # A club gets these even when they're empty. It gets the invalid birth dates only if there are any.
 _ALWAYS_SENT = ["result", "duplicate_members", "duplicate_payments"]
@@ -51,30 +52,31 @@ def reconcile_to_workbooks(blocks: DataFrame, target: str, as_of: date | None =
     """Reconcile workbooks into a new edition of ``target``.
 
     Each accepted workbook gets its result and quarantines, with Norwegian headers, in
-    ``accepted/<workbook_id>/``. The others are listed with their status in the table ``refused``.
+    ``accepted/<workbook_id>/``, and ``tables`` has the same rows for all of them. The other workbooks are listed with
+    their status in the table ``refused``.
     """
     spark = blocks.sparkSession
     statuses, books = reconcile_blocks(blocks, as_of)
-    result, *quarantines = in_parallel(
-        spark, lambda: materialize(books.result), *[partial(books.output, name) for name in QUARANTINES]
-    )
-    rendered = [
-        rows.select("workbook_id", F.lit(name).alias("layout"), rendered_row(rows, OUTPUTS[name].names).alias("cells"))
-        for name, rows in zip(["result", *QUARANTINES], [result, *quarantines])
-    ]
-    accepted = statuses.where(F.col("status") == OK)
-    requests = accepted.select("workbook_id", F.explode(F.lit(_ALWAYS_SENT)), F.lit(None))
-    lines = (
-        reduce(DataFrame.union, [*rendered, requests])
-        .repartition(shuffle_partitions(spark), "workbook_id")
-        .withColumn("file", F.concat_ws("/", "workbook_id", "layout"))
-    )
-    layouts = {name: [SHEET_HEADERS[column] for column in schema.names] for name, schema in OUTPUTS.items()}
+    accepted = statuses.where(F.col("status") == OK).select("workbook_id")
     refused = statuses.where(F.col("status") != OK).select("workbook_id", "status")
+    tables = {}
     with new_edition(spark, target) as folder:
-        refused, _ = in_parallel(
-            spark,
-            partial(write_quarantine, refused, f"{folder}/refused"),
-            partial(write_lines, lines, f"{folder}/accepted", layouts),
-        )
-    return WorkbookRun(folder, result, refused)
+
+        def publish(name: str, rows: DataFrame) -> None:
+            tables[name] = write_table(rows, f"{folder}/tables/{name}")
+            _send_to_clubs(name, tables[name], accepted, f"{folder}/accepted")
+
+        books.write_each(publish, OUTPUTS)
+        refused = write_quarantine(refused, f"{folder}/refused")
+    return WorkbookRun(folder, tables["result"], refused)
+
+
+def _send_to_clubs(name: str, rows: DataFrame, accepted: DataFrame, folder: str) -> None:
+    """Write one output as ``<workbook_id>/<name>.xlsx``. A sheet's limit bounds what one task gets of a workbook."""
+    columns = OUTPUTS[name].names
+    lines = rows.select("workbook_id", rendered_row(rows, columns).alias("cells"))
+    if name in _ALWAYS_SENT:
+        lines = lines.unionByName(accepted, allowMissingColumns=True)
+    lines = lines.repartition(shuffle_partitions(rows.sparkSession), "workbook_id")
+    files = lines.withColumn("file", F.concat_ws("/", "workbook_id", F.lit(name)))
+    write_lines(files, folder, [SHEET_HEADERS[column] for column in columns])

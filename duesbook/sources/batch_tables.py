@@ -1,8 +1,8 @@
-"""Parquet tables that change batch by batch, at a cost that follows the batch and not the table.
+"""Parquet tables that change batch by batch, writing only what changes.
 
-Each batch is a folder ``batch=<number>``, which counts from the moment Spark marks it complete. A job that
-dies midway therefore changes nothing, and one that repeats a numbered batch finds it done. A table has one
-writer at a time.
+Each batch is a folder ``batch=<number>``, which counts from the moment Spark marks it complete. A job that dies
+midway therefore changes nothing, and one that repeats a numbered batch finds it done. Batch 0 is kept for a
+table's opening rows. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -27,47 +27,51 @@ class AppendLog:
         self.schema = schema
         self.partition_by = partition_by
 
-    def batches(self, before: int | None = None, after: int = -1) -> list[int]:
-        """The numbers of the complete batches."""
-        numbers = [batch for batch in files.numbered_folders(self.spark, self.path, "batch=") if batch > after]
-        return [batch for batch in numbers if (before is None or batch < before) and self.has(batch)]
-
-    def next_batch(self) -> int:
-        """The batch after the last complete one. Batch 0 is kept for a table's opening rows."""
-        return max(self.batches(), default=0) + 1
-
-    def has(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(batch)}/{files.SUCCESS}")
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store ``rows`` as the given batch, by default the next, and return that batch's stored rows."""
+    def append(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Store ``rows`` as the given batch, by default the next, and return its number."""
         batch = self.next_batch() if batch is None else batch
         if not self.has(batch):
             writer = conform(rows, self.schema).write.mode("overwrite").partitionBy(*self.partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch))
-        return self.read_batches([batch]).drop("batch")
+        return batch
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those from before a batch."""
-        return self.read_batches(self.batches(before)).drop("batch")
+        return self.read_numbered(self.batches(before)).drop("batch")
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, each with its ``batch``."""
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch; none unless it is complete."""
+        return self.read_numbered([batch] if self.has(batch) else []).drop("batch")
+
+    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some complete batches, each with its ``batch``."""
         numbered = table(self.schema, batch=LONG)
         if not batches:
             return empty_table(self.spark, numbered)
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches)).select(*numbered.names)
+        return reader.parquet(*map(self._folder, batches)).to(numbered)
+
+    def batches(self, before: int | None = None, after: int = -1) -> list[int]:
+        """The numbers of the complete batches."""
+        numbers = [batch for batch in files.numbered_folders(self.spark, self.path, "batch=") if batch > after]
+        return [batch for batch in numbers if (before is None or batch < before) and self.has(batch)]
+
+    def next_batch(self) -> int:
+        newest_first = reversed(files.numbered_folders(self.spark, self.path, "batch="))
+        return next(filter(self.has, newest_first), 0) + 1
+
+    def has(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch)}/{files.SUCCESS}")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:
-    """A table in which a batch replaces all rows of the keys it names. A key may be null or have many rows.
+    """A table in which a batch can replace all rows of the keys it names. A key may be null or have many rows.
 
-    It is kept as a snapshot and the changes since. Batch 0 is the opening snapshot; changes start at 1.
+    It is kept as a snapshot and the changes since, and gets a new snapshot after every ``max_changes`` batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Key, max_changes: int = 32):
@@ -75,7 +79,8 @@ class KeyedTable:
         self.key = key_columns(key)
         self.max_changes = max_changes
         self._snapshots = AppendLog(spark, f"{path}/snapshots", schema)
-        self._changes = AppendLog(spark, f"{path}/changes", table(schema, withdrawn=BOOLEAN))
+        # A change is a row to keep, the end of its key's earlier rows, or both.
+        self._changes = AppendLog(spark, f"{path}/changes", table(schema, is_row=BOOLEAN, ends_earlier=BOOLEAN))
 
     def is_open(self) -> bool:
         return bool(self._snapshots.batches())
@@ -86,46 +91,55 @@ class KeyedTable:
             self._snapshots.append(rows, 0)
 
     def next_batch(self) -> int:
-        return self._changes.next_batch()
+        return max(self._snapshots.next_batch(), self._changes.next_batch())
 
     def replace(self, rows: DataFrame, withdraw: DataFrame | None = None, batch: int | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their keys and with those of ``withdraw``."""
-        batch = self.next_batch() if batch is None else batch
-        change = conform(rows, self.schema).withColumn("withdrawn", F.lit(False))
-        if withdraw is not None:
-            marks = withdraw.select(*self.key, F.lit(True).alias("withdrawn"))
-            change = change.unionByName(marks, allowMissingColumns=True)
-        self._changes.append(change, batch)
-        if len(self._batches_to_read(batch + 1)[1]) >= self.max_changes:
-            self._snapshots.append(self.read(batch + 1), batch)
+        """Put ``rows`` in place of the stored rows with their keys, and of those with the keys of ``withdraw``."""
+        self._change(rows, withdraw, batch, rows_end_earlier=True)
+
+    def add(self, rows: DataFrame, withdraw: DataFrame | None = None, batch: int | None = None) -> None:
+        """Put ``rows`` beside the stored ones, and take out the stored rows with the keys of ``withdraw``."""
+        self._change(rows, withdraw, batch, rows_end_earlier=False)
 
     def withdraw(self, keys: DataFrame) -> None:
         """Take out all rows with the keys of ``keys``."""
-        self.replace(empty_table(keys.sparkSession, self.schema), withdraw=keys)
+        self.add(empty_table(keys.sparkSession, self.schema), withdraw=keys)
 
-    def read(
-        self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that stood before a batch; if asked, only some ``keys`` or rows."""
         snapshot_batches, change_batches = self._batches_to_read(before)
-        changes = self._changes.read_batches(change_batches)
-        rows = self._snapshots.read_batches(snapshot_batches)
-        rows = rows.unionByName(changes.where("NOT withdrawn").drop("withdrawn"))
+        changes = self._changes.read_numbered(change_batches)
+        rows = self._snapshots.read_numbered(snapshot_batches)
+        rows = rows.unionByName(changes.where("is_row").drop("is_row", "ends_earlier"))
         if where is not None:
             rows = rows.where(where)
 
         # Either way, the stored rows pass through a single join.
-        latest = changes.groupBy(*self.key).agg(F.max("batch").alias("_latest"))
-        outdated = F.col("batch") < F.coalesce("_latest", F.lit(0))
+        endings, ended = changes.where("ends_earlier").select(*self.key, "batch"), F.max("batch").alias("_ended")
+        outdated = F.col("batch") < F.col("_ended")
         if keys is not None:
-            marks = keys.select(*self.key, F.lit(True).alias("_wanted"))
-            mentions = changes.unionByName(marks, allowMissingColumns=True).groupBy(*self.key)
-            wanted = mentions.agg(F.max("batch").alias("_latest"), F.bool_or("_wanted").alias("_wanted"))
-            rows = lookup_join(rows, wanted.where("_wanted"), self.key, "left_semi", nulls_match=True, where=~outdated)
+            mentions = endings.union(keys.select(*self.key, F.lit(0))).groupBy(*self.key)
+            wanted = mentions.agg(ended, (F.min("batch") == 0).alias("_wanted")).where("_wanted")
+            rows = lookup_join(rows, wanted, self.key, "left_semi", nulls_match=True, where=~outdated)
         elif len(snapshot_batches + change_batches) > 1:
+            latest = endings.groupBy(*self.key).agg(ended)
             rows = lookup_join(rows, latest, self.key, "left_anti", nulls_match=True, where=outdated)
         return rows.drop("batch")
 
+    def written_in(self, batch: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._changes.read_batch(batch).where("is_row").drop("is_row", "ends_earlier")
+
+    def _change(self, rows: DataFrame, withdraw: DataFrame | None, batch: int | None, rows_end_earlier: bool) -> None:
+        flags = {"is_row": F.lit(True), "ends_earlier": F.lit(rows_end_earlier)}
+        change = rows.withColumns(flags)
+        if withdraw is not None:
+            endings = withdraw.select(*self.key, F.lit(False).alias("is_row"), F.lit(True).alias("ends_earlier"))
+            change = change.unionByName(endings, allowMissingColumns=True)
+        batch = self._changes.append(change, self.next_batch() if batch is None else batch)
+        if len(self._batches_to_read(batch + 1)[1]) >= self.max_changes:
+            self._snapshots.append(self.read(batch + 1), batch)
+
     def _batches_to_read(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes after it."""
         snapshot = self._snapshots.batches(before)[-1:]

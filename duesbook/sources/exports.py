@@ -89,8 +89,7 @@ def write_parts(df: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS, skip_
     """Write each partition of ``df`` as workbooks in a new folder. An empty table gets one with its headers."""
 
     def write(rows: DataFrame, cells: Column) -> int:
-        lines = rows.select(F.lit("").alias("file"), F.lit("table").alias("layout"), cells.alias("cells"))
-        return write_lines(lines, folder, {"table": df.columns}, max_rows)
+        return write_lines(rows.select(F.lit("").alias("file"), cells.alias("cells")), folder, df.columns, max_rows)
 
     if not write(df, rendered_row(df, df.columns)) and not skip_if_empty:
         write(df.sparkSession.range(1, numPartitions=1), F.lit(None).cast("string"))
@@ -103,22 +102,19 @@ def read_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return rows.toDF("_workbook", "_row", *schema.names).drop("_workbook", "_row")
 
 
-def write_lines(
-    lines: DataFrame, folder: str, layouts: Mapping[str, Sequence[str]], max_rows: int = xlsx.MAX_ROWS
-) -> int:
-    """Write rendered rows into workbooks under ``folder``, and return the number of files.
+def write_lines(lines: DataFrame, folder: str, headers: Sequence[str], max_rows: int = xlsx.MAX_ROWS) -> int:
+    """Write rendered rows below ``headers`` into workbooks under ``folder``, and return the number of files.
 
-    ``lines`` has a ``file`` name without extension, a ``layout`` that picks its headers from ``layouts``, and
-    the ``cells`` of one row, or null to ask for the file even if it stays empty. A file's lines must share a
-    partition; an empty name stands for a file of the partition's own. Rows beyond ``max_rows``, header included,
-    go on in ``<file>-2.xlsx`` and so forth.
+    ``lines`` has a ``file`` name without extension and the ``cells`` of one row, or null to ask for the file even if
+    it stays empty. A file's lines must share a partition; an empty name stands for a file of the partition's own.
+    Rows beyond ``max_rows``, header included, go on in ``<file>-2.xlsx`` and so forth.
     """
-    if not 2 <= max_rows <= xlsx.MAX_ROWS or any(len(names) > xlsx.MAX_COLUMNS for names in layouts.values()):
+    if not 2 <= max_rows <= xlsx.MAX_ROWS or len(headers) > xlsx.MAX_COLUMNS:
         raise ValueError(f"a sheet holds 2 to {xlsx.MAX_ROWS} rows and up to {xlsx.MAX_COLUMNS} columns")
-    headers = {layout: _header_cells(names) for layout, names in layouts.items()}
-    write = partial(_write_files, uri=files.arrow_uri(lines.sparkSession, folder), headers=headers, max_rows=max_rows)
+    uri = files.arrow_uri(lines.sparkSession, folder)
+    write = partial(_write_files, uri=uri, header=_header_cells(headers), max_rows=max_rows)
     # With names and order fixed, every attempt at a task writes the very same files.
-    in_order = lines.select("file", "layout", "cells").sortWithinPartitions("file", "cells")
+    in_order = lines.select("file", "cells").sortWithinPartitions("file", "cells")
     return in_order.mapInArrow(write, "file string").count()
 
 
@@ -127,18 +123,16 @@ def _header_cells(names: Sequence[str]) -> str:
     return "".join(cell.format(column_letters(at), escape(name)) for at, name in enumerate(names))
 
 
-def _write_files(
-    batches: Iterable[pa.RecordBatch], uri: str, headers: dict[str, str], max_rows: int
-) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Iterable[pa.RecordBatch], uri: str, header: str, max_rows: int) -> Iterator[pa.RecordBatch]:
     storage, folder = FileSystem.from_uri(uri)
     lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
     written = []
-    for (name, layout), group in groupby(lines, lambda line: line[:2]):
+    for name, group in groupby(lines, lambda line: line[0]):
         name = name or f"part-{TaskContext.get().partitionId():05d}"
-        rows = (cells for _, _, cells in group if cells is not None)
+        rows = (cells for _, cells in group if cells is not None)
         for number, sheet in enumerate(_sheets(rows, max_rows - 1), 1):
             path = f"{folder}/{name}.xlsx" if number == 1 else f"{folder}/{name}-{number}.xlsx"
-            _publish(storage, path, xlsx.write_sheet(chain([headers[layout]], sheet)))
+            _publish(storage, path, xlsx.write_sheet(chain([header], sheet)))
             written.append(path)
     yield pa.record_batch({"file": pa.array(written, pa.string())})
 

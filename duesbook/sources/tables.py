@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duesbook import schemas
@@ -16,12 +15,10 @@ MAX_MICRO_BATCH_BYTES = 32 * 2**30
 
 def conform(df: DataFrame, schema: StructType, source: str = "the input") -> DataFrame:
     """The columns of ``schema``, in its order and types. Raises ``ValueError`` if ``df`` lacks one."""
-    if df.schema == schema:
-        return df
     present = {name.lower() for name in df.columns}
     if missing := [name for name in schema.names if name.lower() not in present]:
         raise ValueError(f"{source} lacks the column(s) {', '.join(missing)}")
-    return df.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,7 +51,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    return spark.range(0).drop("id").to(schema).limit(0)
 
 
 class Tables:

@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
-from functools import reduce
+from functools import cache, reduce
 from math import floor
 from xml.etree import ElementTree
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
@@ -66,10 +66,10 @@ class _CellReader:
         def find(role: str, path: str) -> list[ElementTree.Element]:
             return ElementTree.fromstring(archive.read(parts[role])).findall(path) if role in parts else []
 
-        namespace, _, root = book.tag.rpartition("}")
-        if root != "workbook":
-            raise ValueError(f"a {root} is not a workbook")
-        self.ns = namespace and namespace + "}"
+        if not book.tag.endswith("workbook"):
+            raise ValueError(f"{book.tag} is not a workbook")
+        tags = [book.tag.removesuffix("workbook") + name for name in ("v", "is", "t", "r")]
+        self.value_tag, self.inline_tag, self.text_tag, self.run_tag = tags
         self.from_1904 = any(pr.get("date1904") in ("1", "true") for pr in book.iterfind("{*}workbookPr"))
         self.strings = [self._text(item) for item in find("sharedStrings", "{*}si")]
         is_date = {str(number): True for number in _DATE_FORMATS}
@@ -80,46 +80,45 @@ class _CellReader:
         self.date_styles = {str(index) for index, style in styles if is_date.get(style.get("numFmtId"))}
 
     def rows(self, part: io.IOBase) -> Iterator[Row]:
-        number, row_tag, columns = 0, self.ns + "row", {}
-        for _, row in ElementTree.iterparse(part):
-            if row.tag != row_tag:
-                continue
-            number, column, cells = int(row.get("r", number + 1)), 0, {}
+        number, column_index = 0, cache(_column_index)
+        for row in _row_elements(part):
+            number, kinds, values = int(row.get("r", number + 1)), "", []
             for cell in row:
-                letters = cell.get("r", "").rstrip("0123456789")
-                if letters not in columns:
-                    columns[letters] = reduce(lambda total, letter: total * 26 + ord(letter) - 64, letters, 0)
-                column = columns[letters] or column + 1
-                if content := self._content(cell):
-                    cells[column] = content
-            row.clear()
-            width = max(cells, default=0)
-            if not 1 <= number <= MAX_ROWS or width > MAX_COLUMNS:
-                raise ValueError("a cell lies outside the sheet")
-            filled = [cells.get(at, (EMPTY, None)) for at in range(1, width + 1)]
-            yield number, "".join([kind for kind, _ in filled]), [value for _, value in filled]
-
-    def _content(self, cell: ElementTree.Element) -> tuple[str, str] | None:
-        """A cell's kind and stored value, or None if it's empty."""
-        storage, value = cell.get("t", "n"), cell.findtext(self.ns + "v")
+                if letters := cell.get("r", "").rstrip("0123456789"):
+                    if skipped := column_index(letters) - len(values):
+                        if skipped < 0:
+                            raise ValueError("a row's cells are out of order")
+                        kinds, values = kinds + EMPTY * skipped, values + [None] * skipped
+                kind, value = self._content(cell)
+                kinds += kind
+                values.append(value)
+            if not 1 <= number <= MAX_ROWS:
+                raise ValueError("a row lies outside the sheet")
+            kinds = kinds.rstrip(EMPTY)
+            yield number, kinds, values[: len(kinds)]
+
+    def _content(self, cell: ElementTree.Element) -> tuple[str, str | None]:
+        """A cell's kind and stored value."""
+        storage = cell.get("t", "n")
         if storage == "inlineStr":
-            value = "".join(map(self._text, cell.findall(self.ns + "is")))
-        elif not value:
-            return None
-        elif storage == "n":
-            return self._number(value, cell.get("s", "0") in self.date_styles)
-        elif storage == "d":
-            return DATE, value.partition("T")[0]
-        elif storage == "b":
-            return BOOLEAN, "TRUE" if value in ("1", "true") else "FALSE"
-        else:
+            item = cell.find(self.inline_tag)
+            value = None if item is None else self._text(item)
+        elif value := cell.findtext(self.value_tag):
+            if storage == "n":
+                return self._number(value, cell.get("s", "0") in self.date_styles)
+            if storage == "d":
+                return DATE, value.partition("T")[0]
+            if storage == "b":
+                return BOOLEAN, "TRUE" if value in ("1", "true") else "FALSE"
             value = self.strings[int(value)] if storage == "s" else _unescape(value)
-        return (TEXT, value) if value else None
+        return (TEXT, value) if value else (EMPTY, None)
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain or rich text, without its phonetic guides."""
-        runs = [item, *item.findall(self.ns + "r")]
-        return _unescape("".join([run.findtext(self.ns + "t", "") for run in runs]))
+        text = item.findtext(self.text_tag, "")
+        for run in item.findall(self.run_tag):
+            text += run.findtext(self.text_tag, "")
+        return _unescape(text)
 
     def _number(self, value: str, is_date: bool) -> tuple[str, str]:
         """A date in ISO form, or a number in its shortest decimal form."""
@@ -142,6 +141,26 @@ class _CellReader:
         return (date(1899, 12, 31 if 0 < serial < 60 else 30) + timedelta(serial)).isoformat()
 
 
+def _row_elements(part: io.IOBase) -> Iterator[ElementTree.Element]:
+    """A sheet's rows, parsed a piece at a time and let go of once used."""
+    builder = ElementTree.TreeBuilder()
+    document, parser, rows = builder.start("document", {}), ElementTree.XMLParser(target=builder), []
+    while piece := part.read(2**16):
+        parser.feed(piece)
+        rows = next(document.iterfind("*/{*}sheetData"), [])
+        yield from rows[:-1]
+        del rows[:-1]
+    parser.close()
+    yield from rows
+
+
+def _column_index(letters: str) -> int:
+    index = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0) - 1
+    if not 0 <= index < MAX_COLUMNS:
+        raise ValueError("a cell lies outside the sheet")
+    return index
+
+
 def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 

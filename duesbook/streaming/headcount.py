@@ -27,8 +27,9 @@ class TypeHeadcount(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._register.apply(rows, batch)
-        leaving = _entries(self._register.read(before=batch, numbers=rows), opening=0, closing=-1)
-        entering = _entries(self._register.read(before=batch + 1, numbers=rows), opening=0, closing=1)
+        replaced = self._register.read(before=batch, numbers=self._register.numbers_changed_in(batch))
+        leaving = _entries(replaced, opening=0, closing=-1)
+        entering = _entries(self._register.entered_in(batch), opening=0, closing=1)
         self._counts.replace(_added_up(self._counts.read(before=batch).union(leaving).union(entering)), batch=batch)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """Reconciling workbooks as the clubs upload them."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from duesbook.functions.money import total
 from duesbook.plans.reconciliation.reconcile import OUTPUTS
 from duesbook.plans.workbooks.reconcile import reconcile_blocks
-from duesbook.runtime import in_parallel
 from duesbook.schemas import LONG, SHEETS, TEXT, TOTAL, table
 from duesbook.sources.batch_tables import AppendLog
 from duesbook.sources.sheets import decode_uploads
@@ -43,12 +41,9 @@ class WorkbookIntake(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         statuses, books = reconcile_blocks(decode_uploads(rows, SHEETS), self._as_of)
-
-        def add(name: str) -> DataFrame:
-            return self.outputs[name].append(books.output(name), batch)
-
-        added = dict(zip(OUTPUTS, in_parallel(self.spark, *[partial(add, name) for name in OUTPUTS])))
-        figures = added["result"].groupBy("workbook_id").agg(
+        books.write_each(lambda name, added: self.outputs[name].append(added, batch), OUTPUTS)
+        result = self.outputs["result"].read_batch(batch)
+        figures = result.groupBy("workbook_id").agg(
             F.count("*").alias("result_rows"),
             F.count_if("wrong_type").alias("wrong_type_rows"),
             F.count_if("wrong_amount").alias("wrong_amount_rows"),

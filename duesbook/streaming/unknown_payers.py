@@ -57,8 +57,8 @@ class UnknownPayers(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(ops.lookup_join(rows, self._registered, "member_id", "left_anti"))
-        enrolled = self._enrolments.append(ops.known_rows(rows, "change_id"), batch)
-        reopened = ops.rows_with_keys(self.read(before=batch), "member_id", enrolled)
+        self._enrolments.append(ops.known_rows(rows, "change_id"), batch)
+        reopened = ops.rows_with_keys(self.read(before=batch), "member_id", self._enrolments.read_batch(batch))
         payments = ops.known_rows(rows, "message_id").unionByName(reopened).select(*_PAYMENT.names)
         enrolments = ops.rows_with_keys(self._enrolments.read(before=batch + 1), "member_id", rows)
         judged = materialize(with_enrolments(payments, enrolments))

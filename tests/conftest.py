@@ -6,7 +6,8 @@ from hypothesis import HealthCheck, settings
 
 from duesbook.catalog import QUERIES
 from duesbook.runtime import build_session, scratch_scope
-from tests.support.books import awkward_tables
+from duesbook.settings import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE
+from tests.support.books import awkward_tables, lopsided_tables
 from tests.support.rows import write_tables
 
 settings.register_profile(
@@ -37,6 +38,16 @@ def shuffling_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session to which even tiny tables are large: it salts and slices common keys, and shuffles the fees."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting, value in {HOT_KEY_SAMPLE: 1, HOT_KEY_MIN_ROWS: 2, BROADCAST_MAX_BYTES: 0}.items():
+        session.conf.set(setting.name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of tables by name."""
@@ -45,12 +56,13 @@ def folders(tmp_path_factory):
         "small": f"{given}/sf0.001",
         "medium": f"{given}/sf0.01",
         "awkward": write_tables(made / "awkward", **awkward_tables(seed=0)),
+        "lopsided": write_tables(made / "lopsided", parts=3, **lopsided_tables(seed=4)),
         "empty": write_tables(made / "empty"),
     }
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, folders):
+def result_of(spark, cramped_spark, folders):
     """Gives a named query's result on a named folder as an Arrow table, computed once.
 
     Small jobs leave most cores idle, so ``result_of.prefetch`` starts those that will be asked for side by side.
@@ -59,7 +71,7 @@ def result_of(spark, folders):
 
     def compute(name, folder):
         with scratch_scope():
-            return QUERIES[name](spark, folders[folder]).toArrow()
+            return QUERIES[name](cramped_spark if folder == "lopsided" else spark, folders[folder]).toArrow()
 
     def prefetch(name, folder):
         if (name, folder) not in started:

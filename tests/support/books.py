@@ -140,6 +140,16 @@ def awkward_tables(seed: int, size: int = 160) -> dict[str, list]:
     return tables
 
 
+def lopsided_tables(seed: int) -> dict[str, list]:
+    """Awkward tables in which a third of the rows of each belong to one number."""
+    tables = awkward_tables(seed)
+    for name, number in [("members", 101), ("payments", 102)]:
+        tables[name] += [row | {"member_id": number} for row in tables[name][::2]]
+    for name, key in [("member_changes", "change_id"), ("payment_feed", "message_id")]:
+        tables[name] += [row | {"member_id": 1000, key: -1 - row[key]} for row in tables[name][::2]]
+    return tables
+
+
 def overlapping_batches(rows: list) -> list[list]:
     """Three batches, each of which delivers some rows of the one before again."""
     third = len(rows) // 3

@@ -41,11 +41,13 @@ def column(df: DataFrame, name: str) -> list:
     return sorted(df.select(name).toArrow().column(0).to_pylist(), key=lambda value: (value is not None, value))
 
 
-def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
-    """Write a folder with all tables. Those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, parts: int = 1, **tables: list[tuple | dict]) -> str:
+    """Write a folder with all tables, each dealt out over ``parts`` files. Those not given are empty."""
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, ())), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(parts):
+            rows = tables.get(name, [])[part::parts]
+            pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 

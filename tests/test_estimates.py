@@ -11,7 +11,7 @@ from duesbook.plans.ledger.estimates import distinct_payers
 from tests.support.rows import bag, column
 from tests.support.sql import connect
 
-on_given_and_awkward_tables = pytest.mark.parametrize("folder", ["medium", "awkward"])
+on_given_and_awkward_tables = pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 
 
 @on_given_and_awkward_tables

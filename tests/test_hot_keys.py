@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesbook import operators as ops
-from duesbook.operators import joins
 from duesbook.operators.keys import find_hot_keys
 from duesbook.operators.windows import OrderedGroups
 from duesbook.schemas import FEES
@@ -46,13 +45,12 @@ def test_a_salted_join_equals_a_plain_one_even_across_key_types(shuffling_spark,
     assert bag(salted) == bag(df.join(other, "key", how))
 
 
-def test_a_schedule_is_broadcast_only_within_the_limits(shuffling_spark, monkeypatch):
-    fees = frame(shuffling_spark, FEES, GOLDEN_FEES)
-    ages = shuffling_spark.range(ROWS).selectExpr("int(2023 + id % 2) AS period", "int(id % 70) AS age")
-    small = ops.FeeSchedule(fees).with_lowest_fee(ages)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    large = ops.FeeSchedule(fees).with_lowest_fee(ages)
-    assert not joins.fits_broadcast(fees)
+def test_a_schedule_is_broadcast_only_within_the_limits(shuffling_spark, cramped_spark):
+    def priced(spark):
+        ages = spark.range(ROWS).selectExpr("int(2023 + id % 2) AS period", "int(id % 70) AS age")
+        return ops.FeeSchedule(frame(spark, FEES, GOLDEN_FEES)).with_lowest_fee(ages)
+
+    small, large = priced(shuffling_spark), priced(cramped_spark)
     assert "BroadcastHashJoin" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
     assert bag(small) == bag(large)

@@ -44,7 +44,7 @@ SPECS = ["unique_rows", "valid_members", "standard_members", "assess_member_fees
 @pytest.fixture(scope="module", autouse=True)
 def start_all_models(result_of):
     for name in [*GIVEN_COLUMNS, "unusual_payments"]:
-        for folder in ("medium", "awkward"):
+        for folder in ("medium", "awkward", "lopsided"):
             result_of.prefetch(name, folder)
 
 
@@ -57,7 +57,7 @@ def probabilities(table, key):
     return dict(zip(table[key].to_pylist(), table["probability"].to_pylist()))
 
 
-@pytest.mark.parametrize("folder", ["medium", "awkward"])
+@pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 @pytest.mark.parametrize("name", GIVEN_COLUMNS)
 def test_every_row_gets_a_prediction(result_of, folders, name, folder):
     result = result_of(name, folder)
@@ -178,7 +178,7 @@ def test_planted_oddities_are_ranked_and_nothing_else(spark):
     assert ranked[0].member_id == 1
 
 
-@pytest.mark.parametrize("folder", ["medium", "awkward"])
+@pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 def test_unusual_payments_are_ledger_rows_in_order_of_score(result_of, folders, folder):
     ranked = result_of("unusual_payments", folder).sort_by("rank")
     scores = ranked["score"].to_pylist()

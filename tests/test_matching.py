@@ -113,7 +113,7 @@ def test_payments_go_to_the_fees_they_fit(spark):
     assert bag(allocated) == bag([(450, 1, 450), (900, 2, 900), (200, 3, 400), (200, 3, 400), *unplaced])
 
 
-@pytest.mark.parametrize("folder", ["medium", "awkward"])
+@pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 def test_no_payment_is_used_twice_no_fee_overpaid_and_nothing_more_fits(result_of, folders, folder):
     books = connect(folders[folder], "member_period_balances", "unpaid_members")
     collective = "SELECT member_id FROM payments WHERE period IS NOT NULL GROUP BY member_id, period HAVING count(*) > 52"

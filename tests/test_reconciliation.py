@@ -88,6 +88,7 @@ def test_faulty_inputs_fail_before_anything_is_written(spark, inputs, tmp_path):
 
 def test_the_plan_for_large_tables_stays_in_the_jvm_and_broadcasts_only_the_fees(shuffling_spark, folders):
     plan = physical_plan(QUERIES["reconcile"](shuffling_spark, folders["small"]))
-    assert plan.count("FileScan") == 3
+    assert plan.count("FileScan") == 4
+    assert "ReadSchema: struct<member_id:bigint>" in plan
     assert plan.count("BroadcastExchange") == 1
     assert not any(slow in plan for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window"))

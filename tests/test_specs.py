@@ -1,4 +1,4 @@
-"""Every named query against its SQL specification, on ordinary, awkward and empty tables."""
+"""Every named query against its SQL specification, on ordinary, awkward, lopsided and empty tables."""
 
 import pytest
 
@@ -15,7 +15,7 @@ def start_selected_queries(request, result_of):
             result_of.prefetch(**test.callspec.params)
 
 
-@pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("folder", ["small", "awkward", "lopsided", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_spec(name)])
 def test_query_returns_what_its_sql_says(result_of, folders, name, folder):
     actual, expected = result_of(name, folder), specified(folders[folder], name)

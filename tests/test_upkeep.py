@@ -75,8 +75,10 @@ def test_all_four_outputs_of_the_reconciliation(spark, tmp_path, tables, changes
     books.open(tables.members, tables.payments)
     with failing_on_write_to("result"):
         books.apply(changes[0], messages[0])
-    for batch in zip(changes, messages):
-        books.apply(*batch)
+    with failing_on_write_to("ledger"):
+        books.apply(changes[1], messages[1])
+    for batch in (2, 1, 1):
+        books.apply(changes[batch], messages[batch])
 
     assert bag(books.read()) == specified_rows(tables.folder, "incremental_reconcile")
     members, payments = books.register.read().select(*MEMBERS.names), books.ledger.read().select(*PAYMENTS.names)
