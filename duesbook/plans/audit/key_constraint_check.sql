@@ -1,5 +1,6 @@
 WITH checked AS (
-    SELECT 'members_key' AS rule_name, member_id IS NULL AS has_null, count(*) OVER (PARTITION BY member_id) > 1 AS broken
+    SELECT 'members_key' AS rule_name, member_id IS NULL AS has_null,
+        count(*) OVER (PARTITION BY member_id) > 1 AS broken
     FROM members
     UNION ALL
     SELECT 'fees_key', member_type IS NULL OR period IS NULL,

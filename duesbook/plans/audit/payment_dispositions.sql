@@ -4,8 +4,8 @@ WITH matches AS (
     FROM clean_member_register JOIN load_fee_bands ON age >= min_age AND age <= coalesce(max_age, 9999) GROUP BY ALL
 ), judged AS (
     SELECT p.* EXCLUDE (member_rows, period_rows), bands,
-        CASE WHEN EXISTS (SELECT 1 FROM counted_members m WHERE copies > 1 AND m.member_id IS NOT DISTINCT FROM p.member_id)
-                THEN 'duplicate_member'
+        CASE WHEN EXISTS (SELECT 1 FROM counted_members m
+                WHERE copies > 1 AND m.member_id IS NOT DISTINCT FROM p.member_id) THEN 'duplicate_member'
             WHEN member_rows > 1 THEN 'repeated_payer'
             WHEN coalesce(member_id, -1) NOT IN (SELECT coalesce(member_id, -1) FROM counted_members WHERE copies = 1)
                 THEN 'unknown_member'

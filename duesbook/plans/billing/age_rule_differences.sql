@@ -1,6 +1,7 @@
 -- uses: valid_members, fee_bands
 WITH aged AS (
-    SELECT member_id, birth_date, age, (2025 - year(birth_date) - if(dayofyear(birth_date) = 1, 0, 1))::INT AS calendar_age
+    SELECT member_id, birth_date, age,
+        (2025 - year(birth_date) - if(dayofyear(birth_date) = 1, 0, 1))::INT AS calendar_age
     FROM valid_members
 )
 SELECT *, EXISTS (

@@ -3,7 +3,8 @@ WITH bands AS (
     SELECT draft_id, period, fee,
         regexp_extract(squeezed, '[0-9]+')::INT + if(contains(squeezed, '-'), 0, 1) AS min_age,
         nullif(split_part(squeezed, '-', 2), '')::INT AS max_age
-    FROM (SELECT *, replace(age_group, ' ', '') AS squeezed FROM fee_drafts ANTI JOIN rejected_fee_drafts USING (draft_id))
+    FROM (SELECT *, replace(age_group, ' ', '') AS squeezed FROM fee_drafts)
+    ANTI JOIN rejected_fee_drafts USING (draft_id)
     WHERE period IS NOT NULL
 ), covered AS (
     SELECT draft_id, period, member_id, min(fee) AS fee, count(*) AS band_count

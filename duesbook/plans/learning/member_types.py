@@ -16,6 +16,7 @@ from duesbook.plans.register.cleaning import identified_members
 from duesbook.runtime import in_parallel, materialize
 
 FOLDS = 3
+TREE_SETTINGS = {"maxDepth": 8, "maxBins": 128, "minWeightFractionPerNode": 5e-4, "seed": 0}
 INSTALMENT_PLANS = [1, 2, 4, 12]
 _OLDEST = 120
 _CLUES = ["at_least", "at_most", "latest_at_least", "latest_at_most"]
@@ -48,12 +49,13 @@ def estimate_types(members: DataFrame, fees: DataFrame, payments: DataFrame, as_
             return own.select("member_id", "known_type", guess.alias("predicted_type"))
         label = F.array_position(F.lit(types), F.col("known_type")) - 1.0
         others = patterns.where(F.col("fold") != fold).withColumns({"features": _features(types), "label": label})
-        tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, weightCol="weight", minWeightFractionPerNode=5e-4, seed=0)
+        tree = DecisionTreeClassifier(weightCol="weight", **TREE_SETTINGS)
         predicted = tree.fit(others).transform(own.withColumn("features", _features(types)))
         guess = F.get(F.lit(types), F.col("prediction").cast("int"))
         return predicted.select("member_id", "known_type", guess.alias("predicted_type"))
 
-    return reduce(DataFrame.union, in_parallel(members.sparkSession, *[partial(predict, fold) for fold in range(FOLDS)]))
+    folds = in_parallel(members.sparkSession, *[partial(predict, fold) for fold in range(FOLDS)])
+    return reduce(DataFrame.union, folds)
 
 
 def _age_clues(fees: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:

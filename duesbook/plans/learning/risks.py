@@ -64,7 +64,8 @@ def wrong_amount_risk(members: DataFrame, fees: DataFrame, payments: DataFrame,
     """
     last_year = as_of.year - 1
     schedule = ops.FeeSchedule(fees)
-    accounts = period_totals(payments.where(F.col("period") <= last_year)).join(valid_members(members, as_of), "member_id")
+    totals = period_totals(payments.where(F.col("period") <= last_year))
+    accounts = totals.join(valid_members(members, as_of), "member_id")
     age_then = age_on("birth_date", period_start(F.col("period")))
     for fee, age in {"fee_then": age_then, "fee_year_before": age_then - 1, "fee": F.col("age")}.items():
         priced = schedule.with_lowest_fee(accounts.withColumn("rated_age", age), "rated_age")

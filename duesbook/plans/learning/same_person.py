@@ -20,7 +20,7 @@ _TYPING_SLIPS = {"first_name": 2, "last_name": 2, "birth_date": 1, "street": 2}
 def score_pairs(members: DataFrame, pairs: DataFrame, learn_before: date) -> DataFrame:
     """The ``probability`` of one person for the pairs that are undecided or from ``learn_before`` on.
 
-    The model sees only how far the two rows agree in each column, which is the same both ways round.
+    The model sees only how far the two rows agree in each column, so their order can't matter.
     """
     records = identified_members(members, *MEMBER_DETAILS).select("member_id", F.struct(*MEMBER_DETAILS))
     for side in "ab":

@@ -16,7 +16,9 @@ TRAITS = ["age", "period_count", "instalments"]
 MAX_INSTALMENTS = 12.0
 
 
-def payer_segments(members: DataFrame, payments: DataFrame, as_of: date, segments: int = 5, tries: int = 3) -> DataFrame:
+def payer_segments(
+    members: DataFrame, payments: DataFrame, as_of: date, segments: int = 5, tries: int = 3
+) -> DataFrame:
     """Cluster the valid members who have paid by age, periods paid in and payments per period.
 
     The traits are standardised. K-means runs on their distinct combinations, weighted by their members, and the

@@ -60,8 +60,8 @@ def _agreement(first: str, second: str) -> Column:
 def similar_members(members: DataFrame, as_of: date, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
     """Every pair of valid members with one birth date whose whole names are within ``max_edits``."""
     name = F.concat(empty_to_null(comparable("first_name")), empty_to_null(comparable("last_name")))
-    named = valid_members(members, as_of, "first_name", "last_name").select("member_id", "birth_date", name.alias("name"))
-    people = ops.known_rows(materialize(named), "name")
+    named = valid_members(members, as_of, "first_name", "last_name").withColumn("name", name)
+    people = ops.known_rows(materialize(named.select("member_id", "birth_date", "name")), "name")
     names = materialize(ops.key_counts(people, ["birth_date", "name"]))
 
     namesakes = names.where(F.col("row_count") > 1).select("birth_date", "name", "name", F.lit(0))

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on

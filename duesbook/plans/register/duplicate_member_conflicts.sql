@@ -1,7 +1,8 @@
 -- uses: standard_members, payment_totals
 WITH cases AS (
     SELECT member_id, count(*) AS row_count,
-        count(DISTINCT (first_name, last_name, birth_date, gender, member_type, street, postcode, city)) AS version_count,
+        count(DISTINCT (first_name, last_name, birth_date, gender, member_type, street, postcode, city))
+            AS version_count,
         concat_ws(',',
             if(count(DISTINCT [first_name]) > 1, 'first_name', NULL),
             if(count(DISTINCT [last_name]) > 1, 'last_name', NULL),

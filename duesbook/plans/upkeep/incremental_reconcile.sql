@@ -8,7 +8,8 @@ WITH sole_members AS (
 ), register AS (
     SELECT coalesce(member_id, -1) AS member_id, coalesce(postcode, -1) AS postcode, born AS birth_date,
         ((DATE '2025-01-01' - born) // 365)::INT AS age,
-        upper(left(COLUMNS('name|gender|type|street|city'), 1)) || lower(substr(COLUMNS('name|gender|type|street|city'), 2))
+        upper(left(COLUMNS('name|gender|type|street|city'), 1))
+            || lower(substr(COLUMNS('name|gender|type|street|city'), 2))
     FROM sole_members WHERE born <= DATE '2025-01-01'
 ), ledger AS (
     SELECT coalesce(COLUMNS('member_id|amount|period'), -1), paid_date

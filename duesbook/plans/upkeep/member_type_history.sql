@@ -8,7 +8,8 @@ WITH changes AS (
     SELECT member_id, NULL::TIMESTAMP AS valid_from, [member_type] AS state
     FROM standard_members WHERE copies = 1 AND member_id IS NOT NULL
     UNION ALL
-    SELECT member_id, changed_at, if(change_type = 'upsert', [upper(left(squeezed, 1)) || lower(substr(squeezed, 2))], [])
+    SELECT member_id, changed_at,
+        if(change_type = 'upsert', [upper(left(squeezed, 1)) || lower(substr(squeezed, 2))], [])
     FROM changes
 ), turns AS (
     SELECT * FROM states

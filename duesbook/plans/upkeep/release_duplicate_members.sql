@@ -1,6 +1,7 @@
 -- uses: standard_members
 WITH known AS (
-    SELECT member_id, nullif(COLUMNS('name|gender|type|street|city'), ''), if(is_born, born, NULL) AS birth_date, postcode
+    SELECT member_id, nullif(COLUMNS('name|gender|type|street|city'), ''),
+        if(is_born, born, NULL) AS birth_date, postcode
     FROM standard_members WHERE copies > 1 AND member_id IS NOT NULL
 )
 SELECT member_id, max(first_name) AS first_name, max(last_name) AS last_name, max(birth_date) AS birth_date,

@@ -31,8 +31,9 @@ def opening_events(members: DataFrame) -> DataFrame:
 
 
 def change_events(changes: DataFrame) -> DataFrame:
-    distinct = known_changes(changes).select("member_id", "changed_at", "change_id", "present", "member_type").distinct()
-    return distinct.select("member_id", F.col("changed_at").alias("valid_from"), "change_id", _state(F.col("present")))
+    """One event for each change, however often it was delivered."""
+    dated = known_changes(changes).withColumnRenamed("changed_at", "valid_from")
+    return dated.select("member_id", "valid_from", "change_id", _state(F.col("present"))).distinct()
 
 
 def _state(present: Column) -> Column:
@@ -43,7 +44,8 @@ def _state(present: Column) -> Column:
 def type_stretches(events: DataFrame) -> DataFrame:
     """Each member's longest unbroken stretches with one type. ``valid_to`` is exclusive, or null if ongoing."""
     timeline = OrderedGroups(["member_id"], ["valid_from"]).sized_by(events)
-    moments = events.groupBy("member_id", "valid_from").agg(F.max(F.struct("change_id", "state"))["state"].alias("state"))
+    last_state = F.max(F.struct("change_id", "state"))["state"]
+    moments = events.groupBy("member_id", "valid_from").agg(last_state.alias("state"))
     turns = timeline.with_previous(moments, "state", "before").where(~F.equal_null("state", "before"))
     stretches = timeline.with_next(turns.drop("before"), "valid_from", "valid_to").where("state.present")
     return stretches.select("member_id", "state.member_type", "valid_from", "valid_to")

@@ -10,7 +10,8 @@ from duesbook.sources import files
 from duesbook.sources.exports import current_edition, new_edition, read_parts, require_workbook_name, write_parts
 from duesbook.sources.tables import empty_table
 
-_LISTED = ["member_id", "first_name", "last_name", "street", "birth_text", "birth_date", "amount", "period", "paid_date"]
+_LISTED_OF_MEMBERS = ["first_name", "last_name", "street", "birth_text", "birth_date"]
+_LISTED_OF_PAYMENTS = ["amount", "period", "paid_date"]
 
 
 def export_quarantines(spark: SparkSession, quarantines: Quarantines, target: str) -> str:
@@ -44,4 +45,5 @@ def quarantine_listing(quarantines: dict[str, DataFrame]) -> DataFrame:
     as_typed = quarantines["duplicate_members"].withColumnRenamed("birth_date", "birth_text")
     tables = quarantines | {"duplicate_members": as_typed}
     labelled = [rows.withColumn("quarantine", F.lit(name)) for name, rows in tables.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).select("quarantine", *_LISTED)
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return together.select("quarantine", "member_id", *_LISTED_OF_MEMBERS, *_LISTED_OF_PAYMENTS)

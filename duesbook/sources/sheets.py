@@ -73,7 +73,9 @@ def decode_uploads(uploads: DataFrame, sheets: Collection[str] | None = None) ->
     return decode_workbooks(uploads.repartition(tasks, "workbook_id"), sheets)
 
 
-def decode_workbooks(workbooks: DataFrame, sheets: Collection[str] | None = None, empty_rows: bool = False) -> DataFrame:
+def decode_workbooks(
+    workbooks: DataFrame, sheets: Collection[str] | None = None, empty_rows: bool = False
+) -> DataFrame:
     """The blocks of the named sheets, or of all, from rows of ``workbook_id`` and ``file_bytes``.
 
     Rows without any value are left out, unless ``empty_rows`` asks for them.

@@ -20,7 +20,9 @@ settings.load_profile("spark")
 def spark():
     local = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler, which would double their CPU time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -18,7 +18,8 @@ def data(tmp_path):
 
 def test_reconciling_tables(data, tmp_path, capsys):
     inputs = [f"--{name}={data}/{name}.parquet" for name in ("members", "payments", "fees")]
-    main(["reconcile", *inputs, f"--output={tmp_path}/out", "--as-of=2025-01-01", "--payment-key", "member_id", "period"])
+    per_period = ["--payment-key", "member_id", "period"]
+    main(["reconcile", *inputs, f"--output={tmp_path}/out", "--as-of=2025-01-01", *per_period])
     assert f"{tmp_path}/out/result: 9 rows" in capsys.readouterr().out
 
 

@@ -116,7 +116,8 @@ def test_payments_go_to_the_fees_they_fit(spark):
 @pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 def test_no_payment_is_used_twice_no_fee_overpaid_and_nothing_more_fits(result_of, folders, folder):
     books = connect(folders[folder], "member_period_balances", "unpaid_members")
-    collective = "SELECT member_id FROM payments WHERE period IS NOT NULL GROUP BY member_id, period HAVING count(*) > 52"
+    collective = """SELECT member_id FROM payments WHERE period IS NOT NULL
+        GROUP BY member_id, period HAVING count(*) > 52"""
     books.sql(f"SELECT member_id FROM ({collective}) SEMI JOIN members USING (member_id)").create_view("collective")
     anonymous = books.sql("FROM payments WHERE member_id IS NULL OR member_id IN (FROM collective)").fetchall()
     owed = books.sql(

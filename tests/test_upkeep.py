@@ -93,7 +93,8 @@ def test_a_batch_revises_only_the_members_it_mentions(spark, tmp_path):
     assert column(books.read(), "member_id") == [-1, 1, 2, 5]
 
     edits = [change(1, 0, "upsert", 3), change(2, 0, "upsert", 4), change(3, 0, "merge", 5)]
-    books.apply(frame(spark, MEMBER_CHANGES, edits), frame(spark, PAYMENT_FEED, [message(1, 0, 2), message(2, 0, None)]))
+    second_payments = [message(1, 0, 2), message(2, 0, None)]
+    books.apply(frame(spark, MEMBER_CHANGES, edits), frame(spark, PAYMENT_FEED, second_payments))
     assert column(books.read(), "member_id") == [1, 3, 4]
     assert 1 not in column(spark.read.parquet(f"{tmp_path}/result/changes"), "member_id")
 

@@ -37,7 +37,9 @@ def all_sheets(books):
     return [(name, rows) for book in books.values() for name, rows in (book or {}).items()]
 
 
-@pytest.mark.parametrize(("name", "sheet"), [("scan_member_sheets", "Medlemmer"), ("scan_payment_sheets", "Betalinger")])
+@pytest.mark.parametrize(
+    ("name", "sheet"), [("scan_member_sheets", "Medlemmer"), ("scan_payment_sheets", "Betalinger")]
+)
 def test_scans(result_of, books, name, sheet):
     assert bag(result_of(name, "medium")) == bag(sheet_rows(books, sheet))
 
