@@ -29,17 +29,17 @@ def _parser() -> ArgumentParser:
     job = ArgumentParser(add_help=False)
     job.add_argument("--output", required=True, help="folder for the outputs, which replace earlier ones")
     job.add_argument("--as-of", type=date.fromisoformat, help="run date as yyyy-mm-dd (default: today)")
-
-    tables = commands.add_parser("reconcile", parents=[job], help="reconcile three Parquet tables")
-    for name in ("members", "payments", "fees"):
-        tables.add_argument(f"--{name}", required=True, help="Parquet file or folder")
-    tables.add_argument(
+    job.add_argument(
         "--payment-key",
         nargs="+",
         choices=PAYMENTS.names,
         default=ONCE_EVER,
         help="payments that agree in these columns are dropped as repeats (default: member_id)",
     )
+
+    tables = commands.add_parser("reconcile", parents=[job], help="reconcile three Parquet tables")
+    for name in ("members", "payments", "fees"):
+        tables.add_argument(f"--{name}", required=True, help="Parquet file or folder")
     tables.add_argument("--resume", action="store_true", help="keep what a stopped run of the same inputs wrote")
     tables.set_defaults(run=_reconcile)
 
@@ -73,7 +73,7 @@ def _reconcile(options: Namespace) -> None:
 
 
 def _reconcile_workbooks(options: Namespace) -> None:
-    run = reconcile_workbook_folder(build_session(), options.input, options.output, options.as_of)
+    run = reconcile_workbook_folder(build_session(), options.input, options.output, options.as_of, options.payment_key)
     print(f"{run.folder}/accepted: {run.result.count()} result rows")
     for status, count in run.refused.groupBy("status").count().orderBy("status").collect():
         print(f"{run.folder}/refused: {count} {status}")

@@ -20,16 +20,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``df``, whose keys may be hot, to ``other``, which has few rows for each key.
 
-    The rows of a hot key are salted over several tasks, and only that key's rows of ``other`` are copied to
-    each of them. The salt is the input partition's number: it parts identical rows too, and is the same when
-    a lost task runs again. The result has the columns of ``df``, then the others of ``other``.
+    A small ``other`` is broadcast. Otherwise the rows of a hot key are salted over several tasks, and only that
+    key's rows of ``other`` are copied to each of them. A small ``df``, such as one batch, first picks its rows out
+    of ``other``, so that the rest aren't shuffled.
 
-    ``where`` is a further join condition. Pass ``broadcast`` only with the answer of ``fits_broadcast``.
+    The result has the columns of ``df``, then the others of ``other``. ``where`` is a further join condition.
+    Pass ``broadcast`` for an ``other`` that has been measured or is bounded by construction.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep the unmatched rows of its right side, as {how!r} would")
     key = key_columns(key)
-    if not broadcast and not _planner_broadcasts(other):
+    broadcast = broadcast or _is_small(other)
+    if not broadcast:
+        if _is_small(df):
+            keys = df.select(*key).distinct()
+            other = lookup_join(other, keys, key, "left_semi", nulls_match=nulls_match, broadcast=True)
         df, other, key = _salted(df, other, key)
 
     partners = {name: f"_other_{name}" for name in key}
@@ -45,7 +50,10 @@ def lookup_join(
 
 
 def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their key, with a salt added if ``df`` has hot keys."""
+    """Both sides and their key, with a salt added if ``df`` has hot keys.
+
+    The salt is the input partition's number: it parts identical rows too, and is the same when a lost task runs again.
+    """
     # Equal keys must get equal fingerprints, so both sides take them in their common types.
     common = df.select(*key).union(other.select(*key)).schema
     typed_key = [F.col(field.name).cast(field.dataType) for field in common]
@@ -60,8 +68,8 @@ def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame,
     )
 
 
-def _planner_broadcasts(df: DataFrame) -> bool:
-    """Whether Spark will broadcast ``df`` of its own accord, by the size of its files. No key is hot then."""
+def _is_small(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` put it within the session's broadcast threshold. This runs no job."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 

@@ -16,7 +16,7 @@ from duesbook.plans.register.cleaning import identified_members
 from duesbook.runtime import in_parallel, materialize
 
 FOLDS = 3
-TREE_SETTINGS = {"maxDepth": 8, "maxBins": 128, "minWeightFractionPerNode": 5e-4, "seed": 0}
+MIN_LEAF_MEMBERS = 5
 INSTALMENT_PLANS = [1, 2, 4, 12]
 _OLDEST = 120
 _CLUES = ["at_least", "at_most", "latest_at_least", "latest_at_most"]
@@ -39,7 +39,7 @@ def estimate_types(members: DataFrame, fees: DataFrame, payments: DataFrame, as_
     examples = ops.known_rows(people, "known_type")
     patterns = materialize(ops.key_counts(examples, ["fold", "member_type", *_CLUES, "known_type"], "weight"))
     # An age has at most one known type, so there are no more types than ages.
-    labels = patterns.select("fold", "known_type").distinct().collect()
+    labels = patterns.groupBy("fold", "known_type").agg(F.sum("weight").alias("members")).collect()
 
     def predict(fold: int) -> DataFrame:
         own = people.where(F.col("fold") == fold)
@@ -49,7 +49,7 @@ def estimate_types(members: DataFrame, fees: DataFrame, payments: DataFrame, as_
             return own.select("member_id", "known_type", guess.alias("predicted_type"))
         label = F.array_position(F.lit(types), F.col("known_type")) - 1.0
         others = patterns.where(F.col("fold") != fold).withColumns({"features": _features(types), "label": label})
-        tree = DecisionTreeClassifier(weightCol="weight", **TREE_SETTINGS)
+        tree = _tree(sum(row.members for row in labels if row.fold != fold))
         predicted = tree.fit(others).transform(own.withColumn("features", _features(types)))
         guess = F.get(F.lit(types), F.col("prediction").cast("int"))
         return predicted.select("member_id", "known_type", guess.alias("predicted_type"))
@@ -58,6 +58,13 @@ def estimate_types(members: DataFrame, fees: DataFrame, payments: DataFrame, as_
     return reduce(DataFrame.union, folds)
 
 
+def _tree(members: int) -> DecisionTreeClassifier:
+    leaf_share = min(MIN_LEAF_MEMBERS / members, 0.1)
+    return DecisionTreeClassifier(
+        weightCol="weight", maxDepth=8, maxBins=128, minWeightFractionPerNode=leaf_share, seed=0
+    )
+
+
 def _age_clues(fees: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """Bounds on each payer's present age, from all payments that equal a band's fee or instalment, and the last."""
     years_since = as_of.year - F.col("period").cast("long")

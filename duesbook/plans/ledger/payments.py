@@ -58,6 +58,19 @@ def double_payments(payments: DataFrame, within_days: int = DOUBLE_PAYMENT_DAYS)
     )
 
 
+def unmatched_reversals(payments: DataFrame) -> DataFrame:
+    """The sums that were taken back from a member's period more often than they were paid for it."""
+    is_reversal = F.col("amount") < 0
+    sums = (
+        ops.known_rows(payments, "member_id", "period", "amount")
+        .groupBy("member_id", "period", F.abs("amount").alias("size"))
+        .agg(F.count_if(is_reversal).alias("reversal_count"), F.count_if(~is_reversal).alias("payment_count"))
+        .withColumnRenamed("size", "amount")
+    )
+    excess = F.col("reversal_count") - F.col("payment_count")
+    return sums.where(excess > 0).withColumn("unmatched_amount", (excess * F.col("amount")).cast(TOTAL))
+
+
 def with_payment_totals(df: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the ``payment_count`` and the sum ``paid`` to a table with one row per member number."""
     totals = payments.groupBy("member_id").agg(F.count("*").alias("payment_count"), F.sum("amount").alias("paid"))

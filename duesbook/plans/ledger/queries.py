@@ -47,6 +47,11 @@ def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.double_payments(Tables(spark, data_dir).payments)
 
 
+def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find reversals that cancel no payment, and so put a member in arrears without cause."""
+    return payments.unmatched_reversals(Tables(spark, data_dir).payments)
+
+
 def member_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce each payer's statement, with running totals."""
     return history.member_statements(Tables(spark, data_dir).payments)

@@ -38,7 +38,9 @@ def suggest_owners(members: DataFrame, fees: DataFrame, payments: DataFrame, as_
 
     ages = valid_members(members, as_of).select(F.col("member_id").alias("candidate_id"), "age")
     near = with_near_numbers(strays.select("typed_id").distinct(), "typed_id", "candidate_id")
-    owing = ops.lookup_join(strays, near.join(ages, "candidate_id"), "typed_id", where=covers(F.col("age")))
+    # Spark sizes the near numbers as if there were one per typed number, and must not broadcast them on that account.
+    nearby = materialize(near.hint("merge").join(ages, "candidate_id"))
+    owing = ops.lookup_join(strays, nearby, "typed_id", where=covers(F.col("age")))
     paid = payments.select(F.col("member_id").alias("candidate_id"), "period").distinct()
     candidates = owing.join(paid, ["candidate_id", "period"], "left_anti").select(*STRAY, "candidate_id")
     count = F.count("*").over(Window.partitionBy(*STRAY)).cast("int")

@@ -6,6 +6,25 @@ from pyspark.sql import DataFrame
 
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on
+from duesbook.sources.exports import write_quarantine
+from duesbook.sources.tables import write_table
+
+
+def quarantine_duplicate_members(members: DataFrame, folder: str) -> ops.Split:
+    """Set aside all rows that share a number, as ``duplicate_members`` in ``folder``, even if there are none.
+
+    Their numbers, repeats included, go to ``duplicate_numbers``, by which other tables can be split.
+    """
+    clean, rejected = ops.split_duplicates(members, "member_id")
+    stored = write_quarantine(rejected, f"{folder}/duplicate_members")
+    write_table(stored.select("member_id"), f"{folder}/duplicate_numbers")
+    return ops.Split(clean, stored)
+
+
+def quarantine_birth_dates(members: DataFrame, folder: str, as_of: date, skip_if_empty: bool = False) -> ops.Split:
+    """Parse the birth dates, and set aside the rows without a valid one as ``invalid_birth_dates`` in ``folder``."""
+    clean, rejected = ops.split_invalid_dates(members, "birth_date", as_of)
+    return ops.Split(clean, write_quarantine(rejected, f"{folder}/invalid_birth_dates", skip_if_empty=skip_if_empty))
 
 
 def clean_register(members: DataFrame, as_of: date) -> DataFrame:

@@ -2,26 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duesbook import operators as ops
 from duesbook.plans import BOOKS_DATE
 from duesbook.plans.register import cleaning, quality
 from duesbook.runtime import scratch_folder
-from duesbook.sources.exports import write_quarantine
 from duesbook.sources.tables import Tables, write_table
 
 
 def split_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part the members with a number of their own from those who share one, and quarantine the latter."""
-    clean, rejected = ops.split_duplicates(Tables(spark, data_dir).members, "member_id")
-    stored = write_quarantine(rejected, f"{scratch_folder(spark)}/duplicate_members")
-    return ops.Split(clean, stored).labelled()
+    return cleaning.quarantine_duplicate_members(Tables(spark, data_dir).members, scratch_folder(spark)).labelled()
 
 
 def split_invalid_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse birth dates, and quarantine the members whose date is missing, unreadable or in the future."""
-    clean, rejected = ops.split_invalid_dates(Tables(spark, data_dir).members, "birth_date", BOOKS_DATE)
-    stored = write_quarantine(rejected, f"{scratch_folder(spark)}/invalid_birth_dates")
-    return ops.Split(clean, stored).labelled()
+    members = Tables(spark, data_dir).members
+    return cleaning.quarantine_birth_dates(members, scratch_folder(spark), BOOKS_DATE).labelled()
 
 
 def clean_member_register(spark: SparkSession, data_dir: str) -> DataFrame:

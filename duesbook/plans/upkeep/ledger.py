@@ -23,7 +23,7 @@ class StoredLedger:
         in_range = F.col("message_id").between(*messages.agg(F.min("message_id"), F.max("message_id")).first())
         stored = self._log.read_numbered(self._log.batches(after=0)).where(in_range)
         new = messages.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti")
-        self._log.append(new.hint("rebalance", "period"), batch)
+        self._log.append(new, batch)
 
     def read(self) -> DataFrame:
         return self._log.read()

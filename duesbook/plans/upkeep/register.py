@@ -46,7 +46,7 @@ class StoredRegister:
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
         """Take in the changes that are newer than what is stored."""
         latest = latest_changes(known_changes(changes), "present", *self._details)
-        changed = self._table.read(before=batch, where=F.col("change_id").isNotNull())
+        changed = self._table.read(before=batch, keys=changes, where=F.col("change_id").isNotNull())
         held = changed.select(F.col("member_id").alias("held_id"), F.struct(*CHANGE_ORDER).alias("held"))
         is_stale = (F.col("member_id") == F.col("held_id")) & (F.struct(*CHANGE_ORDER) <= F.col("held"))
         self._table.replace(latest.join(held, is_stale, "left_anti"), batch=batch)

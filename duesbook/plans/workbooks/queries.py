@@ -52,6 +52,11 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses
 
 
+def workbook_cell_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells that are silently read as missing, such as words among amounts, so clubs can mend them."""
+    return validation.cell_faults(decode_uploads(Tables(spark, data_dir).workbooks, SHEETS))
+
+
 def reconcile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every upload on its own, and write its result and quarantines as workbooks."""
     blocks = decode_uploads(Tables(spark, data_dir).workbooks, SHEETS)

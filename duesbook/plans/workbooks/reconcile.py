@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.plans.reconciliation.reconcile import OUTPUTS, Reconciliation, reconcile
+from duesbook.operators.keys import Key
+from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, Reconciliation, reconcile
 from duesbook.plans.workbooks.validation import OK, workbook_statuses
 from duesbook.runtime import in_parallel, materialize, shuffle_partitions
 from duesbook.schemas import FEE_SHEET, MEMBER_SHEET, PAYMENT_SHEET, SHEET_HEADERS, SHEETS
@@ -26,7 +27,9 @@ class WorkbookRun(NamedTuple):
     refused: DataFrame
 
 
-def reconcile_blocks(blocks: DataFrame, as_of: date | None = None) -> tuple[DataFrame, Reconciliation]:
+def reconcile_blocks(
+    blocks: DataFrame, as_of: date | None = None, payment_key: Key = ONCE_EVER
+) -> tuple[DataFrame, Reconciliation]:
     """Every workbook's status, and one reconciliation in which each accepted workbook stands alone.
 
     The files are decoded once, into typed tables in scratch space.
@@ -40,15 +43,20 @@ def reconcile_blocks(blocks: DataFrame, as_of: date | None = None) -> tuple[Data
     statuses = materialize(workbook_statuses(blocks))
     readers = [partial(accepted_rows, sheet) for sheet in (MEMBER_SHEET, FEE_SHEET, PAYMENT_SHEET)]
     members, fees, payments = in_parallel(blocks.sparkSession, *readers)
-    return statuses, reconcile(members, fees, payments, as_of, scope=["workbook_id"])
+    return statuses, reconcile(members, fees, payments, as_of, payment_key, scope=["workbook_id"])
 
 
-def reconcile_workbook_folder(spark: SparkSession, source: str, target: str, as_of: date | None = None) -> WorkbookRun:
+def reconcile_workbook_folder(
+    spark: SparkSession, source: str, target: str, as_of: date | None = None, payment_key: Key = ONCE_EVER
+) -> WorkbookRun:
     """``reconcile_to_workbooks`` for one ``.xlsx`` file or all those under a folder."""
-    return reconcile_to_workbooks(decode_workbooks(read_workbook_files(spark, source), SHEETS), target, as_of)
+    blocks = decode_workbooks(read_workbook_files(spark, source), SHEETS)
+    return reconcile_to_workbooks(blocks, target, as_of, payment_key)
 
 
-def reconcile_to_workbooks(blocks: DataFrame, target: str, as_of: date | None = None) -> WorkbookRun:
+def reconcile_to_workbooks(
+    blocks: DataFrame, target: str, as_of: date | None = None, payment_key: Key = ONCE_EVER
+) -> WorkbookRun:
     """Reconcile workbooks into a new edition of ``target``.
 
     Each accepted workbook gets its result and quarantines, with Norwegian headers, in
@@ -56,7 +64,7 @@ def reconcile_to_workbooks(blocks: DataFrame, target: str, as_of: date | None =
     their status in the table ``refused``.
     """
     spark = blocks.sparkSession
-    statuses, books = reconcile_blocks(blocks, as_of)
+    statuses, books = reconcile_blocks(blocks, as_of, payment_key)
     accepted = statuses.where(F.col("status") == OK).select("workbook_id")
     refused = statuses.where(F.col("status") != OK).select("workbook_id", "status")
     tables = {}

@@ -15,12 +15,6 @@ _ROW_COUNTS = {"member_rows": MEMBER_SHEET, "payment_rows": PAYMENT_SHEET, "fee_
 def workbook_statuses(blocks: DataFrame) -> DataFrame:
     """Each workbook's ``status``, which is its first fault or ``ok``, and if so its sheets' row counts."""
     sheet = F.col("sheet_name")
-    lacks_column = F.coalesce(
-        *[
-            F.when(sheet == name, lacks_header([SHEET_HEADERS[column] for column in schema.names]))
-            for name, schema in SHEETS.items()
-        ]
-    )
     band_position = header_position(SHEET_HEADERS["age_group"])
     age_groups = F.transform("rows", lambda row: cell_at(row["kinds"], row["values"], band_position, TEXT))
     bad_band = (sheet == FEE_SHEET) & F.exists(age_groups, lambda text: ~band_of(text).readable)
@@ -28,7 +22,7 @@ def workbook_statuses(blocks: DataFrame) -> DataFrame:
         F.when(~F.bool_and("readable"), "unreadable")
         .when(F.count_if(sheet.isin(*SHEETS) & (F.col("block") == 0)) < len(SHEETS), "missing_sheet")
         .when(F.bool_or(sheet.isin(*SHEETS) & repeats_header()), "header_clash")
-        .when(F.bool_or(lacks_column), "missing_column")
+        .when(F.bool_or(_lacks_column()), "missing_column")
         .when(F.bool_or(bad_band), "bad_band")
         .otherwise(OK)
     )
@@ -47,6 +41,28 @@ def club_fees(blocks: DataFrame) -> DataFrame:
     return sheet_table(blocks, FEE_SHEET, FEES).withColumns(band_of("age_group")._asdict())
 
 
+def cell_faults(blocks: DataFrame) -> DataFrame:
+    """The cells of the three sheets that are read as missing because they don't fit their column's type."""
+
+    def faults_in(sheet: str, row: Column) -> Column:
+        faults = []
+        for field in SHEETS[sheet]:
+            if field.dataType != TEXT:
+                cell = (row["kinds"], row["values"], F.col(f"at_{field.name}"))
+                header, content = F.lit(SHEET_HEADERS[field.name]), cell_at(*cell, TEXT)
+                fault = F.struct(header.alias("header"), content.alias("content"))
+                faults.append(F.when(cell_at(*cell, field.dataType).isNull(), fault))
+        return F.when(F.col("sheet_name") == sheet, F.array(*faults))
+
+    typed = {field.name for schema in SHEETS.values() for field in schema if field.dataType != TEXT}
+    positions = {f"at_{name}": header_position(SHEET_HEADERS[name]) for name in sorted(typed)}
+    usable = blocks.where(~repeats_header() & ~_lacks_column())
+    rows = usable.withColumns(positions).withColumn("row", F.explode("rows"))
+    faults = F.coalesce(*[faults_in(sheet, F.col("row")) for sheet in SHEETS])
+    cells = rows.select("workbook_id", "sheet_name", "row.sheet_row", F.inline(faults))
+    return cells.where(F.col("content").isNotNull())
+
+
 def header_spellings(blocks: DataFrame) -> DataFrame:
     """Each sheet's raw headers with their standard form, and in how many workbooks they occur and clash."""
     sheets = blocks.where(F.col("block") == 0).withColumn("standard", F.transform("headers", clean_text))
@@ -57,3 +73,9 @@ def header_spellings(blocks: DataFrame) -> DataFrame:
         .groupBy("sheet_name", "raw_header", "header")
         .agg(F.count("*").alias("workbook_count"), F.count_if(clashes).alias("clash_count"))
     )
+
+
+def _lacks_column() -> Column:
+    """Whether a block of one of the three sheets lacks a column of its table; null for other blocks."""
+    required = {sheet: [SHEET_HEADERS[name] for name in schema.names] for sheet, schema in SHEETS.items()}
+    return F.coalesce(*[F.when(F.col("sheet_name") == sheet, lacks_header(required[sheet])) for sheet in SHEETS])

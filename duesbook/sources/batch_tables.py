@@ -31,7 +31,11 @@ class AppendLog:
         """Store ``rows`` as the given batch, by default the next, and return its number."""
         batch = self.next_batch() if batch is None else batch
         if not self.has(batch):
-            writer = conform(rows, self.schema).write.mode("overwrite").partitionBy(*self.partition_by)
+            rows = conform(rows, self.schema)
+            if self.partition_by:
+                # Keeps every task from leaving a file in every partition, and still splits a large partition.
+                rows = rows.hint("rebalance", *self.partition_by)
+            writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch))
         return batch

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from duesbook.sources import files, xlsx
 from duesbook.sources.cells import column_letters, rendered_row
-from duesbook.sources.sheets import decode_workbooks, read_workbook_files, sheet_table
+from duesbook.sources.sheets import decode_workbooks, lacks_header, read_workbook_files, repeats_header, sheet_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -96,8 +96,11 @@ def write_parts(df: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS, skip_
 
 
 def read_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the workbooks that ``write_parts`` put in ``folder``."""
+    """The rows of the workbooks that ``write_parts`` put in ``folder``. A file that isn't one fails the job."""
     blocks = decode_workbooks(read_workbook_files(spark, folder), [xlsx.SHEET_NAME], empty_rows=True)
+    intact = F.col("readable") & (F.col("sheet_name").isNull() | ~(repeats_header() | lacks_header(schema.names)))
+    failure = F.raise_error(F.format_string("%s is damaged or has other columns", "workbook_id"))
+    blocks = blocks.withColumn("sheet_name", F.when(intact, F.col("sheet_name")).otherwise(failure))
     rows = sheet_table(blocks, xlsx.SHEET_NAME, schema, headers={}, text_dates=True)
     return rows.toDF("_workbook", "_row", *schema.names).drop("_workbook", "_row")
 

@@ -5,8 +5,8 @@ after that is Spark expressions over the blocks, and a typed table needs no shuf
 """
 
 import sys
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from functools import partial
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 2_000
-ARROW_BATCH_ROWS = 20_000
+ARROW_BATCH_BYTES = 2**20
 
 # Each workbook also gets one block without a sheet, so that it shows even if it's unreadable or has none.
 _BLOCK = table(
@@ -81,41 +81,57 @@ def decode_workbooks(
     Rows without any value are left out, unless ``empty_rows`` asks for them.
     """
     schema = table(workbooks.select("workbook_id").schema, _BLOCK)
-    blocks_of = partial(_blocks, sheets=None if sheets is None else set(sheets), empty_rows=empty_rows)
-    decode = partial(_decode, blocks_of=blocks_of, schema=to_arrow_schema(schema))
-    return workbooks.select("workbook_id", "file_bytes").mapInArrow(decode, schema)
-
-
-def _decode(
-    batches: Iterable[pa.RecordBatch], blocks_of: Callable[[bytes], Iterator[dict]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    pending, pending_rows = [], 0
-    for batch in batches:
-        for workbook_id, data in zip(*batch.columns):
-            for block in blocks_of(data.as_py() or b""):
-                pending.append({"workbook_id": workbook_id.as_py(), **block})
-                pending_rows += 1 + len(block.get("rows", ()))
-                if pending_rows >= ARROW_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending, pending_rows = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _blocks(data: bytes, sheets: set[str] | None, empty_rows: bool) -> Iterator[dict]:
-    try:
-        decoded = xlsx.read_sheets(data, sheets)
-    except xlsx.DAMAGE:
-        yield {"readable": False}
-        return
-    yield {"readable": True}
-    for name, rows in decoded.items():
-        _, kinds, values = next((row for row in rows if row[0] == 1), (1, "", []))
-        headers = [value if kind == xlsx.TEXT else None for kind, value in zip(kinds, values)]
-        body = [(number, kinds, values) for number, kinds, values in rows if number > 1 and (kinds or empty_rows)]
-        for block, start in enumerate(range(0, max(len(body), 1), BLOCK_ROWS)):
-            run = body[start : start + BLOCK_ROWS]
-            yield {"readable": True, "sheet_name": name, "block": block, "headers": headers, "rows": run}
+    decoder = _Decoder(None if sheets is None else set(sheets), empty_rows, to_arrow_schema(schema))
+    return workbooks.select("workbook_id", "file_bytes").mapInArrow(decoder.decode, schema)
+
+
+@dataclass
+class _Decoder:
+    sheets: set[str] | None
+    empty_rows: bool
+    schema: pa.Schema
+
+    def decode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            for workbook_id, data in zip(*batch.columns):
+                for block in self._blocks(workbook_id.as_py(), data.as_py() or b""):
+                    pending.append(block)
+                    size += block.get_total_buffer_size()
+                    if size >= ARROW_BATCH_BYTES:
+                        yield pa.concat_batches(pending)
+                        pending, size = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
+
+    def _blocks(self, workbook_id: int | str, data: bytes) -> list[pa.RecordBatch]:
+        """All blocks of a workbook. They are held back to its end, since damage anywhere must leave no rows."""
+
+        def block(readable: bool = True, **columns) -> pa.RecordBatch:
+            record = dict(workbook_id=workbook_id, readable=readable, **columns)
+            return pa.RecordBatch.from_pylist([record], self.schema)
+
+        try:
+            return [block()] + [
+                block(sheet_name=name, block=number, headers=headers, rows=run)
+                for name, rows in xlsx.read_sheets(data, self.sheets)
+                for number, (headers, run) in enumerate(self._runs(rows))
+            ]
+        except xlsx.DAMAGE:
+            return [block(readable=False)]
+
+    def _runs(self, rows: Iterable[xlsx.Row]) -> Iterator[tuple[list[str | None], list[xlsx.Row]]]:
+        """A sheet's headers with each run of its other rows; at least one run."""
+        headers, run = [], []
+        for number, kinds, values in rows:
+            if number == 1:
+                headers = [value if kind == xlsx.TEXT else None for kind, value in zip(kinds, values)]
+            elif kinds or self.empty_rows:
+                if len(run) == BLOCK_ROWS:
+                    yield headers, run
+                    run = []
+                run.append((number, kinds[: len(headers)], values[: len(headers)]))
+        yield headers, run
 
 
 def sheet_table(

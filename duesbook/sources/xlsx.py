@@ -20,6 +20,7 @@ EMPTY, TEXT, WHOLE, FRACTION, DATE, BOOLEAN = " ", "t", "w", "f", "d", "b"
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+_MAX_PART_BYTES = 2**32
 
 # What a file that is cut off, encrypted or no workbook at all makes the zip and XML readers raise.
 DAMAGE = (BadZipFile, zlib.error, OSError, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
@@ -33,20 +34,19 @@ _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4}
 Row = tuple[int, str, list[str | None]]
 
 
-def read_sheets(data: bytes, wanted: Collection[str] | None = None) -> dict[str, list[Row]]:
-    """The rows of each sheet: the row's number, its cells' kinds and their values as text."""
+def read_sheets(data: bytes, wanted: Collection[str] | None = None) -> Iterator[tuple[str, Iterator[Row]]]:
+    """Each sheet's name and rows. A row is its number, its cells' kinds and their values as text."""
     with ZipFile(io.BytesIO(data)) as archive:
+        if any(entry.file_size > _MAX_PART_BYTES for entry in archive.infolist()):
+            raise ValueError("the file unpacks to more than a workbook can hold")
         book_part = _related(archive, "")["officeDocument"]
         parts = _related(archive, book_part)
         book = ElementTree.fromstring(archive.read(book_part))
         cells = _CellReader(archive, parts, book)
-        sheets = {}
-        for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            fields = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            if wanted is None or fields["name"] in wanted:
-                with archive.open(parts[fields["id"]]) as part:
-                    sheets[fields["name"]] = list(cells.rows(part))
-        return sheets
+        listed = [{key.rpartition("}")[2]: value for key, value in s.items()} for s in book.iterfind("{*}sheets/*")]
+        for name, part in {sheet["name"]: parts[sheet["id"]] for sheet in listed}.items():
+            if wanted is None or name in wanted:
+                yield name, cells.rows(_children(archive, part, "*/{*}sheetData"))
 
 
 def _related(archive: ZipFile, part: str) -> dict[str, str]:
@@ -63,25 +63,25 @@ class _CellReader:
     """Resolves cells against their workbook's shared strings, styles and date system."""
 
     def __init__(self, archive: ZipFile, parts: dict[str, str], book: ElementTree.Element):
-        def find(role: str, path: str) -> list[ElementTree.Element]:
-            return ElementTree.fromstring(archive.read(parts[role])).findall(path) if role in parts else []
-
         if not book.tag.endswith("workbook"):
             raise ValueError(f"{book.tag} is not a workbook")
         tags = [book.tag.removesuffix("workbook") + name for name in ("v", "is", "t", "r")]
         self.value_tag, self.inline_tag, self.text_tag, self.run_tag = tags
         self.from_1904 = any(pr.get("date1904") in ("1", "true") for pr in book.iterfind("{*}workbookPr"))
-        self.strings = [self._text(item) for item in find("sharedStrings", "{*}si")]
+        shared = _children(archive, parts["sharedStrings"], "*") if "sharedStrings" in parts else []
+        self.strings = [self._text(item) for item in shared]
+
+        styles = ElementTree.fromstring(archive.read(parts["styles"]) if "styles" in parts else "<none/>")
         is_date = {str(number): True for number in _DATE_FORMATS}
-        for custom in find("styles", "{*}numFmts/{*}numFmt"):
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
             code = _FORMAT_LITERALS.sub("", custom.get("formatCode", ""))
             is_date[custom.get("numFmtId")] = bool(re.search("[dy]|mmm", code, re.IGNORECASE))
-        styles = enumerate(find("styles", "{*}cellXfs/{*}xf"))
-        self.date_styles = {str(index) for index, style in styles if is_date.get(style.get("numFmtId"))}
+        formats = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+        self.date_styles = {str(index) for index, style in formats if is_date.get(style.get("numFmtId"))}
 
-    def rows(self, part: io.IOBase) -> Iterator[Row]:
+    def rows(self, elements: Iterable[ElementTree.Element]) -> Iterator[Row]:
         number, column_index = 0, cache(_column_index)
-        for row in _row_elements(part):
+        for row in elements:
             number, kinds, values = int(row.get("r", number + 1)), "", []
             for cell in row:
                 if letters := cell.get("r", "").rstrip("0123456789"):
@@ -141,17 +141,18 @@ class _CellReader:
         return (date(1899, 12, 31 if 0 < serial < 60 else 30) + timedelta(serial)).isoformat()
 
 
-def _row_elements(part: io.IOBase) -> Iterator[ElementTree.Element]:
-    """A sheet's rows, parsed a piece at a time and let go of once used."""
+def _children(archive: ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The elements inside ``parent`` in a large part, parsed a piece at a time and let go of once used."""
     builder = ElementTree.TreeBuilder()
-    document, parser, rows = builder.start("document", {}), ElementTree.XMLParser(target=builder), []
-    while piece := part.read(2**16):
-        parser.feed(piece)
-        rows = next(document.iterfind("*/{*}sheetData"), [])
-        yield from rows[:-1]
-        del rows[:-1]
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with archive.open(part) as stream:
+        while piece := stream.read(2**16):
+            parser.feed(piece)
+            children = next(document.iterfind(parent), [])
+            yield from children[:-1]
+            del children[:-1]
     parser.close()
-    yield from rows
+    yield from next(document.iterfind(parent), [])
 
 
 def _column_index(letters: str) -> int:

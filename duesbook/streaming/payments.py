@@ -65,14 +65,14 @@ class SolePayments(StreamJob):
         self.rejected = AppendLog(spark, f"{folder}/rejected", self.SCHEMA)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The new messages, and for each of their payers a row with the ``message_count`` so far."""
+        """The new messages, and for each of their payers a row that says whether they have ``repeated`` by now."""
         messages = first_deliveries(feed.select(*self.SCHEMA.names))
-        payers = ops.key_counts(messages, "member_id", "message_count")
+        payers = feed.groupBy("member_id").agg((F.min("message_id") < F.max("message_id")).alias("repeated"))
         return messages.unionByName(payers, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        messages = ops.known_rows(rows, "message_id").drop("message_count")
-        repeaters = rows.where(F.col("message_count") > 1).select("member_id")
+        messages = ops.known_rows(rows, "message_id").drop("repeated")
+        repeaters = rows.where("repeated").select("member_id")
 
         def accept() -> None:
             self.clean.replace(ops.rows_without_keys(messages, "member_id", repeaters), repeaters, batch)
@@ -127,7 +127,8 @@ class MemberBalances(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        accounts = rows.join(self._ages, "member_id").join(self._opening, self.KEY, "left")
+        accounts = ops.lookup_join(rows, self._opening, self.KEY, "left")
+        accounts = accounts.join(ops.rows_with_keys(self._ages, "member_id", rows), "member_id")
         priced = self._schedule.with_lowest_fee(accounts.withColumn("opening_paid", as_total("paid")))
         balance = F.col("fee") - F.col("opening_paid") - F.col("feed_paid")
         self._balances.replace(priced.withColumn("balance", balance), batch=batch)

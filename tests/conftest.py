@@ -19,7 +19,7 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     local = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "8g",
         # Thousands of tiny jobs gain nothing from the optimising compiler, which would double their CPU time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -126,10 +126,18 @@ def header_fault(book: dict, sheet: str) -> str | None:
 
 def typed_rows(book: dict | None, sheet: str) -> dict[int, tuple]:
     """One of the three standard sheets by row number, or nothing if it can't be used."""
+    return _rows(book, sheet, [field.dataType.simpleString() for field in SHEETS[sheet]])
+
+
+def text_rows(book: dict | None, sheet: str) -> dict[int, tuple]:
+    return _rows(book, sheet, ["string"] * len(SHEETS[sheet]))
+
+
+def _rows(book: dict | None, sheet: str, kinds: list[str]) -> dict[int, tuple]:
     if not book or sheet not in book or header_fault(book, sheet):
         return {}
     letters = {standard(header): position for position, header in book[sheet][1].items()}
-    columns = [(letters[header], f.dataType.simpleString()) for header, f in zip(HEADERS[sheet], SHEETS[sheet])]
+    columns = [(letters[header], kind) for header, kind in zip(HEADERS[sheet], kinds)]
     body = {number: cells for number, cells in book[sheet].items() if number > 1}
     return {number: tuple(_typed(cells.get(at), kind) for at, kind in columns) for number, cells in body.items()}
 

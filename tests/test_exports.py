@@ -4,9 +4,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from duesbook.sources import exports
 from duesbook.sources.cells import column_letters
 from duesbook.sources.exports import read_workbooks, write_quarantine, write_workbooks
 from tests.support import workbooks
@@ -66,6 +68,30 @@ def test_an_export_replaces_the_earlier_one_only_if_it_succeeds(spark, tmp_path)
     assert read_workbooks(spark, target, df.schema).isEmpty()
 
 
+def test_tasks_that_die_midway_and_run_again_lose_and_double_nothing(spark, tmp_path, monkeypatch):
+    publish = exports._publish
+
+    def die_after_the_second_file(storage, path, content):
+        publish(storage, path, content)
+        if path.endswith("-2.xlsx") and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(exports, "_publish", die_after_the_second_file)
+    df, target = spark.range(60).repartition(3), f"{tmp_path}/out.xlsx"
+    write_workbooks(df, target, max_rows=5)
+    assert bag(read_workbooks(spark, target, df.schema)) == bag(df)
+
+
+def test_reading_back_a_damaged_export_fails(spark, tmp_path):
+    df, target = spark.range(8), f"{tmp_path}/out.xlsx"
+    part = next(Path(write_workbooks(df, target)).glob("*.xlsx"))
+    with pytest.raises(PySparkException, match="other columns"):
+        read_workbooks(spark, target, df.toDF("number").schema).collect()
+    part.write_bytes(part.read_bytes()[:100])
+    with pytest.raises(PySparkException, match=f"{part.name} is damaged"):
+        read_workbooks(spark, target, df.schema).collect()
+
+
 @pytest.mark.parametrize("name", ["out.csv", "out.XLSX", "xlsx"])
 def test_other_names_are_refused(spark, tmp_path, name):
     with pytest.raises(ValueError, match="must end in"):

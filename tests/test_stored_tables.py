@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from duesbook import runtime
 from duesbook.plans.billing.assessment import store_assessments
 from duesbook.plans.billing.balances import store_refunds_and_claims
+from duesbook.plans.register.cleaning import quarantine_birth_dates, quarantine_duplicate_members
 from duesbook.schemas import FEES, INT, MEMBERS, table
 from duesbook.sources.batch_tables import AppendLog, KeyedTable
 from tests.support.books import GOLDEN_FEES
-from tests.support.rows import bag, column, frame, member
+from tests.support.rows import AS_OF, bag, column, frame, member
 
 SCHEMA = table(key=INT, value=INT)
 
@@ -47,6 +48,17 @@ def test_a_half_written_batch_is_unseen_and_a_complete_one_is_final(spark, tmp_p
     assert bag(log.read()) == bag([(None, 1), (8, 2)])
 
 
+def test_quarantining_members_hands_on_their_numbers_and_can_skip_an_empty_write(spark, tmp_path):
+    members = frame(spark, MEMBERS, map(member, [1, 1, 2, None, None]))
+    quarantine_duplicate_members(members, str(tmp_path))
+    assert column(spark.read.parquet(f"{tmp_path}/duplicate_numbers"), "member_id") == [None, None, 1, 1]
+    quarantine_duplicate_members(members.distinct(), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/duplicate_members").isEmpty()
+
+    assert quarantine_birth_dates(members, str(tmp_path), AS_OF, skip_if_empty=True).clean.count() == 5
+    assert not (tmp_path / "invalid_birth_dates").exists()
+
+
 def test_assessing_a_period_again_leaves_the_others(spark, tmp_path):
     fees = frame(spark, FEES, GOLDEN_FEES)
     for year, numbers in [(2023, [1]), (2024, [1, 2]), (2024, [3])]:

@@ -3,22 +3,31 @@
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import filterfalse
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from duesbook.catalog import SUBJECTS
 from duesbook.plans.reconciliation.reconcile import Quarantines
 from duesbook.plans.workbooks.club_registers import ClubRegisters
 from duesbook.plans.workbooks.quarantines import export_quarantines, read_quarantines
 from duesbook.plans.workbooks.reconcile import reconcile_workbook_folder
 from duesbook.schemas import MEMBERS, PAYMENTS, REPORT, SHEET_HEADERS, SHEETS, WORKBOOKS
 from duesbook.sources.exports import current_edition
+from duesbook.specs import has_spec
 from tests.support import workbooks as plain
 from tests.support.books import GOLDEN_FEES, GOLDEN_MEMBERS, GOLDEN_PAYMENTS
 from tests.support.rows import AS_OF, at, bag, frame, member
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_all_queries(result_of):
+    for name in [*filterfalse(has_spec, SUBJECTS["workbooks"]), "parse_band", "stream_workbook_intake"]:
+        result_of.prefetch(name, "medium")
+
+
 @pytest.fixture(scope="module")
 def uploads(folders):
     return pq.read_table(f"{folders['medium']}/workbooks.parquet").to_pylist()
@@ -89,6 +98,19 @@ def test_statuses(result_of, books):
     assert bag(result_of("validate_workbooks", "medium")) == bag(expected)
 
 
+def test_cells_that_fit_no_type(result_of, books):
+    expected = [
+        (key, sheet, number, header, content)
+        for key, book in books.items()
+        for sheet in SHEETS
+        for (number, row), texts in zip(plain.typed_rows(book, sheet).items(), plain.text_rows(book, sheet).values())
+        for header, value, content in zip(plain.HEADERS[sheet], row, texts)
+        if value is None and content is not None
+    ]
+    assert expected
+    assert bag(result_of("workbook_cell_faults", "medium")) == bag(expected)
+
+
 def test_each_workbook_is_reconciled_alone(result_of, books):
     expected = [(key, *row) for key, book in books.items() for row in plain.result_rows(book)]
     assert expected
