@@ -1,13 +1,12 @@
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, settings
 
-from duesbook.catalog import QUERIES
-from duesbook.runtime import build_session, scratch_scope
+from duesbook.runtime import build_session
 from duesbook.settings import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE
 from tests.support.books import awkward_tables, lopsided_tables
+from tests.support.results import QueryResults
 from tests.support.rows import write_tables
 
 settings.register_profile(
@@ -24,6 +23,9 @@ def spark():
         # Thousands of tiny jobs gain nothing from the optimising compiler, which would double their CPU time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        # Lets all sessions and streams share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("duesbook-tests", local)
@@ -65,25 +67,18 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def result_of(spark, cramped_spark, folders):
-    """Gives a named query's result on a named folder as an Arrow table, computed once.
+    results = QueryResults(folders, sessions=dict.fromkeys(folders, spark) | {"lopsided": cramped_spark})
+    yield results
+    results.close()
 
-    Small jobs leave most cores idle, so ``result_of.prefetch`` starts those that will be asked for side by side.
-    """
-    started = {}
 
-    def compute(name, folder):
-        with scratch_scope():
-            return QUERIES[name](cramped_spark if folder == "lopsided" else spark, folders[folder]).toArrow()
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_ahead(request):
+    """Compute the results for the selected tests marked ``ahead`` while the other tests run."""
+    for test in request.session.items:
+        if test.get_closest_marker("ahead"):
+            request.getfixturevalue("result_of").prefetch(**test.callspec.params, urgent=False)
 
-    def prefetch(name, folder):
-        if (name, folder) not in started:
-            started[name, folder] = pool.submit(compute, name, folder)
-        return started[name, folder]
 
-    def result(name, folder):
-        return prefetch(name, folder).result()
-
-    pool = ThreadPoolExecutor(max_workers=4)
-    result.prefetch = prefetch
-    yield result
-    pool.shutdown(cancel_futures=True)
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: test.get_closest_marker("ahead") is not None)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -10,12 +11,12 @@ from duesbook.sources.batch_tables import AppendLog
 
 
 @contextmanager
-def failing_on_write_to(table: str) -> Iterator[None]:
-    """Expect the block to fail when it comes to write the stored table in the folder named ``table``."""
+def failing_on_write_to(table: Path) -> Iterator[None]:
+    """Expect the block to fail when it comes to write the stored table in the folder ``table``."""
     append = AppendLog.append
 
     def fail_or_append(log, *args, **kwargs):
-        if table in log.path.split("/"):
+        if Path(log.path).is_relative_to(table):
             raise OSError("simulated outage")
         return append(log, *args, **kwargs)
 

@@ -7,12 +7,7 @@ from duesbook.specs import has_spec
 from tests.support.rows import bag
 from tests.support.sql import specified
 
-
-@pytest.fixture(scope="module", autouse=True)
-def start_selected_queries(request, result_of):
-    for test in request.session.items:
-        if test.module is request.module:
-            result_of.prefetch(**test.callspec.params)
+pytestmark = pytest.mark.ahead
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward", "lopsided", "empty"])

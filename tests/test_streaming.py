@@ -42,6 +42,14 @@ class Inbox(Tables):
         return path
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few partitions, since each has state stores to open at every restart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, f"{tmp_path}/inbox")
@@ -68,7 +76,7 @@ def test_the_final_result_survives_failures_and_restarts(spark, tmp_path, tables
     deliver(0)
     restart()
     deliver(1, 2)
-    with failing_on_write_to(last_table):
+    with failing_on_write_to(tmp_path / "job" / last_table):
         restart()
     assert bag(restart()) == specified_rows(tables.folder, name)
 
@@ -100,7 +108,7 @@ def test_each_workbook_is_taken_in_once(spark, tmp_path, inbox):
     uploads = [(number, 7, "list.xlsx", at(0), data) for number, data in enumerate([golden, golden[:99], golden])]
     job = WorkbookIntake(spark, f"{tmp_path}/job", AS_OF)
     inbox.deliver("workbooks", uploads[:2])
-    with failing_on_write_to("log"):
+    with failing_on_write_to(tmp_path / "job" / "log"):
         job.catch_up(inbox.stream("workbooks"))
     inbox.deliver("workbooks", uploads)
 

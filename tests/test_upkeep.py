@@ -54,7 +54,7 @@ def test_the_ledger(spark, tmp_path, tables, messages):
 def test_the_type_history(spark, tmp_path, tables, changes):
     history = StoredTypeHistory(spark, str(tmp_path))
     history.open(tables.members)
-    with failing_on_write_to("history"):
+    with failing_on_write_to(tmp_path / "history"):
         history.apply(changes[0])
     for batch in changes:
         history.apply(batch)
@@ -73,9 +73,9 @@ def test_a_late_change_recuts_stored_stretches(spark, tmp_path):
 def test_all_four_outputs_of_the_reconciliation(spark, tmp_path, tables, changes, messages):
     books = StoredReconciliation(spark, str(tmp_path), tables.fees, AS_OF)
     books.open(tables.members, tables.payments)
-    with failing_on_write_to("result"):
+    with failing_on_write_to(tmp_path / "result"):
         books.apply(changes[0], messages[0])
-    with failing_on_write_to("ledger"):
+    with failing_on_write_to(tmp_path / "ledger"):
         books.apply(changes[1], messages[1])
     for batch in (2, 1, 1):
         books.apply(changes[batch], messages[batch])
@@ -102,7 +102,7 @@ def test_a_batch_revises_only_the_members_it_mentions(spark, tmp_path):
 def test_corrections_are_logged_and_made_once(spark, tmp_path, tables):
     register = CorrectedRegister(spark, str(tmp_path))
     register.open(tables.members)
-    with failing_on_write_to("register"):
+    with failing_on_write_to(tmp_path / "register"):
         register.correct(tables.fees, tables.payments, AS_OF)
     for _ in range(2):
         register.correct(tables.fees, tables.payments, AS_OF)
@@ -117,7 +117,7 @@ def test_released_members_enter_the_register_once_and_leave_the_quarantine(spark
     held = [member(2), member(2, city="Oslo"), member(3, None), member(3, "1.1.2100")]
     screened = ScreenedRegister(spark, str(tmp_path), AS_OF)
     screened.open(frame(spark, MEMBERS, [*agreeing, *held, member(4), member(None)]))
-    with failing_on_write_to("duplicate_members"):
+    with failing_on_write_to(tmp_path / "duplicate_members"):
         screened.release()
     for _ in range(2):
         screened.release()
