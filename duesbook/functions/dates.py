@@ -20,7 +20,7 @@ def written_date(text: Column) -> Column:
 
 def is_valid_date(day: Column, as_of: date) -> Column:
     """Whether ``day`` is known and not after ``as_of``. Never null."""
-    return day.isNotNull() & (day <= F.lit(as_of))
+    return F.coalesce(day <= as_of, F.lit(False))
 
 
 def age_on(birth_date: Column | str, day: Column | date) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.bands import covers
 from duesbook.operators.keys import Key, find_hot_keys, key_columns
+from duesbook.runtime import is_small
 from duesbook.settings import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 
@@ -30,9 +31,9 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep the unmatched rows of its right side, as {how!r} would")
     key = key_columns(key)
-    broadcast = broadcast or _is_small(other)
+    broadcast = broadcast or is_small(other)
     if not broadcast:
-        if _is_small(df):
+        if is_small(df):
             keys = df.select(*key).distinct()
             other = lookup_join(other, keys, key, "left_semi", nulls_match=nulls_match, broadcast=True)
         df, other, key = _salted(df, other, key)
@@ -68,12 +69,6 @@ def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame,
     )
 
 
-def _is_small(df: DataFrame) -> bool:
-    """Whether the files behind ``df`` put it within the session's broadcast threshold. This runs no job."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough to copy to every executor. A large one isn't read to its end."""
     spark = df.sparkSession

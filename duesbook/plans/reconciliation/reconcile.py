@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on, is_valid_date, period_start
 from duesbook.operators.keys import Key, key_columns
-from duesbook.runtime import in_parallel, materialize, scratch_scope
+from duesbook.runtime import in_parallel, materialize, scratch_scope, spread_if_small
 from duesbook.schemas import DATED_MEMBERS, FEES, MEMBERS, MISSING, PAYMENTS, REPORT
 
 ONCE_EVER = ("member_id",)
@@ -65,7 +65,10 @@ class Quarantines:
 
     @scratch_scope()
     def write_each(self, write: Callable[[str, DataFrame], object], names: Iterable[str]) -> None:
-        """Call ``write`` with each of some outputs, side by side. The shared numbers are computed just once."""
+        """Call ``write`` with each of some outputs, side by side.
+
+        The shared numbers are computed once, and kept just as long as this lasts.
+        """
         books = replace(self, stored_numbers=materialize(self.shared_numbers))
 
         def write_one(name: str) -> None:
@@ -86,7 +89,7 @@ class Reconciliation(Quarantines):
 
     @cached_property
     def matched_payments(self) -> DataFrame:
-        """The unrepeated payments on unshared numbers, with the raw details of the number's member.
+        """The unrepeated payments on unshared numbers, with the details of the number's member, text still raw.
 
         Repeats are found on the narrow side, so the register's wide rows move just once, in the last join.
         """
@@ -97,26 +100,25 @@ class Reconciliation(Quarantines):
         shared = self.shared_numbers.toDF(*[f"shared_{name}" for name in self.member_key])
         unshared = sole.join(shared, [F.equal_null(name, f"shared_{name}") for name in self.member_key], "left_anti")
         members = self.members.select(*self.scope, *MEMBERS.names)
-        return ops.lookup_join(members, unshared, self.member_key, nulls_match=True)
+        matched = spread_if_small(ops.lookup_join(members, unshared, self.member_key, nulls_match=True), like=members)
+        # Dates are parsed and text is cleaned only after the join, since most members have no sole payment.
+        typed = ops.parse_date(ops.fill_missing(matched), "birth_date")
+        return ops.rename_columns(typed, {"member_type": "registered_type"})
 
     @cached_property
     def result(self) -> DataFrame:
         """One row per matched payment and fee of its period that covers the payer's age on the run date."""
-        return self._rate(age_on("birth_date", self.as_of))
+        return self._rate(ops.with_age(self.matched_payments, "birth_date", "age", self.as_of))
 
     @cached_property
     def result_by_age_in_period(self) -> DataFrame:
         """The result by the payer's age on 1 January of the period, which is fairer to old payments."""
-        return self._rate(age_on("birth_date", period_start(F.col("period"))))
-
-    def _rate(self, age: Column) -> DataFrame:
-        # A member without a valid birth date has no age, and so falls in no band. Dates and text are dealt with
-        # this late because most members have no sole payment.
-        aged = (
-            ops.parse_date(ops.fill_missing(self.matched_payments), "birth_date")
-            .withColumn("age", F.when(is_valid_date(F.col("birth_date"), self.as_of), age))
-            .transform(ops.rename_columns, {"member_type": "registered_type"})
-        )
+        born = F.when(is_valid_date(F.col("birth_date"), self.as_of), F.col("birth_date"))
+        age = F.coalesce(age_on(born, period_start(F.col("period"))), F.lit(MISSING))
+        return self._rate(self.matched_payments.withColumn("age", age))
+
+    def _rate(self, aged: DataFrame) -> DataFrame:
+        """The report. An invalid birth date gives a negative age, which falls in no band."""
         return (
             self.schedule.with_bands(aged)
             .transform(ops.normalize_strings, keep=[*self.scope, "expected_type", "age_group"])

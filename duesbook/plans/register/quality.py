@@ -52,8 +52,8 @@ def spelling_variants(members: DataFrame) -> DataFrame:
 
 def postcode_city_mismatches(members: DataFrame) -> DataFrame:
     """The members whose city isn't the one that over half of their postcode's members have."""
-    placed = members.select("member_id", "postcode", clean_text("city").alias("city"))
-    placed = placed.where(F.col("postcode").isNotNull() & (F.col("city") != ""))
+    placed = ops.known_rows(members, "postcode").where(F.trim("city") != "")
+    placed = placed.select("member_id", "postcode", clean_text("city").alias("city"))
     majorities = (
         ops.key_counts(placed, ["postcode", "city"], "rows")
         .groupBy("postcode")

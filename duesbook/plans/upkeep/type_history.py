@@ -65,11 +65,12 @@ class StoredTypeHistory:
 
     @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
-        """Take in a batch of changes, and rework the history of the members in it."""
+        """Take in a batch of changes, and rework the history of the members in it and in any unfinished one."""
         batch = self._events.append(change_events(changes))
-        numbers = self._events.read_batch(batch).select("member_id").distinct()
+        pending = self._events.batches(after=self._history.next_batch() - 1)
+        numbers = self._events.read_numbered(pending).select("member_id").distinct()
         events = materialize(ops.rows_with_keys(self._events.read(), "member_id", numbers))
-        self._history.replace(type_stretches(events), withdraw=numbers)
+        self._history.replace(type_stretches(events), withdraw=numbers, batch=batch)
 
     def read(self) -> DataFrame:
         return self._history.read()

@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a session, shared scratch space and concurrent actions."""
+"""What jobs need from the cluster: a session, table sizes, shared scratch space and concurrent actions."""
 
 import tempfile
 from collections.abc import Callable, Iterator
@@ -38,6 +38,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` put it within the session's broadcast threshold. This runs no job."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def spread_if_small(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Deal ``df`` out ahead of costly work on each row, if it comes from a table so small that one task reads it."""
+    return df.hint("rebalance") if is_small(like) else df
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without the setting."""
     context = spark.sparkContext

@@ -51,27 +51,29 @@ def rendered_row(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def _cell(value: Column, data_type: DataType, position: int) -> Column:
-    opening = f'<c r="{column_letters(position)}{xlsx.ROW_NUMBER}"'
+    def element(before: str, content: Column, after: str) -> Column:
+        opening = f'<c r="{column_letters(position)}{xlsx.ROW_NUMBER}"'
+        return F.concat(F.lit(opening + before), content.cast("string"), F.lit(after + "</c>"))
 
     def stored(content: Column, attributes: str = "") -> Column:
-        return F.concat(F.lit(f"{opening}{attributes}><v>"), content.cast("string"), F.lit("</v></c>"))
+        return element(f"{attributes}><v>", content, "</v>")
 
-    def as_text() -> Column:
-        text = value.cast("string")
-        for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-            text = F.replace(text, F.lit(character), F.lit(entity))
-        return F.concat(F.lit(f'{opening} t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is></c>"))
+    def text(content: Column) -> Column:
+        return element(' t="inlineStr"><is><t xml:space="preserve">', content, "</t></is>")
 
     if isinstance(data_type, (FloatType, DoubleType)):
-        return F.when(F.abs(value) == float("inf"), as_text()).when(~F.isnan(value), stored(value))
+        return F.when(F.abs(value) == float("inf"), text(value)).when(~F.isnan(value), stored(value))
     if isinstance(data_type, NumericType):
         return stored(value)
     if isinstance(data_type, BooleanType):
         return stored(value.cast("int"), ' t="b"')
     if isinstance(data_type, DateType):
         serial = stored(F.datediff(value, F.lit(_SERIAL_ZERO)), f' s="{xlsx.DATE_STYLE}"')
-        return F.when(value.between(*_SERIAL_DAYS), serial).otherwise(as_text())
-    return as_text()
+        return F.when(value.between(*_SERIAL_DAYS), serial).otherwise(text(value))
+    escaped = value.cast("string")
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    return text(escaped)
 
 
 def column_letters(position: int) -> str:

@@ -5,6 +5,7 @@ The highest complete edition *is* the export: it takes the place of the earlier
 job that fails leaves the earlier one in force.
 """
 
+import math
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,10 +17,12 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duesbook.runtime import materialize_with, scratch_scope, shuffle_partitions
+from duesbook.settings import EXPORT_ROWS_PER_TASK
 from duesbook.sources import files, xlsx
 from duesbook.sources.cells import column_letters, rendered_row
 from duesbook.sources.sheets import decode_workbooks, lacks_header, read_workbook_files, repeats_header, sheet_table
@@ -73,6 +76,7 @@ def require_workbook_name(path: str) -> None:
 def new_edition(spark: SparkSession, target: str) -> Iterator[str]:
     """An empty folder that becomes the current edition of ``target`` if the block ends without an error."""
     folder = f"{target}/{_EDITION}{max(files.numbered_folders(spark, target, _EDITION), default=0) + 1}"
+    files.write_text(spark, f"{folder}/_STARTED")
     yield folder
     files.write_text(spark, f"{folder}/{files.SUCCESS}")
 
@@ -85,14 +89,23 @@ def current_edition(spark: SparkSession, target: str) -> str:
     raise FileNotFoundError(f"there is no complete export in {target}")
 
 
+@scratch_scope()
 def write_parts(df: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS, skip_if_empty: bool = False) -> None:
-    """Write each partition of ``df`` as workbooks in a new folder. An empty table gets one with its headers."""
+    """Write ``df`` as workbooks in a new folder.
 
-    def write(rows: DataFrame, cells: Column) -> int:
-        return write_lines(rows.select(F.lit("").alias("file"), cells.alias("cells")), folder, df.columns, max_rows)
-
-    if not write(df, rendered_row(df, df.columns)) and not skip_if_empty:
-        write(df.sparkSession.range(1, numPartitions=1), F.lit(None).cast("string"))
+    The rows are counted first, so that a small table makes a single workbook, an empty one included, and a large
+    one is dealt out evenly however it was partitioned.
+    """
+    spark = df.sparkSession
+    rows, tally = materialize_with(df, rows=F.count("*"))
+    if tally["rows"]:
+        tasks = min(math.ceil(tally["rows"] / EXPORT_ROWS_PER_TASK.of(spark)), shuffle_partitions(spark))
+        cells = rows.repartition(tasks).select(rendered_row(rows, df.columns))
+    elif skip_if_empty:
+        return
+    else:
+        cells = spark.range(1).select(F.lit(None).cast("string"))
+    write_lines(cells.toDF("cells").withColumn("file", F.lit("")), folder, df.columns, max_rows)
 
 
 def read_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -34,11 +34,20 @@ def with_enrolments(payments: DataFrame, enrolments: DataFrame, window: timedelt
     return ops.known_rows(found, "message_id").withColumn("next", in_time).select(*payments.columns, "next.*")
 
 
+def _within_reach(stored: DataFrame, time: str, news: DataFrame, news_time: str) -> DataFrame:
+    """The stored rows that lie close enough in time to their member's ``news`` to be affected."""
+    reach = news.groupBy("member_id").agg(
+        (F.min(news_time) - ENROLMENT_WINDOW).alias("earliest"), (F.max(news_time) + ENROLMENT_WINDOW).alias("latest")
+    )
+    in_reach = F.col(time).between(F.col("earliest"), F.col("latest"))
+    return ops.lookup_join(stored, reach, "member_id", "left_semi", where=in_reach)
+
+
 class UnknownPayers(StreamJob):
     """Keeps such payments in ``matched`` or in the quarantine ``unknown``, whichever side arrives first.
 
     A join of two streams would need a watermark, and would lose what comes later. Both sides are stored
-    instead, and a new enrolment has its member's payments looked at again.
+    instead, and a new enrolment has its member's payments of those days looked at again.
     """
 
     SCHEMA = table(_PAYMENT, _ENROLMENT)
@@ -58,9 +67,9 @@ class UnknownPayers(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(ops.lookup_join(rows, self._registered, "member_id", "left_anti"))
         self._enrolments.append(ops.known_rows(rows, "change_id"), batch)
-        reopened = ops.rows_with_keys(self.read(before=batch), "member_id", self._enrolments.read_batch(batch))
-        payments = ops.known_rows(rows, "message_id").unionByName(reopened).select(*_PAYMENT.names)
-        enrolments = ops.rows_with_keys(self._enrolments.read(before=batch + 1), "member_id", rows)
+        reopened = _within_reach(self.read(before=batch), "booked_at", self._enrolments.read_batch(batch), "changed_at")
+        payments = materialize(ops.known_rows(rows, "message_id").unionByName(reopened).select(*_PAYMENT.names))
+        enrolments = _within_reach(self._enrolments.read(before=batch + 1), "changed_at", payments, "booked_at")
         judged = materialize(with_enrolments(payments, enrolments))
         matched = ops.known_rows(judged, "change_id")
         in_parallel(

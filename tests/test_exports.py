@@ -57,6 +57,12 @@ def test_a_full_sheet_goes_on_in_another_file(spark, tmp_path):
     assert bag(read_workbooks(spark, target, df.schema)) == bag(df)
 
 
+@pytest.mark.parametrize(("rows", "sheet_rows"), [(50, [51]), (12_000, [6001, 6001])])
+def test_the_number_of_files_follows_the_rows_and_not_the_partitions(spark, tmp_path, rows, sheet_rows):
+    folder = write_workbooks(spark.range(rows, numPartitions=5), f"{tmp_path}/out.xlsx")
+    assert [len(sheet) for sheet in sheets_in(folder)] == sheet_rows
+
+
 def test_an_export_replaces_the_earlier_one_only_if_it_succeeds(spark, tmp_path):
     df, target = spark.range(8), f"{tmp_path}/out.xlsx"
     write_workbooks(df, target)

@@ -91,4 +91,5 @@ def test_the_plan_for_large_tables_stays_in_the_jvm_and_broadcasts_only_the_fees
     assert plan.count("FileScan") == 4
     assert "ReadSchema: struct<member_id:bigint>" in plan
     assert plan.count("BroadcastExchange") == 1
+    assert plan.count("gettimestamp") == 1
     assert not any(slow in plan for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window"))

@@ -56,8 +56,8 @@ def test_the_type_history(spark, tmp_path, tables, changes):
     history.open(tables.members)
     with failing_on_write_to(tmp_path / "history"):
         history.apply(changes[0])
-    for batch in changes:
-        history.apply(batch)
+    for batch in (2, 1, 1):
+        history.apply(changes[batch])
     assert bag(history.read()) == specified_rows(tables.folder, "member_type_history")
 
 
