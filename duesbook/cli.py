@@ -27,7 +27,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="duesbook", description=__doc__)
     commands = parser.add_subparsers(required=True)
     job = ArgumentParser(add_help=False)
-    job.add_argument("--output", required=True, help="folder for the outputs, which replace earlier ones")
+    job.add_argument("--output", type=_folder, required=True, help="folder in which to replace the outputs")
     job.add_argument("--as-of", type=date.fromisoformat, help="run date as yyyy-mm-dd (default: today)")
     job.add_argument(
         "--payment-key",
@@ -57,6 +57,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _folder(path: str) -> str:
+    return path.removesuffix("/")
+
+
 def _reconcile(options: Namespace) -> None:
     spark = build_session()
     outputs = run_reconciliation(

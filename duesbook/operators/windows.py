@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duesbook.operators.joins import lookup_join
 from duesbook.operators.keys import find_hot_keys
-from duesbook.runtime import materialize, shuffle_partitions
+from duesbook.runtime import materialize, task_count
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class OrderedGroups:
             return df.withColumns({"_within": within, "_opening": F.lit(None)})
 
         # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
-        ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *self.group, *self.order)
+        ranged = df.repartitionByRange(task_count(df), *self.group, *self.order)
         slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         key = [*self.group, "_slice"]
         openings = (

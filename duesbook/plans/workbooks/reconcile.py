@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duesbook.operators.keys import Key
 from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, Reconciliation, reconcile
 from duesbook.plans.workbooks.validation import OK, workbook_statuses
-from duesbook.runtime import in_parallel, materialize, shuffle_partitions
+from duesbook.runtime import in_parallel, materialize, task_count
 from duesbook.schemas import FEE_SHEET, MEMBER_SHEET, PAYMENT_SHEET, SHEET_HEADERS, SHEETS
 from duesbook.sources.cells import rendered_row
 from duesbook.sources.exports import new_edition, write_lines, write_quarantine
@@ -85,6 +85,6 @@ def _send_to_clubs(name: str, rows: DataFrame, accepted: DataFrame, folder: str)
     lines = rows.select("workbook_id", rendered_row(rows, columns).alias("cells"))
     if name in _ALWAYS_SENT:
         lines = lines.unionByName(accepted, allowMissingColumns=True)
-    lines = lines.repartition(shuffle_partitions(rows.sparkSession), "workbook_id")
+    lines = lines.repartition(task_count(rows), "workbook_id")
     files = lines.withColumn("file", F.concat_ws("/", "workbook_id", F.lit(name)))
     write_lines(files, folder, [SHEET_HEADERS[column] for column in columns])

@@ -15,10 +15,10 @@ from duesbook.sources import files
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Noting the Python call site of every expression takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that work batch by batch run the same few hundred generated classes over and over.
@@ -29,13 +29,29 @@ _scoped_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_fo
 
 
 def build_session(app_name: str = "duesbook", settings: dict[str, str] | None = None) -> SparkSession:
-    """The session for a job. Master, memory and partition counts are left to ``spark-submit``."""
+    """The session for a job. Master, memory and a cluster's partition count are left to ``spark-submit``."""
     conf = SparkConf().setAll(list((SESSION_DEFAULTS | (settings or {})).items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    set_where_unset(spark, single_machine_defaults(spark))
+    return spark
+
+
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core in place of Spark's 200. Nothing on a cluster."""
+    context = spark.sparkContext
+    return {SHUFFLE_PARTITIONS: str(context.defaultParallelism)} if context.master.startswith("local") else {}
+
+
+def set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in names:
+        spark.conf.set(name, settings[name])
+    return names
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_small(df: DataFrame) -> bool:
@@ -44,6 +60,13 @@ def is_small(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def task_count(df: DataFrame) -> int:
+    """Into how many partitions to deal ``df`` where Spark mustn't merge them. A small table needs one per core."""
+    spark = df.sparkSession
+    tasks = shuffle_partitions(spark)
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_small(df) else tasks
+
+
 def spread_if_small(df: DataFrame, like: DataFrame) -> DataFrame:
     """Deal ``df`` out ahead of costly work on each row, if it comes from a table so small that one task reads it."""
     return df.hint("rebalance") if is_small(like) else df

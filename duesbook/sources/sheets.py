@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from duesbook.functions.text import clean_text, comparable
-from duesbook.runtime import materialize, shuffle_partitions
+from duesbook.runtime import materialize, task_count
 from duesbook.schemas import BOOLEAN, INT, SHEET_HEADERS, TEXT, table
 from duesbook.sources import files, xlsx
 from duesbook.sources.cells import typed_value
@@ -69,8 +69,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 def decode_uploads(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
     """``decode_workbooks`` for a table of files. Decoding costs far more than dealing them out evenly first."""
-    tasks = shuffle_partitions(uploads.sparkSession)
-    return decode_workbooks(uploads.repartition(tasks, "workbook_id"), sheets)
+    return decode_workbooks(uploads.repartition(task_count(uploads), "workbook_id"), sheets)
 
 
 def decode_workbooks(

@@ -11,6 +11,7 @@ from collections.abc import Collection, Iterable, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import cache, reduce
+from lzma import LZMAError
 from math import floor
 from xml.etree import ElementTree
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
@@ -23,7 +24,7 @@ MAX_COLUMNS = 16_384
 _MAX_PART_BYTES = 2**32
 
 # What a file that is cut off, encrypted or no workbook at all makes the zip and XML readers raise.
-DAMAGE = (BadZipFile, zlib.error, OSError, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
+DAMAGE = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 # The ids of the built-in number formats that show a date.
 _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
@@ -43,12 +44,17 @@ def read_sheets(data: bytes, wanted: Collection[str] | None = None) -> Iterator[
         parts = _related(archive, book_part)
         book = ElementTree.fromstring(archive.read(book_part))
         cells = _CellReader(archive, parts, book)
-        listed = [{key.rpartition("}")[2]: value for key, value in s.items()} for s in book.iterfind("{*}sheets/*")]
-        for name, part in {sheet["name"]: parts[sheet["id"]] for sheet in listed}.items():
+        sheets = {sheet["name"]: parts[sheet["id"]] for sheet in map(_attributes, book.iterfind("{*}sheets/*"))}
+        for name, part in sheets.items():
             if wanted is None or name in wanted:
                 yield name, cells.rows(_children(archive, part, "*/{*}sheetData"))
 
 
+def _attributes(element: ElementTree.Element) -> dict[str, str]:
+    """An element's attributes without their namespaces, which differ between the format's two dialects."""
+    return {name.rpartition("}")[2]: value for name, value in element.items()}
+
+
 def _related(archive: ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` refers to, both by relationship id and by role."""
     folder, name = posixpath.split(part)

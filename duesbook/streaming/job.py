@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duesbook.runtime import scratch_folder, scratch_scope
+from duesbook.runtime import scratch_folder, scratch_scope, set_where_unset, single_machine_defaults
 
 # No message is too late to count, so there is no watermark and state only grows. It belongs on disk.
 STATE_DEFAULTS = {
@@ -47,7 +47,7 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or else until what has arrived is used up."""
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with _defaults(self.spark, STATE_DEFAULTS | single_machine_defaults(self.spark)):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -67,11 +67,9 @@ class StreamJob(ABC):
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the moment, the settings that the session leaves open. A query copies them when it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for name in open_settings:
+        for name in applied:
             spark.conf.unset(name)

@@ -1,12 +1,16 @@
 """Reading hand-written workbooks."""
 
+import io
+import random
 from datetime import date
+from zipfile import ZipFile
 
 import pytest
 
 from duesbook.plans.workbooks.validation import header_spellings, workbook_statuses
 from duesbook.schemas import DATE, INT, MONEY, PAYMENTS, SHEETS, TEXT, table
 from duesbook.sources import sheets
+from tests.support.books import GOLDEN_MEMBERS, GOLDEN_PAYMENTS
 from tests.support.rows import bag, column, frame, money
 from tests.support.workbooks import HEADERS, Raw, build, club_sheets
 
@@ -106,6 +110,29 @@ def test_a_workbook_is_refused_for_its_first_fault(spark):
     assert bag(statuses) == bag([(0, "ok", 2, 0, 1), *refused])
 
 
+def test_no_damage_stops_the_scan(spark):
+    rng = random.Random(0)
+    intact = build(club_sheets(GOLDEN_MEMBERS, GOLDEN_PAYMENTS, [[Raw('t="s"><v>0</v>')]]), strings=("<t>Senior</t>",))
+
+    def corrupt(data):
+        """Deliberately corrupted bytes, made up for the test."""
+        at = rng.randrange(len(data))
+        return data[:at] + rng.choice([b"", b"-", b"9" * 30, b"A", rng.randbytes(1), rng.randbytes(1)]) + data[at + 1 :]
+
+    def corrupt_a_part():
+        content, source = io.BytesIO(), ZipFile(io.BytesIO(intact))
+        chosen = rng.choice(source.namelist())
+        with ZipFile(content, "w") as archive:
+            for name in source.namelist():
+                archive.writestr(name, corrupt(source.read(name)) if name == chosen else source.read(name))
+        return content.getvalue()
+
+    books = [corrupt(intact) for _ in range(400)] + [corrupt_a_part() for _ in range(400)]
+    statuses = column(workbook_statuses(decoded(spark, *books)), "status")
+    assert len(statuses) == len(books)
+    assert {"unreadable", "bad_band"} <= set(statuses)
+
+
 def test_files_are_scanned_with_a_given_or_an_inferred_schema(spark, tmp_path):
     folder = tmp_path / "års møte"
     (folder / "north").mkdir(parents=True)
