@@ -24,6 +24,6 @@ def audit_sample(result: DataFrame, seed: int = 0, flagged_one_in: int = 10, oth
     )
     lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "member_id"))
     placed = OrderedGroups(STRATUM, ["lot", "member_id"]).with_position(lots, "place")
-    sized = ops.lookup_join(placed, ops.key_counts(population, STRATUM, "stratum_size"), STRATUM)
+    sized = ops.lookup_join(placed, materialize(ops.key_counts(population, STRATUM, "stratum_size")), STRATUM)
     one_in = F.when(F.col("flagged"), flagged_one_in).otherwise(others_one_in)
     return sized.where((F.col("place") - 1) * one_in < F.col("stratum_size")).drop("lot", "place")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on, months_into_period, period_start
+from duesbook.functions.money import share
 from duesbook.operators.windows import OrderedGroups
 from duesbook.plans.register.cleaning import valid_members
 from duesbook.runtime import materialize
@@ -42,19 +43,19 @@ def unusual_payments(
     cells = classed.groupBy(*_CELL).agg(F.count("*").alias("rows"), F.min("amount").alias("typical"))
     cells = cells.join(ages, "member_id", "left").withColumn("age", age_on("birth_date", period_start(F.col("period"))))
     # The part of the fee that is paid, on a coarse scale that tells a whole, a half, a quarter and a twelfth apart.
-    part = F.coalesce(F.round(2 * F.log2(F.try_divide("typical", "fee"))).cast("int"), F.lit(_NO_CLASS))
+    part = F.coalesce(F.rint(2 * F.log2(share(F.col("typical"), F.col("fee")))).cast("int"), F.lit(_NO_CLASS))
     cells = ops.FeeSchedule(fees).with_lowest_fee(cells).withColumns({"part": part, "peer_period": F.col("period")})
     cells = materialize(cells.select(*_CELL, "rows", "age", "part", *_PEERS).fillna(MISSING, _PEERS))
 
     odd = _with_surprises(cells).where(F.greatest("amount_surprise", "timing_surprise") >= min_surprise)
     fee = F.nullif("fee", F.lit(MISSING))
-    excess = 3 * F.greatest(F.log10(F.try_divide(F.abs("amount"), fee)), F.lit(0.0))
-    flagged = ops.lookup_join(classed, odd, _CELL, nulls_match=True).select(
+    excess = 3 * F.greatest(F.log10(share(F.abs("amount"), fee)), F.lit(0.0))
+    flagged = ops.lookup_join(classed, materialize(odd), _CELL, nulls_match=True).select(
         *PAYMENTS.names,
         "age",
         fee.alias("fee"),
-        "amount_surprise",
-        "timing_surprise",
+        F.round("amount_surprise", 4).alias("amount_surprise"),
+        F.round("timing_surprise", 4).alias("timing_surprise"),
         F.when(F.col("amount_surprise") >= F.col("timing_surprise"), "amount").otherwise("timing").alias("reason"),
         F.round(F.col("amount_surprise") + F.col("timing_surprise") + excess, 4).alias("score"),
     )
@@ -84,7 +85,8 @@ def _with_surprises(cells: DataFrame) -> DataFrame:
     )
     months = cells.groupBy(*month_key).agg(F.sum("rows").alias("rows"))
     months = months.select(*month_key, chance(F.col("rows"), rows_by("peer_period")).alias("month_chance"))
-    judged = ops.lookup_join(cells, amounts.join(months, "peer_period"), [*amount_key, "month"]).withColumns(
+    judged = ops.lookup_join(cells, materialize(amounts), amount_key)
+    judged = ops.lookup_join(judged, materialize(months), month_key).withColumns(
         {
             "own_rows": rows_by("member_id") - F.col("rows"),
             "own_part": rows_by("member_id", "part") - F.col("rows"),
@@ -95,14 +97,14 @@ def _with_surprises(cells: DataFrame) -> DataFrame:
         *_CELL,
         "age",
         "fee",
-        F.round(-F.log10(with_habit("own_part", "part_chance") * F.col("class_chance")), 4).alias("amount_surprise"),
-        F.round(-F.log10(with_habit("own_month", "month_chance")), 4).alias("timing_surprise"),
+        (-F.log10(with_habit("own_part", "part_chance") * F.col("class_chance"))).alias("amount_surprise"),
+        (-F.log10(with_habit("own_month", "month_chance"))).alias("timing_surprise"),
     )
 
 
 def _amount_class() -> Column:
     """The amount in steps of one percent, with its sign."""
-    steps = F.signum("amount") * F.round(100 * F.log1p(F.abs("amount")))
+    steps = F.signum("amount") * F.rint(100 * F.log1p(F.abs("amount")))
     return F.coalesce(steps.cast("int"), F.lit(_NO_CLASS))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duesbook import operators as ops
 from duesbook.plans import BOOKS_DATE
 from duesbook.plans.ledger import estimates, history, payments
+from duesbook.plans.register.cleaning import stored_shared_numbers
 from duesbook.runtime import scratch_folder
 from duesbook.sources.exports import write_quarantine
 from duesbook.sources.tables import Tables, write_table
@@ -13,7 +14,7 @@ from duesbook.sources.tables import Tables, write_table
 def split_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep members' sole payments, and quarantine every payment on a number that members share."""
     tables = Tables(spark, data_dir)
-    shared_numbers = ops.repeated_keys(tables.members, "member_id")
+    shared_numbers = stored_shared_numbers(tables.members)
     clean, rejected = ops.split_duplicates(tables.payments, "member_id", shared_numbers)
     stored = write_quarantine(rejected, f"{scratch_folder(spark)}/duplicate_payments")
     return ops.Split(clean, stored).labelled()

@@ -79,7 +79,7 @@ def allocate_payments(members: DataFrame, fees: DataFrame, payments: DataFrame,
 def anonymous_payments(members: DataFrame, payments: DataFrame, totals: DataFrame) -> DataFrame:
     """The payments without a number, and those on a registered number that pays too often to be a person."""
     registered = members.select("member_id").distinct()
-    collective = _too_frequent(totals).join(registered, "member_id", "left_semi")
+    collective = materialize(_too_frequent(totals).join(registered, "member_id", "left_semi"))
     booked_collectively = ops.lookup_join(payments, collective, "member_id", "left_semi")
     return payments.where(F.col("member_id").isNull()).union(booked_collectively)
 
@@ -87,9 +87,9 @@ def anonymous_payments(members: DataFrame, payments: DataFrame, totals: DataFram
 def open_fees(members: DataFrame, fees: DataFrame, totals: DataFrame, as_of: date) -> DataFrame:
     """The ``open_amount`` of each valid member, in the periods they paid in and in the past year."""
     people = valid_members(members, as_of).join(_too_frequent(totals), "member_id", "left_anti")
-    past_year = people.select("member_id", F.lit(as_of.year - 1).alias("period"), "age", F.lit(0).alias("paid"))
-    accounts = totals.join(people, "member_id").select(*past_year.columns).union(past_year)
-    accounts = accounts.groupBy("member_id", "period", "age").agg(F.sum("paid").alias("paid"))
+    past_year = members.select("member_id", F.lit(as_of.year - 1), F.lit(0)).distinct()
+    entries = totals.select("member_id", "period", "paid").union(past_year).join(people, "member_id")
+    accounts = entries.groupBy("member_id", "period", "age").agg(F.sum("paid").alias("paid"))
     open_amount = (F.col("fee") - F.col("paid")).cast(TOTAL).alias("open_amount")
     priced = ops.FeeSchedule(fees).with_lowest_fee(accounts).select("member_id", "period", open_amount)
     return priced.where(F.col("open_amount") > 0)

@@ -44,6 +44,9 @@ def person_clusters(members: DataFrame, as_of: date) -> DataFrame:
 
     agreements = F.array(*[_agreement(*pair) for pair in combinations(_TRAITS, 2)])
     keyed = ops.known_rows(people.select("member_id", F.explode(agreements).alias("agreement")))
+    # Nearly everyone agrees with nobody, and a hash shows that without comparing any text.
+    hashed = keyed.withColumn("hash", F.xxhash64("agreement"))
+    keyed = materialize(ops.rows_with_keys(hashed, "hash", materialize(ops.repeated_keys(hashed, "hash"))))
     groups = keyed.groupBy("agreement").agg(F.min("member_id").alias("lowest"), F.count("*").alias("size"))
     links = ops.lookup_join(keyed, groups.where(F.col("size") > 1), "agreement")
     clusters = connected_components(links.select(F.col("member_id").alias("a"), F.col("lowest").alias("b")))

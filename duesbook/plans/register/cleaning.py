@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on
+from duesbook.runtime import materialize
 from duesbook.sources.exports import write_quarantine
 from duesbook.sources.tables import write_table
 
 
+def stored_shared_numbers(members: DataFrame) -> DataFrame:
+    """The numbers that occur more than once. Computed ahead, their size is known before any table is shuffled."""
+    return materialize(ops.repeated_keys(members, "member_id"))
+
+
 def quarantine_duplicate_members(members: DataFrame, folder: str) -> ops.Split:
     """Set aside all rows that share a number, as ``duplicate_members`` in ``folder``, even if there are none.
 
     Their numbers, repeats included, go to ``duplicate_numbers``, by which other tables can be split.
     """
-    clean, rejected = ops.split_duplicates(members, "member_id")
+    clean, rejected = ops.split_duplicates(members, "member_id", stored_shared_numbers(members))
     stored = write_quarantine(rejected, f"{folder}/duplicate_members")
     write_table(stored.select("member_id"), f"{folder}/duplicate_numbers")
     return ops.Split(clean, stored)

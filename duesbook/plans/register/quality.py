@@ -9,6 +9,8 @@ from duesbook import operators as ops
 from duesbook.functions.dates import DATE_SHAPE, written_date
 from duesbook.functions.text import clean_text
 from duesbook.plans.ledger.payments import with_payment_totals
+from duesbook.plans.register.cleaning import stored_shared_numbers
+from duesbook.runtime import materialize
 from duesbook.schemas import MEMBER_DETAILS
 
 FREE_TEXT = ["first_name", "last_name", "gender", "member_type", "street", "city"]
@@ -64,12 +66,13 @@ def postcode_city_mismatches(members: DataFrame) -> DataFrame:
         )
         .where(2 * F.col("usual_rows") > F.col("postcode_rows"))
     )
-    return ops.lookup_join(placed, majorities, "postcode", where=F.col("city") != F.col("usual_city"))
+    return ops.lookup_join(placed, materialize(majorities), "postcode", where=F.col("city") != F.col("usual_city"))
 
 
 def duplicate_member_conflicts(members: DataFrame, payments: DataFrame) -> DataFrame:
     """One case per shared number: its distinct versions, the columns that disagree and the money held up."""
-    copies = ops.duplicate_rows(ops.known_rows(members, "member_id"), "member_id")
+    numbers = ops.known_rows(stored_shared_numbers(members))
+    copies = ops.rows_with_keys(members, "member_id", numbers)
     versions = ops.key_counts(ops.normalize_strings(copies), ["member_id", *MEMBER_DETAILS])
     differing = [F.when(_has_several_values(name), name) for name in MEMBER_DETAILS]
     cases = versions.groupBy("member_id").agg(

@@ -59,40 +59,39 @@ class StoredReconciliation:
         """Take in a batch of register changes and bank messages, and revise the members they concern."""
         batch = max(self.register.next_batch(), self.ledger.next_batch())
         in_parallel(self._spark, lambda: self.register.apply(changes, batch), lambda: self.ledger.load(messages, batch))
+        revisions = (self._revise_result, self._revise_duplicates, self._revise_birth_dates)
         for pending in range(min(output.next_batch() for output in self._outputs.values()), batch + 1):
-            self._revise(pending)
+            in_parallel(self._spark, *[partial(revise, pending) for revise in revisions])
 
     def read(self, name: str = "result") -> DataFrame:
         return self._outputs[name].read()
 
     @scratch_scope()
-    def _revise(self, batch: int) -> None:
+    def _revise_result(self, batch: int) -> None:
         new_payments = self.ledger.added_in(batch).select(*PAYMENTS.names)
-        changed = self.register.numbers_changed_in(batch).union(new_payments.select("member_id"))
-        numbers = materialize(changed.select(F.explode(matching_numbers("member_id")).alias("member_id")).distinct())
-        members, payers = in_parallel(
-            self._spark,
-            lambda: materialize(self.register.read(batch + 1, numbers).select(*MEMBERS.names)),
-            lambda: self._count_payments(new_payments, numbers, batch),
-        )
-        books = replace(self._rules, members=members, payments=payers.where(F.col("row_count") == 1))
+        changed = _with_matching(self.register.numbers_changed_in(batch).union(new_payments.select("member_id")))
+        counted = self._payers.read(batch, changed).union(new_payments.withColumn("row_count", F.lit(1)))
+        any_payment = [F.first(name).alias(name) for name in PAYMENTS.names if name != "member_id"]
+        payers = counted.groupBy("member_id").agg(*any_payment, F.sum("row_count").alias("row_count"))
+        self._payers.replace(payers, batch=batch)
 
-        def revise(name: str) -> None:
-            self._outputs[name].replace(books.output(name), withdraw=numbers, batch=batch)
+        sole = self._payers.written_in(batch).where(F.col("row_count") == 1)
+        members = materialize(self.register.read(batch + 1, _with_matching(sole)))
+        result = replace(self._rules, members=members, payments=sole).result
+        self._outputs["result"].replace(result, withdraw=changed.distinct(), batch=batch)
 
-        def revise_payment_quarantine() -> None:
-            # No change can make a number shared. So one that still is has its older payments in there already.
-            cleared = ops.rows_without_keys(numbers, "member_id", books.shared_numbers)
-            held = replace(books, payments=new_payments).duplicate_payments
-            self._outputs["duplicate_payments"].add(held, withdraw=cleared, batch=batch)
+    def _revise_duplicates(self, batch: int) -> None:
+        """A change leaves its number at most one row. So numbers only ever leave these two quarantines."""
+        edited, shared = self.register.numbers_changed_in(batch), self._outputs["duplicate_members"]
+        shared.withdraw(edited, batch)
+        held = ops.rows_with_keys(self.ledger.added_in(batch), "member_id", shared.read(batch + 1))
+        self._outputs["duplicate_payments"].add(held, withdraw=edited, batch=batch)
 
-        others = [partial(revise, name) for name in OUTPUTS if name != "duplicate_payments"]
-        in_parallel(self._spark, revise_payment_quarantine, *others)
+    def _revise_birth_dates(self, batch: int) -> None:
+        invalid = ops.invalid_date_rows(self.register.entered_in(batch), "birth_date", self._rules.as_of)
+        self._outputs["invalid_birth_dates"].replace(invalid, self.register.numbers_changed_in(batch), batch)
 
-    def _count_payments(self, new_payments: DataFrame, numbers: DataFrame, batch: int) -> DataFrame:
-        """Add a batch's payments to the stored payers, and return the payers among ``numbers``."""
-        known = self._payers.read(batch, numbers).union(new_payments.withColumn("row_count", F.lit(1)))
-        any_payment = [F.first(name).alias(name) for name in PAYMENTS.names if name != "member_id"]
-        payers = known.groupBy("member_id").agg(*any_payment, F.sum("row_count").alias("row_count"))
-        self._payers.replace(payers, batch=batch)
-        return self._payers.written_in(batch)
+
+def _with_matching(rows: DataFrame) -> DataFrame:
+    """The member numbers of ``rows``, and those that share result rows with them."""
+    return rows.select(F.explode(matching_numbers("member_id")).alias("member_id"))

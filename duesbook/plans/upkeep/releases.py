@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duesbook import operators as ops
 from duesbook.functions.dates import is_valid_date, written_date
 from duesbook.functions.text import clean_text, empty_to_null
-from duesbook.plans.register.cleaning import clean_register
+from duesbook.plans.register.cleaning import clean_register, stored_shared_numbers
 from duesbook.plans.register.quality import FREE_TEXT
 from duesbook.runtime import in_parallel, materialize, scratch_scope
 from duesbook.schemas import DATED_MEMBERS, INT, LONG, MEMBER_DETAILS, MEMBERS, table
@@ -47,13 +47,14 @@ class ScreenedRegister:
         self.quarantine = KeyedTable(spark, f"{folder}/duplicate_members", MEMBERS, "member_id")
         self._as_of = as_of
 
+    @scratch_scope()
     def open(self, members: DataFrame) -> None:
         """Divide the raw register between the two tables, unless that has been done."""
         clean = clean_register(members, self._as_of).withColumn("row_count", F.lit(1))
         in_parallel(
             members.sparkSession,
             lambda: self.register.append(clean, batch=0),
-            lambda: self.quarantine.open(ops.duplicate_rows(members, "member_id")),
+            lambda: self.quarantine.open(ops.rows_with_keys(members, "member_id", stored_shared_numbers(members))),
         )
 
     @scratch_scope()

@@ -19,6 +19,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Lets a join do without its sorts when every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python call site of every expression takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that work batch by batch run the same few hundred generated classes over and over.
@@ -105,7 +107,10 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared scratch space, so that losing an executor loses none of it."""
+    """Compute ``df`` once into shared scratch space, where losing an executor loses none of it.
+
+    Besides sparing work, this makes its real size known to the joins that follow.
+    """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     df.write.parquet(path)

@@ -101,9 +101,9 @@ class KeyedTable:
         """Put ``rows`` beside the stored ones, and take out the stored rows with the keys of ``withdraw``."""
         self._change(rows, withdraw, batch, rows_end_earlier=False)
 
-    def withdraw(self, keys: DataFrame) -> None:
+    def withdraw(self, keys: DataFrame, batch: int | None = None) -> None:
         """Take out all rows with the keys of ``keys``."""
-        self.add(empty_table(keys.sparkSession, self.schema), withdraw=keys)
+        self.add(empty_table(keys.sparkSession, self.schema), keys, batch)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that stood before a batch; if asked, only some ``keys`` or rows."""
