@@ -1,10 +1,12 @@
 """Clean membership records and reconcile fee payments."""
 
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
 from duesbook.catalog import QUERIES, SUBJECTS
+from duesbook.plans import BOOKS_DATE
 from duesbook.plans.reconciliation.job import run_reconciliation
 from duesbook.plans.reconciliation.reconcile import ONCE_EVER
 from duesbook.plans.workbooks.reconcile import reconcile_workbook_folder
@@ -51,6 +53,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see 'duesbook list'")
     query.add_argument("--data", required=True, help="folder with members.parquet, payments.parquet and so on")
     query.add_argument("--output", help="Parquet folder, or a name ending in .xlsx (default: show the first rows)")
+    query.add_argument("--as-of", type=date.fromisoformat, help=f"run date as yyyy-mm-dd (default: {BOOKS_DATE})")
+    query.add_argument("--store", type=_folder, help="folder for the job's own tables (default: scratch space)")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the named queries").set_defaults(run=_list)
@@ -84,7 +88,11 @@ def _reconcile_workbooks(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    rows = QUERIES[options.name](build_session(), options.data)
+    query = QUERIES[options.name]
+    given = {name: value for name in ("as_of", "store") if (value := getattr(options, name))}
+    if unused := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{options.name} takes no --{min(unused).replace('_', '-')}")
+    rows = query(build_session(), options.data, **given)
     if options.output is None:
         rows.show()
     elif options.output.endswith(".xlsx"):

@@ -2,9 +2,12 @@
 
 The modules of a package work on DataFrames. Its ``queries`` module binds them to a folder of tables, as
 functions of ``(spark, data_dir)``, and its ``.sql`` files say what those return.
+
+Where it matters, a query also takes the run date ``as_of`` and a folder ``store`` for what it writes. Without one it
+writes to scratch space.
 """
 
 from datetime import date
 
-# The day on which the books of the named queries stand. The jobs behind them take any date.
+# The day on which the books of the named queries stand, unless they are given another.
 BOOKS_DATE = date(2025, 1, 1)

@@ -1,5 +1,7 @@
 """The audit reports, over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.plans import BOOKS_DATE
@@ -20,19 +22,19 @@ def key_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.key_constraint_check(tables.members, tables.fees, tables.payments)
 
 
-def payment_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_dispositions(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Say of every payment whether it reached the result and, if not, which rule removed it."""
     tables = Tables(spark, data_dir)
-    return dispositions.payment_dispositions(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return dispositions.payment_dispositions(tables.members, tables.fees, tables.payments, as_of)
 
 
-def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_totals(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Prove per period that the money in equals the money reconciled, quarantined and dropped."""
     tables = Tables(spark, data_dir)
-    return dispositions.control_totals(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return dispositions.control_totals(tables.members, tables.fees, tables.payments, as_of)
 
 
-def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Draw a repeatable stratified sample of reconciled payments."""
     tables = Tables(spark, data_dir)
-    return sampling.audit_sample(reconcile(tables.members, tables.fees, tables.payments, BOOKS_DATE).result)
+    return sampling.audit_sample(reconcile(tables.members, tables.fees, tables.payments, as_of).result)

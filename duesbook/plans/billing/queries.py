@@ -1,5 +1,7 @@
 """Fee schedules, assessments and balances, over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesbook import operators as ops
@@ -10,63 +12,73 @@ from duesbook.sources.exports import write_quarantine
 from duesbook.sources.tables import Tables, write_table
 
 
-def load_fee_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fee_bands(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Check and clean the fee schedule, and store it with numeric bounds if every age group is readable."""
+    store = store or scratch_folder(spark)
     schedule = ops.FeeSchedule(ops.fill_missing(Tables(spark, data_dir).fees))
-    return write_table(schedule.bands, f"{scratch_folder(spark)}/fee_bands")
+    return write_table(schedule.bands, f"{store}/fee_bands")
 
 
-def fee_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_band_coverage(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Find ages that a period's schedule misses or covers twice, and how many members that affects."""
     tables = Tables(spark, data_dir)
-    return schedules.band_coverage(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return schedules.band_coverage(tables.members, tables.fees, tables.payments, as_of)
 
 
-def fee_draft_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_draft_revenue(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Price the whole register under each proposed schedule, and set aside the unreadable proposals."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    write_quarantine(schedules.rejected_drafts(tables.fee_drafts), f"{scratch_folder(spark)}/rejected_drafts")
-    return schedules.draft_revenue(tables.members, tables.fee_drafts, BOOKS_DATE)
+    write_quarantine(schedules.rejected_drafts(tables.fee_drafts), f"{store}/rejected_drafts")
+    return schedules.draft_revenue(tables.members, tables.fee_drafts, as_of)
 
 
-def assess_member_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+def assess_member_fees(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Store every member's proper type and fee for the coming period."""
-    tables, path = Tables(spark, data_dir), f"{scratch_folder(spark)}/assessments"
-    return assessment.store_assessments(tables.members, tables.fees, path, BOOKS_DATE)
+    store = store or scratch_folder(spark)
+    tables, path = Tables(spark, data_dir), f"{store}/assessments"
+    return assessment.store_assessments(tables.members, tables.fees, path, as_of)
 
 
-def upcoming_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_type_changes(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Find members who age into another membership type during the coming year."""
     tables = Tables(spark, data_dir)
-    return assessment.upcoming_type_changes(tables.members, tables.fees, BOOKS_DATE)
+    return assessment.upcoming_type_changes(tables.members, tables.fees, as_of)
 
 
-def age_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_rule_differences(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Find members whom the 365-day year makes older than they are."""
     tables = Tables(spark, data_dir)
-    return assessment.age_rule_differences(tables.members, tables.fees, BOOKS_DATE)
+    return assessment.age_rule_differences(tables.members, tables.fees, as_of)
 
 
-def member_period_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_period_balances(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Add up each member's instalments per period, and compare them with the fee for their age."""
-    return _balances(Tables(spark, data_dir))
+    return _balances(Tables(spark, data_dir), as_of)
 
 
-def refunds_and_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+def refunds_and_arrears(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Net each member's balances over all periods, and store a refund list and a claim list."""
-    return balances.store_refunds_and_claims(_balances(Tables(spark, data_dir)), scratch_folder(spark))
+    store = store or scratch_folder(spark)
+    return balances.store_refunds_and_claims(_balances(Tables(spark, data_dir), as_of), store)
 
 
-def top_debtors_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_debtors_by_city(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """List the ten members who owe most in each city."""
-    return balances.top_debtors_by_city(_balances(Tables(spark, data_dir), "city"))
+    return balances.top_debtors_by_city(_balances(Tables(spark, data_dir), as_of, "city"))
 
 
-def unpaid_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpaid_members(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Find members who have paid nothing for the past year, whom the reconciliation never shows."""
     tables = Tables(spark, data_dir)
-    return balances.unpaid_members(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return balances.unpaid_members(tables.members, tables.fees, tables.payments, as_of)
 
 
-def _balances(tables: Tables, *columns: str) -> DataFrame:
-    return balances.period_balances(tables.members, tables.fees, tables.payments, BOOKS_DATE, *columns)
+def _balances(tables: Tables, as_of: date, *columns: str) -> DataFrame:
+    return balances.period_balances(tables.members, tables.fees, tables.payments, as_of, *columns)

@@ -8,46 +8,44 @@ from duesbook.plans import BOOKS_DATE
 from duesbook.plans.learning import anomalies, forecast, member_types, risks, same_person, segments
 from duesbook.sources.tables import Tables
 
-_PAST_YEAR = BOOKS_DATE.year - 1
 
-
-def learn_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_same_person(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Learn from older verdicts whether two records are one person, and score the newer and undecided pairs."""
     tables = Tables(spark, data_dir)
-    return same_person.score_pairs(tables.members, tables.reviewed_pairs, date(_PAST_YEAR, 1, 1))
+    return same_person.score_pairs(tables.members, tables.reviewed_pairs, date(as_of.year - 1, 1, 1))
 
 
-def learn_type_without_birth_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_type_without_birth_date(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Estimate members' proper type from their registration and payments alone."""
     tables = Tables(spark, data_dir)
-    return member_types.estimate_types(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return member_types.estimate_types(tables.members, tables.fees, tables.payments, as_of)
 
 
-def learn_lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_lapse_risk(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Predict which payers won't pay next year, so that they are reminded first."""
     tables = Tables(spark, data_dir)
-    return risks.lapse_risk(tables.members, tables.payments, BOOKS_DATE)
+    return risks.lapse_risk(tables.members, tables.payments, as_of)
 
 
-def learn_wrong_amount_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_wrong_amount_risk(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Predict which members will pay a wrong total, so that they can get a clearer bill."""
     tables = Tables(spark, data_dir)
-    return risks.wrong_amount_risk(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return risks.wrong_amount_risk(tables.members, tables.fees, tables.payments, as_of)
 
 
-def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_segments(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Group the paying members into five segments by age, loyalty and use of instalments."""
     tables = Tables(spark, data_dir)
-    return segments.payer_segments(tables.members, tables.payments, BOOKS_DATE)
+    return segments.payer_segments(tables.members, tables.payments, as_of)
 
 
-def forecast_monthly_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_receipts(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Forecast each city's monthly income for the past year from earlier ones, beside what came in."""
     tables = Tables(spark, data_dir)
-    return forecast.forecast_receipts(tables.members, tables.payments, _PAST_YEAR)
+    return forecast.forecast_receipts(tables.members, tables.payments, as_of.year - 1)
 
 
-def unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_payments(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Rank the payments whose amount or timing is unusual for the member's age, period and habits."""
     tables = Tables(spark, data_dir)
-    return anomalies.unusual_payments(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return anomalies.unusual_payments(tables.members, tables.fees, tables.payments, as_of)

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from duesbook import operators as ops
 from duesbook.functions.money import as_total
-from duesbook.plans.register.cleaning import clean_register
+from duesbook.plans.register.cleaning import clean_register, stored_shared_numbers
 from duesbook.schemas import MISSING, TOTAL
+from duesbook.sources.exports import write_quarantine
 
 DOUBLE_PAYMENT_DAYS = 14
 
 
+def quarantine_duplicate_payments(payments: DataFrame, members: DataFrame, folder: str) -> ops.Split:
+    """The sole payments, and all those on a shared number, which go to ``duplicate_payments`` in ``folder``."""
+    clean, rejected = ops.split_duplicates(payments, "member_id", stored_shared_numbers(members))
+    return ops.Split(clean, write_quarantine(rejected, f"{folder}/duplicate_payments"))
+
+
 def sole_payments(payments: DataFrame) -> DataFrame:
     """The payments of numbers that have paid just once, with missing numbers marked."""
     return ops.fill_missing(ops.unique_rows(payments, "member_id"))

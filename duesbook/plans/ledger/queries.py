@@ -1,29 +1,27 @@
 """The washed ledger and the reports on it, over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from duesbook import operators as ops
 from duesbook.plans import BOOKS_DATE
 from duesbook.plans.ledger import estimates, history, payments
-from duesbook.plans.register.cleaning import stored_shared_numbers
 from duesbook.runtime import scratch_folder
-from duesbook.sources.exports import write_quarantine
 from duesbook.sources.tables import Tables, write_table
 
 
-def split_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_duplicate_payments(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Keep members' sole payments, and quarantine every payment on a number that members share."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    shared_numbers = stored_shared_numbers(tables.members)
-    clean, rejected = ops.split_duplicates(tables.payments, "member_id", shared_numbers)
-    stored = write_quarantine(rejected, f"{scratch_folder(spark)}/duplicate_payments")
-    return ops.Split(clean, stored).labelled()
+    return payments.quarantine_duplicate_payments(tables.payments, tables.members, store).labelled()
 
 
-def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_payments(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Store the washed payments that go into the reconciliation."""
+    store = store or scratch_folder(spark)
     sole = payments.sole_payments(Tables(spark, data_dir).payments)
-    return write_table(sole, f"{scratch_folder(spark)}/payments")
+    return write_table(sole, f"{store}/payments")
 
 
 def repeated_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +29,10 @@ def repeated_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.repeated_payments(Tables(spark, data_dir).payments)
 
 
-def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_payments(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Give the whole payment history with each payer's cleaned details and age."""
     tables = Tables(spark, data_dir)
-    return payments.enriched_payments(tables.payments, tables.members, BOOKS_DATE)
+    return payments.enriched_payments(tables.payments, tables.members, as_of)
 
 
 def payment_fee_options(spark: SparkSession, data_dir: str) -> DataFrame:

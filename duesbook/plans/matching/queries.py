@@ -1,5 +1,7 @@
 """The matching jobs, over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.plans import BOOKS_DATE
@@ -13,23 +15,23 @@ def resolve_merged_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_merges(tables.member_changes, tables.payments)
 
 
-def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_person_clusters(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Group the member numbers that belong to one person."""
-    return identities.person_clusters(Tables(spark, data_dir).members, BOOKS_DATE)
+    return identities.person_clusters(Tables(spark, data_dir).members, as_of)
 
 
-def similar_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_member_pairs(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Find members with the same birth date and nearly the same name."""
-    return identities.similar_members(Tables(spark, data_dir).members, BOOKS_DATE)
+    return identities.similar_members(Tables(spark, data_dir).members, as_of)
 
 
-def suggest_payment_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_payment_owners(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Suggest the member behind each payment with a mistyped number."""
     tables = Tables(spark, data_dir)
-    return strays.suggest_owners(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return strays.suggest_owners(tables.members, tables.fees, tables.payments, as_of)
 
 
-def allocate_anonymous_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_anonymous_payments(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Assign payments without a number, or on the collective one, to open fees, using none twice."""
     tables = Tables(spark, data_dir)
-    return allocation.allocate_payments(tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    return allocation.allocate_payments(tables.members, tables.fees, tables.payments, as_of)

@@ -1,7 +1,7 @@
 """The reconciliation and the reports on its result, over a folder of tables."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,64 +15,80 @@ from duesbook.runtime import scratch_folder
 from duesbook.sources.tables import Tables, write_table
 
 
-def reconcile_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_fees(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Run the whole job, and return each sole payment's proper membership type, fee and balance."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark)
-    return run_reconciliation(tables.members, tables.fees, tables.payments, folder, BOOKS_DATE)["result"]
+    store = store or scratch_folder(spark)
+    tables = Tables(spark, data_dir)
+    return run_reconciliation(tables.members, tables.fees, tables.payments, store, as_of)["result"]
 
 
-def reconcile_fees_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_fees_per_period(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Run the whole job on a ledger of several years, in which a member may pay once in each period."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
     inputs = (tables.members, tables.fees, tables.payments)
-    return run_reconciliation(*inputs, scratch_folder(spark), BOOKS_DATE, ONCE_PER_PERIOD)["result"]
+    return run_reconciliation(*inputs, store, as_of, ONCE_PER_PERIOD)["result"]
 
 
-def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_restart(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Rehearse a recovery: abandon a run halfway over older outputs, resume it, and total what is stored."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    arguments = (tables.members, tables.fees, tables.payments, scratch_folder(spark))
-    run_reconciliation(*arguments, date(2020, 1, 1))
-    ReconciliationRun(*arguments, BOOKS_DATE).write(["result"])
-    outputs = run_reconciliation(*arguments, BOOKS_DATE, resume=True)
+    arguments = (tables.members, tables.fees, tables.payments, store)
+    run_reconciliation(*arguments, _years_before(as_of, 5))
+    ReconciliationRun(*arguments, as_of).write(["result"])
+    outputs = run_reconciliation(*arguments, as_of, resume=True)
     return reduce(DataFrame.union, [output_totals(name, rows) for name, rows in outputs.items()])
 
 
-def reconcile_age_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_age_in_period(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Rate each period's payment by the member's age in that period instead of today's."""
-    return _books(Tables(spark, data_dir), ONCE_PER_PERIOD).result_by_age_in_period.select(
+    return _books(Tables(spark, data_dir), as_of, ONCE_PER_PERIOD).result_by_age_in_period.select(
         "member_id", "period", "paid_date", "age", "expected_type", "fee", "amount", "wrong_amount", "balance"
     )
 
 
-def result_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_changes_between_runs(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Show the findings that differ from those of a year earlier only because members have grown older."""
-    books = _books(Tables(spark, data_dir))
-    year_before = replace(books, as_of=BOOKS_DATE.replace(year=BOOKS_DATE.year - 1))
+    books = _books(Tables(spark, data_dir), as_of)
+    year_before = replace(books, as_of=_years_before(as_of, 1))
     return findings.result_changes(year_before.result, books.result)
 
 
-def registered_type_fee_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_type_fee_check(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Tell wrong payments that follow from an outdated registration from plain mistakes."""
     tables = Tables(spark, data_dir)
-    return findings.wrong_amount_causes(_books(tables).result, tables.fees)
+    return findings.wrong_amount_causes(_books(tables, as_of).result, tables.fees)
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_summary(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Store the dashboard's table: findings by period, proper type and city, with all subtotals."""
-    summary = findings.dashboard_summary(_books(Tables(spark, data_dir)).result)
-    return write_table(summary, f"{scratch_folder(spark)}/dashboard")
+    store = store or scratch_folder(spark)
+    summary = findings.dashboard_summary(_books(Tables(spark, data_dir), as_of).result)
+    return write_table(summary, f"{store}/dashboard")
 
 
-def type_mismatch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_mismatch_matrix(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Show which misregistrations are common, and what they cost."""
-    return findings.type_mismatch_matrix(_books(Tables(spark, data_dir)).result)
+    return findings.type_mismatch_matrix(_books(Tables(spark, data_dir), as_of).result)
 
 
-def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_balance_quantiles(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Estimate how large each period's under- and overpayments typically are."""
-    return findings.balance_quantiles(_books(Tables(spark, data_dir)).result)
+    return findings.balance_quantiles(_books(Tables(spark, data_dir), as_of).result)
+
+
+def _years_before(day: date, years: int) -> date:
+    return date(day.year - years, day.month, 1) + timedelta(days=day.day - 1)
 
 
-def _books(tables: Tables, payment_key: Key = ONCE_EVER) -> Reconciliation:
-    return reconcile(tables.members, tables.fees, tables.payments, BOOKS_DATE, payment_key)
+def _books(tables: Tables, as_of: date, payment_key: Key = ONCE_EVER) -> Reconciliation:
+    return reconcile(tables.members, tables.fees, tables.payments, as_of, payment_key)

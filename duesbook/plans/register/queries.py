@@ -1,5 +1,7 @@
 """The washed register and its quality reports, over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.plans import BOOKS_DATE
@@ -8,26 +10,33 @@ from duesbook.runtime import scratch_folder
 from duesbook.sources.tables import Tables, write_table
 
 
-def split_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_duplicate_members(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Part the members with a number of their own from those who share one, and quarantine the latter."""
-    return cleaning.quarantine_duplicate_members(Tables(spark, data_dir).members, scratch_folder(spark)).labelled()
+    store = store or scratch_folder(spark)
+    return cleaning.quarantine_duplicate_members(Tables(spark, data_dir).members, store).labelled()
 
 
-def split_invalid_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_invalid_birth_dates(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Parse birth dates, and quarantine the members whose date is missing, unreadable or in the future."""
+    store = store or scratch_folder(spark)
     members = Tables(spark, data_dir).members
-    return cleaning.quarantine_birth_dates(members, scratch_folder(spark), BOOKS_DATE).labelled()
+    return cleaning.quarantine_birth_dates(members, store, as_of).labelled()
 
 
-def clean_member_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_member_register(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Store the washed register: no shared numbers, valid birth dates, standard text and ages."""
-    register = cleaning.clean_register(Tables(spark, data_dir).members, BOOKS_DATE)
-    return write_table(register, f"{scratch_folder(spark)}/register")
+    store = store or scratch_folder(spark)
+    register = cleaning.clean_register(Tables(spark, data_dir).members, as_of)
+    return write_table(register, f"{store}/register")
 
 
-def birth_date_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def birth_date_faults(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Explain rejected birth dates by cause and written form, which the quarantine doesn't keep."""
-    return quality.birth_date_faults(Tables(spark, data_dir).members, BOOKS_DATE)
+    return quality.birth_date_faults(Tables(spark, data_dir).members, as_of)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each operator applied on its own to a folder of tables."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,24 +51,24 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_date(Tables(spark, data_dir).members, "birth_date")
 
 
-def valid_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_date_rows(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """The register rows with a valid birth date."""
-    return ops.valid_date_rows(Tables(spark, data_dir).members, "birth_date", BOOKS_DATE)
+    return ops.valid_date_rows(Tables(spark, data_dir).members, "birth_date", as_of)
 
 
-def invalid_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_date_rows(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """The register rows whose birth date is missing, unreadable or in the future."""
-    return ops.invalid_date_rows(Tables(spark, data_dir).members, "birth_date", BOOKS_DATE)
+    return ops.invalid_date_rows(Tables(spark, data_dir).members, "birth_date", as_of)
 
 
-def split_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_invalid_dates(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """The ledger, parted by whether the day paid is valid."""
-    return ops.split_invalid_dates(Tables(spark, data_dir).payments, "paid_date", BOOKS_DATE).labelled()
+    return ops.split_invalid_dates(Tables(spark, data_dir).payments, "paid_date", as_of).labelled()
 
 
-def with_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_age(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """The raw register with each member's age, or -1."""
-    return ops.with_age(Tables(spark, data_dir).members, "birth_date", "age", BOOKS_DATE)
+    return ops.with_age(Tables(spark, data_dir).members, "birth_date", "age", as_of)
 
 
 def has_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,54 +122,56 @@ def parse_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parse_band(fees.where(band_of("age_group").readable), "age_group")
 
 
-def band_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_join(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """Every payment, repeated or not, against the fees of its period that cover its payer's age."""
-    banded = _banded_ledger(Tables(spark, data_dir))
+    banded = _banded_ledger(Tables(spark, data_dir), as_of)
     return banded.select(*_PAYMENT, "age", "age_group", "min_age", "max_age", "expected_type", "fee")
 
 
-def flag_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_type_mismatch(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """For each row of ``band_join``, whether the payer is registered with another type."""
-    types = _banded_ledger(Tables(spark, data_dir)).select(*_PAYMENT, "registered_type", "expected_type")
+    types = _banded_ledger(Tables(spark, data_dir), as_of).select(*_PAYMENT, "registered_type", "expected_type")
     return ops.flag_type_mismatch(types, "registered_type", "expected_type", "wrong_type")
 
 
-def flag_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_amount_mismatch(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """For each row of ``band_join``, whether the amount differs from the fee."""
-    amounts = _banded_ledger(Tables(spark, data_dir)).select(*_PAYMENT, "fee", "amount")
+    amounts = _banded_ledger(Tables(spark, data_dir), as_of).select(*_PAYMENT, "fee", "amount")
     return ops.flag_amount_mismatch(amounts, "amount", "fee", "wrong_amount")
 
 
-def with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_balance(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """For each row of ``band_join``, the fee less the amount."""
-    amounts = _banded_ledger(Tables(spark, data_dir)).select(*_PAYMENT, "fee", "amount")
+    amounts = _banded_ledger(Tables(spark, data_dir), as_of).select(*_PAYMENT, "fee", "amount")
     return ops.with_balance(amounts, "fee", "amount", "balance")
 
 
-def project_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_report(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """The rows of ``band_join`` in the report's layout: the result as if no payment counted as a repeat."""
-    return ops.project_report(rules.with_findings(_banded_ledger(Tables(spark, data_dir))), REPORT.names)
+    return ops.project_report(rules.with_findings(_banded_ledger(Tables(spark, data_dir), as_of)), REPORT.names)
 
 
-def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE) -> DataFrame:
     """The reconciliation result as one lazy plan, with nothing written."""
     tables = Tables(spark, data_dir)
-    return rules.reconcile(tables.members, tables.fees, tables.payments, BOOKS_DATE).result
+    return rules.reconcile(tables.members, tables.fees, tables.payments, as_of).result
 
 
-def write_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_quarantine(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Quarantine the ledger rows that were entered more than once, and return what was stored."""
+    store = store or scratch_folder(spark)
     copies = ops.duplicate_rows(Tables(spark, data_dir).payments, PAYMENTS.names)
-    return exports.write_quarantine(copies, f"{scratch_folder(spark)}/entered_twice")
+    return exports.write_quarantine(copies, f"{store}/entered_twice")
 
 
-def write_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_workbooks(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Export the washed payments as workbooks, and return what those hold."""
-    target = f"{scratch_folder(spark)}/payments.xlsx"
+    store = store or scratch_folder(spark)
+    target = f"{store}/payments.xlsx"
     exports.write_workbooks(sole_payments(Tables(spark, data_dir).payments), target)
     return exports.read_workbooks(spark, target, PAYMENTS)
 
 
-def _banded_ledger(tables: Tables) -> DataFrame:
-    ledger = enriched_payments(tables.payments, tables.members, BOOKS_DATE)
+def _banded_ledger(tables: Tables, as_of: date) -> DataFrame:
+    ledger = enriched_payments(tables.payments, tables.members, as_of)
     return ops.FeeSchedule(ops.fill_missing(tables.fees)).with_bands(ledger)

@@ -1,5 +1,7 @@
 """The upkeep jobs, over a folder of tables. Each stores the opening table and works off the backlog."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.operators.batches import in_batches
@@ -14,28 +16,33 @@ from duesbook.runtime import scratch_folder
 from duesbook.sources.tables import Tables
 
 
-def merge_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_member_changes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Apply corrections, enrolments and removals to the stored register."""
-    tables, register = Tables(spark, data_dir), StoredRegister(spark, scratch_folder(spark))
+    store = store or scratch_folder(spark)
+    tables, register = Tables(spark, data_dir), StoredRegister(spark, store)
     register.open(tables.members)
     for changes in in_batches(tables.member_changes, "change_id"):
         register.apply(changes)
     return register.read()
 
 
-def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_payment_feed(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Add the bank's messages to the stored ledger, each exactly once."""
-    tables, ledger = Tables(spark, data_dir), StoredLedger(spark, scratch_folder(spark))
+    store = store or scratch_folder(spark)
+    tables, ledger = Tables(spark, data_dir), StoredLedger(spark, store)
     ledger.open(tables.payments)
     for messages in in_batches(tables.payment_feed, "message_id"):
         ledger.load(messages)
     return ledger.read()
 
 
-def incremental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_reconcile(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Keep a stored result current through register changes and new payments."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    books = StoredReconciliation(spark, scratch_folder(spark), tables.fees, BOOKS_DATE)
+    books = StoredReconciliation(spark, store, tables.fees, as_of)
     books.open(tables.members, tables.payments)
     backlog = zip(in_batches(tables.member_changes, "change_id"), in_batches(tables.payment_feed, "message_id"))
     for changes, messages in backlog:
@@ -43,25 +50,32 @@ def incremental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.read()
 
 
-def correct_member_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def correct_member_types(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Write the proper membership types back to the stored register, and log what changed."""
-    tables, register = Tables(spark, data_dir), CorrectedRegister(spark, scratch_folder(spark))
+    store = store or scratch_folder(spark)
+    tables, register = Tables(spark, data_dir), CorrectedRegister(spark, store)
     register.open(tables.members)
-    register.correct(tables.fees, tables.payments, BOOKS_DATE)
+    register.correct(tables.fees, tables.payments, as_of)
     return register.read()
 
 
-def release_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_duplicate_members(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Fold quarantined copies that agree into one row each, and return those to the clean register."""
-    register = ScreenedRegister(spark, scratch_folder(spark), BOOKS_DATE)
+    store = store or scratch_folder(spark)
+    register = ScreenedRegister(spark, store, as_of)
     register.open(Tables(spark, data_dir).members)
     register.release()
     return register.released()
 
 
-def member_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_type_history(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Keep a dated history of each member's registered type."""
-    tables, history = Tables(spark, data_dir), type_history.StoredTypeHistory(spark, scratch_folder(spark))
+    store = store or scratch_folder(spark)
+    tables, history = Tables(spark, data_dir), type_history.StoredTypeHistory(spark, store)
     history.open(tables.members)
     for changes in in_batches(tables.member_changes, "change_id"):
         history.apply(changes)

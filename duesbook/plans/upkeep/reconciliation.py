@@ -13,6 +13,7 @@ from duesbook.plans.upkeep.ledger import StoredLedger
 from duesbook.plans.upkeep.register import StoredRegister
 from duesbook.runtime import in_parallel, materialize, scratch_scope
 from duesbook.schemas import LONG, MEMBERS, PAYMENTS, table
+from duesbook.sources import files
 from duesbook.sources.batch_tables import KeyedTable
 from duesbook.sources.tables import empty_table
 
@@ -26,9 +27,15 @@ class StoredReconciliation:
     A member's output rows depend on that member's inputs alone, so a batch reconciles just the numbers it changed,
     and never reads the old payments again. The outputs follow the *stored* batches of the register and the ledger.
     Whatever a failure leaves undone is therefore made up by the next call, whichever batch that brings.
+
+    The fees and the run date concern every row, so new ones need a new folder. Another date raises ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fees: DataFrame, as_of: date):
+        if not (stored_date := files.read_text(spark, f"{folder}/_AS_OF")):
+            files.write_text(spark, f"{folder}/_AS_OF", as_of.isoformat())
+        elif stored_date != as_of.isoformat():
+            raise ValueError(f"{folder} is reconciled as of {stored_date}, not {as_of}")
         self.register = StoredRegister(spark, f"{folder}/register")
         self.ledger = StoredLedger(spark, f"{folder}/ledger")
         self._spark = spark

@@ -1,7 +1,8 @@
 """The workbook jobs, over a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duesbook.operators.batches import in_batches
 from duesbook.plans import BOOKS_DATE
@@ -11,9 +12,9 @@ from duesbook.plans.workbooks.club_registers import ClubRegisters
 from duesbook.plans.workbooks.reconcile import reconcile_to_workbooks
 from duesbook.runtime import scratch_folder
 from duesbook.schemas import FEE_SHEET, MEMBER_SHEET, MEMBERS, PAYMENT_SHEET, PAYMENTS, REPORT, SHEETS
-from duesbook.sources.exports import read_workbooks, write_quarantine, write_workbooks
+from duesbook.sources.exports import read_workbooks, write_workbooks
 from duesbook.sources.sheets import column_profiles, decode_uploads, sheet_table
-from duesbook.sources.tables import Tables, write_table
+from duesbook.sources.tables import Tables
 
 
 def scan_member_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +44,10 @@ def infer_sheet_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profiles(decode_uploads(Tables(spark, data_dir).workbooks)).drop("workbook_count", "position")
 
 
-def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_workbooks(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Check every upload, and quarantine those that can't be processed, with the reason."""
-    uploads, folder = Tables(spark, data_dir).workbooks, scratch_folder(spark)
-    statuses = write_table(validation.workbook_statuses(decode_uploads(uploads, SHEETS)), f"{folder}/statuses")
-    refused = statuses.where(F.col("status") != validation.OK).select("workbook_id", "status")
-    write_quarantine(uploads.join(refused, "workbook_id"), f"{folder}/refused")
-    return statuses
+    store = store or scratch_folder(spark)
+    return validation.validate_uploads(Tables(spark, data_dir).workbooks, store)
 
 
 def workbook_cell_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +55,39 @@ def workbook_cell_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cell_faults(decode_uploads(Tables(spark, data_dir).workbooks, SHEETS))
 
 
-def reconcile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_workbooks(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Reconcile every upload on its own, and write its result and quarantines as workbooks."""
+    store = store or scratch_folder(spark)
     blocks = decode_uploads(Tables(spark, data_dir).workbooks, SHEETS)
-    return reconcile_to_workbooks(blocks, f"{scratch_folder(spark)}/clubs", BOOKS_DATE).result
+    return reconcile_to_workbooks(blocks, f"{store}/clubs", as_of).result
 
 
-def replace_club_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_club_registers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load the uploads batch by batch into one table that holds each club's newest usable register."""
-    registers = ClubRegisters(spark, f"{scratch_folder(spark)}/club_registers")
+    store = store or scratch_folder(spark)
+    registers = ClubRegisters(spark, f"{store}/club_registers")
     for uploads in in_batches(Tables(spark, data_dir).workbooks, "workbook_id"):
         registers.load(uploads)
     return registers.read()
 
 
-def export_result_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_result_workbooks(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Publish the reconciliation result as workbooks, and return what they hold."""
-    tables, target = Tables(spark, data_dir), f"{scratch_folder(spark)}/result.xlsx"
-    write_workbooks(reconcile(tables.members, tables.fees, tables.payments, BOOKS_DATE).result, target)
+    store = store or scratch_folder(spark)
+    tables, target = Tables(spark, data_dir), f"{store}/result.xlsx"
+    write_workbooks(reconcile(tables.members, tables.fees, tables.payments, as_of).result, target)
     return read_workbooks(spark, target, REPORT)
 
 
-def export_quarantine_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_quarantine_workbooks(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Write the three quarantines as workbooks for the clerks, and list what they hold."""
-    tables, target = Tables(spark, data_dir), f"{scratch_folder(spark)}/quarantines.xlsx"
-    quarantines.export_quarantines(spark, Quarantines(tables.members, tables.payments, BOOKS_DATE), target)
+    store = store or scratch_folder(spark)
+    tables, target = Tables(spark, data_dir), f"{store}/quarantines.xlsx"
+    quarantines.export_quarantines(spark, Quarantines(tables.members, tables.payments, as_of), target)
     return quarantines.quarantine_listing(quarantines.read_quarantines(spark, target))

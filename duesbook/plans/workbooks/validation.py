@@ -1,4 +1,4 @@
-"""What is wrong with uploaded workbooks. These functions take the blocks of ``decode_workbooks``."""
+"""What is wrong with uploaded workbooks. ``blocks`` are those of ``decode_workbooks``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from duesbook.functions.bands import band_of
 from duesbook.functions.text import clean_text
 from duesbook.schemas import FEE_SHEET, FEES, MEMBER_SHEET, PAYMENT_SHEET, SHEET_HEADERS, SHEETS, TEXT
-from duesbook.sources.sheets import cell_at, header_position, lacks_header, repeats_header, sheet_table
+from duesbook.sources.exports import write_quarantine
+from duesbook.sources.sheets import cell_at, decode_uploads, header_position, lacks_header, repeats_header, sheet_table
+from duesbook.sources.tables import write_table
 
 OK = "ok"
 _ROW_COUNTS = {"member_rows": MEMBER_SHEET, "payment_rows": PAYMENT_SHEET, "fee_rows": FEE_SHEET}
 
 
+def validate_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+    """Store every upload's ``statuses`` in ``folder``, and set the ``refused`` ones aside whole, with theirs."""
+    statuses = write_table(workbook_statuses(decode_uploads(uploads, SHEETS)), f"{folder}/statuses")
+    refused = statuses.where(F.col("status") != OK).select("workbook_id", "status")
+    write_quarantine(uploads.join(refused, "workbook_id"), f"{folder}/refused")
+    return statuses
+
+
 def workbook_statuses(blocks: DataFrame) -> DataFrame:
     """Each workbook's ``status``, which is its first fault or ``ok``, and if so its sheets' row counts."""
     sheet = F.col("sheet_name")

@@ -1,5 +1,7 @@
 """The streaming jobs, each run until it has caught up with a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesbook.plans import BOOKS_DATE
@@ -11,44 +13,57 @@ from duesbook.streaming.payments import DailyReceipts, MemberBalances, PaymentRa
 from duesbook.streaming.unknown_payers import UnknownPayers
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Reconcile workbooks as they arrive, each exactly once, and log the outcomes."""
-    job = WorkbookIntake(spark, scratch_folder(spark), BOOKS_DATE)
+    store = store or scratch_folder(spark)
+    job = WorkbookIntake(spark, store, as_of)
     return job.catch_up(Tables(spark, data_dir).stream("workbooks"))
 
 
-def stream_rate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_payments(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Check each incoming payment against the member's proper fee."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    job = PaymentRating(spark, scratch_folder(spark), tables.members, tables.fees, BOOKS_DATE)
+    job = PaymentRating(spark, store, tables.members, tables.fees, as_of)
     return job.catch_up(tables.stream("payment_feed"))
 
 
-def stream_sole_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sole_payments(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Apply the sole-payment rule to the feed, withdrawing a payment when its member pays again."""
-    return SolePayments(spark, scratch_folder(spark)).catch_up(Tables(spark, data_dir).stream("payment_feed"))
+    store = store or scratch_folder(spark)
+    return SolePayments(spark, store).catch_up(Tables(spark, data_dir).stream("payment_feed"))
 
 
-def stream_member_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_member_balances(
+    spark: SparkSession, data_dir: str, *, as_of: date = BOOKS_DATE, store: str | None = None
+) -> DataFrame:
     """Keep members' balances per period up to date as instalments arrive."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    job = MemberBalances(spark, scratch_folder(spark), tables.members, tables.fees, tables.payments, BOOKS_DATE)
+    job = MemberBalances(spark, store, tables.members, tables.fees, tables.payments, as_of)
     return job.catch_up(tables.stream("payment_feed"))
 
 
-def stream_daily_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_receipts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Keep the daily takings current by the day paid."""
-    return DailyReceipts(spark, scratch_folder(spark)).catch_up(Tables(spark, data_dir).stream("payment_feed"))
+    store = store or scratch_folder(spark)
+    return DailyReceipts(spark, store).catch_up(Tables(spark, data_dir).stream("payment_feed"))
 
 
-def stream_type_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_type_headcount(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Keep the number of members of each type current while changes arrive out of order."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    return TypeHeadcount(spark, scratch_folder(spark), tables.members).catch_up(tables.stream("member_changes"))
+    return TypeHeadcount(spark, store, tables.members).catch_up(tables.stream("member_changes"))
 
 
-def stream_match_unknown_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_unknown_payers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Pair payments from unknown numbers with enrolments, and report those that stay unknown."""
+    store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
-    job = UnknownPayers(spark, scratch_folder(spark), tables.members)
+    job = UnknownPayers(spark, store, tables.members)
     return job.catch_up(tables.stream("payment_feed"), tables.stream("member_changes"))

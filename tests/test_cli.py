@@ -42,6 +42,15 @@ def test_running_a_named_query(data, tmp_path, capsys):
     assert capsys.readouterr().out == f"{tmp_path}/out: 2 rows\n"
 
 
+def test_a_query_takes_a_date_and_a_folder_for_its_tables_where_they_apply(spark, data, tmp_path, capsys):
+    options = [f"--data={data}", "--as-of=2024-01-01", f"--store={tmp_path}/books/"]
+    main(["query", "assess_member_fees", *options])
+    assert spark.read.parquet(f"{tmp_path}/books/assessments").where("period = 2024").count() == 9
+    with pytest.raises(SystemExit, match="1"):
+        main(["query", "double_payments", *options])
+    assert capsys.readouterr().err == "duesbook: double_payments takes no --as-of\n"
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]

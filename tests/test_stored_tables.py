@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from duesbook import runtime
 from duesbook.plans.billing.assessment import store_assessments
 from duesbook.plans.billing.balances import store_refunds_and_claims
+from duesbook.plans.billing.queries import fee_draft_revenue
 from duesbook.plans.register.cleaning import quarantine_birth_dates, quarantine_duplicate_members
 from duesbook.schemas import FEES, INT, MEMBERS, table
 from duesbook.sources.batch_tables import AppendLog, KeyedTable
 from tests.support.books import GOLDEN_FEES
 from tests.support.rows import AS_OF, bag, column, frame, member
+from tests.support.sql import specified_rows
 
 SCHEMA = table(key=INT, value=INT)
 
@@ -67,6 +69,12 @@ def test_assessing_a_period_again_leaves_the_others(spark, tmp_path):
     assert bag(stored) == bag([(2023, 1, 850), (2024, 3, 900)])
 
 
+def test_rejected_drafts_are_reported_with_their_age_groups(spark, folders, tmp_path):
+    fee_draft_revenue(spark, folders["small"], store=str(tmp_path))
+    reported = bag(spark.read.parquet(f"{tmp_path}/rejected_drafts"))
+    assert reported and reported == specified_rows(folders["small"], "rejected_fee_drafts")
+
+
 def test_refunds_and_claims_are_separate_lists_that_replace_earlier_ones(spark, tmp_path):
     schema = "member_id long, period int, balance decimal(22,2)"
     store_refunds_and_claims(frame(spark, schema, [(1, 2024, 5), (2, 2024, -5)]), str(tmp_path))

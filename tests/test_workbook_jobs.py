@@ -14,6 +14,7 @@ from duesbook.plans.reconciliation.reconcile import Quarantines
 from duesbook.plans.workbooks.club_registers import ClubRegisters
 from duesbook.plans.workbooks.quarantines import export_quarantines, read_quarantines
 from duesbook.plans.workbooks.reconcile import reconcile_workbook_folder
+from duesbook.plans.workbooks.validation import validate_uploads
 from duesbook.schemas import MEMBERS, PAYMENTS, REPORT, SHEET_HEADERS, SHEETS, WORKBOOKS
 from duesbook.sources.exports import current_edition
 from duesbook.specs import has_spec
@@ -98,6 +99,12 @@ def test_statuses(result_of, books):
     assert bag(result_of("validate_workbooks", "medium")) == bag(expected)
 
 
+def test_refused_uploads_are_set_aside_with_their_status(spark, tmp_path):
+    uploads = [(1, 10, "good.xlsx", at(0), plain.build(plain.club_sheets())), (2, 10, "list.csv", at(0), b"a;b")]
+    validate_uploads(frame(spark, WORKBOOKS, uploads), str(tmp_path))
+    assert bag(spark.read.parquet(f"{tmp_path}/refused")) == bag([(*uploads[1], "unreadable")])
+
+
 def test_cells_that_fit_no_type(result_of, books):
     expected = [
         (key, sheet, number, header, content)
