@@ -1,10 +1,12 @@
 """What jobs need from the cluster: a session, table sizes, shared scratch space and concurrent actions."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -38,10 +40,14 @@ def build_session(app_name: str = "duesbook", settings: dict[str, str] | None =
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
     """On one machine, a shuffle partition per core in place of Spark's 200. Nothing on a cluster."""
-    context = spark.sparkContext
-    return {SHUFFLE_PARTITIONS: str(context.defaultParallelism)} if context.master.startswith("local") else {}
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_single_machine(spark) else {}
 
 
 def set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
@@ -76,14 +82,11 @@ def spread_if_small(df: DataFrame, like: DataFrame) -> DataFrame:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duesbook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
