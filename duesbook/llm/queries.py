@@ -5,7 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.llm import exact_dedup, licenses, mixing, pii, secret_scan
+from duesbook.llm import (
+    embedding_dedup,
+    exact_dedup,
+    extraction,
+    licenses,
+    mixing,
+    packing,
+    pii,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from duesbook.llm.license_templates import BASE_PHRASES, TEMPLATES
 from duesbook.llm.spans import listed
 
@@ -33,6 +44,19 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    extracted = extraction.extract_main_text(_table(spark, data_dir, "pages"), keep=("page_id", "url"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group of documents linked within three bits."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component_size"
+    )
+
+
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix of four fifths of the corpus, with sources weighed by the root of their size."""
     docs = _table(spark, data_dir, "documents")
@@ -44,11 +68,40 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.find_secrets(_table(spark, data_dir, "documents")), secret_scan.BASE_KINDS)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours with a cosine of 0.95 or more, its group, and whether it is the one kept."""
+    return embedding_dedup.embedding_duplicates(_table(spark, data_dir, "embeddings"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of a folder's documents and labels. A quarter of the labels is held out, to measure it by."""
+    labels = _table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.fit_toxicity(_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and the verdict, with the terms and examples that it rests on."""
+    scored = toxicity_model(spark, data_dir).score(_table(spark, data_dir, "documents"))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join("terms", ",").alias("evidence_terms"),
+        F.array_join(F.col("neighbours.doc_id").cast("array<string>"), ",").alias("evidence_examples"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2048 ids."""
+    return packing.piece_manifest(packing.pack_sequences(_table(spark, data_dir, "documents")))
+
+
 def pii_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the four base kinds, and the list of all spans."""
     return _span_report(pii.find_pii(_table(spark, data_dir, "documents")), pii.BASE_KINDS)
@@ -58,6 +111,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
