@@ -22,6 +22,8 @@ _TOKEN = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses to convert thousands of digits, and eight already say whether a reference is out of range.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names that describe an element's state or topic, such as "has-sidebar" or "tag-social".
@@ -108,7 +110,7 @@ class _Page:
         # Furniture inside a line only counts if the block has no other text.
         if not self._parts or (element.furniture is None and not text.isspace()):
             self._furniture = element.furniture
-        self._parts.append(unescape(text))
+        self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         self._link_chars += len(self._parts[-1].strip()) * element.is_link
 
     def open(self, tag: str, attributes: str) -> None:
