@@ -29,6 +29,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_ADDS_ROWS = re.compile(r"^[ :+-]*(Generate|MapIn\w+|FlatMap\w+) ", re.MULTILINE)
+# A Parquet file can only be split between its row groups.
+_SMALLEST_ROW_GROUP_BYTES = 2**25
+
 _scoped_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -63,9 +67,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether the files behind ``df`` put it within the session's broadcast threshold. This runs no job."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the files behind ``df`` put it within the session's broadcast threshold. This runs no job.
+
+    The estimate knows nothing of the rows that ``explode`` or Python code may add, so no such plan counts as small.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    fits = int(str(plan.stats().sizeInBytes())) <= _sql_conf(df.sparkSession).autoBroadcastJoinThreshold()
+    return fits and not _ADDS_ROWS.search(plan.treeString())
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of the tables that ``df`` is computed from. This runs no job."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def has_split_per_core(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` are large or many enough to give every core a task. This runs no job."""
+    spark = df.sparkSession
+    smallest_split = max(_sql_conf(spark).filesOpenCostInBytes(), _SMALLEST_ROW_GROUP_BYTES)
+    return max(len(df.inputFiles()), source_bytes(df) // smallest_split) >= spark.sparkContext.defaultParallelism
+
+
+def _sql_conf(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()
 
 
 def task_count(df: DataFrame) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duesbook import operators as ops
 from duesbook.operators.keys import find_hot_keys
 from duesbook.operators.windows import OrderedGroups
+from duesbook.runtime import is_small
 from duesbook.schemas import FEES
 from tests.support.books import GOLDEN_FEES
 from tests.support.rows import bag, frame, physical_plan
@@ -45,6 +46,11 @@ def test_a_salted_join_equals_a_plain_one_even_across_key_types(shuffling_spark,
     assert bag(salted) == bag(df.join(other, "key", how))
 
 
+def test_an_exploded_table_is_never_taken_for_small(spark):
+    assert is_small(spark.range(10))
+    assert not is_small(spark.range(10).select(F.explode(F.sequence("id", F.lit(10**7)))).where("col > 5"))
+
+
 def test_a_schedule_is_broadcast_only_within_the_limits(shuffling_spark, cramped_spark):
     def priced(spark):
         ages = spark.range(ROWS).selectExpr("int(2023 + id % 2) AS period", "int(id % 70) AS age")
