@@ -38,7 +38,7 @@ class BlockMaxIndex:
     def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the highest positive scores, and those scores, best first. The lower row wins a tie."""
         bounds = query.weights @ self._maxima[query.terms]
-        waiting, step = np.argsort(-bounds), 4
+        waiting, step = np.argsort(-bounds)[: np.count_nonzero(bounds)], 4
         rows, scores = np.empty(0, np.int64), np.empty(0)
         floor = np.finfo(float).tiny
         while len(waiting := waiting[bounds[waiting] + _ROUNDING >= floor]):
