@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duesbook.llm.lookups import StoredLookup
+from duesbook.llm.lookups import StoredLookup, compact
 from duesbook.operators.graphs import connected_components
 from duesbook.runtime import materialize_with
 from duesbook.settings import Setting
@@ -68,7 +68,7 @@ def _components(links: DataFrame) -> DataFrame:
         nodes, lowest = spanning_stars((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
         yield pa.record_batch({"a": nodes, "b": lowest})
 
-    links, tally = materialize_with(links.where("a <> b").select("a", "b").distinct(), rows=F.count("*"))
+    links, tally = materialize_with(compact(links.where("a <> b").select("a", "b").distinct()), rows=F.count("*"))
     tasks = math.ceil(tally["rows"] / LINKS_PER_TASK.of(links.sparkSession))
     if tasks <= 1:
         return links.coalesce(1).mapInArrow(contract, links.schema).toDF("node", "component")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duesbook.llm.components import Links, spanning_stars, with_component_totals
 from duesbook.llm.cross_polytope import MIN_WIDTH, HashTables, apart, probes_bucket_of
-from duesbook.llm.lookups import StoredLookup
+from duesbook.llm.lookups import StoredLookup, store
 from duesbook.runtime import materialize
 
 # So many vector components are gathered for one batch of candidates.
@@ -46,7 +46,7 @@ def embedding_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold and the recall must lie between 0 and 1")
     rows = embeddings.select(F.col(id_col).alias("vec_id"), _if_usable(F.col(vector_col)).alias("vector"))
-    distinct = materialize(
+    distinct = store(
         rows.groupBy("vector")
         .agg(F.min("vec_id").alias("component_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -60,7 +60,7 @@ def embedding_duplicates(
         return _link_summary(group, plans[key[0].as_py()], key[1].as_py(), threshold)
 
     shards = _sharded(distinct, plans, shards_per_table=sum(sizes.values()) // shard_rows + 1)
-    found = materialize(
+    found = store(
         _tiled(shards, tile_rows)
         .groupBy("width", "table", "length", "shard", "low_tile", "high_tile")
         .applyInArrow(search, "a long, b long, links long")

@@ -1,12 +1,37 @@
-"""Bringing what has been found out about some documents back to the rows of the corpus."""
+"""Intermediate tables: storing them in few files, and bringing their findings back to the rows of the corpus."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from duesbook.operators.joins import is_broadcast_size, lookup_join
 from duesbook.operators.keys import Key
-from duesbook.runtime import materialize_with
+from duesbook.runtime import materialize, materialize_with, shuffle_partitions, source_bytes
+
+# A result gets a partition, and so a file, for each so many bytes that it is computed from.
+SOURCE_BYTES_PER_PARTITION = 2**24
+
+
+def partitions_for(df: DataFrame) -> int:
+    """As many partitions as the size of the tables behind ``df`` calls for, and at least one per core."""
+    spark = df.sparkSession
+    by_size = math.ceil(source_bytes(df) / SOURCE_BYTES_PER_PARTITION)
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """Merge the partitions of a shuffled table down to ``partitions_for``, which moves no row.
+
+    The session's partition count suits the texts. Unless adaptive execution merges them, the far smaller tables made
+    from the texts would be written as that many tiny files.
+    """
+    return df.coalesce(partitions_for(df))
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute a shuffled table once into the shared folder, where losing an executor loses none of it."""
+    return materialize(compact(df))
 
 
 @dataclass(frozen=True)
@@ -23,7 +48,7 @@ class StoredLookup:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Key) -> "StoredLookup":
-        stored, measured = materialize_with(rows, is_small=is_broadcast_size(rows.sparkSession))
+        stored, measured = materialize_with(compact(rows), is_small=is_broadcast_size(rows.sparkSession))
         return cls(stored, key, measured["is_small"])
 
     def join(self, df: DataFrame, how: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from duesbook.llm.expressions import bind
+from duesbook.llm.lookups import partitions_for, store
 from duesbook.runtime import materialize, shuffle_partitions
 
 # The most slots in a period. It sets how fine the weights are, and bounds the table of quotas, which is broadcast.
@@ -59,7 +60,7 @@ def tempered_quotas(
     """
     if temperature < 1 or not 0 < share <= 1:
         raise ValueError("the temperature must be 1 or more, and the share between 0 and 1")
-    sources = materialize(docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count("*").alias("n")))
+    sources = store(docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count("*").alias("n")))
     weight = F.col("n") ** (1 / temperature)
 
     # Water filling: the smallest sources are used up, and the others fill the rest of the budget to a common level.
@@ -104,7 +105,7 @@ def schedule_sources(
     columns are ignored, and an empty table gives an empty result.
     """
     row = F.struct(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"))
-    scheduled = _scheduled(docs, row, quotas, block_size, seed, id_col, source_col)
+    scheduled, _ = _scheduled(docs, row, quotas, block_size, seed, id_col, source_col)
     return scheduled.select("row.*", *[name for name in scheduled.columns if name != "row"])
 
 
@@ -120,13 +121,17 @@ def mix_sources(
 
     Rows that tie on their id are ordered by their other text and number columns.
     """
-    scheduled = _scheduled(docs, F.struct("*"), quotas, block_size, seed, id_col, source_col)
-    return scheduled.where("selected").orderBy("position").select("row.*")
+    scheduled, length = _scheduled(docs, F.struct("*"), quotas, block_size, seed, id_col, source_col)
+    # Positions have no gaps, so equal stretches need no sampling pass over the texts, as a sort would.
+    parts = partitions_for(docs)
+    stretch = _div(F.col("position") * parts, F.lit(max(length, 1))).cast("int")
+    return scheduled.where("selected").repartitionById(parts, stretch).sortWithinPartitions("position").select("row.*")
 
 
 def _scheduled(
     docs: DataFrame, row: Column, quotas: DataFrame, block_size: int, seed: int, id_col: str, source_col: str
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
+    """Each ``row`` with its place in the mix, and the number of rows that the mix has."""
     lanes = materialize(_lanes(quotas))
     bucket_bits = (8 * shuffle_partitions(docs.sparkSession)).bit_length()
     rows = (
@@ -143,7 +148,7 @@ def _scheduled(
             F.shiftright("draw", 63 - bucket_bits).alias("bucket"),
         )
     )
-    buckets = materialize(rows.groupBy("lane", "bucket").count())
+    buckets = store(rows.groupBy("lane", "bucket").count())
 
     supplies = buckets.groupBy("lane").agg(F.sum("count").alias("supply"))
     first_unfilled = _slot(_div(F.coalesce("supply", F.lit(0)), F.lit(block_size)))
@@ -151,7 +156,7 @@ def _scheduled(
     end = active.join(supplies, "lane", "left").agg(F.min(first_unfilled)).first()[0] or 0
 
     block, slot, quota, period = F.col("block"), F.col("slot"), F.col("quota"), F.col("period")
-    return (
+    placed = (
         _ranked(rows, buckets)
         .join(F.broadcast(active), "lane", "left")
         .withColumn("block", _div(F.col("rank"), F.lit(block_size)))
@@ -167,6 +172,7 @@ def _scheduled(
             F.when(slot < end, slot * block_size + F.col("rank") % block_size).alias("position"),
         )
     )
+    return placed, end * block_size
 
 
 def _ranked(rows: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from duesbook.llm.components import with_component_totals
 from duesbook.llm.expressions import text_or_empty
-from duesbook.llm.lookups import StoredLookup
+from duesbook.llm.lookups import StoredLookup, compact, store
 from duesbook.llm.vantage_points import SHARD_SIZE, spanning_links
 from duesbook.runtime import materialize
 
@@ -73,7 +73,7 @@ def near_duplicates(
         )
     )
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("leader"), F.count("*").alias("size")))
+    distinct = store(rows.groupBy("fingerprint").agg(F.min(rank).alias("leader"), F.count("*").alias("size")))
     groups = with_component_totals(
         distinct.withColumnRenamed("fingerprint", "node"),
         spanning_links(distinct, max_distance, shard_size),
@@ -102,8 +102,7 @@ def drop_near_duplicates(
     key = ["doc_id", "text_hash"]
     grouped = near_duplicates(docs, shingle_words, max_distance, shard_size, id_col, text_col)
     verdicts = StoredLookup.of(grouped.where("component_size > 1").select(*key, "leads").distinct(), key)
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"), F.struct("*").alias("row")
-    )
-    leaders = verdicts.join(rows, "inner").where("leads").dropDuplicates(key)
+    text_hash = F.xxhash64(text_or_empty(text_col))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_hash.alias("text_hash"), F.struct("*").alias("row"))
+    leaders = compact(verdicts.join(rows, "inner").where("leads").dropDuplicates(key))
     return verdicts.join(rows, "left_anti").select("row.*").union(leaders.select("row.*"))
