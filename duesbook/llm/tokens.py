@@ -1,59 +1,77 @@
 """Token ids for a batch of texts, inside a task."""
 
 import os
+import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_IDS = pa.large_list(pa.uint32())
-# Many words are encoded in one call, each followed by this one, whose id shows where their ids end.
-_DIVIDER = "\a"
-_WORDS_AT_ONCE = 1024
+_IDS = pa.list_(pa.uint32())
+# A plain word is some Latin letters and then any punctuation or digits.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ENDINGS = string.punctuation + string.digits
+_TRIAL = f" One,\ttwo's  three3\r\n\v\fFOUR?! {_LETTERS} " + " ".join(f"Word{ending}" for ending in _ENDINGS)
+_TEXTS_AT_ONCE = 512
 
 
 class BatchEncoder:
     """A tokenizer, given as its JSON definition, without special tokens, truncation or padding.
 
-    If it drops white space, a text's ids are those of its words. Each distinct word of a batch is then encoded only
-    once, which gives the same ids several times faster.
+    If it ignores case and white space, a text's ids are those of its words, and a plain word's are those of its
+    letters and then of its ending. Each distinct one of those is then encoded once per batch, and the letters go
+    straight to the tokenizer's model. That gives the same ids several times faster. A trial text decides whether it
+    holds, and otherwise every text is encoded whole.
     """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        trial = " One,\ttwo's  3\r\n\v\ffour "
-        by_word = [token for word in trial.split() for token in self._ids(word)]
-        self._drops_white_space = self._ids(trial) == by_word and len(self._divider) == 1
-
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        if not self._drops_white_space:
-            return self._encode_each(texts.to_pylist())
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.encode: Callable[[pa.Array], pa.ListArray] = self._encode_whole
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        stand_apart = all(token[0] in _ENDINGS and token.split() == [token] for token in added)
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None and stand_apart:
+            self._spelling = {ord(letter): self._spelt_for_model(letter) for letter in _LETTERS}
+            if self._encode_by_word(pa.array([_TRIAL])).equals(self._encode_whole(pa.array([_TRIAL]))):
+                self.encode = self._encode_by_word
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        return _each(texts, lambda text: self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary
-        encoded = [
-            self._encode_words(distinct[first : first + _WORDS_AT_ONCE].to_pylist())
-            for first in range(0, len(distinct), _WORDS_AT_ONCE)
-        ]
-        by_word = pa.chunked_array(encoded, _IDS).combine_chunks().take(coded.indices)
-        return pa.LargeListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
-
-    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
-        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.uint32)
-        dividers = np.flatnonzero(ids == self._divider[0])
-        if len(dividers) != len(words):
-            return self._encode_each(words)
-        ends = dividers - np.arange(len(words))
-        return pa.LargeListArray.from_arrays(np.append(0, ends), np.delete(ids, dividers))
-
-    def _encode_each(self, texts: list[str]) -> pa.LargeListArray:
-        return pa.array([np.array(self._ids(text), np.uint32) for text in texts], _IDS)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return _joined(self._encode_words(coded.dictionary).take(coded.indices), words.offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        letters, ending = pc.ascii_rtrim(words, _ENDINGS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(ending)), pc.binary_length(words))
+        heads = pc.utf8_lower(pc.if_else(is_plain, letters, "")).dictionary_encode()
+        tails = pc.if_else(is_plain, ending, words).dictionary_encode()
+        parts = pa.concat_arrays([self._encode_letters(heads.dictionary), self._encode_whole(tails.dictionary)])
+        order = np.column_stack([heads.indices.to_numpy(), tails.indices.to_numpy() + len(heads.dictionary)]).ravel()
+        return _joined(parts.take(order), pa.array(np.arange(0, len(order) + 1, 2)))
+
+    def _encode_letters(self, words: pa.Array) -> pa.ListArray:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return _each(words, lambda word: [t.id for t in tokenize(word if word.isascii() else word.translate(spelling))])
+
+    def _spelt_for_model(self, letter: str) -> str:
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
+
+
+def _each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
+    runs = (texts[first : first + _TEXTS_AT_ONCE] for first in range(0, len(texts), _TEXTS_AT_ONCE))
+    encoded = [pa.array(list(map(encode, run.to_numpy(zero_copy_only=False))), _IDS) for run in runs]
+    return pa.chunked_array(encoded, _IDS).combine_chunks()
+
+
+def _joined(lists: pa.ListArray, boundaries: pa.Array) -> pa.ListArray:
+    """The lists between each two boundaries as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(boundaries), lists.values)
