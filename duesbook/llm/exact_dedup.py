@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesbook.llm.expressions import lower_ascii, text_or_empty
-from duesbook.llm.lookups import StoredLookup
+from duesbook.llm.lookups import StoredLookup, compact, store
 from duesbook.runtime import materialize
 
 Digest = Callable[[Column], Column]
@@ -46,7 +46,7 @@ def exact_duplicates(
     )
 
     # Stored, because the numbers of the salted groups must be the same for both of their readers.
-    salted = materialize(
+    salted = store(
         _salted(suspects.join(rows, "left_semi"), digest)
         .groupBy("digest", "salt", "content")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id")), asc=False).alias("members"))
@@ -72,7 +72,7 @@ def exact_duplicates(
             "digest",
         )
     )
-    return combined.unionByName(alone)
+    return compact(combined).unionByName(alone)
 
 
 def drop_exact_duplicates(
@@ -90,7 +90,7 @@ def drop_exact_duplicates(
         .groupBy("digest", "content")
         .agg(*winner)
     )
-    return suspects.join(rows, "left_anti").select("row.*").union(winners.select("row.*"))
+    return suspects.join(rows, "left_anti").select("row.*").union(compact(winners).select("row.*"))
 
 
 def _count_digests(rows: DataFrame, digest: Digest) -> tuple[DataFrame, StoredLookup]:
