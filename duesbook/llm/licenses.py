@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from duesbook.llm.expressions import lower_ascii, text_or_empty
 from duesbook.llm.license_templates import TEMPLATES, Template
+from duesbook.llm.lookups import compact
 from duesbook.operators.joins import fits_broadcast, lookup_join
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,7 +58,7 @@ def find_licenses(
     # A text's last gram is incomplete and hits nothing. It goes along to stand for the document in the result.
     is_last = F.col("position").isNull() | (F.col("position") == F.col("n_words") - 1)
     candidates = _merge_diagonals(joined.where(F.col("template").isNotNull() | is_last))
-    return (
+    return compact(
         _verified(candidates, gram_words)
         .groupBy(*_DOCUMENT)
         .agg(
