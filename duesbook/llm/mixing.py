@@ -51,14 +51,15 @@ def given_quotas(spark: SparkSession, weights: Mapping[str | None, float], other
 
 
 def tempered_quotas(
-    docs: DataFrame, temperature: float = 2.0, share: float = 0.8, source_col: str = "source"
+    docs: DataFrame, temperature: float = 2.0, min_share: float = 0.8, source_col: str = "source"
 ) -> DataFrame:
-    """Quotas for a mix of about ``share`` of the documents, in which large sources weigh less than in the corpus.
+    """Quotas by which large sources weigh less than in the corpus.
 
-    A source's weight follows its size to the power ``1 / temperature``, but is never more than it can supply without
-    repeating itself. Sources too small for one slot per period are pooled, and share a quota.
+    A source's weight follows its size to the power ``1 / temperature``. A small source would then run dry early and end
+    the mix, so its weight is held to what it can supply for a mix of about ``min_share`` of the documents. Sources too
+    small for one slot per period are pooled, and share a quota.
     """
-    if temperature < 1 or not 0 < share <= 1:
+    if temperature < 1 or not 0 < min_share <= 1:
         raise ValueError("the temperature must be 1 or more, and the share between 0 and 1")
     sources = store(docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count("*").alias("n")))
     weight = F.col("n") ** (1 / temperature)
@@ -67,7 +68,7 @@ def tempered_quotas(
     # The windows run over the distinct sizes, of which n documents can have no more than sqrt(2n).
     by_size = Window.orderBy("n")
     supply = F.col("n") * F.col("count")
-    budget = F.ceil(share * F.sum(supply).over(Window.partitionBy()))
+    budget = F.ceil(min_share * F.sum(supply).over(Window.partitionBy()))
     used_up = F.sum(supply).over(by_size) - supply
     open_weight = F.sum(weight * F.col("count")).over(Window.orderBy(F.desc("n")))
     plan = (

@@ -58,7 +58,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a mix of four fifths of the corpus, with sources weighed by the root of their size."""
+    """Each document's place in a mix that weighs the sources by the square root of their size."""
     docs = _table(spark, data_dir, "documents")
     return mixing.schedule_sources(docs, mixing.tempered_quotas(docs))
 
