@@ -40,8 +40,8 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Rows with null or repeated ids are vectors of their own. A null id is never the
-    smallest, and ``kept`` says that the id equals ``component_id``, nulls being equal. Other columns are ignored, and an
-    empty table gives an empty result.
+    smallest, and ``kept`` says that the id equals ``component_id``, nulls being equal. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold and the recall must lie between 0 and 1")

@@ -37,9 +37,9 @@ _APPENDIX = re.compile(
 
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
-    """.split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 _VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
@@ -55,7 +55,8 @@ _FURNITURE_NAMES = set(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
     comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr login
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 _CONTENT_NAMES = set("article content entry main post prose story".split())
 
@@ -151,10 +152,10 @@ class _Page:
 
 
 def _child(outer: _Element, tag: str, attributes: str) -> _Element:
-    is_link, is_unseen = outer.is_link or (tag == "a" and "href" in attributes.lower()), outer.is_unseen or tag in _UNSEEN
-    element = _Element(
-        tag, outer.depth, outer.region, is_link, is_unseen, outer.block, outer.container, outer.furniture, outer.container
-    )
+    ancestors = (outer.block, outer.container, outer.furniture)
+    element = _Element(tag, outer.depth, outer.region, outer.is_link, outer.is_unseen, *ancestors, outer.container)
+    element.is_link |= tag == "a" and "href" in attributes.lower()
+    element.is_unseen |= tag in _UNSEEN
     names = set()
     if attributes:
         element.is_unseen |= bool(_HIDDEN.search(attributes))
@@ -187,7 +188,7 @@ def _described(blocks: list[tuple[str, float, _Element, _Element | None, int]])
             by_parent[element.parent] += len(text) * (1 - link_share)
             by_region[element.region] += len(text) * (1 - link_share)
     fullest = max(by_parent.values(), default=0) or 1
-    best_region = max((region for region, chars in by_region.items() if 4 * chars >= by_region.total()), default=UNMARKED)
+    best_region = max((region for region in by_region if 4 * by_region[region] >= by_region.total()), default=UNMARKED)
 
     described, last_child = [], {}
     for index, (text, link_share, element, furniture, hops) in enumerate(blocks):
