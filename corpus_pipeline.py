@@ -32,7 +32,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw four fifths of the documents, sources weighed by the root of their size, in evenly interleaved order.
+    """Interleave the sources evenly, weighed by the square root of their size, and drop the large ones' surplus.
 
     A null source is a source like any other.
     """
