@@ -24,6 +24,10 @@ PEER_WEIGHT = 4
 MIN_PEER_SHARE = 0.1
 # What is allowed for an amount or month that no other peer has.
 UNSEEN_PAYMENTS = 0.05
+# No habit excuses an amount of more than this many times the fee.
+MAX_HABITUAL_FEES = 2
+# The surprise added for each tenfold by which an amount exceeds the fee.
+SURPRISE_PER_TENFOLD = 3
 
 _CELL = ["member_id", "period", "amount_class", "month"]
 _PEERS = ["peer_period", "fee"]
@@ -33,10 +37,11 @@ _NO_CLASS = -(10**6)
 def unusual_payments(
     members: DataFrame, fees: DataFrame, payments: DataFrame, as_of: date, min_surprise: float = 2.5
 ) -> DataFrame:
-    """The payments whose amount or timing has a chance below ``10 ** -min_surprise``, the oddest first.
+    """Every payment, ranked from 1 by its ``score``, the oddest first.
 
-    ``amount_surprise`` and ``timing_surprise`` are those powers of ten, and ``reason`` names the greater.
-    ``score`` is their sum, plus three for each tenfold by which the amount exceeds the fee. ``rank`` counts from 1.
+    ``amount_surprise`` and ``timing_surprise`` say by how many powers of ten each is unlikely. The first also grows
+    with the amount's excess over the fee, or over the schedule's highest fee if the payer has none. ``score`` is their
+    sum, ``reason`` names the greater, and a payment is ``unusual`` if that reaches ``min_surprise``.
     """
     classed = payments.withColumns({"amount_class": _amount_class(), "month": _month()})
     ages = valid_members(members, as_of).select("member_id", "birth_date")
@@ -45,19 +50,21 @@ def unusual_payments(
     # The part of the fee that is paid, on a coarse scale that tells a whole, a half, a quarter and a twelfth apart.
     part = F.coalesce(F.rint(2 * F.log2(share(F.col("typical"), F.col("fee")))).cast("int"), F.lit(_NO_CLASS))
     cells = ops.FeeSchedule(fees).with_lowest_fee(cells).withColumns({"part": part, "peer_period": F.col("period")})
-    cells = materialize(cells.select(*_CELL, "rows", "age", "part", *_PEERS).fillna(MISSING, _PEERS))
+    highest_fee = fees.agg(F.max("fee")).first()[0]
+    yardstick = F.coalesce(F.nullif("fee", F.lit(0)), F.lit(highest_fee))
+    times_fee = F.coalesce(share(F.abs("typical"), yardstick), F.lit(0.0))
+    cells = cells.select(*_CELL, "rows", "age", "part", *_PEERS, times_fee.alias("times_fee"))
 
-    odd = _with_surprises(cells).where(F.greatest("amount_surprise", "timing_surprise") >= min_surprise)
-    fee = F.nullif("fee", F.lit(MISSING))
-    excess = 3 * F.greatest(F.log10(share(F.abs("amount"), fee)), F.lit(0.0))
-    flagged = ops.lookup_join(classed, materialize(odd), _CELL, nulls_match=True).select(
+    surprises = materialize(_with_surprises(materialize(cells.fillna(MISSING, _PEERS))))
+    flagged = ops.lookup_join(classed, surprises, _CELL, nulls_match=True).select(
         *PAYMENTS.names,
         "age",
-        fee.alias("fee"),
+        F.nullif("fee", F.lit(MISSING)).alias("fee"),
         F.round("amount_surprise", 4).alias("amount_surprise"),
         F.round("timing_surprise", 4).alias("timing_surprise"),
         F.when(F.col("amount_surprise") >= F.col("timing_surprise"), "amount").otherwise("timing").alias("reason"),
-        F.round(F.col("amount_surprise") + F.col("timing_surprise") + excess, 4).alias("score"),
+        F.round(F.col("amount_surprise") + F.col("timing_surprise"), 4).alias("score"),
+        (F.greatest("amount_surprise", "timing_surprise") >= min_surprise).alias("unusual"),
     )
     sortable = flagged.withColumns({"descending": -F.col("score"), "row_id": F.monotonically_increasing_id()})
     ranked = OrderedGroups([], ["descending", *PAYMENTS.names, "row_id"]).with_position(materialize(sortable), "rank")
@@ -93,11 +100,14 @@ def _with_surprises(cells: DataFrame) -> DataFrame:
             "own_month": rows_by("member_id", "month") - F.col("rows"),
         }
     )
+    is_excusable = F.col("times_fee") <= MAX_HABITUAL_FEES
+    part_chance = F.when(is_excusable, with_habit("own_part", "part_chance")).otherwise(F.col("part_chance"))
+    excess = SURPRISE_PER_TENFOLD * F.log10(F.greatest("times_fee", F.lit(1.0)))
     return judged.select(
         *_CELL,
         "age",
         "fee",
-        (-F.log10(with_habit("own_part", "part_chance") * F.col("class_chance"))).alias("amount_surprise"),
+        (excess - F.log10(part_chance * F.col("class_chance"))).alias("amount_surprise"),
         (-F.log10(with_habit("own_month", "month_chance"))).alias("timing_surprise"),
     )
 

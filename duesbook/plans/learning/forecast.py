@@ -12,7 +12,6 @@ from duesbook.plans.register.cleaning import identified_members
 from duesbook.runtime import materialize
 
 MONTHS = list(range(1, 13))
-YEARS_REMEMBERED = 6
 # A year counts this much of the one after it.
 DECAY = 0.5
 # With this many payments, a city's own course of the year counts as much as that of all cities.
@@ -22,7 +21,7 @@ HALF_CREDIBLE_PAYMENTS = 2000
 def forecast_receipts(members: DataFrame, payments: DataFrame, year: int) -> DataFrame:
     """For each city that paid before ``year`` and each month of it, the ``forecast`` and the ``actual`` income.
 
-    Earlier years are raised to ``year`` by the growth of all cities together, and averaged with the recent ones
+    All earlier years are raised to ``year`` by the growth of all cities together, and averaged with the recent ones
     weighing most. A small city's year is then spread over the months more as everyone's is than as its own was.
     """
     dated = ops.known_rows(payments, "member_id", "amount", "paid_date")
@@ -34,19 +33,19 @@ def forecast_receipts(members: DataFrame, payments: DataFrame, year: int) -> Dat
         .agg(total("amount").alias("paid"), F.count("*").alias("payments"))
     )
     ago = F.col("years_ago")
-    is_remembered = ago.between(1, YEARS_REMEMBERED)
-    rows = history.where(is_remembered).groupBy("years_ago", "month").agg(F.sum("paid")).collect()
+    is_earlier = ago > 0
+    rows = history.where(is_earlier).groupBy("years_ago", "month").agg(F.sum("paid")).collect()
     overall = {(years_ago, month): float(paid) for years_ago, month, paid in sorted(rows)}
     weights = year_weights(overall)
 
-    calendar = history.where(ago > 0).select("city").distinct().withColumn("month", F.explode(F.lit(MONTHS)))
+    calendar = history.where(is_earlier).select("city").distinct().withColumn("month", F.explode(F.lit(MONTHS)))
     months = (
         history.unionByName(calendar, allowMissingColumns=True)
         .groupBy("city", "month")
         .agg(
             total(F.when(ago == 0, F.col("paid"))).alias("actual"),
-            F.sum(F.when(is_remembered, F.col("paid") * _pick(weights, ago)).otherwise(0.0)).alias("own"),
-            F.sum(F.when(is_remembered, F.col("payments")).otherwise(0)).alias("payments"),
+            F.sum(F.when(is_earlier, F.col("paid") * _pick(weights, ago)).otherwise(0.0)).alias("own"),
+            F.sum(F.when(is_earlier, F.col("payments")).otherwise(0)).alias("payments"),
             F.bool_or(ago.isNull()).alias("in_calendar"),
         )
         .where("in_calendar")
@@ -65,7 +64,7 @@ def yearly_growth(overall: dict[tuple[int, int], float]) -> float:
     Only months that both years have are compared, so a ledger that starts in December shows no false leap.
     """
     rates = weight = 0.0
-    for ago in range(1, YEARS_REMEMBERED):
+    for ago in sorted({ago for ago, _ in overall}):
         shared = [month for month in MONTHS if (ago, month) in overall and (ago + 1, month) in overall]
         later, earlier = (sum(overall[year, month] for month in shared) for year in (ago, ago + 1))
         if later > 0 and earlier > 0:
@@ -74,19 +73,23 @@ def yearly_growth(overall: dict[tuple[int, int], float]) -> float:
     return exp(rates / weight) if weight else 1.0
 
 
-def year_weights(overall: dict[tuple[int, int], float]) -> list[float]:
-    """The factor on each remembered year, last year first, that makes their sum a forecast."""
-    growth, years = yearly_growth(overall), range(1, YEARS_REMEMBERED + 1)
-    observed = sum(DECAY**ago for ago, _ in overall) / len(MONTHS)
-    return [(DECAY * growth) ** ago / observed if observed else 0.0 for ago in years]
+def year_weights(overall: dict[tuple[int, int], float]) -> dict[int, float]:
+    """By years ago, the factors that make the sum of the earlier years a forecast.
+
+    However steep the growth, no year weighs more than a later one, so a mistyped century can't swamp the rest.
+    """
+    growth, years = yearly_growth(overall), {ago for ago, _ in overall}
+    latest = min(years, default=1)
+    observed = sum(DECAY ** (ago - latest) for ago, _ in overall) / len(MONTHS)
+    return {ago: growth**latest * min(DECAY * growth, 1) ** (ago - latest) / observed for ago in years}
 
 
-def month_shares(overall: dict[tuple[int, int], float], weights: list[float]) -> list[float]:
+def month_shares(overall: dict[tuple[int, int], float], weights: dict[int, float]) -> dict[int, float]:
     """Each month's share of the year, over all cities."""
-    sums = [sum(w * overall.get((ago, month), 0) for ago, w in enumerate(weights, 1)) for month in MONTHS]
-    sums = [max(paid, 0.0) for paid in sums]
-    return [paid / sum(sums) if any(sums) else 1 / len(MONTHS) for paid in sums]
+    sums = [max(sum(w * overall.get((ago, month), 0) for ago, w in weights.items()), 0.0) for month in MONTHS]
+    return {month: paid / sum(sums) if any(sums) else 1 / len(MONTHS) for month, paid in zip(MONTHS, sums)}
 
 
-def _pick(values: list[float], place: Column) -> Column:
-    return F.get(F.lit(values), place - 1)
+def _pick(values: dict[int, float], key: Column) -> Column:
+    keys, numbers = F.lit(list(values)).cast("array<int>"), F.lit(list(values.values())).cast("array<double>")
+    return F.map_from_arrays(keys, numbers)[key]

@@ -157,7 +157,15 @@ def test_steady_growth_is_forecast_exactly(spark):
     assert {row.paid_month.month: row.forecast for row in rows} == pytest.approx({m: m * 16 for m in range(1, 13)})
 
 
-def test_planted_oddities_are_ranked_and_nothing_else(spark):
+def test_a_city_with_only_old_payments_still_has_a_forecast(spark):
+    members = frame(spark, MEMBERS, [member(1), member(2, city="Oslo")])
+    payments = [payment(1, paid_date=date(2023, 2, 1)), payment(2, paid_date=date(2014, 2, 1))]
+    rows = forecast_receipts(members, frame(spark, PAYMENTS, payments), 2024).where("month(paid_month) = 2").collect()
+    forecasts = {row.city: row.forecast for row in rows}
+    assert forecasts["Oslo"] == pytest.approx(forecasts["Moss"] / 2**9) and forecasts["Oslo"] > 0
+
+
+def test_planted_oddities_are_flagged_and_nothing_else(spark):
     adults, juniors = range(400), range(400, 800)
     members = [member(number) for number in adults] + [member(number, "1.3.2012") for number in juniors]
     ledger = {number: payment(number) for number in adults} | {number: payment(number, 400) for number in juniors}
@@ -174,15 +182,25 @@ def test_planted_oddities_are_ranked_and_nothing_else(spark):
 
     tables = frame(spark, MEMBERS, members), frame(spark, FEES, GOLDEN_FEES), frame(spark, PAYMENTS, rows)
     ranked = unusual_payments(*tables, AS_OF).orderBy("rank").collect()
-    assert {row.member_id: row.reason for row in ranked} == {number: why for number, (_, why) in planted.items()}
+    flagged = {row.member_id: row.reason for row in ranked if row.unusual}
+    assert flagged == {number: why for number, (_, why) in planted.items()}
     assert ranked[0].member_id == 1
 
 
+def test_no_habit_excuses_a_hundred_times_the_fee(spark):
+    instalments = [payment(0, 90_000, paid_date=date(2024, month, 1)) for month in (2, 8)]
+    rows = [*instalments, payment(9999, 90_000), *map(payment, range(1, 400))]
+    members = frame(spark, MEMBERS, map(member, range(400)))
+    tables = members, frame(spark, FEES, GOLDEN_FEES), frame(spark, PAYMENTS, rows)
+    top = unusual_payments(*tables, AS_OF).where("rank <= 3").select("member_id", "reason", "unusual")
+    assert bag(top) == bag([(0, "amount", True), (0, "amount", True), (9999, "amount", True)])
+
+
 @pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
-def test_unusual_payments_are_ledger_rows_in_order_of_score(result_of, folders, folder):
+def test_every_ledger_row_is_ranked_in_order_of_score(result_of, folders, folder):
     ranked = result_of("unusual_payments", folder).sort_by("rank")
     scores = ranked["score"].to_pylist()
     assert ranked["rank"].to_pylist() == list(range(1, len(ranked) + 1))
     assert scores == sorted(scores, reverse=True)
     ledger = bag(connect(folders[folder]).sql("FROM payments").fetchall())
-    assert bag(ranked.select(PAYMENTS.names)) <= ledger
+    assert bag(ranked.select(PAYMENTS.names)) == ledger
