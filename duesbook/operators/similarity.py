@@ -34,7 +34,8 @@ def similar_texts(
 
     found = []
     while True:
-        index, probes = _cut(index, max_edits, shifted=False), _cut(probes, max_edits, shifted=True)
+        # The index is stored, so that the joins go by its real size.
+        index, probes = materialize(_cut(index, max_edits, shifted=False)), _cut(probes, max_edits, shifted=True)
         sizes = key_counts(index.where(F.col("length") > max_edits), "bucket")
         crowded, tally = materialize_with(sizes.where(F.col("row_count") > bucket_size), buckets=F.count("*"))
         if not tally["buckets"]:

@@ -25,8 +25,6 @@ from duesbook.schemas import INT, LONG, TOTAL, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Nobody pays their own fee more often than weekly.
-MAX_OWN_PAYMENTS = 52
 _NUMBERS_PER_BLOCK = 1024
 
 
@@ -41,23 +39,31 @@ class Run(NamedTuple):
     per_fee: int
 
 
-def allocate_payments(members: DataFrame, fees: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+def allocate_payments(
+    members: DataFrame, fees: DataFrame, payments: DataFrame, as_of: date, collective_number: int | None = None
+) -> DataFrame:
     """Each anonymous payment, with the ``member_id`` it should be credited to and their ``open_amount``.
 
     Both are null for a payment that fits nowhere. ``booked_member_id`` is the number it was booked on, and
     ``payment_no`` tells payments of one period and amount apart.
+
+    A payment is anonymous if it has no number or the office's ``collective_number``, which is by default the
+    registered number with the most payments.
     """
-    totals = materialize(period_totals(payments))
+    if collective_number is None:
+        collective_number = busiest_number(members, payments)
+    is_anonymous = F.col("member_id").isNull() | F.col("member_id").eqNullSafe(collective_number)
 
     def numbered_payments() -> DataFrame:
-        rows = anonymous_payments(members, payments, totals).withColumnRenamed("member_id", "booked_member_id")
+        rows = payments.where(is_anonymous).withColumnRenamed("member_id", "booked_member_id")
         # The row id only parts identical rows, so the result doesn't depend on it.
         rows = materialize(rows.withColumns({"cents": _cents("amount"), "row_id": F.monotonically_increasing_id()}))
         order = OrderedGroups(["period", "cents"], ["paid_date", "booked_member_id", "row_id"])
         return materialize(order.with_position(rows, "payment_no"))
 
     def numbered_fees() -> DataFrame:
-        rows = materialize(open_fees(members, fees, totals, as_of).withColumn("open_cents", _cents("open_amount")))
+        rows = open_fees(members.where(~is_anonymous), fees, payments.where(~is_anonymous), as_of)
+        rows = materialize(rows.withColumn("open_cents", _cents("open_amount")))
         return materialize(OrderedGroups(["period", "open_cents"], ["member_id"]).with_position(rows, "fee_no"))
 
     offered, owed = in_parallel(payments.sparkSession, numbered_payments, numbered_fees)
@@ -76,20 +82,28 @@ def allocate_payments(members: DataFrame, fees: DataFrame, payments: DataFrame,
     )
 
 
-def anonymous_payments(members: DataFrame, payments: DataFrame, totals: DataFrame) -> DataFrame:
-    """The payments without a number, and those on a registered number that pays too often to be a person."""
-    registered = members.select("member_id").distinct()
-    collective = materialize(_too_frequent(totals).join(registered, "member_id", "left_semi"))
-    booked_collectively = ops.lookup_join(payments, collective, "member_id", "left_semi")
-    return payments.where(F.col("member_id").isNull()).union(booked_collectively)
+def busiest_number(members: DataFrame, payments: DataFrame) -> int | None:
+    """The registered number with the most payments, the lowest if several tie; none if no member has paid."""
+    counts = ops.key_counts(payments, "member_id").join(members.select("member_id").distinct(), "member_id")
+    busiest = counts.orderBy(F.desc("row_count"), "member_id").first()
+    return busiest.member_id if busiest else None
 
 
-def open_fees(members: DataFrame, fees: DataFrame, totals: DataFrame, as_of: date) -> DataFrame:
-    """The ``open_amount`` of each valid member, in the periods they paid in and in the past year."""
-    people = valid_members(members, as_of).join(_too_frequent(totals), "member_id", "left_anti")
-    past_year = members.select("member_id", F.lit(as_of.year - 1), F.lit(0)).distinct()
-    entries = totals.select("member_id", "period", "paid").union(past_year).join(people, "member_id")
-    accounts = entries.groupBy("member_id", "period", "age").agg(F.sum("paid").alias("paid"))
+def open_fees(members: DataFrame, fees: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """The ``open_amount`` of each valid member, in the past year and from the first period they paid in to the last."""
+    first, last = fees.agg(F.min("period"), F.max("period")).first()
+    totals = period_totals(payments).where(F.col("period").between(first, last))
+    histories = totals.groupBy("member_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "paid"))).alias("paid"),
+        F.sequence(F.min("period"), F.max("period")).alias("periods"),
+    )
+    periods = F.array_union(F.coalesce("periods", F.array()), F.lit([as_of.year - 1]))
+    accounts = (
+        valid_members(members, as_of)
+        .join(histories, "member_id", "left")
+        .select("member_id", "age", "paid", F.explode(periods).alias("period"))
+        .withColumn("paid", F.coalesce(F.col("paid")[F.col("period")], F.lit(0)))
+    )
     open_amount = (F.col("fee") - F.col("paid")).cast(TOTAL).alias("open_amount")
     priced = ops.FeeSchedule(fees).with_lowest_fee(accounts).select("member_id", "period", open_amount)
     return priced.where(F.col("open_amount") > 0)
@@ -137,10 +151,6 @@ def _pack_period(counts: pa.Table) -> pa.Table:
     return pa.table({"period": pa.repeat(counts["period"][0], len(runs)), **columns})
 
 
-def _too_frequent(totals: DataFrame) -> DataFrame:
-    return totals.where(F.col("payment_count") > MAX_OWN_PAYMENTS).select("member_id").distinct()
-
-
 def _cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("long")
 

@@ -13,9 +13,11 @@ from duesbook.operators.similarity import similar_texts
 from duesbook.plans.ledger.payments import with_payment_totals
 from duesbook.plans.register.cleaning import valid_members
 from duesbook.plans.upkeep.register import MERGE, latest_changes
-from duesbook.runtime import materialize
+from duesbook.runtime import materialize, shuffle_partitions
 
 MAX_NAME_EDITS = 2
+# Namesakes with one birth date are paired in tiles of about this many, which bounds the pairs of one join key.
+TILE_MEMBERS = 256
 _TRAITS = ["last_name", "birth_date", "address"]
 
 
@@ -66,11 +68,28 @@ def similar_members(members: DataFrame, as_of: date, max_edits: int = MAX_NAME_E
     named = valid_members(members, as_of, "first_name", "last_name").withColumn("name", name)
     people = ops.known_rows(materialize(named.select("member_id", "birth_date", "name")), "name")
     names = materialize(ops.key_counts(people, ["birth_date", "name"]))
+    tiles = names.select("birth_date", "name", F.ceil(F.col("row_count") / TILE_MEMBERS).alias("tiles"))
+    crowded = materialize(tiles.where(F.col("tiles") > 1))
+
+    def with_tile_count(rows: DataFrame, text: str) -> DataFrame:
+        counts = crowded.withColumnRenamed("name", text)
+        return ops.lookup_join(rows, counts, ["birth_date", text], "left").fillna(1, ["tiles"])
 
     namesakes = names.where(F.col("row_count") > 1).select("birth_date", "name", "name", F.lit(0))
-    alike = materialize(similar_texts(names, ["birth_date"], "name", max_edits).union(namesakes))
-    ones = ops.lookup_join(people.toDF("one", "birth_date", "text_a"), alike, ["birth_date", "text_a"])
-    pairs = ops.lookup_join(people.toDF("other", "birth_date", "text_b"), ones, ["birth_date", "text_b"])
+    tile_pairs = similar_texts(names, ["birth_date"], "name", max_edits).union(namesakes)
+    for side in "ab":
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        tile_pairs = with_tile_count(tile_pairs, f"text_{side}").withColumn(f"tile_{side}", every_tile).drop("tiles")
+    tile_pairs = materialize(tile_pairs)
+    tiled = with_tile_count(people, "name").withColumn("tiles", F.pmod(F.xxhash64("member_id"), "tiles"))
+
+    def members_of(side: str, number: str) -> DataFrame:
+        """The count of partitions is fixed, since Spark would merge them by their input and not by their pairs."""
+        key = ["birth_date", f"text_{side}", f"tile_{side}"]
+        placed = ops.lookup_join(tiled.toDF(number, *key), tile_pairs, key)
+        return placed.repartition(shuffle_partitions(members.sparkSession), *tile_pairs.columns)
+
+    pairs = members_of("a", "one").join(members_of("b", "other").hint("shuffle_hash"), tile_pairs.columns)
     return pairs.where((F.col("distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("member_id_a"),
         F.greatest("one", "other").alias("member_id_b"),

@@ -7,14 +7,16 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from duesbook.operators.graphs import connected_components, follow_pointers
 from duesbook.operators.similarity import similar_texts
 from duesbook.plans.matching.allocation import allocate_payments, pack
+from duesbook.plans.matching.identities import similar_members
 from duesbook.plans.matching.strays import with_near_numbers
 from duesbook.schemas import FEES, MEMBERS, PAYMENTS
 from tests.support.books import GOLDEN_FEES
-from tests.support.rows import AS_OF, bag, frame, member, payment
+from tests.support.rows import AS_OF, bag, fee, frame, member, payment
 from tests.support.sql import connect
 
 
@@ -113,18 +115,45 @@ def test_payments_go_to_the_fees_they_fit(spark):
     assert bag(allocated) == bag([(450, 1, 450), (900, 2, 900), (200, 3, 400), (200, 3, 400), *unplaced])
 
 
+@pytest.mark.parametrize(("office_payments", "named"), [(60, None), (1, 50)])
+def test_weekly_instalments_stay_with_their_payer_and_a_gap_year_can_be_settled(spark, office_payments, named):
+    fees = frame(spark, FEES, [fee("Senior", period, 530, "18+") for period in range(2020, 2025)])
+    payments = [payment(1, 10)] * 53 + [payment(2, 530, period) for period in (2021, 2023, 2024)]
+    payments += [payment(50, 530, 2022)] * office_payments + [payment(None, 530, 2020)]
+    members = frame(spark, MEMBERS, map(member, [1, 2, 50]))
+    allocated = allocate_payments(members, fees, frame(spark, PAYMENTS, payments), AS_OF, named)
+    expected = [(50, 2022, 2), *[(50, 2022, None)] * (office_payments - 1), (None, 2020, None)]
+    assert bag(allocated.select("booked_member_id", "period", "member_id")) == bag(expected)
+
+
+def test_the_pairs_of_three_thousand_namesakes_are_spread_over_tasks(shuffling_spark):
+    namesakes = frame(shuffling_spark, MEMBERS, [member(number, "01.01.1900") for number in range(3000)])
+    pairs = similar_members(namesakes, AS_OF).where("member_id_a < member_id_b")
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("member_id_a") * F.col("member_id_b")))
+    _, sizes, products = zip(*tasks.collect())
+    assert sum(sizes) == 4_498_500 and max(sizes) < sum(sizes) / 4
+    assert 2 * sum(products) == sum(range(3000)) ** 2 - sum(number**2 for number in range(3000))
+
+
 @pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 def test_no_payment_is_used_twice_no_fee_overpaid_and_nothing_more_fits(result_of, folders, folder):
-    books = connect(folders[folder], "member_period_balances", "unpaid_members")
-    collective = """SELECT member_id FROM payments WHERE period IS NOT NULL
-        GROUP BY member_id, period HAVING count(*) > 52"""
-    books.sql(f"SELECT member_id FROM ({collective}) SEMI JOIN members USING (member_id)").create_view("collective")
+    books = connect(folders[folder], "valid_members", "fee_bands")
+    collective = """SELECT member_id FROM payments SEMI JOIN members USING (member_id)
+        GROUP BY member_id ORDER BY count(*) DESC, member_id LIMIT 1"""
+    books.sql(collective).create_view("collective")
     anonymous = books.sql("FROM payments WHERE member_id IS NULL OR member_id IN (FROM collective)").fetchall()
     owed = books.sql(
-        """FROM (SELECT member_id, period, balance FROM member_period_balances UNION ALL
-            FROM (SELECT member_id, 2024 AS period, fee FROM unpaid_members)
-            ANTI JOIN member_period_balances USING (member_id, period))
-        ANTI JOIN collective USING (member_id) WHERE balance > 0"""
+        """WITH paid AS (
+            SELECT member_id, period, sum(amount) AS paid FROM payments
+            WHERE period BETWEEN (SELECT min(period) FROM fees) AND (SELECT max(period) FROM fees) GROUP BY ALL
+        ), due AS (
+            SELECT member_id, unnest(generate_series(min(period), max(period))) AS period FROM paid GROUP BY member_id
+            UNION SELECT member_id, 2024 FROM members
+        )
+        SELECT member_id, period, min(fee) - coalesce(any_value(paid), 0) AS balance
+        FROM due JOIN valid_members USING (member_id) JOIN fee_bands USING (period)
+        LEFT JOIN paid USING (member_id, period) ANTI JOIN collective USING (member_id)
+        WHERE age BETWEEN min_age AND coalesce(max_age, age) GROUP BY member_id, period HAVING balance > 0"""
     ).fetchall()
     rooms = defaultdict(dict)
     for number, period, balance in owed:
