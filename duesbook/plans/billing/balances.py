@@ -73,10 +73,13 @@ def top_debtors_by_city(balances: DataFrame, places: int = 10) -> DataFrame:
 
 
 def unpaid_members(members: DataFrame, fees: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
-    """The valid members with a fee for the year before ``as_of`` who have paid nothing towards it."""
+    """The valid members with a fee for the year before ``as_of`` who have paid nothing towards it.
+
+    Only amounts above zero count as payments, also for the last earlier period and the last day paid.
+    """
     period = as_of.year - 1
-    records = payments.groupBy("member_id").agg(
-        F.bool_or((F.col("period") == period) & (F.col("amount") > 0)).alias("has_paid"),
+    records = payments.where(F.col("amount") > 0).groupBy("member_id").agg(
+        F.bool_or(F.col("period") == period).alias("has_paid"),
         F.max(F.when(F.col("period") < period, F.col("period"))).alias("last_period"),
         F.max("paid_date").alias("last_paid_date"),
     )
