@@ -11,9 +11,9 @@ from duesbook.plans.reconciliation.job import run_reconciliation
 from duesbook.plans.reconciliation.reconcile import ONCE_EVER
 from duesbook.plans.workbooks.reconcile import reconcile_workbook_folder
 from duesbook.runtime import build_session
-from duesbook.schemas import FEES, MEMBERS, PAYMENTS
+from duesbook.schemas import PAYMENTS
 from duesbook.sources.exports import write_workbooks
-from duesbook.sources.tables import read_table, write_table
+from duesbook.sources.tables import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,9 +68,9 @@ def _folder(path: str) -> str:
 def _reconcile(options: Namespace) -> None:
     spark = build_session()
     outputs = run_reconciliation(
-        members=read_table(spark, options.members, MEMBERS),
-        fees=read_table(spark, options.fees, FEES),
-        payments=read_table(spark, options.payments, PAYMENTS),
+        members=spark.read.parquet(options.members),
+        fees=spark.read.parquet(options.fees),
+        payments=spark.read.parquet(options.payments),
         folder=options.output,
         as_of=options.as_of,
         payment_key=options.payment_key,

@@ -33,9 +33,13 @@ def fill_missing(df: DataFrame, value: int = MISSING) -> DataFrame:
     return df.fillna(value)
 
 
+def standard_header(name: str) -> str:
+    return name.replace(" ", "").capitalize()
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Give column names the standard form of text. Raises ``ValueError`` if two become equal."""
-    names = [name.replace(" ", "").capitalize() for name in df.columns]
+    names = [standard_header(name) for name in df.columns]
     if clashes := [name for name, count in Counter(names).items() if count > 1]:
         raise ValueError(f"more than one column would be named {', '.join(clashes)}")
     return df.toDF(*names)

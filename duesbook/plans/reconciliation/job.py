@@ -7,22 +7,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duesbook.operators.keys import Key
 from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, reconcile
 from duesbook.schemas import FEES, MEMBERS, MONEY, PAYMENTS, TOTAL
 from duesbook.sources import files
-from duesbook.sources.tables import conform, write_table
+from duesbook.sources.tables import source_digest, with_standard_columns, write_table
 
 _RUN_RECORD = "_RUN"
+_SCHEMA = "_SCHEMA"
 
 
 class ReconciliationRun:
     """A run that writes the result and three quarantines into ``folder``, over those of any earlier run.
 
-    The run notes its id and settings in the folder when it starts, and in each output when that is
-    complete. ``read_outputs`` therefore can't be handed a mix of two runs. With ``resume``, a run that finds
-    its own settings there keeps the outputs already written; use it only if the inputs are unchanged.
+    The tables may have the library's column names or the Norwegian headers. Any further columns of the register and the
+    ledger stay with their rows in the quarantines.
+
+    The run notes its id, its settings and a digest of its inputs in the folder when it starts, and in each output when
+    that is complete. ``read_outputs`` therefore can't be handed a mix of two runs. With ``resume``, a run that finds an
+    unfinished one with the same settings and inputs keeps the outputs already written. Otherwise it starts afresh.
     """
 
     def __init__(
@@ -35,16 +40,20 @@ class ReconciliationRun:
         payment_key: Key = ONCE_EVER,
         resume: bool = False,
     ):
-        members, payments = conform(members, MEMBERS, "members"), conform(payments, PAYMENTS, "payments")
-        self._books = reconcile(members, conform(fees, FEES, "fees"), payments, as_of, payment_key)
+        members = with_standard_columns(members, MEMBERS, "members")
+        fees = with_standard_columns(fees, FEES, "fees")
+        payments = with_standard_columns(payments, PAYMENTS, "payments")
+        self._books = reconcile(members, fees, payments, as_of, payment_key)
         self._spark = members.sparkSession
         self._folder = folder
 
-        settings = {"as_of": self._books.as_of.isoformat(), "payment_key": self._books.payment_key}
-        earlier = _record(self._spark, folder)
-        if resume and earlier.get("settings") == settings:
-            self._record = earlier
-        else:
+        settings = {
+            "as_of": self._books.as_of.isoformat(),
+            "payment_key": self._books.payment_key,
+            "inputs": [source_digest(table) for table in (members, fees, payments)],
+        }
+        self._record = _record(self._spark, folder)
+        if not (resume and self._record.get("settings") == settings and self.pending()):
             self._record = {"run": uuid.uuid4().hex, "settings": settings}
             files.write_text(self._spark, f"{folder}/{_RUN_RECORD}", json.dumps(self._record))
 
@@ -64,6 +73,7 @@ class ReconciliationRun:
 
     def _store(self, name: str, rows: DataFrame) -> None:
         write_table(rows, f"{self._folder}/{name}")
+        files.write_text(self._spark, f"{self._folder}/{name}/{_SCHEMA}", rows.schema.json())
         files.write_text(self._spark, f"{self._folder}/{name}/{_RUN_RECORD}", json.dumps(self._record))
 
 
@@ -85,7 +95,12 @@ def read_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     latest = _record(spark, folder)
     if unfinished := [name for name in OUTPUTS if not latest or _record(spark, f"{folder}/{name}") != latest]:
         raise RuntimeError(f"the latest run in {folder} has not written {', '.join(unfinished)}")
-    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in OUTPUTS.items()}
+    return {name: _read_output(spark, f"{folder}/{name}") for name in OUTPUTS}
+
+
+def _read_output(spark: SparkSession, folder: str) -> DataFrame:
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA}")))
+    return spark.read.schema(schema).parquet(folder)
 
 
 def output_totals(name: str, rows: DataFrame) -> DataFrame:

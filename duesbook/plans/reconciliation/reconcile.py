@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on, is_valid_date, period_start
 from duesbook.operators.keys import Key, key_columns
-from duesbook.runtime import in_parallel, materialize, scratch_scope, spread_if_small
+from duesbook.runtime import in_parallel, is_small, materialize, scratch_scope, spread_if_small
 from duesbook.schemas import DATED_MEMBERS, FEES, MEMBERS, MISSING, PAYMENTS, REPORT
 
 ONCE_EVER = ("member_id",)
@@ -86,21 +86,24 @@ class Reconciliation(Quarantines):
 
     schedule: ops.FeeSchedule
     payment_key: Sequence[str]
+    carry: Sequence[str] = ()
 
     @cached_property
     def matched_payments(self) -> DataFrame:
         """The unrepeated payments on unshared numbers, with the details of the number's member, text still raw.
 
-        Repeats are found on the narrow side, so the register's wide rows move just once, in the last join.
+        Repeats are found on the narrow side, so the register's wide rows move just once, in the last join. A missing
+        number and a typed -1 are counted apart but match each other. Both counts are therefore kept side by side under
+        the cleaned number, and the joins can use the partitioning that the counting leaves.
         """
-        payments = self.payments.select(*self.scope, *PAYMENTS.names)
-        sole = ops.unique_rows(payments, [*self.scope, *self.payment_key])
-        sole = sole.withColumn("member_id", F.explode(matching_numbers("member_id")))
-        # No key is hot once repeats are gone, so this join needs no salt.
-        shared = self.shared_numbers.toDF(*[f"shared_{name}" for name in self.member_key])
-        unshared = sole.join(shared, [F.equal_null(name, f"shared_{name}") for name in self.member_key], "left_anti")
-        members = self.members.select(*self.scope, *MEMBERS.names)
-        matched = spread_if_small(ops.lookup_join(members, unshared, self.member_key, nulls_match=True), like=members)
+        payments = self.payments.select(*self.scope, *PAYMENTS.names, *self.carry)
+        sole = _sole_payments(payments, [*self.scope, *self.payment_key]).join(self._sharing(), self.member_key, "left")
+        members = self.members.select(*self.scope, *MEMBERS.names, F.col("member_id").isNull().alias("is_blank"))
+        is_shared = F.when(F.col("is_blank"), F.col("blank_is_shared")).otherwise(F.col("typed_is_shared"))
+        matched = ops.lookup_join(
+            _numbered(members), sole, self.member_key, where=~is_shared.eqNullSafe(True), broadcast=is_small(payments)
+        )
+        matched = spread_if_small(matched.drop("is_blank", "blank_is_shared", "typed_is_shared"), like=members)
         # Dates are parsed and text is cleaned only after the join, since most members have no sole payment.
         typed = ops.parse_date(ops.fill_missing(matched), "birth_date")
         return ops.rename_columns(typed, {"member_type": "registered_type"})
@@ -117,16 +120,45 @@ class Reconciliation(Quarantines):
         age = F.coalesce(age_on(born, period_start(F.col("period"))), F.lit(MISSING))
         return self._rate(self.matched_payments.withColumn("age", age))
 
+    def _sharing(self) -> DataFrame:
+        """By cleaned number, whether several members have it typed, and whether several have left it blank."""
+        rows, least = (self.members, 2) if self.stored_numbers is None else (self.stored_numbers, 1)
+        typed = F.count("member_id")
+        return (
+            rows.groupBy(*self.scope, F.coalesce("member_id", F.lit(MISSING)).alias("member_id"))
+            .agg((typed >= least).alias("typed_is_shared"), (F.count("*") - typed >= least).alias("blank_is_shared"))
+            .where("typed_is_shared OR blank_is_shared")
+        )
+
     def _rate(self, aged: DataFrame) -> DataFrame:
         """The report. An invalid birth date gives a negative age, which falls in no band."""
         return (
             self.schedule.with_bands(aged)
             .transform(ops.normalize_strings, keep=[*self.scope, "expected_type", "age_group"])
             .transform(with_findings)
-            .transform(ops.project_report, [*self.scope, *REPORT.names])
+            .transform(ops.project_report, [*self.scope, *REPORT.names, *self.carry])
         )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.fillna(MISSING, ["member_id"])
+
+
+def _sole_payments(payments: DataFrame, key: list[str]) -> DataFrame:
+    """The payments whose raw ``key`` occurs once, under their cleaned number."""
+    if "member_id" not in key:
+        return _numbered(ops.unique_rows(payments, key))
+    others = [name for name in payments.columns if name not in key]
+
+    def folded(wanted: Column) -> Column:
+        values = [F.max(F.when(wanted, F.col(name))).alias(name) for name in others]
+        return F.struct(F.count_if(wanted).alias("rows"), *values)
+
+    flagged = _numbered(payments.withColumn("is_blank", F.col("member_id").isNull()))
+    both = flagged.groupBy(*key).agg(F.array(folded(F.col("is_blank")), folded(~F.col("is_blank"))).alias("both"))
+    return both.select(*key, F.inline("both")).where("rows = 1").drop("rows")
+
+
 def matching_numbers(number: str) -> Column:
     """The raw member numbers that equal this one after cleaning: a missing number and a typed -1 become one."""
     cleaned = F.coalesce(number, F.lit(MISSING))
@@ -149,6 +181,7 @@ def reconcile(
     as_of: date | None = None,
     payment_key: Key = ONCE_EVER,
     scope: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> Reconciliation:
     """Reconcile payments with the register and the fee schedule on ``as_of``, by default today.
 
@@ -158,9 +191,11 @@ def reconcile(
     3. Missing numbers become -1, and text gets its standard form.
     4. Each payment is set against every fee of its period that covers the payer's age.
 
-    ``scope`` names columns, in all three tables, that keep independent sets of books apart.
+    ``scope`` names columns without nulls, in all three tables, that keep independent sets of books apart. ``carry``
+    names further columns of the payments to keep in the result. The quarantines keep all columns of their tables.
     Raises ``ValueError`` if the schedule has an unreadable age group.
     """
     schedule = ops.FeeSchedule(ops.fill_missing(fees.select(*scope, *FEES.names)), scope)
     as_of = as_of or date.today()
-    return Reconciliation(members, payments, as_of, scope, schedule=schedule, payment_key=key_columns(payment_key))
+    key = key_columns(payment_key)
+    return Reconciliation(members, payments, as_of, scope, schedule=schedule, payment_key=key, carry=carry)

@@ -31,12 +31,39 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(target)
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of every file in or under what ``pattern`` matches, by its qualified path."""
+    fs, target = _resolve(spark, pattern)
+    found, waiting = {}, list(fs.globStatus(target) or [])
+    while waiting:
+        if (entry := waiting.pop()).isDirectory():
+            waiting.extend(fs.listStatus(entry.getPath()))
+        else:
+            found[entry.getPath().toString()] = entry.getLen()
+    return found
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's size and the time of its last change."""
+    fs, target = _resolve(spark, path)
+    status = fs.getFileStatus(target)
+    return status.getLen(), status.getModificationTime()
+
+
 def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     """The numbers of the folders ``<parent>/<prefix><number>``, in ascending order."""
     fs, target = _resolve(spark, parent)
-    names = [entry.getPath().getName() for entry in fs.listStatus(target)] if fs.exists(target) else []
-    numbers = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-    return sorted(int(number) for number in numbers if number.isdecimal())
+    if not fs.exists(target):
+        return []
+    # One string crosses from the JVM, however many folders there are.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(fs.listStatus(target))
+    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    return sorted(map(int, re.findall(f"/{re.escape(prefix)}([0-9]+)$", listing, re.MULTILINE)))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    arguments = (*_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+    _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(*arguments)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -75,6 +102,10 @@ class TemporaryFolder:
         self._fs.cancelDeleteOnExit(self._folder)
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

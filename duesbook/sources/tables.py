@@ -1,12 +1,17 @@
 """Parquet tables: typed reading, and writing that replaces an earlier result."""
 
+import hashlib
 from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duesbook import schemas
+from duesbook.functions.text import exact_column
+from duesbook.operators.standardize import normalize_headers, standard_header
 from duesbook.sources import files
 
 # A backlog is worked off in pieces of this size.
@@ -21,6 +26,33 @@ def conform(df: DataFrame, schema: StructType, source: str = "the input") -> Dat
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
 
 
+def with_standard_columns(df: DataFrame, schema: StructType, source: str = "the input") -> DataFrame:
+    """``conform`` that also knows a column by its Norwegian header, in any case and spacing, and keeps the others."""
+    known = {standard_header(header): name for name in schema.names for header in (name, schemas.SHEET_HEADERS[name])}
+    names = [known.get(header, name) for header, name in zip(normalize_headers(df).columns, df.columns)]
+    if doubled := [name for name in schema.names if names.count(name) > 1]:
+        raise ValueError(f"{source} has more than one column for {', '.join(doubled)}")
+    if missing := [name for name in schema.names if name not in names]:
+        raise ValueError(f"{source} lacks the column(s) {', '.join(missing)}")
+    others = [exact_column(name) for name in names if name not in schema.names]
+    return df.toDF(*names).select(*[F.col(field.name).cast(field.dataType) for field in schema], *others)
+
+
+def content_digest(df: DataFrame) -> str:
+    """A digest of the rows in any order. This reads the table."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return str(df.agg(F.coalesce(F.sum(row_hash), F.lit(0))).first()[0])
+
+
+def source_digest(df: DataFrame) -> str:
+    """A digest of the plan and of its files' names, sizes and times. Only a table without files is read for it."""
+    if not (paths := sorted(df.inputFiles())):
+        return content_digest(df)
+    plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
+    stamps = [files.stamp(df.sparkSession, unquote(path)) for path in paths]
+    return hashlib.sha256(repr((plan, paths, stamps)).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an input table. Handing Spark the schema would turn a missing column into nulls, so it's checked."""
     return conform(spark.read.parquet(path), schema, path)

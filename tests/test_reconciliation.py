@@ -2,14 +2,16 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from duesbook.catalog import QUERIES
 from duesbook.plans.reconciliation.job import ReconciliationRun, read_outputs, run_reconciliation
 from duesbook.plans.reconciliation.reconcile import ONCE_PER_PERIOD, OUTPUTS, reconcile
-from duesbook.schemas import FEES, MEMBERS, PAYMENTS
+from duesbook.schemas import FEES, MEMBERS, PAYMENTS, SHEET_HEADERS
 from tests.support.books import GOLDEN_FEES, GOLDEN_MEMBERS, GOLDEN_PAYMENTS
-from tests.support.rows import AS_OF, bag, column, fee, frame, member, physical_plan
+from tests.support.rows import AS_OF, arrow_table, bag, column, fee, frame, member, payment, physical_plan
 
 GOLDEN_RESULT = """
 2024-02-01 2024 1 1990-06-15 34 18-60 Annemarie Hansen K Storgata1b 1500 Moss Senior Senior False 900 900 False 0
@@ -72,9 +74,43 @@ def test_a_stopped_run_is_never_read_and_can_be_resumed(spark, inputs, tmp_path)
     run_reconciliation(**inputs, folder=folder, as_of=AS_OF, resume=True)
     assert set((tmp_path / "result").iterdir()) == finished
     assert_golden({name: spark.read.parquet(f"{folder}/{name}") for name in OUTPUTS})
+    assert ReconciliationRun(**inputs, folder=folder, as_of=AS_OF, resume=True).pending() == list(OUTPUTS)
 
-    assert ReconciliationRun(**inputs, folder=folder, as_of=AS_OF, resume=True).pending() == []
-    assert ReconciliationRun(**inputs, folder=folder, as_of=date(2026, 1, 1), resume=True).pending() == list(OUTPUTS)
+
+def test_a_run_is_only_resumed_on_the_same_date_and_inputs(spark, inputs, tmp_path):
+    def pending_after_a_stop(before, after, as_of=AS_OF):
+        ReconciliationRun(**inputs | {"payments": before}, folder=f"{tmp_path}/out", as_of=AS_OF).write(["result"])
+        again = inputs | {"payments": after()}
+        return ReconciliationRun(**again, folder=f"{tmp_path}/out", as_of=as_of, resume=True).pending()
+
+    def stored(rows=None):
+        if rows is not None:
+            pq.write_table(arrow_table(PAYMENTS, rows), tmp_path / "års ledger.parquet")
+        return spark.read.parquet(f"{tmp_path}/års ledger.parquet")
+
+    assert "result" not in pending_after_a_stop(stored(GOLDEN_PAYMENTS), stored)
+    assert "result" in pending_after_a_stop(stored(), stored, date(2026, 1, 1))
+    assert "result" in pending_after_a_stop(stored(), lambda: stored().where("period = 2024"))
+    assert "result" in pending_after_a_stop(stored(), lambda: stored([]))
+    assert "result" in pending_after_a_stop(inputs["payments"], lambda: frame(spark, PAYMENTS, GOLDEN_PAYMENTS[1:]))
+
+
+def test_norwegian_headers_are_understood_and_other_columns_reach_the_quarantines(inputs, tmp_path):
+    headers = {column: f" {header.upper()}" for column, header in SHEET_HEADERS.items()}
+    noted = {name: df.withColumnsRenamed(headers).withColumn("Merkn. 1", F.lit("ring")) for name, df in inputs.items()}
+    outputs = run_reconciliation(**noted, folder=str(tmp_path), as_of=AS_OF)
+    assert_golden({name: df.select(*OUTPUTS[name].names) for name, df in outputs.items()})
+    assert [df.first()[-1] == "ring" for df in outputs.values()] == [False, True, True, True]
+
+
+@pytest.mark.parametrize(
+    ("registered", "paid", "rows"),
+    [([None, -1], [None, -1], 4), ([None, None, -1], [None, -1], 2), ([None, -1, -1], [None, None, -1], 1)],
+)
+def test_a_missing_number_and_minus_one_are_counted_apart_but_match(spark, inputs, tmp_path, registered, paid, rows):
+    members, payments = frame(spark, MEMBERS, map(member, registered)), frame(spark, PAYMENTS, map(payment, paid))
+    assert column(reconcile(members, inputs["fees"], payments, AS_OF).result, "member_id") == [-1] * rows
+    assert run_reconciliation(members, inputs["fees"], payments, str(tmp_path), AS_OF)["result"].count() == rows
 
 
 def test_faulty_inputs_fail_before_anything_is_written(spark, inputs, tmp_path):
@@ -91,5 +127,6 @@ def test_the_plan_for_large_tables_stays_in_the_jvm_and_broadcasts_only_the_fees
     assert plan.count("FileScan") == 4
     assert "ReadSchema: struct<member_id:bigint>" in plan
     assert plan.count("BroadcastExchange") == 1
+    assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("gettimestamp") == 1
     assert not any(slow in plan for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window"))
