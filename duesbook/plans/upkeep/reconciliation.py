@@ -12,10 +12,10 @@ from duesbook.plans.reconciliation.reconcile import OUTPUTS, matching_numbers, r
 from duesbook.plans.upkeep.ledger import StoredLedger
 from duesbook.plans.upkeep.register import StoredRegister
 from duesbook.runtime import in_parallel, materialize, scratch_scope
-from duesbook.schemas import LONG, MEMBERS, PAYMENTS, table
+from duesbook.schemas import FEES, LONG, MEMBERS, PAYMENTS, table
 from duesbook.sources import files
 from duesbook.sources.batch_tables import KeyedTable
-from duesbook.sources.tables import empty_table
+from duesbook.sources.tables import conform, content_digest, empty_table
 
 # Each payer's number of payments and any one of them: all that the result needs to know of the ledger.
 _PAYERS = table(PAYMENTS, row_count=LONG)
@@ -28,14 +28,15 @@ class StoredReconciliation:
     and never reads the old payments again. The outputs follow the *stored* batches of the register and the ledger.
     Whatever a failure leaves undone is therefore made up by the next call, whichever batch that brings.
 
-    The fees and the run date concern every row, so new ones need a new folder. Another date raises ``ValueError``.
+    The fees and the run date concern every row, so new ones need a new folder, or else raise ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fees: DataFrame, as_of: date):
-        if not (stored_date := files.read_text(spark, f"{folder}/_AS_OF")):
-            files.write_text(spark, f"{folder}/_AS_OF", as_of.isoformat())
-        elif stored_date != as_of.isoformat():
-            raise ValueError(f"{folder} is reconciled as of {stored_date}, not {as_of}")
+        rules = f"as of {as_of} with the fees {content_digest(conform(fees, FEES))}"
+        if not (stored_rules := files.read_text(spark, f"{folder}/_RULES")):
+            files.write_text(spark, f"{folder}/_RULES", rules)
+        elif stored_rules != rules:
+            raise ValueError(f"{folder} is reconciled {stored_rules}, not {rules}")
         self.register = StoredRegister(spark, f"{folder}/register")
         self.ledger = StoredLedger(spark, f"{folder}/ledger")
         self._spark = spark
@@ -91,7 +92,8 @@ class StoredReconciliation:
         """A change leaves its number at most one row. So numbers only ever leave these two quarantines."""
         edited, shared = self.register.numbers_changed_in(batch), self._outputs["duplicate_members"]
         shared.withdraw(edited, batch)
-        held = ops.rows_with_keys(self.ledger.added_in(batch), "member_id", shared.read(batch + 1))
+        added = self.ledger.added_in(batch)
+        held = ops.rows_with_keys(added, "member_id", shared.read(batch + 1, near=added))
         self._outputs["duplicate_payments"].add(held, withdraw=edited, batch=batch)
 
     def _revise_birth_dates(self, batch: int) -> None:

@@ -4,6 +4,8 @@ Both jobs start from *events*: a member's ``state`` from ``valid_from`` on, whic
 and with what cleaned type. The register's own rows are events without a time, and so sort first.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from duesbook.plans.register.cleaning import identified_members
 from duesbook.plans.upkeep.register import known_changes
 from duesbook.runtime import materialize, scratch_scope
 from duesbook.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, table
-from duesbook.sources.batch_tables import AppendLog, KeyedTable
+from duesbook.sources.batch_tables import KeyedTable
 
 _EVENTS = table(member_id=LONG, valid_from=TIMESTAMP, change_id=LONG, state=table(present=BOOLEAN, member_type=TEXT))
 _HISTORY = table(member_id=LONG, member_type=TEXT, valid_from=TIMESTAMP, valid_to=TIMESTAMP)
@@ -55,21 +57,22 @@ class StoredTypeHistory:
     """The stretches as a table. Their events are kept too, so that a late change can recut them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._events = AppendLog(spark, f"{folder}/events", _EVENTS)
+        self._events = KeyedTable(spark, f"{folder}/events", _EVENTS, "member_id")
         self._history = KeyedTable(spark, f"{folder}/history", _HISTORY, "member_id")
 
     def open(self, members: DataFrame) -> None:
         """Start from the register, unless that has been done."""
-        self._events.append(opening_events(members), batch=0)
-        self._history.open(self._events.read_batch(0).select("*", "state.member_type", F.lit(None).alias("valid_to")))
+        self._events.open(opening_events(members))
+        self._history.open(self._events.read(1).select("*", "state.member_type", F.lit(None).alias("valid_to")))
 
     @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
         """Take in a batch of changes, and rework the history of the members in it and in any unfinished one."""
-        batch = self._events.append(change_events(changes))
-        pending = self._events.batches(after=self._history.next_batch() - 1)
-        numbers = self._events.read_numbered(pending).select("member_id").distinct()
-        events = materialize(ops.rows_with_keys(self._events.read(), "member_id", numbers))
+        batch = self._events.next_batch()
+        self._events.add(change_events(changes), batch=batch)
+        pending = map(self._events.written_in, range(self._history.next_batch(), batch + 1))
+        numbers = reduce(DataFrame.union, pending).select("member_id").distinct()
+        events = materialize(self._events.read(keys=numbers))
         self._history.replace(type_stretches(events), withdraw=numbers, batch=batch)
 
     def read(self) -> DataFrame:

@@ -20,5 +20,7 @@ HOT_KEY_MIN_ROWS = Setting("spark.duesbook.hotKeys.minRows", 20_000)
 # A fee schedule beyond either limit is shuffled instead of broadcast.
 BROADCAST_MAX_ROWS = Setting("spark.duesbook.broadcast.maxRows", 100_000)
 BROADCAST_MAX_BYTES = Setting("spark.duesbook.broadcast.maxBytes", 16 * 2**20)
-# An export takes another task, and so another workbook, for each so many rows, up to one per shuffle partition.
+# An export takes another task, and so another workbook, for each so many rows, up to one per split of the table.
 EXPORT_ROWS_PER_TASK = Setting("spark.duesbook.export.rowsPerTask", 10_000)
+# A stored table is kept in buckets of about this size, of which a batch reads those that hold its keys.
+STORED_BUCKET_BYTES = Setting("spark.duesbook.stored.bucketBytes", 32 * 2**20)

@@ -13,10 +13,16 @@ from pyspark.sql.types import StructType
 
 from duesbook.operators.joins import lookup_join
 from duesbook.operators.keys import Key, key_columns
-from duesbook.schemas import BOOLEAN, LONG, table
+from duesbook.runtime import materialize, source_bytes
+from duesbook.schemas import BOOLEAN, INT, LONG, table
+from duesbook.settings import STORED_BUCKET_BYTES
 from duesbook.sources import files
 from duesbook.sources.tables import conform, empty_table
 
+MAX_BUCKETS = 2**16
+# What Spark gives as the size of a table that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 class AppendLog:
     """A table that only grows."""
@@ -57,9 +63,13 @@ class AppendLog:
         numbers = [batch for batch in files.numbered_folders(self.spark, self.path, "batch=") if batch > after]
         return [batch for batch in numbers if (before is None or batch < before) and self.has(batch)]
 
-    def next_batch(self) -> int:
+    def latest(self, before: int | None = None) -> int | None:
+        """The number of the newest complete batch. The older ones aren't looked into."""
         newest_first = reversed(files.numbered_folders(self.spark, self.path, "batch="))
-        return next(filter(self.has, newest_first), 0) + 1
+        return next((batch for batch in newest_first if (before is None or batch < before) and self.has(batch)), None)
+
+    def next_batch(self) -> int:
+        return (self.latest() or 0) + 1
 
     def has(self, batch: int) -> bool:
         return files.exists(self.spark, f"{self._folder(batch)}/{files.SUCCESS}")
@@ -72,23 +82,25 @@ class KeyedTable:
     """A table in which a batch can replace all rows of the keys it names. A key may be null or have many rows.
 
     It is kept as a snapshot and the changes since, and gets a new snapshot after every ``max_changes`` batches.
+    A large snapshot is cut into buckets by the first key column, so that looking up a few keys reads a few files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Key, max_changes: int = 32):
+        self.spark = spark
         self.schema = schema
         self.key = key_columns(key)
         self.max_changes = max_changes
-        self._snapshots = AppendLog(spark, f"{path}/snapshots", schema)
+        self._snapshots = AppendLog(spark, f"{path}/snapshots", table(schema, bucket=INT), partition_by=["bucket"])
         # A change is a row to keep, the end of its key's earlier rows, or both.
         self._changes = AppendLog(spark, f"{path}/changes", table(schema, is_row=BOOLEAN, ends_earlier=BOOLEAN))
 
     def is_open(self) -> bool:
-        return bool(self._snapshots.batches())
+        return self._snapshots.latest() is not None
 
     def open(self, rows: DataFrame) -> None:
         """Store the opening rows, unless that has been done."""
         if not self.is_open():
-            self._snapshots.append(rows, 0)
+            self._store_snapshot(rows, 0)
 
     def next_batch(self) -> int:
         return max(self._snapshots.next_batch(), self._changes.next_batch())
@@ -105,11 +117,20 @@ class KeyedTable:
         """Take out all rows with the keys of ``keys``."""
         self.add(empty_table(keys.sparkSession, self.schema), keys, batch)
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that stood before a batch; if asked, only some ``keys`` or rows."""
+    def read(
+        self,
+        before: int | None = None,
+        keys: DataFrame | None = None,
+        where: Column | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows, or those that stood before a batch; if asked, only some ``keys`` or rows.
+
+        With ``near``, rows whose first key column has none of its values may be left out, where that spares reading.
+        """
         snapshot_batches, change_batches = self._batches_to_read(before)
         changes = self._changes.read_numbered(change_batches)
-        rows = self._snapshots.read_numbered(snapshot_batches)
+        rows = self._read_snapshot(snapshot_batches, near if keys is None else keys)
         rows = rows.unionByName(changes.where("is_row").drop("is_row", "ends_earlier"))
         if where is not None:
             rows = rows.where(where)
@@ -138,9 +159,31 @@ class KeyedTable:
             change = change.unionByName(endings, allowMissingColumns=True)
         batch = self._changes.append(change, self.next_batch() if batch is None else batch)
         if len(self._batches_to_read(batch + 1)[1]) >= self.max_changes:
-            self._snapshots.append(self.read(batch + 1), batch)
+            self._store_snapshot(self.read(batch + 1), batch)
 
     def _batches_to_read(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, self._changes.batches(before, after=max(snapshot, default=0))
+        snapshot = self._snapshots.latest(before)
+        return [] if snapshot is None else [snapshot], self._changes.batches(before, after=snapshot or 0)
+
+    def _store_snapshot(self, rows: DataFrame, batch: int) -> None:
+        rows = conform(rows, self.schema)
+        if source_bytes(rows) >= _UNKNOWN_BYTES:
+            rows = materialize(rows)
+        buckets = min(2 ** int(source_bytes(rows) / STORED_BUCKET_BYTES.of(self.spark)).bit_length(), MAX_BUCKETS)
+        rows = rows.withColumn("bucket", self._bucket(buckets))
+        self._snapshots.append(rows.hint("rebalance", "bucket") if buckets > 1 else rows, batch)
+
+    def _read_snapshot(self, batches: list[int], wanted: DataFrame | None) -> DataFrame:
+        rows = self._snapshots.read_numbered(batches)
+        if batches and wanted is not None:
+            stored = files.numbered_folders(self.spark, f"{self._snapshots.path}/batch={batches[0]}", "bucket=")
+            if len(stored) > 1:
+                touched = wanted.select(self._bucket(2 ** (stored[0].bit_length() - 1))).distinct().collect()
+                rows = rows.where(F.expr(f"bucket IN ({', '.join(str(row[0]) for row in touched) or 'NULL'})"))
+        return rows.drop("bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        """Buckets are numbered from their count, a power of two, so that a folder's name tells how many there are."""
+        key = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)
+        return (buckets + F.pmod(F.xxhash64(key), F.lit(buckets))).cast("int") if buckets > 1 else F.lit(1)

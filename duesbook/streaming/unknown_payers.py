@@ -10,7 +10,7 @@ from duesbook.operators.windows import OrderedGroups
 from duesbook.plans.upkeep.register import UPSERT
 from duesbook.runtime import in_parallel, materialize
 from duesbook.schemas import LONG, MONEY, TIMESTAMP, table
-from duesbook.sources.batch_tables import AppendLog, KeyedTable
+from duesbook.sources.batch_tables import KeyedTable
 from duesbook.streaming.job import StreamJob
 
 ENROLMENT_WINDOW = timedelta(hours=168)
@@ -54,9 +54,9 @@ class UnknownPayers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
         super().__init__(spark, folder)
-        self.matched = KeyedTable(spark, f"{folder}/matched", self.SCHEMA, "message_id")
-        self.unknown = KeyedTable(spark, f"{folder}/unknown", self.SCHEMA, "message_id")
-        self._enrolments = AppendLog(spark, f"{folder}/enrolments", _ENROLMENT)
+        self.matched = KeyedTable(spark, f"{folder}/matched", self.SCHEMA, ["member_id", "message_id"])
+        self.unknown = KeyedTable(spark, f"{folder}/unknown", self.SCHEMA, ["member_id", "message_id"])
+        self._enrolments = KeyedTable(spark, f"{folder}/enrolments", _ENROLMENT, "member_id")
         self._registered = materialize(members.select("member_id").distinct())
 
     def transform(self, feed: DataFrame, changes: DataFrame) -> DataFrame:
@@ -66,10 +66,11 @@ class UnknownPayers(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         rows = materialize(ops.lookup_join(rows, self._registered, "member_id", "left_anti"))
-        self._enrolments.append(ops.known_rows(rows, "change_id"), batch)
-        reopened = _within_reach(self.read(before=batch), "booked_at", self._enrolments.read_batch(batch), "changed_at")
+        self._enrolments.add(ops.known_rows(rows, "change_id"), batch=batch)
+        enrolled = self._enrolments.written_in(batch)
+        reopened = _within_reach(self.read(batch, near=enrolled), "booked_at", enrolled, "changed_at")
         payments = materialize(ops.known_rows(rows, "message_id").unionByName(reopened).select(*_PAYMENT.names))
-        enrolments = _within_reach(self._enrolments.read(before=batch + 1), "changed_at", payments, "booked_at")
+        enrolments = _within_reach(self._enrolments.read(batch + 1, near=payments), "changed_at", payments, "booked_at")
         judged = materialize(with_enrolments(payments, enrolments))
         matched = ops.known_rows(judged, "change_id")
         in_parallel(
@@ -78,5 +79,5 @@ class UnknownPayers(StreamJob):
             lambda: self.unknown.replace(judged.where(F.col("change_id").isNull()), withdraw=matched, batch=batch),
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.matched.read(before).union(self.unknown.read(before))
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        return self.matched.read(before, near=near).union(self.unknown.read(before, near=near))

@@ -99,11 +99,13 @@ def test_a_batch_revises_only_the_members_it_mentions(spark, tmp_path):
     assert 1 not in column(spark.read.parquet(f"{tmp_path}/result/changes"), "member_id")
 
 
-def test_a_stored_reconciliation_keeps_to_its_run_date(spark, tmp_path, tables):
+def test_a_stored_reconciliation_keeps_to_its_run_date_and_fees(spark, tmp_path, tables):
     for _ in range(2):
         StoredReconciliation(spark, str(tmp_path), tables.fees, AS_OF)
     with pytest.raises(ValueError, match="as of 2025-01-01"):
         StoredReconciliation(spark, str(tmp_path), tables.fees, AS_OF.replace(year=2026))
+    with pytest.raises(ValueError, match="with the fees"):
+        StoredReconciliation(spark, str(tmp_path), tables.fees.where("period = 2024"), AS_OF)
 
 
 def test_corrections_are_logged_and_made_once(spark, tmp_path, tables):
