@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from duesbook.plans.reconciliation.reconcile import QUARANTINES, Quarantines
 from duesbook.sources import files
-from duesbook.sources.exports import current_edition, new_edition, read_parts, require_workbook_name, write_parts
+from duesbook.sources.editions import current_edition, new_edition
+from duesbook.sources.exports import read_parts, require_workbook_name, write_parts
 from duesbook.sources.tables import empty_table
 
 _LISTED_OF_MEMBERS = ["first_name", "last_name", "street", "birth_text", "birth_date"]

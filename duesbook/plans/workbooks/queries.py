@@ -41,7 +41,7 @@ def normalize_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_sheet_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each sheet's column types from all cells of all workbooks."""
-    return column_profiles(decode_uploads(Tables(spark, data_dir).workbooks)).drop("workbook_count", "position")
+    return column_profiles(decode_uploads(Tables(spark, data_dir).workbooks)).drop("position")
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

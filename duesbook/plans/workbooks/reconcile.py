@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.operators.keys import Key
-from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, Reconciliation, reconcile
+from duesbook.plans.reconciliation.reconcile import ONCE_EVER, OUTPUTS, QUARANTINES, Reconciliation, reconcile
 from duesbook.plans.workbooks.validation import OK, workbook_statuses
 from duesbook.runtime import in_parallel, materialize, task_count
 from duesbook.schemas import FEE_SHEET, MEMBER_SHEET, PAYMENT_SHEET, SHEET_HEADERS, SHEETS
 from duesbook.sources.cells import rendered_row
-from duesbook.sources.exports import new_edition, write_lines, write_quarantine
-from duesbook.sources.sheets import decode_workbooks, read_workbook_files, sheet_table
+from duesbook.sources.editions import new_edition
+from duesbook.sources.exports import write_lines, write_quarantine
+from duesbook.sources.sheets import decode_workbooks, sheet_table
 from duesbook.sources.tables import write_table
+from duesbook.sources.workbook_files import read_workbook_files
 
 # A club gets these even when they're empty. It gets the invalid birth dates only if there are any.
 _ALWAYS_SENT = ["result", "duplicate_members", "duplicate_payments"]
@@ -32,18 +34,18 @@ def reconcile_blocks(
 ) -> tuple[DataFrame, Reconciliation]:
     """Every workbook's status, and one reconciliation in which each accepted workbook stands alone.
 
-    The files are decoded once, into typed tables in scratch space.
+    ``blocks`` are read several times, so they should be stored. Every output keeps the ``sheet_row`` that it comes
+    from, and the quarantines keep whole rows, as ``sheet_table`` describes them.
     """
 
     def accepted_rows(sheet: str) -> DataFrame:
         accepted = blocks.join(statuses.where(F.col("status") == OK), "workbook_id", "left_semi")
-        return materialize(sheet_table(accepted, sheet, SHEETS[sheet]).drop("sheet_row"))
+        return materialize(sheet_table(accepted, sheet, SHEETS[sheet], whole_rows=sheet != FEE_SHEET))
 
-    blocks = materialize(blocks)
     statuses = materialize(workbook_statuses(blocks))
     readers = [partial(accepted_rows, sheet) for sheet in (MEMBER_SHEET, FEE_SHEET, PAYMENT_SHEET)]
     members, fees, payments = in_parallel(blocks.sparkSession, *readers)
-    return statuses, reconcile(members, fees, payments, as_of, payment_key, scope=["workbook_id"])
+    return statuses, reconcile(members, fees, payments, as_of, payment_key, scope=["workbook_id"], carry=["sheet_row"])
 
 
 def reconcile_workbook_folder(
@@ -60,13 +62,15 @@ def reconcile_to_workbooks(
     """Reconcile workbooks into a new edition of ``target``.
 
     Each accepted workbook gets its result and quarantines, with Norwegian headers, in
-    ``accepted/<workbook_id>/``, and ``tables`` has the same rows for all of them. The other workbooks are listed with
-    their status in the table ``refused``.
+    ``accepted/<workbook_id>/``, and ``tables`` has the same rows for all of them. Rows keep the order of the club's
+    sheets, and quarantined ones also the club's own columns and any cell that doesn't fit its column. The other
+    workbooks are listed in the table ``refused``, with their status and what made them unreadable.
     """
-    spark = blocks.sparkSession
+    spark, blocks = blocks.sparkSession, materialize(blocks)
     statuses, books = reconcile_blocks(blocks, as_of, payment_key)
     accepted = statuses.where(F.col("status") == OK).select("workbook_id")
-    refused = statuses.where(F.col("status") != OK).select("workbook_id", "status")
+    faults = blocks.where("NOT readable").select("workbook_id", "fault")
+    refused = statuses.where(F.col("status") != OK).select("workbook_id", "status").join(faults, "workbook_id", "left")
     tables = {}
     with new_edition(spark, target) as folder:
 
@@ -76,15 +80,21 @@ def reconcile_to_workbooks(
 
         books.write_each(publish, OUTPUTS)
         refused = write_quarantine(refused, f"{folder}/refused")
-    return WorkbookRun(folder, tables["result"], refused)
+    return WorkbookRun(folder, tables["result"].drop("sheet_row"), refused)
 
 
 def _send_to_clubs(name: str, rows: DataFrame, accepted: DataFrame, folder: str) -> None:
     """Write one output as ``<workbook_id>/<name>.xlsx``. A sheet's limit bounds what one task gets of a workbook."""
-    columns = OUTPUTS[name].names
-    lines = rows.select("workbook_id", rendered_row(rows, columns).alias("cells"))
+    columns, tasks = OUTPUTS[name].names, task_count(rows)
     if name in _ALWAYS_SENT:
-        lines = lines.unionByName(accepted, allowMissingColumns=True)
-    lines = lines.repartition(task_count(rows), "workbook_id")
-    files = lines.withColumn("file", F.concat_ws("/", "workbook_id", F.lit(name)))
-    write_lines(files, folder, [SHEET_HEADERS[column] for column in columns])
+        rows = rows.unionByName(accepted, allowMissingColumns=True)
+    # The rows travel as values, which are a fraction of the size of their XML.
+    order = ["workbook_id", F.asc_nulls_last("sheet_row"), *columns]
+    cells = rendered_row(rows, columns, F.col("other_cells") if name in QUARANTINES else None)
+    lines = (
+        rows.repartition(tasks, "workbook_id")
+        .sortWithinPartitions(*order)
+        .withColumn("file", F.concat_ws("/", "workbook_id", F.lit(name)))
+        .withColumn("cells", F.when(F.col("sheet_row").isNotNull(), cells))
+    )
+    write_lines(lines, folder, [SHEET_HEADERS[column] for column in columns])

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     FloatType,
     IntegralType,
@@ -44,16 +45,35 @@ def typed_value(kind: Column, value: Column, data_type: DataType, text_dates: bo
     return F.when(fits, value).try_cast(data_type)
 
 
-def rendered_row(df: DataFrame, columns: Sequence[str]) -> Column:
-    """The cells of ``columns`` as sheet XML. Nulls are left out."""
-    cells = [_cell(exact_column(name), df.schema[name].dataType, at) for at, name in enumerate(columns)]
-    return F.concat_ws("", *cells)
+def rendered_row(df: DataFrame, columns: Sequence[str], other_cells: Column | None = None) -> Column:
+    """The cells of ``columns`` as sheet XML. Nulls are left out.
+
+    ``other_cells`` maps positions to the kind and value of cells that stand in for nulls or follow the columns.
+    """
+    letters = [F.lit(column_letters(at)) for at in range(len(columns))]
+    cells = [_cell(exact_column(name), df.schema[name].dataType, own) for name, own in zip(columns, letters)]
+    if other_cells is None:
+        return F.concat_ws("", *cells)
+
+    def cell_or_other(position: Column) -> Column:
+        return F.coalesce(F.get(F.array(*cells), position), _cell_as_read(other_cells[position], _letters(position)))
+
+    positions = F.array_sort(F.array_union(F.lit(list(range(len(cells)))), F.map_keys(other_cells)))
+    mixed = F.array_join(F.transform(positions, cell_or_other), "")
+    return F.when(F.size(other_cells) > 0, mixed).otherwise(F.concat_ws("", *cells))
 
 
-def _cell(value: Column, data_type: DataType, position: int) -> Column:
+def _cell_as_read(cell: Column, letters: Column) -> Column:
+    kind, value = cell["kind"], cell["value"]
+    typed = [_cell(typed_value(kind, value, as_type), as_type, letters) for as_type in (DateType(), BooleanType())]
+    number = F.when(kind.isin(xlsx.WHOLE, xlsx.FRACTION), _cell(value, DecimalType(), letters))
+    return F.coalesce(number, *typed, _cell(value, StringType(), letters))
+
+
+def _cell(value: Column, data_type: DataType, letters: Column) -> Column:
     def element(before: str, content: Column, after: str) -> Column:
-        opening = f'<c r="{column_letters(position)}{xlsx.ROW_NUMBER}"'
-        return F.concat(F.lit(opening + before), content.cast("string"), F.lit(after + "</c>"))
+        opening = F.concat_ws("", F.lit('<c r="'), letters, F.lit(f'{xlsx.ROW_NUMBER}"{before}'))
+        return F.concat(opening, content.cast("string"), F.lit(after + "</c>"))
 
     def stored(content: Column, attributes: str = "") -> Column:
         return element(f"{attributes}><v>", content, "</v>")
@@ -80,3 +100,12 @@ def column_letters(position: int) -> str:
     """The name of the column at ``position``, counted from 0: A to Z, then AA."""
     leading, last = divmod(position, 26)
     return (column_letters(leading - 1) if leading else "") + chr(ord("A") + last)
+
+
+def _letters(position: Column) -> Column:
+    """``column_letters`` as an expression. A sheet's last column has three."""
+    letters = []
+    for _ in range(3):
+        letters.insert(0, F.when(position >= 0, F.char(ord("A") + position % 26)))
+        position = F.floor(position / 26) - 1
+    return F.concat_ws("", *letters)

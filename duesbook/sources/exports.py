@@ -1,15 +1,9 @@
-"""Writing tables as workbooks from the executors, and quarantines in any format.
-
-Every export to a target fills a new folder ``edition-<number>`` inside it and marks that complete at the end.
-The highest complete edition *is* the export: it takes the place of the earlier one in a single step, and a
-job that fails leaves the earlier one in force.
-"""
+"""Writing tables as workbooks from the executors, each time as a new edition, and quarantines in any format."""
 
 import math
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial
 from itertools import chain, count, groupby
 from xml.sax.saxutils import escape
@@ -21,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duesbook.runtime import materialize_with, scratch_scope, shuffle_partitions
+from duesbook.runtime import materialize_with, scratch_scope
 from duesbook.settings import EXPORT_ROWS_PER_TASK
 from duesbook.sources import files, xlsx
 from duesbook.sources.cells import column_letters, rendered_row
-from duesbook.sources.sheets import decode_workbooks, lacks_header, read_workbook_files, repeats_header, sheet_table
+from duesbook.sources.editions import current_edition, new_edition
+from duesbook.sources.sheets import decode_workbooks, lacks_header, repeats_header, sheet_table
+from duesbook.sources.workbook_files import read_workbook_files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EDITION = "edition-"
 # Keeps a sheet of long texts within what a plain zip entry can hold.
 _MAX_SHEET_CHARACTERS = 2**28
 
@@ -72,35 +67,18 @@ def require_workbook_name(path: str) -> None:
         raise ValueError(f"the name of a workbook export must end in '.xlsx': {path}")
 
 
-@contextmanager
-def new_edition(spark: SparkSession, target: str) -> Iterator[str]:
-    """An empty folder that becomes the current edition of ``target`` if the block ends without an error."""
-    folder = f"{target}/{_EDITION}{max(files.numbered_folders(spark, target, _EDITION), default=0) + 1}"
-    files.write_text(spark, f"{folder}/_STARTED")
-    yield folder
-    files.write_text(spark, f"{folder}/{files.SUCCESS}")
-
-
-def current_edition(spark: SparkSession, target: str) -> str:
-    """The folder that holds the latest complete export to ``target``."""
-    for number in reversed(files.numbered_folders(spark, target, _EDITION)):
-        if files.exists(spark, f"{target}/{_EDITION}{number}/{files.SUCCESS}"):
-            return f"{target}/{_EDITION}{number}"
-    raise FileNotFoundError(f"there is no complete export in {target}")
-
-
 @scratch_scope()
 def write_parts(df: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS, skip_if_empty: bool = False) -> None:
     """Write ``df`` as workbooks in a new folder.
 
-    The rows are counted first, so that a small table makes a single workbook, an empty one included, and a large
-    one is dealt out evenly however it was partitioned.
+    The rows are stored and counted first. A small table then makes a single workbook, an empty one included, and a
+    large one is written from the stored splits, whose order is the same for every attempt at a task.
     """
     spark = df.sparkSession
     rows, tally = materialize_with(df, rows=F.count("*"))
     if tally["rows"]:
-        tasks = min(math.ceil(tally["rows"] / EXPORT_ROWS_PER_TASK.of(spark)), shuffle_partitions(spark))
-        cells = rows.repartition(tasks).select(rendered_row(rows, df.columns))
+        tasks = math.ceil(tally["rows"] / EXPORT_ROWS_PER_TASK.of(spark))
+        cells = rows.select(rendered_row(rows, df.columns)).coalesce(tasks)
     elif skip_if_empty:
         return
     else:
@@ -122,16 +100,15 @@ def write_lines(lines: DataFrame, folder: str, headers: Sequence[str], max_rows:
     """Write rendered rows below ``headers`` into workbooks under ``folder``, and return the number of files.
 
     ``lines`` has a ``file`` name without extension and the ``cells`` of one row, or null to ask for the file even if
-    it stays empty. A file's lines must share a partition; an empty name stands for a file of the partition's own.
+    it stays empty. If it has ``other_headers``, those of a file's first line follow ``headers``. A file's lines must
+    stand together in one partition, in a fixed order; an empty name stands for a file of the partition's own.
     Rows beyond ``max_rows``, header included, go on in ``<file>-2.xlsx`` and so forth.
     """
     if not 2 <= max_rows <= xlsx.MAX_ROWS or len(headers) > xlsx.MAX_COLUMNS:
         raise ValueError(f"a sheet holds 2 to {xlsx.MAX_ROWS} rows and up to {xlsx.MAX_COLUMNS} columns")
-    uri = files.arrow_uri(lines.sparkSession, folder)
-    write = partial(_write_files, uri=uri, header=_header_cells(headers), max_rows=max_rows)
-    # With names and order fixed, every attempt at a task writes the very same files.
-    in_order = lines.select("file", "cells").sortWithinPartitions("file", "cells")
-    return in_order.mapInArrow(write, "file string").count()
+    write = partial(_write_files, uri=files.arrow_uri(lines.sparkSession, folder), headers=headers, max_rows=max_rows)
+    other_headers = "other_headers" if "other_headers" in lines.columns else F.lit(None).cast("array<string>")
+    return lines.select("file", "cells", other_headers).mapInArrow(write, "file string").count()
 
 
 def _header_cells(names: Sequence[str]) -> str:
@@ -139,13 +116,16 @@ def _header_cells(names: Sequence[str]) -> str:
     return "".join(cell.format(column_letters(at), escape(name)) for at, name in enumerate(names))
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], uri: str, header: str, max_rows: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], uri: str, headers: Sequence[str], max_rows: int
+) -> Iterator[pa.RecordBatch]:
     storage, folder = FileSystem.from_uri(uri)
     lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
     written = []
     for name, group in groupby(lines, lambda line: line[0]):
-        name = name or f"part-{TaskContext.get().partitionId():05d}"
-        rows = (cells for _, cells in group if cells is not None)
+        name, first = name or f"part-{TaskContext.get().partitionId():05d}", next(group)
+        header = _header_cells([*headers, *(first[2] or [])])
+        rows = (cells for _, cells, _ in chain([first], group) if cells is not None)
         for number, sheet in enumerate(_sheets(rows, max_rows - 1), 1):
             path = f"{folder}/{name}.xlsx" if number == 1 else f"{folder}/{name}-{number}.xlsx"
             _publish(storage, path, xlsx.write_sheet(chain([header], sheet)))

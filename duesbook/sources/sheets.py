@@ -7,6 +7,7 @@ after that is Spark expressions over the blocks, and a typed table needs no shuf
 import sys
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,10 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from duesbook.functions.text import clean_text, comparable
-from duesbook.runtime import materialize, task_count
+from duesbook.runtime import has_split_per_core, materialize
 from duesbook.schemas import BOOLEAN, INT, SHEET_HEADERS, TEXT, table
-from duesbook.sources import files, xlsx
+from duesbook.sources import xlsx
 from duesbook.sources.cells import typed_value
+from duesbook.sources.workbook_files import read_workbook_files
 
 # Tasks carry this code with them, so the executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -27,10 +29,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 2_000
 ARROW_BATCH_BYTES = 2**20
+# A task holds no more than this of a decoded workbook.
+HELD_BYTES = 2**26
 
 # Each workbook also gets one block without a sheet, so that it shows even if it's unreadable or has none.
 _BLOCK = table(
     readable=BOOLEAN,
+    fault=TEXT,
     sheet_name=TEXT,
     block=INT,
     headers=ArrayType(TEXT),
@@ -47,29 +52,42 @@ def scan_sheet(
 ) -> DataFrame:
     """Read one sheet of every workbook in a file, folder or pattern. See ``sheet_table`` for the result.
 
-    Without a schema, the columns are those that most of the sheets have, typed by all their cells.
+    Without a schema, every row and headed column of every such sheet comes back, typed by all its cells. A column is
+    null where a sheet lacks it, and a header that a sheet repeats gets the suffix ``.1``, ``.2`` and so on.
+    ``unread_workbooks`` lists the files that give no rows, with the reason.
     """
     blocks = decode_workbooks(read_workbook_files(spark, path), [sheet])
-    if schema is None:
-        blocks = materialize(blocks)
-        schema = infer_schema(blocks, sheet)
-    return sheet_table(blocks, sheet, schema, headers)
+    if schema is not None:
+        return sheet_table(blocks, sheet, schema, headers)
+    blocks = materialize(blocks.withColumn("headers", _numbered_headers()))
+    schema = infer_schema(blocks, sheet)
+    return _typed_rows(blocks.where(F.col("sheet_name") == sheet), schema, schema.names)
 
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_bytes`` of the ``.xlsx`` files under ``path``. A ``workbook_id`` is the path from there."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    found = reader.option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
-    root = files.qualified(spark, path)
-    while not files.exists(spark, f"{root}/") or files.is_file(spark, f"{root}/"):
-        root = root.rpartition("/")[0]
-    name = F.substr("path", F.lit(len(root) + 2))
-    return found.select(name.alias("workbook_id"), F.col("content").alias("file_bytes"))
+def unread_workbooks(
+    spark: SparkSession,
+    path: str,
+    sheet: str,
+    schema: StructType | None = None,
+    headers: Mapping[str, str] = SHEET_HEADERS,
+) -> DataFrame:
+    """The workbooks that ``scan_sheet`` passes over, with a ``reason``, and the ``fault`` of an unreadable one."""
+    is_sheet = F.col("sheet_name") == sheet
+    reason = F.when(~F.bool_and("readable"), "unreadable").when(F.count_if(is_sheet) == 0, "missing_sheet")
+    if schema is not None:
+        reason = reason.when(F.bool_or(is_sheet & repeats_header()), "header_clash")
+        wanted = [headers.get(name, name) for name in schema.names]
+        reason = reason.when(F.bool_or(is_sheet & lacks_header(wanted)), "missing_column")
+    blocks = decode_workbooks(read_workbook_files(spark, path), [sheet])
+    judged = blocks.groupBy("workbook_id").agg(reason.alias("reason"), F.max("fault").alias("fault"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def decode_uploads(uploads: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
-    """``decode_workbooks`` for a table of files. Decoding costs far more than dealing them out evenly first."""
-    return decode_workbooks(uploads.repartition(task_count(uploads), "workbook_id"), sheets)
+    """``decode_workbooks`` on the splits of a table of files. Only one too small to occupy the cores is dealt out."""
+    if not has_split_per_core(uploads):
+        uploads = uploads.repartition(uploads.sparkSession.sparkContext.defaultParallelism, "workbook_id")
+    return decode_workbooks(uploads, sheets)
 
 
 def decode_workbooks(
@@ -103,21 +121,35 @@ class _Decoder:
         if pending:
             yield pa.concat_batches(pending)
 
-    def _blocks(self, workbook_id: int | str, data: bytes) -> list[pa.RecordBatch]:
-        """All blocks of a workbook. They are held back to its end, since damage anywhere must leave no rows."""
+    def _blocks(self, workbook_id: object, data: bytes) -> Iterator[pa.RecordBatch]:
+        """All blocks of a workbook.
+
+        Damage anywhere must leave no rows, so none is given before the end has been read. What didn't fit in memory
+        until then is decoded a second time.
+        """
 
         def block(readable: bool = True, **columns) -> pa.RecordBatch:
             record = dict(workbook_id=workbook_id, readable=readable, **columns)
             return pa.RecordBatch.from_pylist([record], self.schema)
 
+        held, size = [], 0
         try:
-            return [block()] + [
-                block(sheet_name=name, block=number, headers=headers, rows=run)
-                for name, rows in xlsx.read_sheets(data, self.sheets)
-                for number, (headers, run) in enumerate(self._runs(rows))
-            ]
-        except xlsx.DAMAGE:
-            return [block(readable=False)]
+            for columns in self._contents(data):
+                if size <= HELD_BYTES:
+                    held.append(block(**columns))
+                    size += held[-1].get_total_buffer_size()
+        except xlsx.DamagedWorkbook as fault:
+            yield block(readable=False, fault=str(fault))
+            return
+        yield block()
+        yield from held
+        if size > HELD_BYTES:
+            yield from (block(**columns) for columns in islice(self._contents(data), len(held), None))
+
+    def _contents(self, data: bytes) -> Iterator[dict]:
+        for name, rows in xlsx.read_sheets(data, self.sheets):
+            for number, (headers, run) in enumerate(self._runs(rows)):
+                yield dict(sheet_name=name, block=number, headers=headers, rows=run)
 
     def _runs(self, rows: Iterable[xlsx.Row]) -> Iterator[tuple[list[str | None], list[xlsx.Row]]]:
         """A sheet's headers with each run of its other rows; at least one run."""
@@ -139,21 +171,46 @@ def sheet_table(
     schema: StructType,
     headers: Mapping[str, str] = SHEET_HEADERS,
     text_dates: bool = False,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """The rows of one sheet: ``workbook_id``, ``sheet_row`` and the columns of ``schema``.
 
     A column is found wherever it stands, under its entry in ``headers`` or else its own name, whatever the
     case and spacing. A sheet that lacks one of the columns or repeats any header gives no rows.
+
+    ``whole_rows`` adds what the schema loses: the sheet's ``other_headers``, and as ``other_cells`` the kind and value
+    of the cells under those or unfit for their column, by their position in the schema followed by those headers.
     """
     wanted = [headers.get(name, name) for name in schema.names]
     usable = blocks.where((F.col("sheet_name") == sheet) & ~repeats_header() & ~lacks_header(wanted))
-    positions = [header_position(header).alias(f"at_{index}") for index, header in enumerate(wanted)]
-    rows = usable.select("workbook_id", "rows", *positions).select("*", F.inline("rows"))
-    columns = [
-        cell_at(F.col("kinds"), F.col("values"), F.col(f"at_{index}"), field.dataType, text_dates).alias(field.name)
-        for index, field in enumerate(schema)
-    ]
-    return rows.select("workbook_id", "sheet_row", *columns)
+    return _typed_rows(usable, schema, wanted, text_dates, whole_rows)
+
+
+def _typed_rows(
+    blocks: DataFrame, schema: StructType, wanted: list[str], text_dates: bool = False, whole_rows: bool = False
+) -> DataFrame:
+    kinds, values = F.col("kinds"), F.col("values")
+    positions = {f"at_{index}": F.nullif(header_position(header), F.lit(0)) for index, header in enumerate(wanted)}
+    typed = [cell_at(kinds, values, F.col(at), field.dataType, text_dates) for at, field in zip(positions, schema)]
+    columns = [value.alias(name) for value, name in zip(typed, schema.names)]
+    placed = blocks.withColumns(positions)
+    if whole_rows:
+
+        def entry(position: Column, at: Column) -> Column:
+            cell = F.struct(F.substr(kinds, at, F.lit(1)).alias("kind"), F.get(values, at - 1).alias("value"))
+            return F.when(F.get(values, at - 1).isNotNull(), F.struct(position.alias("position"), cell.alias("cell")))
+
+        headed = F.array_compact(F.transform(_header_keys(), lambda key, i: F.when(key != "", i + 1)))
+        placed = placed.withColumn("others", F.array_except(headed, F.array(*positions)))
+        placed = placed.withColumn("other_headers", F.transform("others", lambda at: F.element_at("headers", at)))
+        unfit = [
+            F.when(value.isNull(), entry(F.lit(index), F.col(at)))
+            for index, (at, value) in enumerate(zip(positions, typed))
+            if schema[index].dataType != TEXT
+        ]
+        entries = F.concat(F.array(*unfit), F.transform("others", lambda at, i: entry(len(wanted) + i, at)))
+        columns += ["other_headers", F.map_from_entries(F.array_compact(entries)).alias("other_cells")]
+    return placed.select("*", F.inline("rows")).select("workbook_id", "sheet_row", *columns)
 
 
 def cell_at(kinds: Column, values: Column, position: Column, data_type: DataType, text_dates: bool = False) -> Column:
@@ -182,12 +239,22 @@ def _header_keys() -> Column:
     return F.transform("headers", comparable)
 
 
+def _numbered_headers() -> Column:
+    """A block's headers, each repeat with its number as a suffix."""
+
+    def numbered(header: Column, i: Column) -> Column:
+        repeats = F.size(F.filter(F.slice(_header_keys(), 1, i), lambda key: (key != "") & (key == comparable(header))))
+        return F.when(repeats > 0, F.concat_ws(".", header, repeats)).otherwise(header)
+
+    return F.when(repeats_header(), F.transform("headers", numbered)).otherwise(F.col("headers"))
+
+
 def column_profiles(blocks: DataFrame) -> DataFrame:
     """For each sheet name and standardised header, its cells by kind and the narrowest type that holds them.
 
-    ``workbook_count`` counts the columns pooled, and ``position`` is the leftmost place of one.
+    ``position`` is the leftmost place of such a column.
     """
-    columns = blocks.select("sheet_name", "block", "headers", "rows.kinds").select(
+    columns = blocks.select("sheet_name", "headers", "rows.kinds").select(
         "*", F.posexplode(F.transform("headers", clean_text)).alias("position", "header")
     )
     letters = F.array_join(F.transform("kinds", lambda row: F.substr(row, F.col("position") + 1, F.lit(1))), "")
@@ -211,7 +278,6 @@ def column_profiles(blocks: DataFrame) -> DataFrame:
             cells(xlsx.WHOLE).alias("whole_cells"),
             cells(xlsx.FRACTION).alias("fraction_cells"),
             cells(xlsx.TEXT, xlsx.BOOLEAN).alias("text_cells"),
-            F.count_if(F.col("block") == 0).alias("workbook_count"),
             F.min("position").alias("position"),
         )
         .withColumn("inferred_type", inferred)
@@ -219,11 +285,12 @@ def column_profiles(blocks: DataFrame) -> DataFrame:
 
 
 def infer_schema(blocks: DataFrame, sheet: str) -> StructType:
-    """The columns that over half of the sheets named ``sheet`` have, so at most twice a sheet's width."""
+    """All columns that any sheet named ``sheet`` has. Raises ``ValueError`` if they are more than one sheet could."""
     blocks = blocks.where(F.col("sheet_name") == sheet)
-    sheet_count = blocks.where(F.col("block") == 0).count()
-    if not sheet_count:
+    if blocks.isEmpty():
         raise ValueError(f"no readable workbook has a sheet named {sheet!r}")
-    common = column_profiles(blocks).where(F.col("workbook_count") > sheet_count / 2)
-    columns = common.orderBy("position", "header").select("header", "inferred_type").collect()
+    profiles = column_profiles(blocks).orderBy("position", "header").select("header", "inferred_type")
+    columns = profiles.limit(xlsx.MAX_COLUMNS + 1).collect()
+    if len(columns) > xlsx.MAX_COLUMNS:
+        raise ValueError(f"the sheets named {sheet!r} have over {xlsx.MAX_COLUMNS} different headers; give a schema")
     return StructType([StructField(header, DataType.fromDDL(kind)) for header, kind in columns])

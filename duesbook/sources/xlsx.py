@@ -8,6 +8,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import cache, reduce
@@ -21,10 +22,9 @@ EMPTY, TEXT, WHOLE, FRACTION, DATE, BOOLEAN = " ", "t", "w", "f", "d", "b"
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
-_MAX_PART_BYTES = 2**32
 
 # What a file that is cut off, encrypted or no workbook at all makes the zip and XML readers raise.
-DAMAGE = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
+_DAMAGE = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 # The ids of the built-in number formats that show a date.
 _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
@@ -35,11 +35,29 @@ _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4}
 Row = tuple[int, str, list[str | None]]
 
 
+class DamagedWorkbook(Exception):
+    """The file can't be read as a workbook. The message says why."""
+
+
+@contextmanager
+def _parsing() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as fault:
+        raise DamagedWorkbook(f"{type(fault).__name__}: {fault}") from fault
+
+
 def read_sheets(data: bytes, wanted: Collection[str] | None = None) -> Iterator[tuple[str, Iterator[Row]]]:
-    """Each sheet's name and rows. A row is its number, its cells' kinds and their values as text."""
-    with ZipFile(io.BytesIO(data)) as archive:
-        if any(entry.file_size > _MAX_PART_BYTES for entry in archive.infolist()):
-            raise ValueError("the file unpacks to more than a workbook can hold")
+    """Each sheet's name and rows. A row is its number, its cells' kinds and their values as text.
+
+    Either iterator raises ``DamagedWorkbook`` when it comes to a fault.
+    """
+
+    def rows(part: str) -> Iterator[Row]:
+        with _parsing():
+            yield from cells.rows(_children(archive, part, "*/{*}sheetData"))
+
+    with _parsing(), ZipFile(io.BytesIO(data)) as archive:
         book_part = _related(archive, "")["officeDocument"]
         parts = _related(archive, book_part)
         book = ElementTree.fromstring(archive.read(book_part))
@@ -47,7 +65,7 @@ def read_sheets(data: bytes, wanted: Collection[str] | None = None) -> Iterator[
         sheets = {sheet["name"]: parts[sheet["id"]] for sheet in map(_attributes, book.iterfind("{*}sheets/*"))}
         for name, part in sheets.items():
             if wanted is None or name in wanted:
-                yield name, cells.rows(_children(archive, part, "*/{*}sheetData"))
+                yield name, rows(part)
 
 
 def _attributes(element: ElementTree.Element) -> dict[str, str]:

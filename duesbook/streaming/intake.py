@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duesbook import operators as ops
 from duesbook.functions.money import total
 from duesbook.plans.reconciliation.reconcile import OUTPUTS
 from duesbook.plans.workbooks.reconcile import reconcile_blocks
+from duesbook.runtime import materialize
 from duesbook.schemas import LONG, SHEETS, TEXT, TOTAL, table
-from duesbook.sources.batch_tables import AppendLog
-from duesbook.sources.sheets import decode_uploads
+from duesbook.sources.batch_tables import AppendLog, KeyedTable
+from duesbook.sources.sheets import decode_workbooks
 from duesbook.streaming.job import StreamJob
 
 
@@ -33,14 +35,18 @@ class WorkbookIntake(StreamJob):
             name: AppendLog(spark, f"{folder}/{name}", table(table(workbook_id=LONG), schema))
             for name, schema in OUTPUTS.items()
         }
-        self._log = AppendLog(spark, f"{folder}/log", self.LOG)
+        self._log = KeyedTable(spark, f"{folder}/log", self.LOG, "workbook_id")
         self._as_of = as_of
 
     def transform(self, uploads: DataFrame) -> DataFrame:
-        return uploads.select("workbook_id", "club_id", "file_bytes").dropDuplicates(["workbook_id"])
+        """Decode the files where they are read. The stream keeps no state, since the log knows what has been seen."""
+        named = uploads.withColumn("workbook_id", F.struct("workbook_id", "club_id"))
+        blocks = decode_workbooks(named, SHEETS)
+        return blocks.withColumns({name: F.col("workbook_id")[name] for name in ("workbook_id", "club_id")})
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        statuses, books = reconcile_blocks(decode_uploads(rows, SHEETS), self._as_of)
+        blocks = self._first_deliveries(rows, batch)
+        statuses, books = reconcile_blocks(blocks, self._as_of)
         books.write_each(lambda name, added: self.outputs[name].append(added, batch), OUTPUTS)
         result = self.outputs["result"].read_batch(batch)
         figures = result.groupBy("workbook_id").agg(
@@ -49,7 +55,21 @@ class WorkbookIntake(StreamJob):
             F.count_if("wrong_amount").alias("wrong_amount_rows"),
             total("balance").alias("balance"),
         )
-        self._log.append(rows.join(statuses, "workbook_id").join(figures, "workbook_id", "left").fillna(0), batch)
+        lines = _uploads(blocks).join(statuses, "workbook_id").join(figures, "workbook_id", "left")
+        self._log.add(lines.fillna(0, figures.columns), batch=batch)
 
     def read(self) -> DataFrame:
         return self._log.read()
+
+    def _first_deliveries(self, blocks: DataFrame, batch: int) -> DataFrame:
+        """The blocks without those of redelivered uploads. They only move if there are any."""
+        delivered = _uploads(blocks).select("workbook_id")
+        seen = self._log.read(before=batch, keys=delivered).select("workbook_id")
+        if ops.repeated_keys(delivered.union(seen), "workbook_id").isEmpty():
+            return blocks
+        new = ops.rows_without_keys(blocks, "workbook_id", seen)
+        return materialize(new.dropDuplicates(["workbook_id", "sheet_name", "block"]))
+
+
+def _uploads(blocks: DataFrame) -> DataFrame:
+    return blocks.where(F.col("sheet_name").isNull()).select("workbook_id", "club_id")

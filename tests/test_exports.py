@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from duesbook.sources import exports
 from duesbook.sources.cells import column_letters
 from duesbook.sources.exports import read_workbooks, write_quarantine, write_workbooks
+from duesbook.sources.sheets import scan_sheet
 from tests.support import workbooks
-from tests.support.rows import bag, column, frame, money
+from tests.support.rows import bag, column, frame, money, physical_plan
 
 
 def sheets_in(folder):
@@ -59,10 +60,26 @@ def test_a_full_sheet_goes_on_in_another_file(spark, tmp_path):
 
 @pytest.mark.parametrize(("rows", "sheet_rows"), [(50, [51]), (12_000, [6001, 6001])])
 def test_the_number_of_files_follows_the_rows_and_not_the_partitions(spark, tmp_path, rows, sheet_rows):
-    folder = write_workbooks(spark.range(rows, numPartitions=5), f"{tmp_path}/out.xlsx")
+    folder = write_workbooks(spark.range(rows, numPartitions=4), f"{tmp_path}/out.xlsx")
     assert [len(sheet) for sheet in sheets_in(folder)] == sheet_rows
 
 
+def test_rows_are_rendered_and_written_from_their_stored_splits(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exports, "write_lines", lambda lines, *_: plans.append(physical_plan(lines)))
+    write_workbooks(spark.range(50_000, numPartitions=5), f"{tmp_path}/out.xlsx")
+    assert "Exchange" not in plans[0] and "Sort" not in plans[0]
+
+
+def test_scanning_a_target_gives_its_current_edition_only(spark, tmp_path):
+    target = f"{tmp_path}/out.xlsx"
+    for rows in (5, 3, 4):
+        folder = write_workbooks(spark.range(rows), target)
+    Path(folder, "_SUCCESS").unlink()
+    for path in (target, str(tmp_path)):
+        assert column(scan_sheet(spark, path, "Sheet1"), "id") == [0, 1, 2]
+
+
 def test_an_export_replaces_the_earlier_one_only_if_it_succeeds(spark, tmp_path):
     df, target = spark.range(8), f"{tmp_path}/out.xlsx"
     write_workbooks(df, target)

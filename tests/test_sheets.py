@@ -10,8 +10,9 @@ import pytest
 from duesbook.plans.workbooks.validation import header_spellings, workbook_statuses
 from duesbook.schemas import DATE, INT, MONEY, PAYMENTS, SHEETS, TEXT, table
 from duesbook.sources import sheets
+from duesbook.sources.tables import Tables
 from tests.support.books import GOLDEN_MEMBERS, GOLDEN_PAYMENTS
-from tests.support.rows import bag, column, frame, money
+from tests.support.rows import at, bag, column, frame, money, physical_plan, write_tables
 from tests.support.workbooks import HEADERS, Raw, build, club_sheets
 
 
@@ -150,7 +151,42 @@ def test_files_are_scanned_with_a_given_or_an_inferred_schema(spark, tmp_path):
 
     inferred = sheets.scan_sheet(spark, str(folder), "Betalinger")
     kinds = {"Medlemsnummer": "bigint", "Beløp": "double", "Periode": "string", "Innbetalt_dato": "date"}
-    assert inferred.dtypes[2:] == list(kinds.items())
-    assert bag(inferred) == bag((*row[:4], str(row[4]), row[5]) for row in rows)
+    assert inferred.dtypes[2:] == [*kinds.items(), ("Note", "string")]
+    assert bag(inferred) == bag((*row[:4], str(row[4]), row[5], note) for row, note in zip(rows, [None, "x"]))
     with pytest.raises(ValueError, match="Medlemmer"):
         sheets.scan_sheet(spark, str(folder), "Medlemmer")
+
+
+def test_every_file_is_read_or_reported_whatever_its_name_size_and_columns(spark, tmp_path):
+    (tmp_path / ".old").mkdir()
+    contents = {
+        "a [1].xlsx": [["n"], [1]],
+        "_b.xlsx": [["n", "Note"], [2, "x"]],
+        ".old/d.xlsx": [["note", "n", "N"], ["y", 3, 4]],
+    }
+    for name, rows in contents.items():
+        (tmp_path / name).write_bytes(build({"Ark": rows}))
+    (tmp_path / "c.xlsx").touch()
+
+    scanned = sheets.scan_sheet(spark, str(tmp_path), "Ark").drop("sheet_row")
+    assert scanned.columns == ["workbook_id", "N", "Note", "N.1"]
+    assert bag(scanned) == bag([("a [1].xlsx", 1, None, None), ("_b.xlsx", 2, "x", None), (".old/d.xlsx", 3, "y", 4)])
+    empty = ("c.xlsx", "unreadable", "BadZipFile: File is not a zip file")
+    assert bag(sheets.unread_workbooks(spark, str(tmp_path), "Ark")) == bag([empty])
+    unfit = [("a [1].xlsx", "missing_column", None), (".old/d.xlsx", "header_clash", None)]
+    assert bag(sheets.unread_workbooks(spark, str(tmp_path), "Ark", table(note=TEXT))) == bag([empty, *unfit])
+
+
+def test_a_workbook_too_large_to_hold_is_still_read_whole_or_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(sheets, "HELD_BYTES", 1)
+    rows = [["n"], *[[n] for n in range(2 * sheets.BLOCK_ROWS + 1)]]
+    # The second is deliberately damaged in its last row.
+    blocks = decoded(spark, build({"Ark": rows}), build({"Ark": [*rows, [Raw('t="s"><v>9</v>')]]}))
+    assert bag(sheets.sheet_table(blocks, "Ark", table(n=INT))) == bag((0, n + 2, n) for [n] in rows[1:])
+
+
+def test_uploads_in_many_splits_are_decoded_where_they_lie(spark, tmp_path):
+    parts = spark.sparkContext.defaultParallelism
+    uploads = [(number, 1, "list.xlsx", at(0), build(club_sheets())) for number in range(parts)]
+    stored = Tables(spark, write_tables(tmp_path, parts, workbooks=uploads)).workbooks
+    assert "Exchange" not in physical_plan(sheets.decode_uploads(stored))

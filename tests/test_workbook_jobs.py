@@ -9,18 +9,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from duesbook.catalog import SUBJECTS
+from duesbook.catalog import QUERIES, SUBJECTS
 from duesbook.plans.reconciliation.reconcile import Quarantines
+from duesbook.plans.workbooks import reconcile
 from duesbook.plans.workbooks.club_registers import ClubRegisters
 from duesbook.plans.workbooks.quarantines import export_quarantines, read_quarantines
 from duesbook.plans.workbooks.reconcile import reconcile_workbook_folder
 from duesbook.plans.workbooks.validation import validate_uploads
-from duesbook.schemas import MEMBERS, PAYMENTS, REPORT, SHEET_HEADERS, SHEETS, WORKBOOKS
-from duesbook.sources.exports import current_edition
+from duesbook.schemas import LONG, MEMBERS, PAYMENTS, REPORT, SHEET_HEADERS, SHEETS, WORKBOOKS, table
+from duesbook.sources.editions import current_edition
+from duesbook.sources.sheets import scan_sheet
 from duesbook.specs import has_spec
 from tests.support import workbooks as plain
 from tests.support.books import GOLDEN_FEES, GOLDEN_MEMBERS, GOLDEN_PAYMENTS
-from tests.support.rows import AS_OF, at, bag, frame, member
+from tests.support.rows import AS_OF, at, bag, column, frame, member, physical_plan, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -169,7 +171,7 @@ def test_from_a_folder_of_workbooks_to_workbooks(spark, tmp_path):
         return {str(path.relative_to(accepted)): plain.read(path.read_bytes())["Sheet1"] for path in paths}
 
     run = reconcile_workbook_folder(spark, str(source), target, AS_OF)
-    assert bag(run.refused) == bag([("notes.xlsx", "missing_sheet")])
+    assert bag(run.refused) == bag([("notes.xlsx", "missing_sheet", None)])
     assert {name: len(sheet) - 1 for name, sheet in written().items()} == {
         "golden.xlsx/result.xlsx": 7,
         "golden.xlsx/duplicate_members.xlsx": 2,
@@ -187,6 +189,55 @@ def test_from_a_folder_of_workbooks_to_workbooks(spark, tmp_path):
     assert {name.partition("/")[0] for name in written()} == {"unnumbered.xlsx"}
 
 
+def test_a_club_gets_its_whole_rows_back_in_its_own_order(spark, tmp_path, monkeypatch):
+    members = [[number, *GOLDEN_MEMBERS[0][1:]] for number in (9, 3, 1, 2, 9, 8, 8)]
+    payments = [[3, 900, 2024], [9, "ni hundre", 2024, None, None, 2.5], [1, 900, 2024], [2, 900, 2024]]
+    sheets = plain.club_sheets(members, [*payments, [8, 5, 2024, "i går", "<kontant>", date(2024, 3, 1)]], GOLDEN_FEES)
+    sheets["Betalinger"][0] = [*plain.HEADERS["Betalinger"], "Merknad", "Annet"]
+    (tmp_path / "_club.xlsx").write_bytes(plain.build(sheets))
+    plans, write_lines = [], reconcile.write_lines
+
+    def note_plan_and_write(lines, *arguments):
+        plans.append(physical_plan(lines))
+        write_lines(lines, *arguments)
+
+    monkeypatch.setattr(reconcile, "write_lines", note_plan_and_write)
+    run = reconcile_workbook_folder(spark, f"{tmp_path}/_club.xlsx", f"{tmp_path}/out", AS_OF)
+    sent = {path.stem: plain.read(path.read_bytes())["Sheet1"] for path in Path(run.folder).glob("accepted/*/*.xlsx")}
+    assert [row["C"] for row in sent["result"].values()] == ["Medlemsnummer", 3, 1, 2]
+    assert list(sent["duplicate_payments"].values()) == [
+        dict(zip("ABCDEF", sheets["Betalinger"][0])),
+        {"A": 9, "B": "ni hundre", "C": 2024, "F": 2.5},
+        {"A": 8, "B": 5, "C": 2024, "D": "i går", "E": "<kontant>", "F": date(2024, 3, 1)},
+    ]
+    assert all("<c r=" not in plan[plan.index("Sort [") :] for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "exported"),
+    [
+        ("write_workbooks", {5, 6}),
+        ("export_result_workbooks", {6}),
+        ("export_quarantine_workbooks", {5}),
+        ("reconcile_workbooks", {5, 6}),
+    ],
+)
+def test_after_a_smaller_second_export_the_target_reads_as_that_alone(spark, tmp_path, name, exported):
+    def export(numbers):
+        """The first number is registered twice."""
+        members = [[number, *GOLDEN_MEMBERS[0][1:]] for number in [*numbers, numbers[0]]]
+        tables = dict(members=members, payments=[[number, 900, 2024, None] for number in numbers], fees=GOLDEN_FEES)
+        upload = (1, 1, "list.xlsx", at(0), plain.build(plain.club_sheets(**tables)))
+        folder = write_tables(tmp_path / str(numbers[0]), workbooks=[upload], **tables)
+        QUERIES[name](spark, folder, store=f"{tmp_path}/out")
+
+    export([1, 2, 3, 4])
+    export([5, 6])
+    headers = SHEET_HEADERS if name == "reconcile_workbooks" else {}
+    scanned = scan_sheet(spark, f"{tmp_path}/out", "Sheet1", table(member_id=LONG), headers)
+    assert set(column(scanned, "member_id")) == exported
+
+
 def test_only_the_birth_date_quarantine_is_left_out_when_empty(spark, tmp_path):
     target, payments = f"{tmp_path}/new/quarantines.xlsx", frame(spark, PAYMENTS, GOLDEN_PAYMENTS)
     dirty = Quarantines(frame(spark, MEMBERS, GOLDEN_MEMBERS), payments, AS_OF)
