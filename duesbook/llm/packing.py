@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from duesbook.llm.bin_slack import Piece, Pool
+from duesbook.llm.bin_slack import ID_BYTES, Piece, Pool
 from duesbook.llm.expressions import text_or_empty
 from duesbook.llm.tokens import BatchEncoder
 
@@ -71,10 +71,13 @@ def pack_sequences(
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_sequences``, with the CRC-32 of its ids as they lie in the sequence."""
-    ids = F.substring("token_ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    """One row per piece of ``pack_sequences``, with its ``token_ids`` as they lie in the sequence, and their CRC-32."""
+    first_byte, size = ((ID_BYTES * F.col(name)).cast("int") for name in ("offset", "length"))
+    return (
+        sequences.select("sequence_id", "token_ids", F.inline("pieces"))
+        .withColumn("token_ids", F.substring("token_ids", first_byte + 1, size))
+        .withColumn("ids_crc32", F.crc32("token_ids"))
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
     )
 
 

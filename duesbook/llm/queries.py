@@ -99,7 +99,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 ids."""
-    return packing.piece_manifest(packing.pack_sequences(_table(spark, data_dir, "documents")))
+    return packing.piece_manifest(packing.pack_sequences(_table(spark, data_dir, "documents"))).drop("token_ids")
 
 
 def pii_findings(spark: SparkSession, data_dir: str) -> DataFrame:
