@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 ids, and return where each of their pieces lies."""
+    """Pack the documents into sequences of 2048 ids, and return each piece's ids and its place in a sequence."""
     return piece_manifest(pack_sequences(docs))
 
 
