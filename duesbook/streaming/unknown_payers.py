@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duesbook import operators as ops
 from duesbook.operators.windows import OrderedGroups
 from duesbook.plans.upkeep.register import UPSERT
-from duesbook.runtime import in_parallel, materialize
+from duesbook.runtime import in_parallel, materialize, scratch_folder
 from duesbook.schemas import LONG, MONEY, TIMESTAMP, table
 from duesbook.sources.batch_tables import KeyedTable
 from duesbook.streaming.job import StreamJob
@@ -57,7 +57,8 @@ class UnknownPayers(StreamJob):
         self.matched = KeyedTable(spark, f"{folder}/matched", self.SCHEMA, ["member_id", "message_id"])
         self.unknown = KeyedTable(spark, f"{folder}/unknown", self.SCHEMA, ["member_id", "message_id"])
         self._enrolments = KeyedTable(spark, f"{folder}/enrolments", _ENROLMENT, "member_id")
-        self._registered = materialize(members.select("member_id").distinct())
+        self._registered = KeyedTable(spark, scratch_folder(spark), table(member_id=LONG), "member_id")
+        self._registered.open(members.select("member_id").distinct())
 
     def transform(self, feed: DataFrame, changes: DataFrame) -> DataFrame:
         payments = ops.known_rows(feed, "member_id").select(*_PAYMENT.names)
@@ -65,7 +66,7 @@ class UnknownPayers(StreamJob):
         return payments.unionByName(enrolments, allowMissingColumns=True).dropDuplicates(["message_id", "change_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(ops.lookup_join(rows, self._registered, "member_id", "left_anti"))
+        rows = materialize(ops.lookup_join(rows, self._registered.read(near=rows), "member_id", "left_anti"))
         self._enrolments.add(ops.known_rows(rows, "change_id"), batch=batch)
         enrolled = self._enrolments.written_in(batch)
         reopened = _within_reach(self.read(batch, near=enrolled), "booked_at", enrolled, "changed_at")
