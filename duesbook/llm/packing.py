@@ -13,19 +13,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from duesbook.llm.batches import use_small_batches
 from duesbook.llm.bin_slack import ID_BYTES, Piece, Pool
 from duesbook.llm.expressions import text_or_empty
 from duesbook.llm.tokens import BatchEncoder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_TEXT_BYTES_AT_ONCE = 2**25
 _SEQUENCES_PER_BATCH = 512
 
 
@@ -55,6 +54,7 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     piece = f"doc_id {texts.dtypes[0][1]}, doc_tokens long, start long, length long, offset long"
@@ -84,15 +84,12 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: BatchEncoder, capacity: int, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], "<u4")
     for batch in batches:
-        stretches = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
-        for first, rows in zip(*np.unique(stretches, return_index=True, return_counts=True)[1:]):
-            stretch = batch.slice(first, rows)
-            encoded = encoder.encode(stretch["text"])
-            by_document = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-            for doc_id, text_ids in zip(stretch["doc_id"].to_pylist(), by_document):
-                ids = np.concatenate([text_ids, end], dtype="<u4")
-                for start in range(0, len(ids), capacity):
-                    yield Piece(doc_id, len(ids), start, ids[start : start + capacity].tobytes())
+        encoded = encoder.encode(batch["text"])
+        by_document = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), by_document):
+            ids = np.concatenate([text_ids, end], dtype="<u4")
+            for start in range(0, len(ids), capacity):
+                yield Piece(doc_id, len(ids), start, ids[start : start + capacity].tobytes())
 
 
 def _windows(pieces: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int) -> Iterator[list[Piece]]:

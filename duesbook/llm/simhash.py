@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from duesbook.llm.batches import use_small_batches
 from duesbook.llm.components import with_component_totals
 from duesbook.llm.expressions import text_or_empty
 from duesbook.llm.lookups import StoredLookup, compact, store
@@ -64,6 +65,7 @@ def near_duplicates(
         unsigned = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in texts), np.uint64)
         return pa.array(unsigned.view(np.int64))
 
+    use_small_batches(docs.sparkSession)
     text = text_or_empty(text_col)
     rows = materialize(
         docs.select(

@@ -19,6 +19,8 @@ STEM_LETTERS = 4
 
 _WORD = re.compile(r"\w+")
 _STEM_MARK = "*"
+# A task passes its counts on when it holds so many terms.
+_TERMS_HELD = 300_000
 # A long text is worked through in stretches that end with a word.
 _STRETCH = re.compile(r".{1,262144}\w*", re.DOTALL)
 
@@ -57,17 +59,24 @@ def telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> V
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, positive = Counter(), Counter()
+
+        def flush() -> pa.RecordBatch:
+            counts = {"term": list(texts), "texts": list(texts.values()), "positive": [positive[t] for t in texts]}
+            texts.clear()
+            positive.clear()
+            return pa.record_batch(counts)
+
         for batch in batches:
-            texts, positive = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
                 words = _word_counts(text.as_py())
                 terms = {word[:STEM_LETTERS] + _STEM_MARK for word in words if len(word) > STEM_LETTERS}.union(words)
                 texts.update(terms)
                 positive.update(terms if label else ())
-            if texts:
-                yield pa.record_batch(
-                    {"term": list(texts), "texts": list(texts.values()), "positive": [positive[t] for t in texts]}
-                )
+                if len(texts) > _TERMS_HELD:
+                    yield flush()
+        if texts:
+            yield flush()
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)

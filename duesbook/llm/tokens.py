@@ -2,6 +2,7 @@
 
 import os
 import string
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -9,21 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_IDS = pa.list_(pa.uint32())
 # A plain word is some Latin letters and then any punctuation or digits.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _ENDINGS = string.punctuation + string.digits
 _TRIAL = f" One,\ttwo's  three3\r\n\v\fFOUR?! {_LETTERS} " + " ".join(f"Word{ending}" for ending in _ENDINGS)
-_TEXTS_AT_ONCE = 512
+_WORDS_REMEMBERED = 250_000
 
 
 class BatchEncoder:
     """A tokenizer, given as its JSON definition, without special tokens, truncation or padding.
 
     If it ignores case and white space, a text's ids are those of its words, and a plain word's are those of its
-    letters and then of its ending. Each distinct one of those is then encoded once per batch, and the letters go
-    straight to the tokenizer's model. That gives the same ids several times faster. A trial text decides whether it
-    holds, and otherwise every text is encoded whole.
+    letters and then of its ending. Each distinct one of those is then encoded once per batch. The letters go
+    straight to the tokenizer's model, and are remembered. That gives the same ids several times faster. A trial text
+    decides whether it holds, and otherwise every text is encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -32,6 +32,7 @@ class BatchEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._remembered: dict[str, bytes] = {}
         self.encode: Callable[[pa.Array], pa.ListArray] = self._encode_whole
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         stand_apart = all(token[0] in _ENDINGS and token.split() == [token] for token in added)
@@ -41,7 +42,8 @@ class BatchEncoder:
                 self.encode = self._encode_by_word
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        return _each(texts, lambda text: self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        encode = self._tokenizer.encode_batch_fast
+        return _lists([_packed(encode([text.as_py()], add_special_tokens=False)[0].ids) for text in texts])
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
@@ -58,18 +60,30 @@ class BatchEncoder:
         return _joined(parts.take(order), pa.array(np.arange(0, len(order) + 1, 2)))
 
     def _encode_letters(self, words: pa.Array) -> pa.ListArray:
-        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        return _each(words, lambda word: [t.id for t in tokenize(word if word.isascii() else word.translate(spelling))])
+        tokenize, known = self._tokenizer.model.tokenize, self._remembered
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(known.get, words))
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            word = words[index]
+            tokens = tokenize(word if word.isascii() else word.translate(self._spelling))
+            encoded[index] = _packed([token.id for token in tokens])
+        # The common words come first, so the later ones are those to do without.
+        if len(known) < _WORDS_REMEMBERED:
+            known.update(zip(words, encoded))
+        return _lists(encoded)
 
     def _spelt_for_model(self, letter: str) -> str:
         parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(letter))
         return "".join(part for part, _ in parts)
 
 
-def _each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.ListArray:
-    runs = (texts[first : first + _TEXTS_AT_ONCE] for first in range(0, len(texts), _TEXTS_AT_ONCE))
-    encoded = [pa.array(list(map(encode, run.to_numpy(zero_copy_only=False))), _IDS) for run in runs]
-    return pa.chunked_array(encoded, _IDS).combine_chunks()
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.uint32))
 
 
 def _joined(lists: pa.ListArray, boundaries: pa.Array) -> pa.ListArray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
+from duesbook.llm.batches import use_small_batches
 from duesbook.llm.block_max import BlockMaxIndex, SparseVector
 from duesbook.llm.expressions import text_or_empty
 from duesbook.llm.terms import Vocabulary, inverse_document_frequencies, telling_terms
@@ -115,6 +116,7 @@ def fit_toxicity(
     labels without a document, are left out. A text that is labelled several times counts once, as toxic if any label
     says so. Without examples, or without toxic ones, every text gets a score near zero.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("doc_id"), (F.col(label_col).cast("int") > 0).cast("int").alias("label"))
     examples = _examples(texts, known, max_examples)
