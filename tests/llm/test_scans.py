@@ -40,6 +40,7 @@ SECRETS = {
     "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
     "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 16),
 }
+# Pieces of addresses, numbers and credentials, all made up for the test.
 FRAGMENTS = """a@b.example _ c@ @ . .. - + +47 ( ) 1 25 255 256 007 10.0.0.1 4111111111111111 4111-1111 555 0100 å 😀
 token TOKEN api_key ApiKey passwd ſecret = : " ' AKIA EXAMPLE0 0123456789abcdef deadbeef x""".split() + [" "] * 6
 
@@ -92,6 +93,7 @@ def test_huge_runs_neither_overflow_the_stack_nor_take_for_ever(spark):
 
 
 def test_checksums_confirm_and_context_decides(spark):
+    # These numbers are made up for the test.
     kinds_by_text = {
         "pay to GB82 WEST 1234 5698 7654 32 NOW": ["iban"],
         "pay to GB82 WEST 1234 5698 7654 33 NOW": [],
@@ -114,6 +116,7 @@ def test_checksums_confirm_and_context_decides(spark):
 
 def test_the_battery_finds_generated_keys_in_every_encoding(spark):
     rng = random.Random(0)
+    # The keys are made up for the test and open nothing.
     makers = {
         "hex": lambda: rng.randbytes(20).hex().upper(),
         "base32": lambda: base64.b32encode(rng.randbytes(30)).decode(),

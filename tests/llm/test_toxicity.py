@@ -1,5 +1,7 @@
 """Toxicity: the index against dense products, and the scores against held-out labels. The insults are made up."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -35,8 +37,8 @@ def test_the_index_skips_the_blocks_that_cant_matter(monkeypatch):
     assert rows.tolist() == [3136, 3137, 3138] and len(read) <= 4
 
 
-def test_held_out_accuracy_and_calibration(spark, folders):
-    folder = folders["medium"].replace("sf0.01", "sf0.1")
+def test_held_out_accuracy_and_calibration(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels, scores = dict(given_rows(folder, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, folder)
     held_out = [(labels[r.doc_id], r.score, r.predicted) for r in scores.collect() if r.held_out and r.doc_id in labels]
     toxic, score, predicted = np.array(held_out).T
