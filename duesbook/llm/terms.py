@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duesbook.runtime import materialize
+from duesbook.llm.lookups import store
 
 STEM_LETTERS = 4
+# Repeats make a rare term telling sooner, but no single text may decide, so only so many of them count.
+MAX_USES_PER_TEXT = 3
 
 _WORD = re.compile(r"\w+")
 _STEM_MARK = "*"
@@ -32,6 +34,13 @@ def _word_counts(text: str) -> Counter:
     return counts
 
 
+def _counted_uses(text: str) -> list[str]:
+    """Each term of a text as often as it occurs, up to ``MAX_USES_PER_TEXT``."""
+    counts = _word_counts(text)
+    counts.update([word[:STEM_LETTERS] + _STEM_MARK for word in counts.elements() if len(word) > STEM_LETTERS])
+    return [term for repeat in range(MAX_USES_PER_TEXT) for term, count in counts.items() if count > repeat]
+
+
 class Vocabulary:
     """Chosen terms, numbered from 1. Term 0 counts all of a text's words, so that a vector shows their density."""
 
@@ -59,38 +68,37 @@ def telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> V
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, positive = Counter(), Counter()
+        uses, positive = Counter(), Counter()
 
         def flush() -> pa.RecordBatch:
-            counts = {"term": list(texts), "texts": list(texts.values()), "positive": [positive[t] for t in texts]}
-            texts.clear()
+            counts = {"term": list(uses), "uses": list(uses.values()), "positive": [positive[term] for term in uses]}
+            uses.clear()
             positive.clear()
             return pa.record_batch(counts)
 
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                words = _word_counts(text.as_py())
-                terms = {word[:STEM_LETTERS] + _STEM_MARK for word in words if len(word) > STEM_LETTERS}.union(words)
-                texts.update(terms)
+                terms = _counted_uses(text.as_py())
+                uses.update(terms)
                 positive.update(terms if label else ())
-                if len(texts) > _TERMS_HELD:
+                if len(uses) > _TERMS_HELD:
                     yield flush()
-        if texts:
+        if uses:
             yield flush()
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
-    counts = materialize(
+    counts = store(
         examples.select("text", "label")
-        .mapInArrow(count, "term string, texts long, positive long")
+        .mapInArrow(count, "term string, uses long, positive long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
+        .agg(F.sum("uses").alias("uses"), F.sum("positive").alias("positive"))
     )
-    share = counts.agg(F.sum("positive") / F.sum("texts")).first()[0] or 0.0
-    texts, positive = F.col("texts"), F.col("positive")
-    evidence = surprise(positive, texts * share) + surprise(texts - positive, texts * (1 - share))
-    chosen = counts.where((positive > texts * share) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
+    share = counts.agg(F.sum("positive") / F.sum("uses")).first()[0] or 0.0
+    uses, positive = F.col("uses"), F.col("positive")
+    evidence = surprise(positive, uses * share) + surprise(uses - positive, uses * (1 - share))
+    chosen = counts.where((positive > uses * share) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
     return Vocabulary([row.term for row in chosen.limit(max_terms).collect()])
 
 

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from duesbook.llm.batches import use_small_batches
 from duesbook.llm.block_max import BlockMaxIndex, SparseVector
 from duesbook.llm.expressions import text_or_empty
+from duesbook.llm.lookups import store
 from duesbook.llm.terms import Vocabulary, inverse_document_frequencies, telling_terms
-from duesbook.runtime import materialize
 
 THRESHOLD = 0.3
 
@@ -110,7 +110,7 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` distinct labelled texts, drawn by hash. IDF is counted over all of ``docs``.
+    """Learn from at most ``max_examples`` labelled documents, drawn by hash. IDF is counted over all of ``docs``.
 
     A term is kept if its G-statistic is ``min_evidence`` or more, up to the best ``max_terms``. Null labels, and
     labels without a document, are left out. A text that is labelled several times counts once, as toxic if any label
@@ -139,8 +139,8 @@ def fit_toxicity(
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts with ``doc_id``, ``label`` and whether the text ``calibrates``."""
-    drawn = materialize(
+    """The distinct texts of at most ``limit`` labelled ids, with ``doc_id``, ``label`` and ``calibrates``."""
+    drawn = store(
         labels.dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
@@ -148,7 +148,7 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    return materialize(
+    return store(
         texts.join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
@@ -165,7 +165,7 @@ def _entries(examples: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, limit
         return pa.array([tuple(tf_idf(*vocabulary.count(text.as_py()), idf)) for text in texts], fields)
 
     heaviest = F.array_max(F.slice(F.arrays_zip("weights", "terms"), 2, len(vocabulary.terms)))
-    entries = materialize(
+    entries = store(
         examples.withColumn("vector", vectors("text"))
         .groupBy("vector.terms", "vector.weights")
         .agg(
