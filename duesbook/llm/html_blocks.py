@@ -52,11 +52,11 @@ _GROUPINGS = set("blockquote dl figure hgroup li ol table tbody tfoot thead tr u
 _FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 # Words in class names, ids and roles that mark the furniture of a page, and its content.
 _FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer
+    gdpr login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags
+    toolbar topbar widget""".split()
 )
 _CONTENT_NAMES = set("article content entry main post prose story".split())
 
