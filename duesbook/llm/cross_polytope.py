@@ -37,6 +37,7 @@ class HashTables:
 
         The chance of one table is measured on random pairs at just that cosine. Closer pairs collide more often.
         """
+        probes = min(probes, _AXES_TRIED**_PROBED_HASHES)
         single = cls(width, 1, max(1, math.ceil(math.log(max(cells, 1), 2 * width))), probes, seed)
         trials = max(64, _TRIAL_VALUES // width)
         vectors, aside = np.random.default_rng(seed).standard_normal((2, trials, width))

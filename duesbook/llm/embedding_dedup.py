@@ -7,7 +7,6 @@ has, and a spanning forest of them, without ever emitting the pairs.
 """
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -141,15 +140,26 @@ def _link_summary(group: pa.Table, plan: HashTables, table: int, threshold: floa
     nodes, copies, tiles = (group[name].to_numpy() for name in ("node", "copies", "tile"))
     low, high = (np.flatnonzero(tiles == group[name][0].as_py()) for name in ("low_tile", "high_tile"))
     norms, links = np.linalg.norm(vectors, axis=1), np.zeros(len(nodes), np.int64)
-    buckets = cache(lambda table: plan.buckets(vectors, table))
+    earlier, is_hashed = np.empty((table, len(nodes), plan.probes), np.int64), np.zeros(len(nodes), bool)
+
+    def close(a: np.ndarray, b: np.ndarray) -> Links:
+        is_close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= threshold
+        return a[is_close], b[is_close]
+
+    def new(a: np.ndarray, b: np.ndarray) -> Links:
+        """The pairs that collide in no earlier table. A row is hashed for those when it is first asked about."""
+        rows = np.union1d(a[~is_hashed[a]], b[~is_hashed[b]])
+        is_hashed[rows] = True
+        for number, buckets in enumerate(earlier):
+            if len(rows):
+                buckets[rows] = plan.buckets(vectors[rows], number)
+            a, b = apart(buckets, a, b)
+        return a, b
 
     def verified() -> Iterator[Links]:
-        for a, b in _candidates(buckets(table), low, high, _VALUES_AT_ONCE // plan.width):
-            for earlier in range(table):
-                if len(a):
-                    a, b = apart(buckets(earlier), a, b)
-            close = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= threshold
-            a, b = a[close], b[close]
+        for a, b in _candidates(plan.buckets(vectors, table), low, high, _VALUES_AT_ONCE // plan.width):
+            # Chance collisions are seldom close, and the pairs of a crowd are seldom new.
+            a, b = new(*close(a, b)) if len(a) < len(nodes) else close(*new(a, b))
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             yield a, b
