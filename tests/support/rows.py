@@ -1,6 +1,6 @@
 """Building and comparing small tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -55,6 +55,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def watch_plans(monkeypatch, module, writer: str) -> dict[str, list[str]]:
+    """From now on, the plans of the tables that a module's ``writer`` is given, by the folder they go to."""
+    plans, write = defaultdict(list), getattr(module, writer)
+
+    def note_and_write(df: DataFrame, folder: str, *arguments):
+        plans[folder].append(physical_plan(df))
+        return write(df, folder, *arguments)
+
+    monkeypatch.setattr(module, writer, note_and_write)
+    return plans
+
+
 def money(amount: float | str | None) -> Decimal | None:
     return None if amount is None else Decimal(str(amount))
 

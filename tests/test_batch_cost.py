@@ -21,7 +21,8 @@ EDIT, SECOND_PAYMENT = change(1, 1, "upsert", ONE, member_type="Veteran"), messa
 
 
 @pytest.fixture(scope="module")
-def spark(spark):
+def session(spark):
+    """A session that cuts even tiny stored tables into buckets."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set(STORED_BUCKET_BYTES.name, 2000)
@@ -29,13 +30,13 @@ def spark(spark):
 
 
 @pytest.fixture
-def members(spark):
-    return frame(spark, MEMBERS, map(member, NUMBERS))
+def members(session):
+    return frame(session, MEMBERS, map(member, NUMBERS))
 
 
 @pytest.fixture
-def news(spark, tmp_path):
-    return Tables(spark, write_tables(tmp_path / "news", member_changes=[EDIT], payment_feed=[SECOND_PAYMENT]))
+def news(session, tmp_path):
+    return Tables(session, write_tables(tmp_path / "news", member_changes=[EDIT], payment_feed=[SECOND_PAYMENT]))
 
 
 @contextmanager
@@ -51,41 +52,41 @@ def other_buckets_garbled(folder):
         path.write_bytes(content)
 
 
-def test_the_stored_reconciliation(spark, tmp_path, members):
-    books = StoredReconciliation(spark, str(tmp_path), frame(spark, FEES, GOLDEN_FEES), AS_OF)
-    books.open(members, frame(spark, PAYMENTS, map(payment, NUMBERS)))
+def test_the_stored_reconciliation(session, tmp_path, members):
+    books = StoredReconciliation(session, str(tmp_path), frame(session, FEES, GOLDEN_FEES), AS_OF)
+    books.open(members, frame(session, PAYMENTS, map(payment, NUMBERS)))
     with other_buckets_garbled(tmp_path):
-        books.apply(frame(spark, MEMBER_CHANGES, [EDIT]), frame(spark, PAYMENT_FEED))
+        books.apply(frame(session, MEMBER_CHANGES, [EDIT]), frame(session, PAYMENT_FEED))
     assert bag(books.read().select("member_id", "wrong_type")) == bag((number, number == ONE) for number in NUMBERS)
 
 
-def test_the_type_history(spark, tmp_path, members):
-    history = StoredTypeHistory(spark, str(tmp_path))
+def test_the_type_history(session, tmp_path, members):
+    history = StoredTypeHistory(session, str(tmp_path))
     history.open(members)
     with other_buckets_garbled(tmp_path):
-        history.apply(frame(spark, MEMBER_CHANGES, [EDIT]))
+        history.apply(frame(session, MEMBER_CHANGES, [EDIT]))
     assert column(history.read(), "member_id") == sorted([*NUMBERS, ONE])
 
 
-def test_the_headcount(spark, tmp_path, members, news):
-    job = TypeHeadcount(spark, f"{tmp_path}/job", members)
+def test_the_headcount(session, tmp_path, members, news):
+    job = TypeHeadcount(session, f"{tmp_path}/job", members)
     with other_buckets_garbled(tmp_path):
         job.catch_up(news.stream("member_changes"))
     assert bag(job.read()) == bag([("Senior", 200, 199), ("Veteran", 0, 1)])
 
 
-def test_sole_payments(spark, tmp_path):
-    job = SolePayments(spark, f"{tmp_path}/job")
-    job.clean.open(frame(spark, job.SCHEMA, [message(number, 0, number) for number in NUMBERS]))
-    update = frame(spark, table(job.SCHEMA, repeated=BOOLEAN), [SECOND_PAYMENT, dict(member_id=ONE, repeated=True)])
+def test_sole_payments(session, tmp_path):
+    job = SolePayments(session, f"{tmp_path}/job")
+    job.clean.open(frame(session, job.SCHEMA, [message(number, 0, number) for number in NUMBERS]))
+    update = frame(session, table(job.SCHEMA, repeated=BOOLEAN), [SECOND_PAYMENT, dict(member_id=ONE, repeated=True)])
     with other_buckets_garbled(tmp_path):
         job.store(update, batch=1)
     assert column(job.rejected.read(), "message_id") == [ONE, 500]
 
 
-def test_unknown_payers(spark, tmp_path, news):
-    job = UnknownPayers(spark, f"{tmp_path}/job", news.members)
-    job.unknown.open(frame(spark, job.SCHEMA, [message(number, 0, number) for number in NUMBERS]))
+def test_unknown_payers(session, tmp_path, news):
+    job = UnknownPayers(session, f"{tmp_path}/job", news.members)
+    job.unknown.open(frame(session, job.SCHEMA, [message(number, 0, number) for number in NUMBERS]))
     with other_buckets_garbled(tmp_path):
         job.start(news.stream("payment_feed"), news.stream("member_changes")).awaitTermination()
     assert column(job.matched.read(), "message_id") == [ONE, 500]

@@ -13,7 +13,7 @@ from duesbook.sources.cells import column_letters
 from duesbook.sources.exports import read_workbooks, write_quarantine, write_workbooks
 from duesbook.sources.sheets import scan_sheet
 from tests.support import workbooks
-from tests.support.rows import bag, column, frame, money, physical_plan
+from tests.support.rows import bag, column, frame, money, watch_plans
 
 
 def sheets_in(folder):
@@ -65,10 +65,9 @@ def test_the_number_of_files_follows_the_rows_and_not_the_partitions(spark, tmp_
 
 
 def test_rows_are_rendered_and_written_from_their_stored_splits(spark, tmp_path, monkeypatch):
-    plans = []
-    monkeypatch.setattr(exports, "write_lines", lambda lines, *_: plans.append(physical_plan(lines)))
-    write_workbooks(spark.range(50_000, numPartitions=5), f"{tmp_path}/out.xlsx")
-    assert "Exchange" not in plans[0] and "Sort" not in plans[0]
+    plans = watch_plans(monkeypatch, exports, "write_lines")
+    plan = plans[write_workbooks(spark.range(50_000, numPartitions=5), f"{tmp_path}/out.xlsx")][0]
+    assert "Exchange" not in plan and "Sort" not in plan
 
 
 def test_scanning_a_target_gives_its_current_edition_only(spark, tmp_path):

@@ -22,7 +22,7 @@ from duesbook.sources.sheets import scan_sheet
 from duesbook.specs import has_spec
 from tests.support import workbooks as plain
 from tests.support.books import GOLDEN_FEES, GOLDEN_MEMBERS, GOLDEN_PAYMENTS
-from tests.support.rows import AS_OF, at, bag, column, frame, member, physical_plan, write_tables
+from tests.support.rows import AS_OF, at, bag, column, frame, member, watch_plans, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -195,13 +195,7 @@ def test_a_club_gets_its_whole_rows_back_in_its_own_order(spark, tmp_path, monke
     sheets = plain.club_sheets(members, [*payments, [8, 5, 2024, "i går", "<kontant>", date(2024, 3, 1)]], GOLDEN_FEES)
     sheets["Betalinger"][0] = [*plain.HEADERS["Betalinger"], "Merknad", "Annet"]
     (tmp_path / "_club.xlsx").write_bytes(plain.build(sheets))
-    plans, write_lines = [], reconcile.write_lines
-
-    def note_plan_and_write(lines, *arguments):
-        plans.append(physical_plan(lines))
-        write_lines(lines, *arguments)
-
-    monkeypatch.setattr(reconcile, "write_lines", note_plan_and_write)
+    plans = watch_plans(monkeypatch, reconcile, "write_lines")
     run = reconcile_workbook_folder(spark, f"{tmp_path}/_club.xlsx", f"{tmp_path}/out", AS_OF)
     sent = {path.stem: plain.read(path.read_bytes())["Sheet1"] for path in Path(run.folder).glob("accepted/*/*.xlsx")}
     assert [row["C"] for row in sent["result"].values()] == ["Medlemsnummer", 3, 1, 2]
@@ -210,7 +204,8 @@ def test_a_club_gets_its_whole_rows_back_in_its_own_order(spark, tmp_path, monke
         {"A": 9, "B": "ni hundre", "C": 2024, "F": 2.5},
         {"A": 8, "B": 5, "C": 2024, "D": "i går", "E": "<kontant>", "F": date(2024, 3, 1)},
     ]
-    assert all("<c r=" not in plan[plan.index("Sort [") :] for plan in plans)
+    below_the_sorts = [plan[plan.index("Sort [") :] for plan in plans[f"{run.folder}/accepted"]]
+    assert ["<c r=" in plan for plan in below_the_sorts] == [False] * 4
 
 
 @pytest.mark.parametrize(
