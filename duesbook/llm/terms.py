@@ -64,7 +64,8 @@ class Vocabulary:
 def telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> Vocabulary:
     """The terms that are most surely commoner in the ``text`` of examples with ``label`` 1, by the G-test.
 
-    A term is expected in those texts as often as any term is, which allows for their length.
+    A term is expected in those texts as often as any term is, which allows for their length. A word is left out if its
+    stem tells more, since its rare forms would only set apart texts that say the same.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,9 @@ def telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> V
     uses, positive = F.col("uses"), F.col("positive")
     evidence = surprise(positive, uses * share) + surprise(uses - positive, uses * (1 - share))
     chosen = counts.where((positive > uses * share) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
-    return Vocabulary([row.term for row in chosen.limit(max_terms).collect()])
+    told = dict(chosen.select("term", evidence).limit(max_terms).collect())
+    by_stem = {term: told.get(term[:STEM_LETTERS] + _STEM_MARK, 0) for term in told if len(term) > STEM_LETTERS}
+    return Vocabulary([term for term in told if told[term] >= by_stem.get(term, 0)])
 
 
 def inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
