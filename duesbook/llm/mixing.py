@@ -6,7 +6,8 @@ deadline, so that after any number t of slots a source has had less than one blo
 
 Weights are whole quotas of slots in a period, after which the schedule repeats. Earliest-deadline-first is sequential,
 but it only has to run through one period, however large the corpus. Each document then finds its slot from its rank
-in its source, and ranks are counted in hash buckets, so that a large source is no burden to any task.
+in its source, and ranks are counted in hash buckets, so that a large source is no burden to any task. A bucket that
+one id or one repeated row crowds is counted in finer cells.
 
 Everything is built-in DataFrame functions.
 """
@@ -17,16 +18,17 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from duesbook.llm.expressions import bind
-from duesbook.llm.lookups import partitions_for, store
-from duesbook.runtime import materialize, shuffle_partitions
+from duesbook.llm.lookups import compact, partitions_for, store
+from duesbook.runtime import materialize, materialize_with, shuffle_partitions
+from duesbook.settings import HOT_KEY_MIN_ROWS
 
 # The most slots in a period. It sets how fine the weights are, and bounds the table of quotas, which is broadcast.
 MAX_PERIOD = 4096
 
 _POOLED_LANE = -1
+_BUCKET = ["lane", "bucket"]
 
 
 def given_quotas(spark: SparkSession, weights: Mapping[str | None, float], others: float = 0.0) -> DataFrame:
@@ -120,7 +122,7 @@ def mix_sources(
 ) -> DataFrame:
     """The rows that ``schedule_sources`` selects, in its order, with all their columns, whatever those are called.
 
-    Rows that tie on their id are ordered by their other text and number columns.
+    Rows that tie on their id are ordered by a hash of all their values.
     """
     scheduled, length = _scheduled(docs, F.struct("*"), quotas, block_size, seed, id_col, source_col)
     # Positions have no gaps, so equal stretches need no sampling pass over the texts, as a sort would.
@@ -134,7 +136,6 @@ def _scheduled(
 ) -> tuple[DataFrame, int]:
     """Each ``row`` with its place in the mix, and the number of rows that the mix has."""
     lanes = materialize(_lanes(quotas))
-    bucket_bits = (8 * shuffle_partitions(docs.sparkSession)).bit_length()
     rows = (
         docs.select(
             row.alias("row"),
@@ -142,24 +143,17 @@ def _scheduled(
             F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 1).alias("draw"),
         )
         .join(F.broadcast(lanes.where("NOT pooled")), F.equal_null("own_source", "source"), "left")
-        .select(
-            "row",
-            "draw",
-            F.coalesce("lane", F.lit(_POOLED_LANE)).alias("lane"),
-            F.shiftright("draw", 63 - bucket_bits).alias("bucket"),
-        )
+        .select("row", "draw", F.coalesce("lane", F.lit(_POOLED_LANE)).alias("lane"))
     )
-    buckets = store(rows.groupBy("lane", "bucket").count())
+    ranked, supplies = _ranked(rows)
 
-    supplies = buckets.groupBy("lane").agg(F.sum("count").alias("supply"))
     first_unfilled = _slot(_div(F.coalesce("supply", F.lit(0)), F.lit(block_size)))
     active = lanes.where("quota > 0").select("lane", "quota", "period", "slots")
     end = active.join(supplies, "lane", "left").agg(F.min(first_unfilled)).first()[0] or 0
 
     block, slot, quota, period = F.col("block"), F.col("slot"), F.col("quota"), F.col("period")
     placed = (
-        _ranked(rows, buckets)
-        .join(F.broadcast(active), "lane", "left")
+        ranked.join(F.broadcast(active), "lane", "left")
         .withColumn("block", _div(F.col("rank"), F.lit(block_size)))
         .withColumn("slot", _slot(block))
         .select(
@@ -176,14 +170,42 @@ def _scheduled(
     return placed, end * block_size
 
 
-def _ranked(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add ``rank`` in the lane, from 0: the rows of the lane's earlier buckets, and the earlier rows of this one."""
-    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("count")
-    fields = rows.schema["row"].dataType
-    ties = [F.col("row")[field.name] for field in fields if isinstance(field.dataType, (StringType, NumericType))]
-    within = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw", *ties)) - 1
-    openings = buckets.select("lane", "bucket", earlier.alias("opening"))
-    return rows.join(openings, ["lane", "bucket"]).withColumn("rank", F.col("opening") + within)
+def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``rank`` in the lane, from 0, by draw and then by content; and each lane's ``supply``."""
+    spark = rows.sparkSession
+    low_bits = 63 - (8 * shuffle_partitions(spark)).bit_length()
+    rows = rows.withColumns({"bucket": F.shiftright("draw", low_bits), "tie": F.xxhash64(F.col("row").cast("string"))})
+    buckets, sizes = materialize_with(compact(rows.groupBy(_BUCKET).count()), most=F.max("count"), all=F.sum("count"))
+    supplies = buckets.groupBy("lane").agg(F.sum("count").alias("supply"))
+    openings = buckets.select(*_BUCKET, _rows_before(["lane"], ["bucket"]).alias("opening"))
+
+    def rank(members: DataFrame, opened: DataFrame) -> DataFrame:
+        key = opened.drop("opening").columns
+        within = F.row_number().over(Window.partitionBy(key).orderBy("draw", "tie")) - 1
+        return members.join(opened, key).select("row", "lane", (F.col("opening") + within).alias("rank"))
+
+    fair_share = max(HOT_KEY_MIN_ROWS.of(spark), (sizes["all"] or 0) / shuffle_partitions(spark))
+    if (sizes["most"] or 0) <= fair_share:
+        return rank(rows, openings), supplies
+
+    # Fewer buckets than there are partitions can hold more than a partition's share.
+    crowded = F.broadcast(buckets.where(F.col("count") > fair_share).select(_BUCKET))
+    # Only their input partition parts identical rows. It is stored, so that counting and ranking see the same one.
+    finer = {"slice": F.shiftright("tie", low_bits), "part": F.spark_partition_id()}
+    crowds = materialize(rows.join(crowded, _BUCKET, "left_semi").withColumns(finer))
+    cells = _subdivided(_subdivided(openings, crowds, ["draw", "slice"]), crowds, ["tie", "part"])
+    return rank(rows.join(crowded, _BUCKET, "left_anti"), openings).union(rank(crowds, cells)), supplies
+
+
+def _subdivided(openings: DataFrame, rows: DataFrame, by: list[str]) -> DataFrame:
+    """From the first rank of each group of ``rows``, that of each of its subgroups ``by`` some more columns."""
+    key = openings.drop("opening").columns
+    counted = rows.groupBy(*key, *by).count().join(openings, key)
+    return counted.select(*key, *by, (F.col("opening") + _rows_before(key, by)).alias("opening"))
+
+
+def _rows_before(group: list[str], order: list[str]) -> Column:
+    return F.sum("count").over(Window.partitionBy(group).orderBy(order)) - F.col("count")
 
 
 def _lanes(quotas: DataFrame) -> DataFrame:

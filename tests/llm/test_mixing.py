@@ -5,9 +5,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from duesbook.llm import mixing, queries
 from duesbook.llm.mixing import given_quotas, mix_sources, schedule_sources, tempered_quotas
+from duesbook.settings import HOT_KEY_MIN_ROWS
 from tests.llm.support import assert_runs_no_python, documents, odd_rows, with_clashing_columns
 from tests.support.rows import bag
 
@@ -73,6 +75,27 @@ def test_the_mix_is_the_schedule_however_the_rows_are_partitioned(spark, shuffli
     assert bag((row.doc_id, row.text) for row in stored if row.source == "a") == bag(odd_rows())
 
 
+def test_a_crowded_id_is_ranked_in_many_tasks_and_in_the_same_order(spark):
+    """A third of the rows have no id, and another third are one row over and over."""
+
+    def lopsided(session):
+        doc_id = F.expr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END").alias("doc_id")
+        text = F.expr("IF(id % 3 = 1, 'again', string(id))").alias("text")
+        docs = session.range(1800, numPartitions=24).select(doc_id, text, F.lit("web").alias("source"))
+        return docs, given_quotas(session, {"web": 1})
+
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_KEY_MIN_ROWS.name, 2)
+    # As on large tables, nothing is broadcast unasked and no partitions are merged.
+    splitting.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert mix_sources(*lopsided(splitting)).collect() == mix_sources(*lopsided(spark)).collect()
+
+    rows = selected_in_order(schedule_sources(*lopsided(splitting)).withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 1800
+    assert max(Counter((row.task, row.doc_id) for row in rows).values()) < 300
+
+
 def test_the_sample_documents(spark, folders):
     schedule = queries.source_schedule(spark, folders["medium"])
     rows = selected_in_order(schedule)
