@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duesbook import operators as ops
 from duesbook.functions.dates import age_on, is_valid_date
 from duesbook.functions.money import total
+from duesbook.plans.reconciliation.reconcile import fold_by_number
 from duesbook.schemas import MISSING
 
 
@@ -16,18 +17,20 @@ def payer_outcomes(members: DataFrame, fees: DataFrame, payments: DataFrame, as_
 
     They can be decided per number, since either it has one payment or all of them are dropped alike.
     """
-    number = F.coalesce("member_id", F.lit(MISSING)).alias("number")
-    payers = ops.one_row_per_key(payments.select("member_id", "period"), "member_id", "payment_rows")
+    number, raw_number = F.col("member_id").alias("number"), F.when(~F.col("is_blank"), F.col("member_id"))
+    payers = fold_by_number(payments.select("member_id", "period")).select(
+        number, raw_number.alias("member_id"), "period", F.col("rows").alias("payment_rows")
+    )
     births = ops.parse_date(members.select("member_id", "birth_date"), "birth_date")
-    is_rated = (F.col("member_rows") == 1) & is_valid_date(F.col("birth_date"), as_of)
-    holders = ops.one_row_per_key(births, "member_id", "member_rows").select(
+    is_rated = (F.col("rows") == 1) & is_valid_date(F.col("birth_date"), as_of)
+    holders = fold_by_number(births).select(
         number,
-        F.col("member_id").alias("holder_id"),
-        "member_rows",
+        raw_number.alias("holder_id"),
+        F.col("rows").alias("member_rows"),
         F.when(is_rated, age_on("birth_date", as_of)).alias("age"),
     )
     # A missing number and a typed -1 are counted apart but match each other, so a payer can meet two holders.
-    met = payers.select("*", number).fillna(MISSING, ["period"]).join(holders, "number", "left")
+    met = payers.fillna(MISSING, ["period"]).join(holders, "number", "left")
     schedule = ops.FeeSchedule(ops.fill_missing(fees))
 
     def any_holder(condition: Column) -> Column:

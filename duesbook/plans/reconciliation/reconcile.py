@@ -148,15 +148,25 @@ def _sole_payments(payments: DataFrame, key: list[str]) -> DataFrame:
     """The payments whose raw ``key`` occurs once, under their cleaned number."""
     if "member_id" not in key:
         return _numbered(ops.unique_rows(payments, key))
-    others = [name for name in payments.columns if name not in key]
+    return fold_by_number(payments, key).where("rows = 1").drop("rows", "is_blank")
 
-    def folded(wanted: Column) -> Column:
+
+def fold_by_number(df: DataFrame, key: Sequence[str] = ONCE_EVER) -> DataFrame:
+    """One row per raw ``key``, under its cleaned number, with its count of ``rows`` and the other columns' maxima.
+
+    ``is_blank`` tells a missing number from a typed -1. The two are counted side by side in one group, so the result
+    is partitioned by the cleaned key, and a join on that needn't shuffle it again.
+    """
+    others = [name for name in df.columns if name not in key]
+
+    def folded(is_blank: bool) -> Column:
+        wanted = F.col("is_blank") == is_blank
         values = [F.max(F.when(wanted, F.col(name))).alias(name) for name in others]
-        return F.struct(F.count_if(wanted).alias("rows"), *values)
+        return F.struct(F.lit(is_blank).alias("is_blank"), F.count_if(wanted).alias("rows"), *values)
 
-    flagged = _numbered(payments.withColumn("is_blank", F.col("member_id").isNull()))
-    both = flagged.groupBy(*key).agg(F.array(folded(F.col("is_blank")), folded(~F.col("is_blank"))).alias("both"))
-    return both.select(*key, F.inline("both")).where("rows = 1").drop("rows")
+    flagged = _numbered(df.withColumn("is_blank", F.col("member_id").isNull()))
+    both = flagged.groupBy(*key).agg(F.array(folded(True), folded(False)).alias("both"))
+    return both.select(*key, F.inline("both")).where("rows > 0")
 
 
 def matching_numbers(number: str) -> Column:

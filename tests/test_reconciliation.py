@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesbook.catalog import QUERIES
+from duesbook.plans.audit.dispositions import payer_outcomes
 from duesbook.plans.reconciliation.job import ReconciliationRun, read_outputs, run_reconciliation
 from duesbook.plans.reconciliation.reconcile import ONCE_PER_PERIOD, OUTPUTS, reconcile
 from duesbook.schemas import FEES, MEMBERS, PAYMENTS, SHEET_HEADERS
+from duesbook.sources.tables import Tables
 from tests.support.books import GOLDEN_FEES, GOLDEN_MEMBERS, GOLDEN_PAYMENTS
 from tests.support.rows import AS_OF, arrow_table, bag, column, fee, frame, member, payment, physical_plan
 
@@ -130,3 +132,10 @@ def test_the_plan_for_large_tables_stays_in_the_jvm_and_broadcasts_only_the_fees
     assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("gettimestamp") == 1
     assert not any(slow in plan for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window"))
+
+
+def test_the_audit_of_large_tables_shuffles_each_of_them_once(shuffling_spark, folders):
+    tables = Tables(shuffling_spark, folders["small"])
+    plan = physical_plan(payer_outcomes(tables.members, tables.fees, tables.payments, AS_OF))
+    assert plan.count("Exchange hashpartitioning(member_id") == 2
+    assert "Exchange hashpartitioning(number" not in plan
