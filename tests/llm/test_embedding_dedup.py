@@ -53,7 +53,9 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     assert hadamard(np.eye(16)).tolist() == signs
 
 
-def test_odd_vectors_and_ids(spark):
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_odd_vectors_and_ids(request, session):
+    spark = request.getfixturevalue(session)
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (21, [1e300, -0.0]), (None, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0])]
     rows += [(23, [0.0, 1.0]), (23, [0.0, 1.0]), (None, [-1.0])]

@@ -61,7 +61,9 @@ def test_the_trees_prune_nearly_all_comparisons():
     assert sum(len(leaf) ** 2 for tree in trees for _, split, leaf in tree if not split) < 0.02 * len(points) ** 2
 
 
-def test_groups_and_survivors_among_edited_copies_and_odd_rows(spark):
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_groups_and_survivors_among_edited_copies_and_odd_rows(request, session):
+    spark = request.getfixturevalue(session)
     rows = [(n, f"{prose(n % 10, 400)} {prose(n, n % 7)}") for n in range(80)] + [(80, "One"), (81, "one two")]
     rows += odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
