@@ -24,7 +24,7 @@ from duesbook.llm.lookups import compact, partitions_for, store
 from duesbook.runtime import materialize, materialize_with, shuffle_partitions
 from duesbook.settings import HOT_KEY_MIN_ROWS
 
-# The most slots in a period. It sets how fine the weights are, and bounds the table of quotas, which is broadcast.
+# The most slots in a period of given weights. It sets how fine they are.
 MAX_PERIOD = 4096
 
 _POOLED_LANE = -1
@@ -58,8 +58,8 @@ def tempered_quotas(
     """Quotas by which large sources weigh less than in the corpus.
 
     A source's weight follows its size to the power ``1 / temperature``. A small source would then run dry early and end
-    the mix, so its weight is held to what it can supply for a mix of about ``min_share`` of the documents. Sources too
-    small for one slot per period are pooled, and share a quota.
+    the mix, so its weight is held to what it can supply for a mix of about ``min_share`` of the documents. Every source
+    has a quota of its own: the number of documents that it is to supply.
     """
     if temperature < 1 or not 0 < min_share <= 1:
         raise ValueError("the temperature must be 1 or more, and the share between 0 and 1")
@@ -76,17 +76,13 @@ def tempered_quotas(
     plan = (
         sources.groupBy("n")
         .count()
-        .select(((budget - used_up) / open_weight).alias("level"), F.ceil(budget / MAX_PERIOD).alias("periods"))
-        .agg(F.max("level").alias("level"), F.max("periods").alias("periods"))
+        .select(((budget - used_up) / open_weight).alias("level"))
+        .agg(F.max("level").alias("level"))
         .first()
     )
 
-    slots = F.round(F.least(F.col("n"), weight * (plan.level or 0)) / (plan.periods or 1), 9)
-    return (
-        sources.select(F.when(slots >= 1, F.col("source")).alias("source"), (slots < 1).alias("pooled"), "n")
-        .groupBy("source", "pooled")
-        .agg(F.floor(F.round(F.sum(slots), 6)).alias("quota"))
-    )
+    target = F.round(F.least(F.col("n"), weight * (plan.level or 0)), 6)
+    return sources.select("source", F.lit(False).alias("pooled"), F.greatest(F.ceil(target), F.lit(1)).alias("quota"))
 
 
 def schedule_sources(

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from duesbook.llm import mixing, queries
+from duesbook.llm import queries
 from duesbook.llm.mixing import given_quotas, mix_sources, schedule_sources, tempered_quotas
 from duesbook.settings import HOT_KEY_MIN_ROWS
 from tests.llm.support import assert_runs_no_python, documents, odd_rows, with_clashing_columns
@@ -55,12 +55,19 @@ def test_tempered_weights_shrink_a_large_source_and_use_up_a_small_one(spark):
     assert 204 <= mix_sources(docs, quotas).count() < 204 * 5 / 4
 
 
-def test_tiny_sources_share_a_lane_and_dont_cut_the_mix_short(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
-    docs = corpus(spark, {"a": 600, "b": 300} | {f"tiny {n}": 1 for n in range(100)})
+def test_tiny_sources_keep_their_own_weights_and_dont_cut_the_mix_short(spark):
+    sizes = {"a": 600, "b": 300} | {f"tiny {n}": 1 for n in range(100)}
+    docs = corpus(spark, sizes)
     rows = selected_in_order(schedule_sources(docs, tempered_quotas(docs, temperature=1, min_share=1)))
     assert len(rows) == 1000
-    assert_pfair([row.source[0] for row in rows], {"a": Fraction(6, 10), "b": Fraction(3, 10), "t": Fraction(1, 10)})
+    assert_pfair([row.source for row in rows], {source: Fraction(size, 1000) for source, size in sizes.items()})
+
+
+def test_a_rare_source_beside_large_ones_is_used_in_full(spark):
+    docs = corpus(spark, {"a": 3000, "b": 3000, "rare": 1})
+    rows = selected_in_order(schedule_sources(docs, tempered_quotas(docs)))
+    assert [row.target_weight for row in rows if row.source == "rare"] == [pytest.approx(1 / 4801, rel=1e-6)]
+    assert len(rows) >= 4801
 
 
 def test_the_mix_is_the_schedule_however_the_rows_are_partitioned(spark, shuffling_spark):
