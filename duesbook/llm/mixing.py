@@ -4,10 +4,9 @@ A source's documents are shuffled by a hash and cut into blocks. With weight w,
 slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slot goes to the released block with the earliest
 deadline, so that after any number t of slots a source has had less than one block more or fewer than w * t.
 
-Weights are whole quotas of slots in a period, after which the schedule repeats. Earliest-deadline-first is sequential,
-but it only has to run through one period, however large the corpus. Each document then finds its slot from its rank
-in its source, and ranks are counted in hash buckets, so that a large source is no burden to any task. A bucket that
-one id or one repeated row crowds is counted in finer cells.
+Every source is scheduled by its own weight, however small, and ``pfair`` fills the slots in many tasks. Each document
+then finds its slot from its rank in its source, and ranks are counted in hash buckets, so that a large source is no
+burden to any task. A bucket that one id or one repeated row crowds is counted in finer cells.
 
 Everything is built-in DataFrame functions.
 """
@@ -19,33 +18,35 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duesbook.llm.expressions import bind
-from duesbook.llm.lookups import compact, partitions_for, store
+from duesbook.llm.lookups import StoredLookup, compact, partitions_for, store
+from duesbook.llm.pfair import deadline, div, fill_slots, release
+from duesbook.operators.joins import is_broadcast_size
 from duesbook.runtime import materialize, materialize_with, shuffle_partitions
 from duesbook.settings import HOT_KEY_MIN_ROWS
 
-# The most slots in a period of given weights. It sets how fine they are.
-MAX_PERIOD = 4096
+# Quotas are whole numbers whose sum fits a long. A target with a fraction counts in so many parts of a document.
+_DOCUMENT_PARTS = 10**6
+_LONG_RANGE = 2**62
 
-_POOLED_LANE = -1
+_NO_LANE = -1
 _BUCKET = ["lane", "bucket"]
 
 
 def given_quotas(spark: SparkSession, weights: Mapping[str | None, float], others: float = 0.0) -> DataFrame:
     """Quotas for relative ``weights`` by source. All sources that aren't named share the weight ``others``.
 
-    Weights that need a period of over ``MAX_PERIOD`` slots to be met exactly are rounded down to fit one.
+    The quotas are in exact proportion if longs can hold that, and else rounded up to the next 2 ** -62 of their sum.
     """
-    shares = [Fraction(weight).limit_denominator(10**9) for weight in [*weights.values(), others]]
+    shares = [_as_fraction(weight) for weight in [*weights.values(), others]]
     if min(shares) < 0 or not any(shares):
         raise ValueError("weights can't be negative, and one must be positive")
     whole = sum(shares)
-    period = min(math.lcm(*[(share / whole).denominator for share in shares]), MAX_PERIOD)
+    period = min(math.lcm(*[(share / whole).denominator for share in shares]), _LONG_RANGE)
     lanes = [
         F.struct(
             F.lit(source).cast("string").alias("source"),
             F.lit(i == len(weights)).alias("pooled"),
-            F.lit(math.floor(share / whole * period)).cast("long").alias("quota"),
+            F.lit(math.ceil(share / whole * period)).cast("long").alias("quota"),
         )
         for i, (source, share) in enumerate(zip([*weights, None], shares))
     ]
@@ -59,7 +60,7 @@ def tempered_quotas(
 
     A source's weight follows its size to the power ``1 / temperature``. A small source would then run dry early and end
     the mix, so its weight is held to what it can supply for a mix of about ``min_share`` of the documents. Every source
-    has a quota of its own: the number of documents that it is to supply.
+    has a quota of its own: the documents that it is to supply, counted to a millionth where they aren't whole.
     """
     if temperature < 1 or not 0 < min_share <= 1:
         raise ValueError("the temperature must be 1 or more, and the share between 0 and 1")
@@ -73,16 +74,24 @@ def tempered_quotas(
     budget = F.ceil(min_share * F.sum(supply).over(Window.partitionBy()))
     used_up = F.sum(supply).over(by_size) - supply
     open_weight = F.sum(weight * F.col("count")).over(Window.orderBy(F.desc("n")))
+    # Until the smallest source is used up, the level changes no weight. From there on, every target is 1 or more.
+    everywhere = Window.partitionBy()
+    level = F.greatest(F.max("level").over(everywhere), F.min(F.col("n") / weight).over(everywhere))
+
+    def parts_at(level: Column) -> Column:
+        return F.round(F.least(F.col("n"), weight * level) * _DOCUMENT_PARTS).cast("long")
+
     plan = (
         sources.groupBy("n")
         .count()
-        .select(((budget - used_up) / open_weight).alias("level"))
-        .agg(F.max("level").alias("level"))
+        .select("n", ((budget - used_up) / open_weight).alias("level"))
+        .select("n", level.alias("level"))
+        .agg(F.max("level").alias("level"), F.every(parts_at(F.col("level")) % _DOCUMENT_PARTS == 0).alias("whole"))
         .first()
     )
 
-    target = F.round(F.least(F.col("n"), weight * (plan.level or 0)), 6)
-    return sources.select("source", F.lit(False).alias("pooled"), F.greatest(F.ceil(target), F.lit(1)).alias("quota"))
+    quota = div(parts_at(F.lit(plan.level or 0)), F.lit(_DOCUMENT_PARTS if plan.whole else 1))
+    return sources.select("source", F.lit(False).alias("pooled"), quota.alias("quota"))
 
 
 def schedule_sources(
@@ -98,7 +107,7 @@ def schedule_sources(
     Returns ``doc_id``, ``source``, ``target_weight``, the row's ``block`` of ``block_size`` documents with its
     ``release``, ``deadline`` and ``slot``, and the row's ``position``. The mix ends at the first slot that its source
     can't fill. The rows before it are ``selected``, and their positions count from 0 without gaps. The surplus, and
-    sources without a quota, have no position.
+    sources without a quota, have no slot and no position.
 
     A null source is a source like any other. Rows with null or repeated ids each get a place of their own. Other
     columns are ignored, and an empty table gives an empty result.
@@ -123,7 +132,7 @@ def mix_sources(
     scheduled, length = _scheduled(docs, F.struct("*"), quotas, block_size, seed, id_col, source_col)
     # Positions have no gaps, so equal stretches need no sampling pass over the texts, as a sort would.
     parts = partitions_for(docs)
-    stretch = _div(F.col("position") * parts, F.lit(max(length, 1))).cast("int")
+    stretch = div(F.col("position") * parts, F.lit(max(length, 1))).cast("int")
     return scheduled.where("selected").repartitionById(parts, stretch).sortWithinPartitions("position").select("row.*")
 
 
@@ -131,36 +140,50 @@ def _scheduled(
     docs: DataFrame, row: Column, quotas: DataFrame, block_size: int, seed: int, id_col: str, source_col: str
 ) -> tuple[DataFrame, int]:
     """Each ``row`` with its place in the mix, and the number of rows that the mix has."""
-    lanes = materialize(_lanes(quotas))
-    rows = (
-        docs.select(
-            row.alias("row"),
-            F.col(source_col).cast("string").alias("own_source"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 1).alias("draw"),
-        )
-        .join(F.broadcast(lanes.where("NOT pooled")), F.equal_null("own_source", "source"), "left")
-        .select("row", "draw", F.coalesce("lane", F.lit(_POOLED_LANE)).alias("lane"))
+    block, slot, quota = F.col("block"), F.col("slot"), F.col("quota")
+    lanes, measured = materialize_with(
+        compact(_lanes(quotas)),
+        period=F.sum(quota),
+        pool=F.max(F.when(F.col("pooled"), F.col("lane"))),
+        pool_quota=F.max(F.when(F.col("pooled"), quota)),
+        is_small=is_broadcast_size(docs.sparkSession),
+    )
+    period = measured["period"] or 1
+    named = StoredLookup(lanes.where("NOT pooled").drop("pooled"), "source", measured["is_small"])
+    drawn = docs.select(
+        row.alias("row"),
+        F.col(source_col).cast("string").alias("source"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 1).alias("draw"),
+    )
+    rows = named.join(drawn, "left").select(
+        "row",
+        "draw",
+        F.coalesce("lane", F.lit(measured["pool"]), F.lit(_NO_LANE)).alias("lane"),
+        F.nullif(F.coalesce(quota, F.lit(measured["pool_quota"])), F.lit(0)).alias("quota"),
     )
     ranked, supplies = _ranked(rows)
 
-    first_unfilled = _slot(_div(F.coalesce("supply", F.lit(0)), F.lit(block_size)))
-    active = lanes.where("quota > 0").select("lane", "quota", "period", "slots")
-    end = active.join(supplies, "lane", "left").agg(F.min(first_unfilled)).first()[0] or 0
+    active = lanes.where("quota > 0")
+    first_missing = div(F.coalesce("supply", F.lit(0)), F.lit(block_size))
+    missing = active.join(supplies, "lane", "left").withColumn("block", first_missing)
+    # The mix has ended by the time that any missing block is due.
+    soonest = missing.agg(F.min_by(F.struct("block", "quota"), (block + 1) / quota).alias("due")).select("due.*")
+    count = soonest.select(deadline(block, period)).first()[0] or 0
+    slots = materialize(fill_slots(active, period, count, partitions_for(docs)))
+    end = slots.join(missing, ["lane", "block"]).agg(F.min(slot)).first()[0] or 0
 
-    block, slot, quota, period = F.col("block"), F.col("slot"), F.col("quota"), F.col("period")
     placed = (
-        ranked.join(F.broadcast(active), "lane", "left")
-        .withColumn("block", _div(F.col("rank"), F.lit(block_size)))
-        .withColumn("slot", _slot(block))
+        ranked.withColumn("block", div(F.col("rank"), F.lit(block_size)))
+        .join(slots.where(slot < end), ["lane", "block"], "left")
         .select(
             "row",
             F.coalesce(quota / period, F.lit(0.0)).alias("target_weight"),
             "block",
-            _release(block, quota, period).alias("release"),
-            _deadline(block, quota, period).alias("deadline"),
+            release(block, period).alias("release"),
+            deadline(block, period).alias("deadline"),
             "slot",
-            F.coalesce(slot < end, F.lit(False)).alias("selected"),
-            F.when(slot < end, slot * block_size + F.col("rank") % block_size).alias("position"),
+            slot.isNotNull().alias("selected"),
+            (slot * block_size + F.col("rank") % block_size).alias("position"),
         )
     )
     return placed, end * block_size
@@ -178,7 +201,7 @@ def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     def rank(members: DataFrame, opened: DataFrame) -> DataFrame:
         key = opened.drop("opening").columns
         within = F.row_number().over(Window.partitionBy(key).orderBy("draw", "tie")) - 1
-        return members.join(opened, key).select("row", "lane", (F.col("opening") + within).alias("rank"))
+        return members.join(opened, key).select("row", "lane", "quota", (F.col("opening") + within).alias("rank"))
 
     fair_share = max(HOT_KEY_MIN_ROWS.of(spark), (sizes["all"] or 0) / shuffle_partitions(spark))
     if (sizes["most"] or 0) <= fair_share:
@@ -205,56 +228,16 @@ def _rows_before(group: list[str], order: list[str]) -> Column:
 
 
 def _lanes(quotas: DataFrame) -> DataFrame:
-    """The quotas, numbered as ``lane``, each with the ``period`` and its ``slots`` in the first one."""
-    heaviest_first = F.sort_array(F.collect_list(F.struct("quota", "pooled", "source")), asc=False)
-    slots = F.array_compact(F.transform("owners", lambda owner, slot: F.when(owner == F.col("index"), slot)))
-    return (
-        quotas.agg(heaviest_first.alias("lanes"), F.sum("quota").alias("period"))
-        .withColumn("owners", _earliest_deadline_first(F.col("lanes"), F.col("period")))
-        .select("period", "owners", F.posexplode("lanes").alias("index", "entry"))
-        .select(
-            "entry.*",
-            F.when(F.col("entry.pooled"), _POOLED_LANE).otherwise(F.col("index")).alias("lane"),
-            "period",
-            slots.alias("slots"),
-        )
-    )
-
-
-def _earliest_deadline_first(lanes: Column, period: Column) -> Column:
-    """The index of the lane that gets each slot of one period. Of equal deadlines, the earlier lane's goes first."""
-
-    def state(served: Column, owners: Column) -> Column:
-        return F.struct(served.alias("served"), owners.alias("owners"))
-
-    def fill_slot(so_far: Column, slot: Column) -> Column:
-        def bid(block: Column, i: Column) -> Column:
-            quota = lanes[i]["quota"]
-            is_ready = (block < quota) & (_release(block, quota, period) <= slot)
-            return F.when(is_ready, F.struct(_deadline(block, quota, period).alias("deadline"), i.alias("lane")))
-
-        def award(winner: Column) -> Column:
-            served = F.transform(so_far["served"], lambda blocks, i: blocks + (i == winner).cast("int"))
-            return state(served, F.concat(so_far["owners"], F.array(winner)))
-
-        return bind(F.array_min(F.transform(so_far["served"], bid))["lane"], award)
-
-    opening = state(F.array_repeat(F.lit(0), F.size(lanes)), F.array().cast("array<int>"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), opening, fill_slot)["owners"]
-
-
-def _release(block: Column, quota: Column, period: Column) -> Column:
-    return _div(block * period, quota)
-
-
-def _deadline(block: Column, quota: Column, period: Column) -> Column:
-    return _div((block + 1) * period + quota - 1, quota)
-
-
-def _slot(block: Column) -> Column:
-    """The slot of a lane's block: so many whole periods, and then its place in the first."""
-    return _div(block, F.col("quota")) * F.col("period") + F.col("slots")[(block % F.col("quota")).cast("int")]
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    """The quotas, numbered as ``lane`` from 0, heaviest first. Each task numbers a range of them."""
+    order = [F.desc("quota"), F.desc("pooled"), F.desc("source")]
+    ranges = quotas.repartitionByRange(partitions_for(quotas), *order).withColumn("part", F.spark_partition_id())
+    ranges = materialize(ranges)
+    openings = ranges.groupBy("part").count().select("part", _rows_before([], ["part"]).alias("opening"))
+    lane = F.col("opening") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    return ranges.join(F.broadcast(openings), "part").select("source", "pooled", "quota", lane.alias("lane"))
+
+
+def _as_fraction(weight: float) -> Fraction:
+    """The simple fraction that a float stands for, such as 1/10 for 0.1, or else its exact value."""
+    simple = Fraction(weight).limit_denominator(10**9)
+    return simple if math.isclose(simple, weight, rel_tol=1e-15) else Fraction(weight)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from duesbook.llm import queries
 from duesbook.llm.mixing import given_quotas, mix_sources, schedule_sources, tempered_quotas
+from duesbook.llm.pfair import SLOTS_PER_STRETCH, fill_slots
 from duesbook.settings import HOT_KEY_MIN_ROWS
 from tests.llm.support import assert_runs_no_python, documents, odd_rows, with_clashing_columns
-from tests.support.rows import bag
+from tests.support.rows import bag, frame
 
 
 def corpus(spark, sizes):
@@ -70,6 +71,56 @@ def test_a_rare_source_beside_large_ones_is_used_in_full(spark):
     assert len(rows) >= 4801
 
 
+def test_a_long_tail_of_sources_is_scheduled_by_its_planned_weights(cramped_spark):
+    tail = {f"tail {n}": 17 for n in range(200)} | {f"single {n}": 1 for n in range(100)} | {None: 10}
+    docs = corpus(cramped_spark, tail | {"hot": 2490})
+    rows = selected_in_order(schedule_sources(docs, tempered_quotas(docs)))
+    targets = tail | {"hot": 1290}
+    assert Counter(row.source for row in rows[:4800]) == targets
+    assert_pfair([row.source for row in rows], {source: Fraction(n, 4800) for source, n in targets.items()})
+
+
+def test_targets_keep_their_fractions(spark):
+    sizes = {"a": 1, "b": 2, "c": 3, "d": 50}
+    docs = corpus(spark, sizes)
+    rows = selected_in_order(schedule_sources(docs, tempered_quotas(docs, min_share=0.01)))
+    weights = {source: math.sqrt(size) / sum(map(math.sqrt, sizes.values())) for source, size in sizes.items()}
+    assert {row.source: row.target_weight for row in rows} == pytest.approx(weights, rel=1e-6)
+
+
+def test_given_weights_are_kept_however_fine(spark):
+    weights = {"a": math.pi, "b": math.e, "c": math.sqrt(2), "faint": 1e-12}
+    schedule = schedule_sources(corpus(spark, dict.fromkeys(weights, 50)), given_quotas(spark, weights))
+    shares = {source: Fraction(weight / sum(weights.values())) for source, weight in weights.items()}
+    assert all(math.isclose(row.target_weight, shares[row.source], rel_tol=1e-5) for row in schedule.collect())
+    assert_pfair([row.source for row in selected_in_order(schedule)], shares)
+
+
+@pytest.mark.parametrize(
+    "quotas", [[400, 399, 170, 31, 31, 31, 9, 4, 3, 2, 2, *[1] * 30], [10**15 + 7, 3 * 10**14, 10**13, 10**12], [5]]
+)
+def test_short_stretches_give_the_slot_by_slot_schedule(spark, quotas):
+    period, served, expected = sum(quotas), Counter(), []
+    for slot in range(2500):
+        ready = [lane for lane, quota in enumerate(quotas) if served[lane] * period // quota <= slot]
+        owner = min(ready, key=lambda lane: math.ceil(Fraction((served[lane] + 1) * period, quotas[lane])))
+        expected.append((owner, served[owner], slot))
+        served[owner] += 1
+
+    session = spark.newSession()
+    session.conf.set(SLOTS_PER_STRETCH.name, 7)
+    slots = fill_slots(frame(session, "lane long, quota long", list(enumerate(quotas))), period, 2500, tasks=4)
+    found = slots.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in found) == bag(expected)
+    assert len({row.task for row in found}) == 4
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    docs = corpus(spark, {})
+    assert mix_sources(docs, tempered_quotas(docs)).isEmpty()
+    assert schedule_sources(docs, given_quotas(spark, {"a": 1})).isEmpty()
+
+
 def test_the_mix_is_the_schedule_however_the_rows_are_partitioned(spark, shuffling_spark):
     rows = [(*row, source) for row in odd_rows() for source in ("a", None)] + [(n, "text", "b") for n in range(50)]
     weights = {"a": 0.1, None: 0.1}
