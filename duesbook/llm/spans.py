@@ -13,22 +13,31 @@ def find_matches(text: Column, pattern: str, context: int = 0) -> Column:
     """The leftmost non-overlapping matches of a Java ``pattern`` that never matches the empty string.
 
     Each is a struct of ``start``, ``end``, ``value``, and up to ``context`` characters ``before`` and ``after`` it,
-    as far as the neighbouring matches. The places follow from the lengths of the matches and of the gaps between
+    neighbouring matches included. The places follow from the lengths of the matches and of the gaps between
     them, so a text is searched twice however many matches it has, and once if it has none.
     """
+    width = F.lit(context)
 
     def place(values: Column, gaps: Column) -> Column:
         ends = running_totals(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
+        # Cutting the context out of the text would walk the text anew for each match. It is joined from pieces that
+        # each reach over one neighbour. No match is empty, so ``context`` pieces are enough.
+        pieces = F.struct(
+            F.transform(values, lambda _, i: F.right(_joined(F.get(values, i - 1), gaps[i]), width)).alias("before"),
+            F.transform(values, lambda _, i: F.left(_joined(gaps[i + 1], F.get(values, i + 1)), width)).alias("after"),
+        )
+
+        def match(pieces: Column, end: Column, i: Column) -> Column:
+            reach = F.least(i + 1, width)
+            return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(context)).alias("before"),
-                F.left(gaps[i + 1], F.lit(context)).alias("after"),
-            ),
-        )
+                F.right(_joined(F.slice(pieces["before"], i + 2 - reach, reach)), width).alias("before"),
+                F.left(_joined(F.slice(pieces["after"], i + 1, width)), width).alias("after"),
+            )
+
+        return bind(pieces, lambda pieces: F.transform(ends, lambda end, i: match(pieces, end, i)))
 
     def place_any(values: Column) -> Column:
         placed = bind(F.split(text, pattern), lambda gaps: place(values, gaps))
@@ -45,3 +54,7 @@ def in_text_order(*span_arrays: Column) -> Column:
 def listed(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _joined(*pieces: Column) -> Column:
+    return F.concat_ws("", *pieces)

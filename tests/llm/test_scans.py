@@ -14,6 +14,7 @@ from duesbook.llm import queries, randomness
 from duesbook.llm.expressions import running_totals
 from duesbook.llm.pii import find_pii
 from duesbook.llm.secret_scan import find_secrets
+from duesbook.llm.spans import find_matches
 from tests.llm.support import assert_runs_no_python, documents, given_rows, odd_rows, with_clashing_columns
 from tests.support.rows import bag, frame, physical_plan
 
@@ -114,6 +115,29 @@ def test_checksums_confirm_and_context_decides(spark):
     assert doubted < 0.5 < plain < cued
 
 
+def test_a_cue_reaches_every_number_of_a_list_within_the_context(spark):
+    # These numbers are made up for the test.
+    kinds_by_text = {
+        "SSN: 219-09-9999, 219-09-9998": ["ssn"] * 2,
+        "219-09-9999, 219-09-9998 (SSN)": ["ssn"] * 2,
+        "call (212) 555-0100 or (212) 555-0101": ["local_phone"] * 2,
+        "SSN: 219-09-9999, 219-09-9998, 219-09-9997, 219-09-9996": ["ssn"] * 3,
+    }
+    found = spans_by_text(spark, find_pii, list(kinds_by_text))
+    assert [[span.kind for span in spans] for spans in found] == list(kinds_by_text.values())
+
+
+@pytest.mark.parametrize("context", [0, 1, 5, 40])
+def test_the_context_is_the_text_on_either_side_of_a_match(spark, context):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(["1", "2", " ", "å😀", "x" * 45], k=size)) for size in range(80)] + ["1234567" * 20]
+    matches = find_matches(F.col("text"), "[0-9]", context)
+    for text, found in documents(spark, enumerate(texts)).select("text", matches).collect():
+        places = [match.span() for match in re.finditer("[0-9]", text)]
+        expected = [(text[max(start - context, 0) : start], text[end : end + context]) for start, end in places]
+        assert [(match.before, match.after) for match in found] == expected
+
+
 def test_the_battery_finds_generated_keys_in_every_encoding(spark):
     rng = random.Random(0)
     # The keys are made up for the test and open nothing.
