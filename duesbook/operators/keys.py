@@ -42,13 +42,14 @@ class HotKeys:
         return F.coalesce(*tiers, F.lit(1))
 
 
-def find_hot_keys(df: DataFrame, key: Sequence[Column | str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, key: Sequence[Column | str], partitions: int | None = None) -> HotKeys:
     """The keys that would fill at least half a shuffle partition, of which there are at most two for each.
 
     This runs a job over the key columns. Its estimate decides where rows go, never which rows come out.
     """
     spark = df.sparkSession
-    slots, fraction, min_rows = 2 * shuffle_partitions(spark), HOT_KEY_SAMPLE.of(spark), HOT_KEY_MIN_ROWS.of(spark)
+    slots = 2 * (partitions or shuffle_partitions(spark))
+    fraction, min_rows = HOT_KEY_SAMPLE.of(spark), HOT_KEY_MIN_ROWS.of(spark)
     sampled = df.select(fingerprint(key).alias("key")).sample(fraction, seed=0)
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1).collect())
     all_rows = counts.pop(None, 0)

@@ -1,7 +1,7 @@
 """Ordered windows over groups of any size."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,21 +19,34 @@ class OrderedGroups:
     that follow the order. Each slice runs its own window, and starts from a summary of the slices before it.
 
     Unless ``sliced`` settles it, each call looks for hot groups, which computes its input an extra time.
+    ``slices`` says how many to cut, by default one per shuffle partition.
     """
 
     group: Sequence[str]
     order: Sequence[str]
     sliced: bool | None = None
+    slices: int | None = None
 
     def sized_by(self, source: DataFrame) -> "OrderedGroups":
         """Settle the slicing on a table that is cheap to read and has the same hot groups."""
-        return OrderedGroups(self.group, self.order, bool(find_hot_keys(source, self.group)))
+        return replace(self, sliced=bool(find_hot_keys(source, self.group)))
 
     def with_position(self, df: DataFrame, out: str) -> DataFrame:
         """Number each group's rows from 1."""
-        folded = self._fold_preceding(df, F.lit(1), F.sum, summary=F.count("*"))
-        position = F.coalesce("_opening", F.lit(0)) + F.coalesce("_within", F.lit(0)) + 1
-        return folded.select(*df.columns, position.alias(out))
+        if not self._is_sliced(df):
+            return df.withColumn(out, F.row_number().over(_in_order(self.group, self.order)).cast("long"))
+
+        # A slice is numbered as it is stored, so its rows need only an offset, and no second shuffle or sort.
+        numbers = {"_slice": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+        slices = materialize(self._ranged(df).sortWithinPartitions(*self.group, *self.order).withColumns(numbers))
+        key = [*self.group, "_slice"]
+        offsets = (
+            slices.groupBy(*key)
+            .agg(F.count("*").alias("_rows"), F.max("_number").alias("_last"))
+            .select(*key, (F.sum("_rows").over(_in_order(self.group, ["_slice"])) - F.col("_last")).alias("_offset"))
+        )
+        placed = lookup_join(slices, materialize(offsets), key, nulls_match=True, broadcast=not self.group)
+        return placed.select(*df.columns, (F.col("_number") + F.col("_offset")).alias(out))
 
     def with_previous(self, df: DataFrame, value: str, out: str) -> DataFrame:
         """Add the nearest non-null ``value`` among the group's earlier rows."""
@@ -59,16 +72,14 @@ class OrderedGroups:
         """Add ``_within``, folded over the slice's preceding rows, and ``_opening``, over preceding slices."""
 
         def preceding(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+            return _in_order(partition, by, direction).rowsBetween(Window.unboundedPreceding, -1)
 
-        if not (self.sized_by(df) if self.sliced is None else self).sliced:
+        if not self._is_sliced(df):
             within = fold(value).over(preceding(self.group, self.order))
             return df.withColumns({"_within": within, "_opening": F.lit(None)})
 
         # Range boundaries come from a sample, so the slices are stored before two branches rely on them.
-        ranged = df.repartitionByRange(task_count(df), *self.group, *self.order)
-        slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        slices = materialize(self._ranged(df).withColumn("_slice", F.spark_partition_id()))
         key = [*self.group, "_slice"]
         openings = (
             slices.groupBy(*key)
@@ -80,6 +91,16 @@ class OrderedGroups:
         # Only the group that runs into a slice from the one before has an opening: one row per slice at most.
         return lookup_join(folded, openings, key, "left", nulls_match=True, broadcast=True)
 
+    def _is_sliced(self, df: DataFrame) -> bool:
+        return (self.sized_by(df) if self.sliced is None else self).sliced
+
+    def _ranged(self, df: DataFrame) -> DataFrame:
+        return df.repartitionByRange(self.slices or task_count(df), *self.group, *self.order)
+
+
+def _in_order(partition: Sequence[str], by: Sequence[str], direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(direction, by))
+
 
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a session, table sizes, shared scratch space and concurrent actions."""
 
+import math
 import re
 import tempfile
 from collections.abc import Callable, Iterator
@@ -12,6 +13,7 @@ from typing import TypeVar
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from duesbook.settings import SORT_ROWS_PER_TASK
 from duesbook.sources import files
 
 T = TypeVar("T")
@@ -100,6 +102,11 @@ def task_count(df: DataFrame) -> int:
     return min(tasks, spark.sparkContext.defaultParallelism) if is_small(df) else tasks
 
 
+def sorting_task_count(df: DataFrame) -> int:
+    """``task_count``, or more if a task would get too many rows to sort in memory. This counts the rows."""
+    return max(task_count(df), math.ceil(df.count() / SORT_ROWS_PER_TASK.of(df.sparkSession)))
+
+
 def spread_if_small(df: DataFrame, like: DataFrame) -> DataFrame:
     """Deal ``df`` out ahead of costly work on each row, if it comes from a table so small that one task reads it."""
     return df.hint("rebalance") if is_small(like) else df

@@ -17,6 +17,8 @@ class Setting(NamedTuple):
 HOT_KEY_SAMPLE = Setting("spark.duesbook.hotKeys.sampleFraction", 0.01)
 # A key with fewer rows than this overloads no task, whatever its share.
 HOT_KEY_MIN_ROWS = Setting("spark.duesbook.hotKeys.minRows", 20_000)
+# A table that is to be sorted gets a task for each so many rows, so that the sort stays in memory.
+SORT_ROWS_PER_TASK = Setting("spark.duesbook.sort.rowsPerTask", 1_000_000)
 # A fee schedule beyond either limit is shuffled instead of broadcast.
 BROADCAST_MAX_ROWS = Setting("spark.duesbook.broadcast.maxRows", 100_000)
 BROADCAST_MAX_BYTES = Setting("spark.duesbook.broadcast.maxBytes", 16 * 2**20)

@@ -1,7 +1,10 @@
 """Building and comparing small tables."""
 
+import io
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -55,6 +58,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def explained(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return plan.getvalue()
+
+
+def shuffles_of(df: DataFrame, *names: str) -> int:
+    """How many shuffles carry all of some columns, in the plan of a table that hasn't been computed yet."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", explained(df), re.MULTILINE)
+    return sum(set(names) <= set(re.findall(r"(\w+)#\d", columns)) for columns in inputs)
+
+
 def watch_plans(monkeypatch, module, writer: str) -> dict[str, list[str]]:
     """From now on, the plans of the tables that a module's ``writer`` is given, by the folder they go to."""
     plans, write = defaultdict(list), getattr(module, writer)

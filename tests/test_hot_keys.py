@@ -9,7 +9,7 @@ from duesbook.operators.windows import OrderedGroups
 from duesbook.runtime import is_small
 from duesbook.schemas import FEES
 from tests.support.books import GOLDEN_FEES
-from tests.support.rows import bag, frame, physical_plan
+from tests.support.rows import bag, frame, physical_plan, shuffles_of
 
 ROWS = 120_000
 
@@ -82,3 +82,11 @@ def test_a_whole_table_is_numbered_in_slices(shuffling_spark):
     numbered = OrderedGroups([], ["id"]).with_position(shuffling_spark.range(ROWS), "position")
     assert bag(numbered) == bag((n, n + 1) for n in range(ROWS))
     assert "_slice" in physical_plan(numbered)
+
+
+@pytest.mark.parametrize("group", [[], ["key"]])
+def test_stored_slices_are_numbered_without_another_shuffle(spark, group):
+    df = spark.range(ROWS).withColumn("key", F.nullif(F.col("id") % 3, F.lit(0)))
+    numbered = OrderedGroups(group, ["id"], slices=11).with_position(df, "position")
+    assert shuffles_of(numbered, "id") == 0
+    assert bag(numbered.drop("key")) == bag((n, (n // 3 if group else n) + 1) for n in range(ROWS))

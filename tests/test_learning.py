@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duesbook.plans.learning.anomalies import unusual_payments
@@ -15,7 +16,7 @@ from duesbook.plans.learning.same_person import score_pairs
 from duesbook.schemas import FEES, MEMBERS, PAYMENTS
 from duesbook.sources.tables import Tables
 from tests.support.books import GOLDEN_FEES
-from tests.support.rows import AS_OF, bag, fee, frame, member, payment
+from tests.support.rows import AS_OF, bag, fee, frame, member, payment, shuffles_of
 from tests.support.sql import connect
 
 # Each model's rows and their columns, apart from what it predicts.
@@ -196,6 +197,27 @@ def test_no_habit_excuses_a_hundred_times_the_fee(spark):
     assert bag(top) == bag([(0, "amount", True), (0, "amount", True), (9999, "amount", True)])
 
 
+def test_payments_are_shuffled_only_to_their_member_and_to_their_rank(shuffling_spark, monkeypatch):
+    members = frame(shuffling_spark, MEMBERS, map(member, range(100)))
+    payments = frame(shuffling_spark, PAYMENTS, map(payment, range(30_000)))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments):
+        if writer._df.sparkSession is shuffling_spark:
+            shuffles.append(shuffles_of(writer._df, "member_id", "period"))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    ranked = unusual_payments(members, frame(shuffling_spark, FEES, GOLDEN_FEES), payments, AS_OF)
+    assert sum(shuffles) + shuffles_of(ranked, "member_id", "period") == 2
+
+
+def test_hot_numbers_are_judged_like_any_other(spark, result_of, folders):
+    tables = Tables(spark, folders["lopsided"])
+    plain = unusual_payments(tables.members, tables.fees, tables.payments, AS_OF)
+    assert bag(result_of("unusual_payments", "lopsided")) == bag(plain)
+
+
 @pytest.mark.parametrize("folder", ["medium", "awkward", "lopsided"])
 def test_every_ledger_row_is_ranked_in_order_of_score(result_of, folders, folder):
     ranked = result_of("unusual_payments", folder).sort_by("rank")
