@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook.functions.bands import covers
-from duesbook.operators.keys import Key, find_hot_keys, key_columns
+from duesbook.operators.keys import Key, find_hot_keys, fingerprint, key_columns
 from duesbook.runtime import is_small
 from duesbook.settings import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
+# What a 64-bit word of a Bloom filter takes as a row of a broadcast table.
+_BYTES_PER_WORD = 32
+
 
 def lookup_join(
     df: DataFrame,
@@ -55,9 +58,7 @@ def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame,
 
     The salt is the input partition's number: it parts identical rows too, and is the same when a lost task runs again.
     """
-    # Equal keys must get equal fingerprints, so both sides take them in their common types.
-    common = df.select(*key).union(other.select(*key)).schema
-    typed_key = [F.col(field.name).cast(field.dataType) for field in common]
+    typed_key = _in_common_types(df, other, key)
     hot = find_hot_keys(df, typed_key)
     if not hot:
         return df, other, key
@@ -69,6 +70,12 @@ def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame,
     )
 
 
+def _in_common_types(df: DataFrame, other: DataFrame, key: list[str]) -> list[Column]:
+    """The key as both sides must take it for equal keys to get equal fingerprints."""
+    common = df.select(*key).union(other.select(*key)).schema
+    return [F.col(field.name).cast(field.dataType) for field in common]
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough to copy to every executor. A large one isn't read to its end."""
     spark = df.sparkSession
@@ -91,6 +98,23 @@ def rows_without_keys(df: DataFrame, key: Key, keys_df: DataFrame) -> DataFrame:
     return lookup_join(df, keys_df.select(*key_columns(key)).distinct(), key, "left_anti", nulls_match=True)
 
 
+def sift_by_keys(df: DataFrame, key: Key, keys_df: DataFrame) -> DataFrame:
+    """All ``rows_with_keys`` and a few others, found without shuffling ``df``, ahead of an exact join.
+
+    The keys are broadcast as a Bloom filter, which stays within the limit in bytes however many they are. More keys
+    only let more of the other rows through.
+    """
+    hashed = fingerprint(_in_common_types(df, keys_df, key_columns(key)))
+    words = max(int(BROADCAST_MAX_BYTES.of(df.sparkSession)) // _BYTES_PER_WORD, 1)
+    # The hash's lowest 18 bits choose three bits of a word, and its other bits choose the word.
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    word, bits = F.shiftrightunsigned(hashed, 18) % words, first.bitwiseOR(second).bitwiseOR(third)
+    sieve = keys_df.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return df.join(F.broadcast(sieve), may_match, "left_semi")
+
+
 def enrich_left(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """Every row of ``left`` with the columns of its match in ``right``, or nulls. Null keys match."""
     return lookup_join(left, right, key, "left", nulls_match=True)

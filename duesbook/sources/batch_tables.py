@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duesbook.operators.joins import lookup_join
+from duesbook.operators.joins import lookup_join, sift_by_keys
 from duesbook.operators.keys import Key, key_columns
-from duesbook.runtime import materialize, source_bytes
+from duesbook.runtime import is_small, materialize, source_bytes
 from duesbook.schemas import BOOLEAN, INT, LONG, table
 from duesbook.settings import STORED_BUCKET_BYTES
 from duesbook.sources import files
@@ -135,12 +135,14 @@ class KeyedTable:
         if where is not None:
             rows = rows.where(where)
 
-        # Either way, the stored rows pass through a single join.
+        # Either way, the stored rows are shuffled once at most.
         endings, ended = changes.where("ends_earlier").select(*self.key, "batch"), F.max("batch").alias("_ended")
         outdated = F.col("batch") < F.col("_ended")
         if keys is not None:
             mentions = endings.union(keys.select(*self.key, F.lit(0))).groupBy(*self.key)
             wanted = mentions.agg(ended, (F.min("batch") == 0).alias("_wanted")).where("_wanted")
+            if not is_small(wanted):
+                rows = sift_by_keys(rows, self.key, keys)
             rows = lookup_join(rows, wanted, self.key, "left_semi", nulls_match=True, where=~outdated)
         elif len(snapshot_batches + change_batches) > 1:
             latest = endings.groupBy(*self.key).agg(ended)

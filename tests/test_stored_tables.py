@@ -1,6 +1,7 @@
 """Tables kept batch by batch, replaced tables and scratch space."""
 
 import random
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from duesbook.plans.register.cleaning import quarantine_birth_dates, quarantine_
 from duesbook.schemas import FEES, INT, MEMBERS, table
 from duesbook.sources.batch_tables import AppendLog, KeyedTable
 from tests.support.books import GOLDEN_FEES
-from tests.support.rows import AS_OF, bag, column, frame, member
+from tests.support.rows import AS_OF, bag, column, explained, frame, member
 from tests.support.sql import specified_rows
 
 SCHEMA = table(key=INT, value=INT)
@@ -39,6 +40,24 @@ def test_a_keyed_table_behaves_like_a_list_across_snapshots(spark, tmp_path):
     assert bag(stored.read(where=F.col("value") < 5)) == bag(row for row in states[-1] if row[1] < 5)
 
 
+def test_keys_too_many_to_broadcast_leave_the_other_stored_rows_unshuffled(shuffling_spark, tmp_path):
+    stored = KeyedTable(shuffling_spark, str(tmp_path), SCHEMA, "key")
+    stored.open(frame(shuffling_spark, SCHEMA, [(key, 0) for key in [None, *range(10_000)]]))
+    keys = [None, *range(0, 10_000, 50)]
+    found = stored.read(keys=frame(shuffling_spark, "key long", [(key,) for key in [*keys, 2**40]]))
+    assert bag(found.collect()) == bag((key, 0) for key in keys)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", explained(found))
+    assert max(map(float, shuffled)) < 2 * len(keys)
+
+
+def test_keys_that_overfill_their_bloom_filter_are_still_looked_up_exactly(cramped_spark, tmp_path):
+    stored = KeyedTable(cramped_spark, str(tmp_path), SCHEMA, "key")
+    stored.open(frame(cramped_spark, SCHEMA, [(key, 0) for key in range(1000)]))
+    stored.replace(frame(cramped_spark, SCHEMA, [(0, 1), (1, 1)]), withdraw=frame(cramped_spark, "key int", [(2,)]))
+    found = stored.read(keys=cramped_spark.range(0, 1000, 2).toDF("key"))
+    assert bag(found) == bag([(0, 1), *[(key, 0) for key in range(4, 1000, 2)]])
+
+
 def test_a_half_written_batch_is_unseen_and_a_complete_one_is_final(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), SCHEMA, partition_by=["key"])
     log.append(frame(spark, SCHEMA, [(None, 1)]))
