@@ -6,7 +6,8 @@ deadline, so that after any number t of slots a source has had less than one blo
 
 Every source is scheduled by its own weight, however small, and ``pfair`` fills the slots in many tasks. Each document
 then finds its slot from its rank in its source, and ranks are counted in hash buckets, so that a large source is no
-burden to any task. A bucket that one id or one repeated row crowds is counted in finer cells.
+burden to any task. A bucket that one id or one repeated row crowds is counted in finer cells. The slots are sent to the
+cells, so a text is shuffled only twice: to its cell, and to its place in the mix.
 
 Everything is built-in DataFrame functions.
 """
@@ -14,6 +15,7 @@ Everything is built-in DataFrame functions.
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -161,7 +163,7 @@ def _scheduled(
         F.coalesce("lane", F.lit(measured["pool"]), F.lit(_NO_LANE)).alias("lane"),
         F.nullif(F.coalesce(quota, F.lit(measured["pool_quota"])), F.lit(0)).alias("quota"),
     )
-    ranked, supplies = _ranked(rows)
+    groups, supplies = _in_cells(rows)
 
     active = lanes.where("quota > 0")
     first_missing = div(F.coalesce("supply", F.lit(0)), F.lit(block_size))
@@ -172,40 +174,58 @@ def _scheduled(
     slots = materialize(fill_slots(active, period, count, partitions_for(docs)))
     end = slots.join(missing, ["lane", "block"]).agg(F.min(slot)).first()[0] or 0
 
-    placed = (
-        ranked.withColumn("block", div(F.col("rank"), F.lit(block_size)))
-        .join(slots.where(slot < end), ["lane", "block"], "left")
-        .select(
-            "row",
-            F.coalesce(quota / period, F.lit(0.0)).alias("target_weight"),
-            "block",
-            release(block, period).alias("release"),
-            deadline(block, period).alias("deadline"),
-            "slot",
-            slot.isNotNull().alias("selected"),
-            (slot * block_size + F.col("rank") % block_size).alias("position"),
-        )
+    slotted = [_with_slots(members, cells, slots.where(slot < end), block_size) for members, cells in groups]
+    placed = reduce(DataFrame.union, slotted).select(
+        "row",
+        F.coalesce(quota / period, F.lit(0.0)).alias("target_weight"),
+        "block",
+        release(block, period).alias("release"),
+        deadline(block, period).alias("deadline"),
+        "slot",
+        slot.isNotNull().alias("selected"),
+        (slot * block_size + F.col("rank") % block_size).alias("position"),
     )
     return placed, end * block_size
 
 
-def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``rank`` in the lane, from 0, by draw and then by content; and each lane's ``supply``."""
+def _with_slots(rows: DataFrame, cells: DataFrame, slots: DataFrame, block_size: int) -> DataFrame:
+    """The rows with their ``rank`` in the lane, from 0, by draw and then by content; their ``block`` and its ``slot``.
+
+    A cell holds consecutive ranks, and a lane's blocks are served in order. So each cell gets its slots as one sorted
+    list, joined on the key that the ranking has already partitioned the rows by.
+    """
+
+    def block_of(rank: Column) -> Column:
+        return div(rank, F.lit(block_size))
+
+    key, opening = cells.drop("opening", "count").columns, F.col("opening")
+    blocks = F.sequence(block_of(opening), block_of(opening + F.col("count") - 1))
+    lists = (
+        cells.repartition(partitions_for(rows), *key)
+        .withColumn("block", F.explode(blocks))
+        .join(slots, ["lane", "block"], "left")
+        .groupBy(*key, "opening")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    )
+    numbered = rows.withColumn("within", F.row_number().over(Window.partitionBy(key).orderBy("draw", "tie")) - 1)
+    rank = opening + F.col("within")
+    slot = F.get("slots", (block_of(rank) - block_of(opening)).cast("int"))
+    found = {"rank": rank, "block": block_of(rank), "slot": slot}
+    return numbered.join(lists, key).withColumns(found).select("row", "quota", *found)
+
+
+def _in_cells(rows: DataFrame) -> tuple[list[tuple[DataFrame, DataFrame]], DataFrame]:
+    """The rows in one or two groups, each with its cells' ``count`` and ``opening`` rank; and the lanes' ``supply``."""
     spark = rows.sparkSession
     low_bits = 63 - (8 * shuffle_partitions(spark)).bit_length()
     rows = rows.withColumns({"bucket": F.shiftright("draw", low_bits), "tie": F.xxhash64(F.col("row").cast("string"))})
     buckets, sizes = materialize_with(compact(rows.groupBy(_BUCKET).count()), most=F.max("count"), all=F.sum("count"))
     supplies = buckets.groupBy("lane").agg(F.sum("count").alias("supply"))
-    openings = buckets.select(*_BUCKET, _rows_before(["lane"], ["bucket"]).alias("opening"))
-
-    def rank(members: DataFrame, opened: DataFrame) -> DataFrame:
-        key = opened.drop("opening").columns
-        within = F.row_number().over(Window.partitionBy(key).orderBy("draw", "tie")) - 1
-        return members.join(opened, key).select("row", "lane", "quota", (F.col("opening") + within).alias("rank"))
+    openings = buckets.withColumn("opening", _rows_before(["lane"], ["bucket"]))
 
     fair_share = max(HOT_KEY_MIN_ROWS.of(spark), (sizes["all"] or 0) / shuffle_partitions(spark))
     if (sizes["most"] or 0) <= fair_share:
-        return rank(rows, openings), supplies
+        return [(rows, openings)], supplies
 
     # Fewer buckets than there are partitions can hold more than a partition's share.
     crowded = F.broadcast(buckets.where(F.col("count") > fair_share).select(_BUCKET))
@@ -213,14 +233,15 @@ def _ranked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     finer = {"slice": F.shiftright("tie", low_bits), "part": F.spark_partition_id()}
     crowds = materialize(rows.join(crowded, _BUCKET, "left_semi").withColumns(finer))
     cells = _subdivided(_subdivided(openings, crowds, ["draw", "slice"]), crowds, ["tie", "part"])
-    return rank(rows.join(crowded, _BUCKET, "left_anti"), openings).union(rank(crowds, cells)), supplies
+    others = openings.where(F.col("count") <= fair_share)
+    return [(rows.join(crowded, _BUCKET, "left_anti"), others), (crowds, cells)], supplies
 
 
 def _subdivided(openings: DataFrame, rows: DataFrame, by: list[str]) -> DataFrame:
     """From the first rank of each group of ``rows``, that of each of its subgroups ``by`` some more columns."""
-    key = openings.drop("opening").columns
-    counted = rows.groupBy(*key, *by).count().join(openings, key)
-    return counted.select(*key, *by, (F.col("opening") + _rows_before(key, by)).alias("opening"))
+    key = openings.drop("opening", "count").columns
+    counted = rows.groupBy(*key, *by).count().join(openings.drop("count"), key)
+    return counted.withColumn("opening", F.col("opening") + _rows_before(key, by))
 
 
 def _rows_before(group: list[str], order: list[str]) -> Column:

@@ -12,7 +12,7 @@ from duesbook.llm.mixing import given_quotas, mix_sources, schedule_sources, tem
 from duesbook.llm.pfair import SLOTS_PER_STRETCH, fill_slots
 from duesbook.settings import HOT_KEY_MIN_ROWS
 from tests.llm.support import assert_runs_no_python, documents, odd_rows, with_clashing_columns
-from tests.support.rows import bag, frame
+from tests.support.rows import bag, frame, shuffles_of
 
 
 def corpus(spark, sizes):
@@ -133,6 +133,11 @@ def test_the_mix_is_the_schedule_however_the_rows_are_partitioned(spark, shuffli
     assert bag((row.doc_id, row.text) for row in stored if row.source == "a") == bag(odd_rows())
 
 
+def test_texts_are_shuffled_twice_even_if_the_slots_are_not_broadcast(shuffling_spark):
+    docs = corpus(shuffling_spark, {"a": 300, "b": 100, None: 5})
+    assert shuffles_of(mix_sources(docs, tempered_quotas(docs)), "row") == 2
+
+
 def test_a_crowded_id_is_ranked_in_many_tasks_and_in_the_same_order(spark):
     """A third of the rows have no id, and another third are one row over and over."""
 
