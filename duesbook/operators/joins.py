@@ -21,6 +21,7 @@ def lookup_join(
     nulls_match: bool = False,
     where: Column | None = None,
     broadcast: bool = False,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``df``, whose keys may be hot, to ``other``, which has few rows for each key.
 
@@ -30,6 +31,9 @@ def lookup_join(
 
     The result has the columns of ``df``, then the others of ``other``. ``where`` is a further join condition.
     Pass ``broadcast`` for an ``other`` that has been measured or is bounded by construction.
+
+    Looking for hot keys computes ``df`` an extra time, unless ``repeats`` is given to look in: a cheaper table with
+    the rows of every key that can be hot, which is empty if none can. It decides where rows go, never which come out.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep the unmatched rows of its right side, as {how!r} would")
@@ -39,7 +43,7 @@ def lookup_join(
         if is_small(df):
             keys = df.select(*key).distinct()
             other = lookup_join(other, keys, key, "left_semi", nulls_match=nulls_match, broadcast=True)
-        df, other, key = _salted(df, other, key)
+        df, other, key = _salted(df, other, key, df if repeats is None else repeats)
 
     partners = {name: f"_other_{name}" for name in key}
     conditions = []
@@ -53,13 +57,15 @@ def lookup_join(
     return df.join(F.broadcast(other) if broadcast else other, conditions, how).drop(*partners.values(), "_salt")
 
 
-def _salted(df: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their key, with a salt added if ``df`` has hot keys.
+def _salted(
+    df: DataFrame, other: DataFrame, key: list[str], repeats: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their key, with a salt added if ``repeats`` shows that ``df`` has hot keys.
 
     The salt is the input partition's number: it parts identical rows too, and is the same when a lost task runs again.
     """
     typed_key = _in_common_types(df, other, key)
-    hot = find_hot_keys(df, typed_key)
+    hot = find_hot_keys(repeats, typed_key)
     if not hot:
         return df, other, key
     spread = hot.spread(typed_key)

@@ -27,13 +27,18 @@ OUTPUTS = {"result": REPORT} | QUARANTINES
 
 @dataclass(frozen=True, eq=False)
 class Quarantines:
-    """The raw rows that a clerk has to look at. Each table is planned when first asked for."""
+    """The raw rows that a clerk has to look at. Each table is planned when first asked for.
+
+    Given the ``duplicate_members`` as ``stored_duplicates``, shared and hot numbers are looked for there, and not in
+    the whole register.
+    """
 
     members: DataFrame
     payments: DataFrame
     as_of: date
     scope: Sequence[str] = ()
     stored_numbers: DataFrame | None = None
+    stored_duplicates: DataFrame | None = None
 
     @property
     def member_key(self) -> list[str]:
@@ -42,7 +47,7 @@ class Quarantines:
     @property
     def shared_numbers(self) -> DataFrame:
         """The numbers that occur more than once in the register."""
-        return ops.repeated_keys(self.members, self.member_key) if self.stored_numbers is None else self.stored_numbers
+        return ops.repeated_keys(self._repeats, self.member_key) if self.stored_numbers is None else self.stored_numbers
 
     @cached_property
     def duplicate_members(self) -> DataFrame:
@@ -57,7 +62,8 @@ class Quarantines:
     @cached_property
     def invalid_birth_dates(self) -> DataFrame:
         """The other members whose birth date is missing, unreadable or in the future, with it parsed."""
-        return self._by_shared_number(ops.invalid_date_rows(self.members, "birth_date", self.as_of), "left_anti")
+        invalid = ops.invalid_date_rows(self.members, "birth_date", self.as_of)
+        return self._by_shared_number(invalid, "left_anti", self.stored_duplicates)
 
     def output(self, name: str) -> DataFrame:
         """One of ``OUTPUTS``."""
@@ -76,8 +82,13 @@ class Quarantines:
 
         in_parallel(self.members.sparkSession, *[partial(write_one, name) for name in names])
 
-    def _by_shared_number(self, rows: DataFrame, how: str) -> DataFrame:
-        return ops.lookup_join(rows, self.shared_numbers, self.member_key, how, nulls_match=True)
+    @property
+    def _repeats(self) -> DataFrame:
+        """The smallest table at hand that has all members who share a number."""
+        return self.members if self.stored_duplicates is None else self.stored_duplicates
+
+    def _by_shared_number(self, rows: DataFrame, how: str, repeats: DataFrame | None = None) -> DataFrame:
+        return ops.lookup_join(rows, self.shared_numbers, self.member_key, how, nulls_match=True, repeats=repeats)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -101,7 +112,12 @@ class Reconciliation(Quarantines):
         members = self.members.select(*self.scope, *MEMBERS.names, F.col("member_id").isNull().alias("is_blank"))
         is_shared = F.when(F.col("is_blank"), F.col("blank_is_shared")).otherwise(F.col("typed_is_shared"))
         matched = ops.lookup_join(
-            _numbered(members), sole, self.member_key, where=~is_shared.eqNullSafe(True), broadcast=is_small(payments)
+            _numbered(members),
+            sole,
+            self.member_key,
+            where=~is_shared.eqNullSafe(True),
+            broadcast=is_small(payments),
+            repeats=_numbered(self._repeats),
         )
         matched = spread_if_small(matched.drop("is_blank", "blank_is_shared", "typed_is_shared"), like=members)
         # Dates are parsed and text is cleaned only after the join, since most members have no sole payment.
@@ -122,7 +138,7 @@ class Reconciliation(Quarantines):
 
     def _sharing(self) -> DataFrame:
         """By cleaned number, whether several members have it typed, and whether several have left it blank."""
-        rows, least = (self.members, 2) if self.stored_numbers is None else (self.stored_numbers, 1)
+        rows, least = (self._repeats, 2) if self.stored_numbers is None else (self.stored_numbers, 1)
         typed = F.count("member_id")
         return (
             rows.groupBy(*self.scope, F.coalesce("member_id", F.lit(MISSING)).alias("member_id"))

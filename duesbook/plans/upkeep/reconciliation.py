@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesbook import operators as ops
-from duesbook.plans.reconciliation.reconcile import OUTPUTS, matching_numbers, reconcile
+from duesbook.plans.reconciliation.reconcile import OUTPUTS, Reconciliation, matching_numbers, reconcile
 from duesbook.plans.upkeep.ledger import StoredLedger
 from duesbook.plans.upkeep.register import StoredRegister
 from duesbook.runtime import in_parallel, materialize, scratch_scope
@@ -41,6 +41,7 @@ class StoredReconciliation:
         self.ledger = StoredLedger(spark, f"{folder}/ledger")
         self._spark = spark
         self._rules = reconcile(empty_table(spark, MEMBERS), fees, empty_table(spark, PAYMENTS), as_of)
+        self._no_repeats = empty_table(spark, table(member_id=LONG))
         self._payers = KeyedTable(spark, f"{folder}/payers", _PAYERS, "member_id")
         self._outputs = {
             name: KeyedTable(spark, f"{folder}/{name}", schema, "member_id") for name, schema in OUTPUTS.items()
@@ -49,19 +50,18 @@ class StoredReconciliation:
     @scratch_scope()
     def open(self, members: DataFrame, payments: DataFrame) -> None:
         """Store the inputs and their reconciliation, unless that has been done."""
-
-        def open_outputs() -> None:
-            if missing := [name for name, output in self._outputs.items() if not output.is_open()]:
-                books = replace(self._rules, members=members, payments=payments)
-                books.write_each(lambda name, rows: self._outputs[name].open(rows), missing)
-
+        books = replace(self._rules, members=members, payments=payments)
         in_parallel(
             self._spark,
-            open_outputs,
+            partial(self._open_outputs, books, "duplicate_members", "duplicate_payments"),
             partial(self.register.open, members),
             partial(self.ledger.open, payments),
             partial(self._payers.open, ops.one_row_per_key(payments, "member_id")),
         )
+        # The other outputs start from the repeats that have now been counted and stored.
+        sole = self._payers.read(before=1).where(F.col("row_count") == 1)
+        counted = replace(books, payments=sole, stored_duplicates=self._outputs["duplicate_members"].read(before=1))
+        self._open_outputs(counted, "result", "invalid_birth_dates")
 
     def apply(self, changes: DataFrame, messages: DataFrame) -> None:
         """Take in a batch of register changes and bank messages, and revise the members they concern."""
@@ -72,21 +72,31 @@ class StoredReconciliation:
             in_parallel(self._spark, *[partial(revise, pending) for revise in revisions])
 
     def read(self, name: str = "result") -> DataFrame:
-        return self._outputs[name].read()
+        # The result has only sole payments, so none of its numbers is hot.
+        return self._outputs[name].read(repeats=self._no_repeats if name == "result" else None)
+
+    def _open_outputs(self, books: Reconciliation, *names: str) -> None:
+        if missing := [name for name in names if not self._outputs[name].is_open()]:
+            books.write_each(lambda name, rows: self._outputs[name].open(rows), missing)
 
     @scratch_scope()
     def _revise_result(self, batch: int) -> None:
         new_payments = self.ledger.added_in(batch).select(*PAYMENTS.names)
         changed = _with_matching(self.register.numbers_changed_in(batch).union(new_payments.select("member_id")))
-        counted = self._payers.read(batch, changed).union(new_payments.withColumn("row_count", F.lit(1)))
+        known = self._payers.read(batch, changed, repeats=self._no_repeats)
+        counted = known.union(new_payments.withColumn("row_count", F.lit(1)))
         any_payment = [F.first(name).alias(name) for name in PAYMENTS.names if name != "member_id"]
         payers = counted.groupBy("member_id").agg(*any_payment, F.sum("row_count").alias("row_count"))
         self._payers.replace(payers, batch=batch)
 
-        sole = self._payers.written_in(batch).where(F.col("row_count") == 1)
-        members = materialize(self.register.read(batch + 1, _with_matching(sole)))
+        revised = self._payers.written_in(batch)
+        sole = revised.where(F.col("row_count") == 1)
+        # No number enters this quarantine later, so its snapshot has all that can be hot in the register.
+        repeats = self._outputs["duplicate_members"].latest_snapshot()
+        members = materialize(self.register.read(batch + 1, _with_matching(sole), repeats))
         result = replace(self._rules, members=members, payments=sole).result
-        self._outputs["result"].replace(result, withdraw=changed.distinct(), batch=batch)
+        # A changed number that nobody has paid on has no rows to withdraw.
+        self._outputs["result"].replace(result, withdraw=_with_matching(revised), batch=batch)
 
     def _revise_duplicates(self, batch: int) -> None:
         """A change leaves its number at most one row. So numbers only ever leave these two quarantines."""

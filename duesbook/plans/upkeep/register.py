@@ -46,14 +46,20 @@ class StoredRegister:
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
         """Take in the changes that are newer than what is stored."""
         latest = latest_changes(known_changes(changes), "present", *self._details)
-        changed = self._table.read(before=batch, keys=changes, where=F.col("change_id").isNotNull())
+        # A change leaves its number just one row, so no changed number is hot.
+        changed = self._table.read(batch, changes, where=F.col("change_id").isNotNull(), repeats=changes.limit(0))
         held = changed.select(F.col("member_id").alias("held_id"), F.struct(*CHANGE_ORDER).alias("held"))
         is_stale = (F.col("member_id") == F.col("held_id")) & (F.struct(*CHANGE_ORDER) <= F.col("held"))
         self._table.replace(latest.join(held, is_stale, "left_anti"), batch=batch)
 
-    def read(self, before: int | None = None, numbers: DataFrame | None = None) -> DataFrame:
-        """The members, or those with some numbers. ``changed_at`` is null for a row that was never changed."""
-        return self._table.read(before, numbers, where=F.col("present")).drop("change_id", "present")
+    def read(
+        self, before: int | None = None, numbers: DataFrame | None = None, repeats: DataFrame | None = None
+    ) -> DataFrame:
+        """The members, or those with some numbers. ``changed_at`` is null for a row that was never changed.
+
+        Pass the members who share a number as ``repeats`` if they are at hand, to have the register read just once.
+        """
+        return self._table.read(before, numbers, where=F.col("present"), repeats=repeats).drop("change_id", "present")
 
     def numbers_changed_in(self, batch: int) -> DataFrame:
         return self._table.written_in(batch).select("member_id")

@@ -123,10 +123,12 @@ class KeyedTable:
         keys: DataFrame | None = None,
         where: Column | None = None,
         near: DataFrame | None = None,
+        repeats: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or those that stood before a batch; if asked, only some ``keys`` or rows.
 
         With ``near``, rows whose first key column has none of its values may be left out, where that spares reading.
+        With ``repeats``, as in ``lookup_join``, the stored rows aren't read a second time to look for hot keys.
         """
         snapshot_batches, change_batches = self._batches_to_read(before)
         changes = self._changes.read_numbered(change_batches)
@@ -143,12 +145,16 @@ class KeyedTable:
             wanted = mentions.agg(ended, (F.min("batch") == 0).alias("_wanted")).where("_wanted")
             if not is_small(wanted):
                 rows = sift_by_keys(rows, self.key, keys)
-            rows = lookup_join(rows, wanted, self.key, "left_semi", nulls_match=True, where=~outdated)
+            rows = lookup_join(rows, wanted, self.key, "left_semi", nulls_match=True, where=~outdated, repeats=repeats)
         elif len(snapshot_batches + change_batches) > 1:
             latest = endings.groupBy(*self.key).agg(ended)
-            rows = lookup_join(rows, latest, self.key, "left_anti", nulls_match=True, where=outdated)
+            rows = lookup_join(rows, latest, self.key, "left_anti", nulls_match=True, where=outdated, repeats=repeats)
         return rows.drop("batch")
 
+    def latest_snapshot(self) -> DataFrame:
+        """The rows of the newest snapshot, without the changes since."""
+        return self._snapshots.read_batch(self._snapshots.latest() or 0).drop("bucket")
+
     def written_in(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
         return self._changes.read_batch(batch).where("is_row").drop("is_row", "ends_earlier")

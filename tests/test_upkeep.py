@@ -2,6 +2,7 @@
 
 import pytest
 
+from duesbook.operators import joins
 from duesbook.plans.reconciliation.reconcile import OUTPUTS, reconcile
 from duesbook.plans.upkeep.corrections import CorrectedRegister
 from duesbook.plans.upkeep.ledger import StoredLedger
@@ -13,6 +14,7 @@ from duesbook.schemas import FEES, MEMBER_CHANGES, MEMBERS, PAYMENT_FEED, PAYMEN
 from duesbook.sources.tables import Tables
 from tests.support.books import GOLDEN_FEES, awkward_tables, overlapping_batches
 from tests.support.failures import failing_on_write_to
+from tests.support.reads import watch_reads
 from tests.support.rows import AS_OF, at, bag, change, column, frame, member, message, payment, write_tables
 from tests.support.sql import specified_rows
 
@@ -99,6 +101,39 @@ def test_a_batch_revises_only_the_members_it_mentions(spark, tmp_path):
     assert 1 not in column(spark.read.parquet(f"{tmp_path}/result/changes"), "member_id")
 
 
+def test_a_large_reconciliation_reads_no_table_for_what_it_has_stored(shuffling_spark, tmp_path, tables, monkeypatch):
+    large = Tables(shuffling_spark, tables.folder)
+    books = StoredReconciliation(shuffling_spark, str(tmp_path), large.fees, AS_OF)
+    reads_of = watch_reads(monkeypatch)
+    books.open(large.members, large.payments)
+    # Each is copied, counted, sampled and quarantined. The members also give the result and the invalid birth dates.
+    assert (reads_of("payments.parquet"), reads_of("members.parquet")) == (4, 6)
+
+    reads_of = watch_reads(monkeypatch)
+    books.apply(large.member_changes, large.payment_feed)
+    assert bag(books.read().collect()) == specified_rows(tables.folder, "incremental_reconcile")
+    assert [reads_of(f"{name}/snapshots") for name in ("payers", "register", "result")] == [1, 2, 1]
+
+
+@pytest.mark.parametrize(("shared", "single"), [(None, -1), (-1, None)])
+def test_a_crowded_missing_number_is_spread_and_revised(cramped_spark, tmp_path, monkeypatch, shared, single):
+    found, find = [], joins.find_hot_keys
+    monkeypatch.setattr(joins, "find_hot_keys", lambda *given: found.append(hot := find(*given)) or hot)
+    fees = frame(cramped_spark, FEES, GOLDEN_FEES)
+    members = frame(cramped_spark, MEMBERS, map(member, [*[shared] * 30, single, 1, 2, 2, 3]))
+    payments = frame(cramped_spark, PAYMENTS, map(payment, [shared, 1, 1, 2]))
+    books = StoredReconciliation(cramped_spark, str(tmp_path), fees, AS_OF)
+    with failing_on_write_to(tmp_path / "result"):
+        books.open(members, payments)
+    found.clear()
+    books.open(members, payments)
+    assert any(found) and column(books.read(), "member_id") == [-1]
+
+    edits = [change(1, 0, "delete", -1), change(2, 0, "upsert", 2), change(3, 0, "delete", 3)]
+    books.apply(frame(cramped_spark, MEMBER_CHANGES, edits), frame(cramped_spark, PAYMENT_FEED))
+    assert column(books.read(), "member_id") == ([2] if single == -1 else [-1, 2])
+
+
 def test_a_stored_reconciliation_keeps_to_its_run_date_and_fees(spark, tmp_path, tables):
     for _ in range(2):
         StoredReconciliation(spark, str(tmp_path), tables.fees, AS_OF)
