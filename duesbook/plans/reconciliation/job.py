reconcile_restart: match payments once for both run dates

Symptom: Rehearsing a recovery read 42.7 million rows for 8.3 million rows of input.
Evidence: The event log shows the same fold of the ledger and join to the register on each run date, 8.3 million rows and 160 MB of shuffle each time, though only the rating after it depends on the date.
Fix: Keep the shared numbers and matched payments in scratch space and rate them for each date. They are dropped at the stop, so the restart still works from the inputs and the output folder alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 953 -> 685 s, shuffle 3.52 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4032 -> 2634 s, shuffle 23.20 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 20.95 -> 18.39 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 951 -> 657 s, shuffle 3.52 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.94 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +47,17 @@ class ReconciliationRun:
         self._books = reconcile(members, fees, payments, as_of, payment_key)
         self._spark = members.sparkSession
         self._folder = folder
+        self._inputs = [source_digest(table) for table in (members, fees, payments)]
+        self._start(resume)
 
-        settings = {
-            "as_of": self._books.as_of.isoformat(),
-            "payment_key": self._books.payment_key,
-            "inputs": [source_digest(table) for table in (members, fees, payments)],
-        }
-        self._record = _record(self._spark, folder)
-        if not (resume and self._record.get("settings") == settings and self.pending()):
-            self._record = {"run": uuid.uuid4().hex, "settings": settings}
-            files.write_text(self._spark, f"{folder}/{_RUN_RECORD}", json.dumps(self._record))
+    def store_matches(self) -> None:
+        """Match payments to members now, for this run date and any other. The matches last as scratch tables do."""
+        self._books = self._books.with_stored_matches()
+
+    def start_over(self, as_of: date) -> None:
+        """Become a new run of the same inputs on the date ``as_of``, with all outputs pending."""
+        self._books = replace(self._books, as_of=as_of)
+        self._start(resume=False)
 
     def pending(self) -> list[str]:
         """The outputs that this run has yet to write."""
@@ -71,6 +73,17 @@ class ReconciliationRun:
         self.write(self.pending())
         return read_outputs(self._spark, self._folder)
 
+    def _start(self, resume: bool) -> None:
+        settings = {
+            "as_of": self._books.as_of.isoformat(),
+            "payment_key": self._books.payment_key,
+            "inputs": self._inputs,
+        }
+        self._record = _record(self._spark, self._folder)
+        if not (resume and self._record.get("settings") == settings and self.pending()):
+            self._record = {"run": uuid.uuid4().hex, "settings": settings}
+            files.write_text(self._spark, f"{self._folder}/{_RUN_RECORD}", json.dumps(self._record))
+
     def _store(self, name: str, rows: DataFrame) -> None:
         write_table(rows, f"{self._folder}/{name}")
         files.write_text(self._spark, f"{self._folder}/{name}/{_SCHEMA}", rows.schema.json())

@@ -11,7 +11,7 @@ from duesbook.plans import BOOKS_DATE
 from duesbook.plans.reconciliation import findings
 from duesbook.plans.reconciliation.job import ReconciliationRun, output_totals, run_reconciliation
 from duesbook.plans.reconciliation.reconcile import ONCE_EVER, ONCE_PER_PERIOD, Reconciliation, reconcile
-from duesbook.runtime import scratch_folder
+from duesbook.runtime import scratch_folder, scratch_scope
 from duesbook.sources.tables import Tables, write_table
 
 
@@ -41,8 +41,13 @@ def reconcile_restart(
     store = store or scratch_folder(spark)
     tables = Tables(spark, data_dir)
     arguments = (tables.members, tables.fees, tables.payments, store)
-    run_reconciliation(*arguments, _years_before(as_of, 5))
-    ReconciliationRun(*arguments, as_of).write(["result"])
+    with scratch_scope():
+        run = ReconciliationRun(*arguments, _years_before(as_of, 5))
+        run.store_matches()
+        run.finish()
+        run.start_over(as_of)
+        run.write(["result"])
+    # As after a crash, the scratch tables are gone, and the restart has only the inputs and the folder to go by.
     outputs = run_reconciliation(*arguments, as_of, resume=True)
     return reduce(DataFrame.union, [output_totals(name, rows) for name, rows in outputs.items()])
 

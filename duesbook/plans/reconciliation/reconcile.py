@@ -52,6 +52,8 @@ class Quarantines:
     @cached_property
     def duplicate_members(self) -> DataFrame:
         """Every register row with a shared number."""
+        if self.stored_duplicates is not None:
+            return self.stored_duplicates
         return self._by_shared_number(self.members, "left_semi")
 
     @cached_property
@@ -73,15 +75,18 @@ class Quarantines:
     def write_each(self, write: Callable[[str, DataFrame], object], names: Iterable[str]) -> None:
         """Call ``write`` with each of some outputs, side by side.
 
-        The shared numbers are computed once, and kept just as long as this lasts.
+        Unless they are stored already, the shared numbers are computed once, and kept just as long as this lasts.
         """
-        books = replace(self, stored_numbers=materialize(self.shared_numbers))
+        books = self._with_stored_numbers()
 
         def write_one(name: str) -> None:
             write(name, books.output(name))
 
         in_parallel(self.members.sparkSession, *[partial(write_one, name) for name in names])
 
+    def _with_stored_numbers(self) -> "Quarantines":
+        return replace(self, stored_numbers=materialize(self.shared_numbers)) if self.stored_numbers is None else self
+
     @property
     def _repeats(self) -> DataFrame:
         """The smallest table at hand that has all members who share a number."""
@@ -98,6 +103,13 @@ class Reconciliation(Quarantines):
     schedule: ops.FeeSchedule
     payment_key: Sequence[str]
     carry: Sequence[str] = ()
+    stored_matches: DataFrame | None = None
+
+    def with_stored_matches(self) -> "Reconciliation":
+        """The same books with the payments matched into scratch space, from where any run date can rate them."""
+        books = self._with_stored_numbers()
+        books = replace(books, stored_duplicates=materialize(books.duplicate_members))
+        return replace(books, stored_matches=materialize(books.matched_payments))
 
     @cached_property
     def matched_payments(self) -> DataFrame:
@@ -107,6 +119,8 @@ class Reconciliation(Quarantines):
         number and a typed -1 are counted apart but match each other. Both counts are therefore kept side by side under
         the cleaned number, and the joins can use the partitioning that the counting leaves.
         """
+        if self.stored_matches is not None:
+            return self.stored_matches
         payments = self.payments.select(*self.scope, *PAYMENTS.names, *self.carry)
         sole = _sole_payments(payments, [*self.scope, *self.payment_key]).join(self._sharing(), self.member_key, "left")
         members = self.members.select(*self.scope, *MEMBERS.names, F.col("member_id").isNull().alias("is_blank"))

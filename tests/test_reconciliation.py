@@ -13,7 +13,8 @@ from duesbook.plans.reconciliation.reconcile import ONCE_PER_PERIOD, OUTPUTS, re
 from duesbook.schemas import FEES, MEMBERS, PAYMENTS, SHEET_HEADERS
 from duesbook.sources.tables import Tables
 from tests.support.books import GOLDEN_FEES, GOLDEN_MEMBERS, GOLDEN_PAYMENTS
-from tests.support.rows import AS_OF, arrow_table, bag, column, fee, frame, member, payment, physical_plan
+from tests.support.reads import watch_reads
+from tests.support.rows import AS_OF, arrow_table, bag, column, fee, frame, member, payment, physical_plan, write_tables
 
 GOLDEN_RESULT = """
 2024-02-01 2024 1 1990-06-15 34 18-60 Annemarie Hansen K Storgata1b 1500 Moss Senior Senior False 900 900 False 0
@@ -79,6 +80,34 @@ def test_a_stopped_run_is_never_read_and_can_be_resumed(spark, inputs, tmp_path)
     assert ReconciliationRun(**inputs, folder=folder, as_of=AS_OF, resume=True).pending() == list(OUTPUTS)
 
 
+def test_a_rehearsed_recovery_matches_the_payments_once(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path / "tables", members=GOLDEN_MEMBERS, fees=GOLDEN_FEES, payments=GOLDEN_PAYMENTS)
+    reads_of = watch_reads(monkeypatch)
+    QUERIES["reconcile_restart"](spark, folder, store=f"{tmp_path}/out")
+    # Each is read for the matches and for its quarantines on both dates, and the members to count their numbers.
+    assert (reads_of("payments.parquet"), reads_of("members.parquet")) == (3, 7)
+    assert_golden(read_outputs(spark, f"{tmp_path}/out"))
+
+
+@pytest.mark.parametrize("numbers", [[], [None, None, -1, 1, 2, 2, 3]])
+def test_stored_matches_serve_any_run_date(shuffling_spark, tmp_path, numbers):
+    odd = [member(4, "1.1.2014"), member(5, None), member(6, member_type=None, city=None, postcode=None)]
+    paid = [*map(payment, [None, 2, 3, 3, 4, 5]), payment(1, period=None), payment(6, None, paid_date=None)]
+    inputs = dict(
+        members=frame(shuffling_spark, MEMBERS, [*map(member, numbers), *odd] if numbers else []),
+        fees=frame(shuffling_spark, FEES, GOLDEN_FEES),
+        payments=frame(shuffling_spark, PAYMENTS, paid if numbers else []),
+    )
+    run = ReconciliationRun(**inputs, folder=str(tmp_path), as_of=date(2010, 1, 1))
+    run.store_matches()
+    for as_of in (date(2010, 1, 1), AS_OF):
+        run.start_over(as_of)
+        assert run.pending() == list(OUTPUTS)
+        outputs, afresh = run.finish(), reconcile(**inputs, as_of=as_of)
+        assert {name: bag(outputs[name]) for name in OUTPUTS} == {name: bag(afresh.output(name)) for name in OUTPUTS}
+    assert column(outputs["result"], "member_id") == ([-1, 4, 6] if numbers else [])
+
+
 def test_a_run_is_only_resumed_on_the_same_date_and_inputs(spark, inputs, tmp_path):
     def pending_after_a_stop(before, after, as_of=AS_OF):
         ReconciliationRun(**inputs | {"payments": before}, folder=f"{tmp_path}/out", as_of=AS_OF).write(["result"])
