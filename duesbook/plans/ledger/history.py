member_statements: shuffle the ledger once instead of twice

Symptom: Statements shuffled 185 MB for 0.04 GB of payments.
Evidence: The plan shuffled by line (91 MB) and again by member (93 MB), though the first shuffle only reduced 6,164,755 rows to 6,157,143. Summing ahead of the shuffle pays only for hot numbers.
Fix: Shuffle by member and sum each line in the window that already sorts its period. Hot numbers are still summed by line first, so no task gets all their payments.
Effect: at 1 GB of input CPU 568 -> 564 s, shuffle 2.05 -> 0.89 GB, spill 0.00 -> 0.11 GB, read 0.41 -> 1.10 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 872 -> 973 MB; at 6 GB of input CPU 2758 -> 2405 s, shuffle 12.24 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 6.60 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 805 -> 940 MB; with hot keys, at 1 GB of input CPU 515 -> 516 s, shuffle 1.71 -> 0.75 GB, spill 0.00 -> 0.08 GB, read 0.38 -> 1.02 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 839 -> 973 MB.

@@ -1,32 +1,54 @@
-"""The ledger over time. Every window here runs over totals by day, month or period, never over payments."""
+"""The ledger over time. A hot number's payments are totalled by day, month or period before any window sees them."""
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duesbook import operators as ops
 from duesbook.functions.dates import month_start
-from duesbook.functions.money import share, total
+from duesbook.functions.money import as_total, share, total
 from duesbook.operators.joins import fits_broadcast
+from duesbook.operators.keys import find_hot_keys
 from duesbook.schemas import TOTAL
 
+_LINE = ["member_id", "period", "paid_date"]
+
 
 def member_statements(payments: DataFrame) -> DataFrame:
-    """Each payer's payments by day and period, with running totals for the period and overall."""
-    line = ["member_id", "period", "paid_date"]
-    lines = ops.known_rows(payments, *line).groupBy(*line)
-    lines = lines.agg(F.count("*").alias("payment_count"), total("amount").alias("paid"))
+    """Each payer's payments by day and period, with running totals for the period and overall.
+
+    The ledger is shuffled once, by member. A line is summed in the window that sorts its period anyway, since a
+    grouping would hold all of a task's lines in memory beside the sorts.
+    """
+    in_period = Window.partitionBy("member_id", "period").orderBy("paid_date")
+    same_day = in_period.rangeBetween(Window.currentRow, Window.currentRow)
+    through_day = in_period.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    entries = _statement_entries(payments).repartition("member_id")
+    lines = entries.select(
+        *_LINE,
+        F.sum("payment_count").over(same_day).alias("payment_count"),
+        F.sum("paid").over(same_day).cast(TOTAL).alias("paid"),
+        F.sum("paid").over(through_day).cast(TOTAL).alias("period_to_date"),
+        F.lag("paid_date").over(in_period).alias("previous_date"),
+    ).where(~F.equal_null("paid_date", "previous_date"))
     overall = _running(["member_id"], "paid_date", "period")
-    in_period = _running(["member_id", "period"], "paid_date")
     return lines.select(
-        *line,
+        *_LINE,
         F.row_number().over(overall).alias("line_no"),
         "payment_count",
         "paid",
-        F.sum("paid").over(in_period).cast(TOTAL).alias("period_to_date"),
+        "period_to_date",
         F.sum("paid").over(overall).cast(TOTAL).alias("total_to_date"),
     )
 
 
+def _statement_entries(payments: DataFrame) -> DataFrame:
+    """The payments one by one, but those on hot numbers summed by line, so that they overload no task."""
+    hot = find_hot_keys(ops.known_rows(payments, "member_id"), ["member_id"])
+    known, is_hot = ops.known_rows(payments, *_LINE), hot.spread(["member_id"]) > 1
+    summed = known.where(is_hot).groupBy(*_LINE).agg(F.count("*").alias("payment_count"), total("amount").alias("paid"))
+    return summed.union(known.where(~is_hot).select(*_LINE, F.lit(1), as_total("amount")))
+
+
 def collection_progress(payments: DataFrame) -> DataFrame:
     """Month by month, each period's receipts, first-time payers and share of its eventual total."""
     dated = ops.known_rows(payments, "period", "paid_date").withColumn("paid_month", month_start("paid_date"))
